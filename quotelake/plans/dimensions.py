@@ -12,18 +12,17 @@ from quotelake.functions.keys import KEYED_BY_NAME
 from quotelake.operators import calendar, symbols
 from quotelake.operators.ticks import is_named, latest_quotes
 from quotelake.runtime import freeze, side_by_side
-from quotelake.sources.csv_folders import CsvFolder
 from quotelake.sources.lake import Lake
 
 
-def load_calendar(lake: Lake, csv_path: str) -> None:
-    """Replace the calendar with the sixteen-column CSV file at `csv_path`.
+def load_calendar(lake: Lake) -> None:
+    """Replace the calendar with the sixteen-column CSV file in the lake's calendar folder.
 
     The quarantine then holds this edition's rejected lines.
     """
-    source = CsvFolder(lake.spark, csv_path, header=True)
+    source = lake.calendar_file
     if not source.exists():
-        raise FileNotFoundError(f"There is no calendar file at {csv_path}.")
+        raise FileNotFoundError(f"There is no calendar file at {source.path}.")
     checked = freeze(calendar.check_calendar(freeze(calendar.parse_calendar(source.lines()))))
     is_rejected = F.col("reason").isNotNull()
     side_by_side(

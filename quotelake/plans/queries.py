@@ -19,7 +19,6 @@ from quotelake.operators.rollups import hourly_averages, missed_its_hour
 from quotelake.operators.ticks import newest_append
 from quotelake.plans import chains, dimensions, gold, landing, maintenance, publish, rollups
 from quotelake.runtime import side_by_side
-from quotelake.sources.csv_folders import CsvFolder
 from quotelake.sources.snapshot import Sandbox, Snapshot
 from quotelake.sources.warehouse import DIM_SYMBOL, FACT_DAY, FACT_HOUR, FACT_MINUTE, TABLES
 
@@ -76,12 +75,13 @@ def read_newest_batch(spark: SparkSession, folder: str) -> DataFrame:
 def load_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the calendar with the next edition of its CSV file; returns the new calendar."""
     snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    edition = CsvFolder(spark, lake.path("calendar"), header=True)
     lines = snapshot.calendar_lines.read().withColumn("object_key", F.lit("calendar.csv"))
     side_by_side(
-        spark, lambda: edition.restore(lines), lambda: lake.dates.append(snapshot.dates.read())
+        spark,
+        lambda: lake.calendar_file.restore(lines),
+        lambda: lake.dates.append(snapshot.dates.read()),
     )
-    dimensions.load_calendar(lake, edition.path)
+    dimensions.load_calendar(lake)
     return lake.dates.read()
 
 

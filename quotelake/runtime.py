@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -65,15 +68,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
+    """Apply SQL settings for the length of a `with` block. Such blocks take turns."""
+    with ExitStack() as undo:
         for key, value in settings.items():
+            undo.enter_context(_SETTINGS_LOCK)
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

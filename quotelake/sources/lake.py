@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
@@ -22,6 +22,7 @@ class Lake:
         self.pages = table("pages", schemas.PAGE)
         self.raw = CsvFolder(spark, self.path("raw"), header=False)
         self.bronze = CsvFolder(spark, self.path("bronze"), header=True)
+        self.calendar_file = CsvFolder(spark, self.path("calendar"), header=True)
         self.silver = Table(
             spark,
             self.path("silver/ticks"),
@@ -64,6 +65,11 @@ class Lake:
             "quarantine/calendar_lines", schemas.REJECTED_CALENDAR_LINE
         )
 
+    def raw_lines(self, done: DataFrame | None = None) -> DataFrame:
+        """The raw files' records by file and line. Files named in `done` may be left out."""
+        records = self.raw.records(schemas.RAW_FIELDS, done)
+        return records.withColumnRenamed("object_key", "file_path").select(schemas.RAW_LINE.names)
+
     def path(self, name: str) -> str:
         """A path below the lake's root."""
         return f"{self.root}/{name}"

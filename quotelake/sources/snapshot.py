@@ -1,9 +1,10 @@
-"""Snapshots, which are read-only exports of every layer, and sandboxes for running jobs on them."""
+"""Read-only snapshots of every layer, and sandboxes in which jobs can be tried on them."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -16,16 +17,33 @@ from quotelake.runtime import runs_in_one_process, scratch_path
 from quotelake.sources.files import Location
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Table
-from quotelake.sources.warehouse import Warehouse
+from quotelake.sources.warehouse import DIM_SYMBOL, FACT_MINUTE, Warehouse, WarehouseTable
+
+
+@dataclass(frozen=True)
+class View:
+    """A layer that can only be read as a whole."""
+
+    read: Callable[[], DataFrame]
 
 
 class Snapshot:
-    """A folder with one `<name>.parquet` export per layer. CSV layers are exported as lines."""
+    """The layers in `folder`, which is an export or the root of a live lake.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        if not Location(spark, folder).exists():
-            raise FileNotFoundError(f"There is no snapshot at {folder}.")
+    An export has one `<name>.parquet` per layer, with the CSV layers as tables of their lines.
+    The warehouse that goes with a live lake is the configured one.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        location = Location(spark, folder)
+        if (location / "ledgers").exists():
+            self._open_lake(Lake(spark, folder))
+        elif location.exists():
+            self._open_export(spark, folder)
+        else:
+            raise FileNotFoundError(f"There is no export or lake at {folder}.")
+
+    def _open_export(self, spark: SparkSession, folder: str) -> None:
         def export(name: str, schema: StructType, dated_by: str | None = None) -> Table:
             return Table(spark, f"{folder}/{name}.parquet", schema, dated_by, flat=True)
 
@@ -40,6 +58,26 @@ class Snapshot:
         self.warehouse_symbols = export("warehouse_symbols", schemas.SYMBOL)
         self.warehouse_facts = export("warehouse_minute_prices", schemas.WAREHOUSE_FACT)
 
+    def _open_lake(self, lake: Lake) -> None:
+        def published(table: WarehouseTable) -> View:
+            return View(lambda: Settings.from_environment().warehouse(lake.spark).read(table))
+
+        self.pages = lake.pages
+        self.raw_lines = View(lake.raw_lines)
+        self.bronze_lines = View(lake.bronze.lines)
+        self.calendar_lines = View(lake.calendar_file.lines)
+        self.silver = replace(lake.silver, schema=schemas.SILVER_TICK)
+        self.symbols = lake.symbols
+        self.dates = lake.dates
+        self.minute_facts = replace(lake.minute_facts, schema=schemas.MINUTE_FACT)
+        self.warehouse_symbols = published(DIM_SYMBOL)
+        self.warehouse_facts = published(FACT_MINUTE)
+
+
+def minute_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute facts of the snapshot in `folder`."""
+    return Snapshot(spark, folder).minute_facts.read()
+
 
 class Sandbox(Lake):
     """An empty lake in the shared scratch folder, in which jobs can run on a snapshot's data."""
@@ -62,8 +100,3 @@ class Sandbox(Lake):
         system = self.spark._jvm.java.lang.System
         system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}-derby.log")
         return Warehouse(self.spark, f"jdbc:derby:{folder}/warehouse;create=true", connections=1)
-
-
-def minute_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The minute facts of the snapshot in `folder`."""
-    return Snapshot(spark, folder).minute_facts.read()

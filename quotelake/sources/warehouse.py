@@ -6,13 +6,15 @@ twice. Rows therefore go to a staging table first and move to their target in on
 
 from __future__ import annotations
 
+import math
+import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,14 @@ from quotelake.runtime import freeze_and_measure, no_rows
 # How many characters a text column of the warehouse holds.
 TEXT_LIMIT = 50
 
+# Derby has neither infinities nor NaN. There they are stored as the outermost finite doubles.
+_LARGEST = sys.float_info.max
+_DERBY_STAND_INS = [
+    (math.inf, _LARGEST),
+    (-math.inf, -_LARGEST),
+    (math.nan, math.nextafter(_LARGEST, 0)),
+]
+
 
 @dataclass(frozen=True)
 class WarehouseTable:
@@ -58,7 +68,7 @@ class Warehouse:
     def create_tables(self, tables: Sequence[WarehouseTable] = TABLES) -> None:
         """Create the tables that are missing. Existing ones keep their rows and types."""
         # Derby measures text in UTF-16 units, of which one character can take two.
-        width = TEXT_LIMIT * (2 if self.url.startswith("jdbc:derby:") else 1)
+        width = TEXT_LIMIT * (2 if self._is_derby else 1)
         for table in tables:
             empty = _with_external_names(no_rows(self.spark, table.schema))
             texts = [f"{name} VARCHAR({width})" for name, kind in empty.dtypes if kind == "string"]
@@ -100,7 +110,8 @@ class Warehouse:
             split = {"column": "symbol_key", "numPartitions": self.connections, **bounds}
         rows = self.spark.read.jdbc(self.url, self._name(table), properties=self._options(), **split)
         renamed = [F.col(_external(name)).alias(name) for name in table.schema.names]
-        return rows.select(renamed).to(table.schema)
+        originals = [(stand_in, value) for value, stand_in in self._stand_ins]
+        return _swap_doubles(rows.select(renamed).to(table.schema), originals)
 
     def append(self, table: WarehouseTable, rows: DataFrame) -> None:
         """Add all of `rows`, each once, or none of them."""
@@ -134,7 +145,7 @@ class Warehouse:
         Rows are numbered before the upload, so that the copies a repeated task leaves can be told
         from rows that are equal on purpose.
         """
-        rows = _with_external_names(rows.select(table.schema.names).to(table.schema))
+        rows = _with_external_names(_swap_doubles(rows.to(table.schema), self._stand_ins))
         rows, measured = freeze_and_measure(
             rows.withColumn("row_id", F.monotonically_increasing_id()), count=F.count("*")
         )
@@ -156,6 +167,14 @@ class Warehouse:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    @property
+    def _stand_ins(self) -> list[tuple[float, float]]:
+        return _DERBY_STAND_INS if self._is_derby else []
+
     def _name(self, table: WarehouseTable) -> str:
         return self.prefix + table.name
 
@@ -197,6 +216,13 @@ def _with_external_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*map(_external, rows.columns))
 
 
+def _swap_doubles(rows: DataFrame, swaps: Sequence[tuple[float, float]]) -> DataFrame:
+    def swapped(name: str) -> Column:
+        return F.coalesce(*[F.when(F.col(name) == old, new) for old, new in swaps], name)
+
+    return rows.withColumns({name: swapped(name) for name, kind in rows.dtypes if kind == "double"})
+
+
 def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f'"{_external(name)}"' for name in names)
 

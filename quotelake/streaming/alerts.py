@@ -49,10 +49,7 @@ def silent_coins(
         .agg(F.max("tick_time").alias("last_seen"))
         .withColumn("alert_time", alert_time)
     )
-    settings = {
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.session.timeZone": "UTC",
-    }
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     sink = append_to(lake.silence_alerts, ["symbol_key", "last_seen"])
     return [runner.start("silent_coins", alerts, sink, settings=settings)]
 

@@ -78,7 +78,7 @@ def stream_daily_rollup_to_warehouse(
     """Keep the warehouse's daily averages current as facts arrive; returns them at the end."""
 
     def start(facts: DataFrame, lake: Sandbox, runner: Runner) -> list[StreamingQuery]:
-        return rollups.daily_averages_to_warehouse(facts, lake.warehouse, runner)
+        return rollups.current_days(facts, lake.warehouse, runner)
 
     lake = Sandbox(spark)
     lake.warehouse.create_tables([FACT_DAY])
