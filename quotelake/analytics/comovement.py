@@ -22,7 +22,9 @@ def correlated_pairs(
     return _tiles(facts, min_hours).pairs(min_correlation)
 
 
-def sectors(facts: DataFrame, min_correlation: float = 0.7, min_hours: int = MIN_HOURS) -> DataFrame:
+def sectors(
+    facts: DataFrame, min_correlation: float = 0.7, min_hours: int = MIN_HOURS
+) -> DataFrame:
     """Groups of keys that chains of correlated pairs connect, for all keys with enough returns."""
     tiles = _tiles(facts, min_hours)
     links = freeze(tiles.links(min_correlation))
@@ -34,7 +36,9 @@ def sectors(facts: DataFrame, min_correlation: float = 0.7, min_hours: int = MIN
         .agg(F.sum("link_count").alias("link_count"))
     )
     members = roots.attach(keys, "left").select(
-        F.col("node").alias("symbol_key"), F.coalesce("root", "node").alias("group_key"), "link_count"
+        F.col("node").alias("symbol_key"),
+        F.coalesce("root", "node").alias("group_key"),
+        "link_count",
     )
     sizes = Lookup(roots.rows.groupBy(F.col("root").alias("group_key")).count(), ["group_key"])
     return sizes.attach(members, "left").select(
@@ -53,11 +57,11 @@ def market_betas(facts: DataFrame, min_returns: int = MIN_HOURS) -> DataFrame:
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
-    returns = hourly_returns(facts, RETURN_LIMIT)
-    # The market has one row per hour, whatever the number of coins.
-    market = F.broadcast(returns.groupBy("hour_no").agg(F.avg("log_return").alias("market")))
+    returns = freeze(hourly_returns(facts, RETURN_LIMIT))
+    market = returns.groupBy("hour_no").agg(F.avg("log_return").alias("market"))
     return (
-        returns.join(market, "hour_no")
+        Lookup(market, ["hour_no"])
+        .attach(returns)
         .groupBy("symbol_key")
         .agg(
             F.count("*").alias("return_count"),

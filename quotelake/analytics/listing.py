@@ -1,19 +1,20 @@
-"""When coins entered and left the listing."""
+"""The lives of coins: when they entered and left the listing, and when their supply changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.lookup import Lookup
+from quotelake.functions.clock import day_of
+from quotelake.functions.numbers import is_positive
 from quotelake.operators.sequences import find_runs, in_sequence
+from quotelake.operators.series import by_day, closing, crawl_successors
 from quotelake.runtime import freeze
 
 
 def spells(facts: DataFrame) -> DataFrame:
     """Each key's runs of consecutive crawls. Time without any crawl does not end a run."""
-    crawls = in_sequence(facts.select("tick_time").distinct(), [], "tick_time").drop("position")
-    listed = Lookup(crawls, ["tick_time"]).attach(facts.select("symbol_key", "tick_time").distinct())
+    listed = crawl_successors(facts).attach(facts.select("symbol_key", "tick_time").distinct())
     runs = find_runs(listed, ["symbol_key"], "tick_time", head="tick_time", tail="next_time")
     return in_sequence(freeze(runs), ["symbol_key"], "first_time").select(
         "symbol_key",
@@ -23,3 +24,30 @@ def spells(facts: DataFrame) -> DataFrame:
         F.col("length").alias("crawl_count"),
         F.col("tail").alias("left_at"),
     )
+
+
+def retention(facts: DataFrame) -> DataFrame:
+    """Of the keys first listed in the week from each Monday, how many show in each later week."""
+    week = F.trunc(day_of("tick_time"), "week")
+    weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    return (
+        facts.select("symbol_key", week.alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("symbol_key")))
+        .groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("listed_coins"))
+        .withColumn("cohort_size", F.max("listed_coins").over(Window.partitionBy("cohort_week")))
+        .withColumn("retention", F.col("listed_coins") / F.col("cohort_size"))
+    )
+
+
+def supply_changes(facts: DataFrame, min_change: float = 0.01) -> DataFrame:
+    """The days whose closing supply is more than the share `min_change` off the key's last one."""
+    return (
+        facts.where(is_positive("circulating_supply"))
+        .groupBy("symbol_key", day_of("tick_time").alias("day"))
+        .agg(closing("circulating_supply").alias("supply"))
+        .withColumns({f"previous_{name}": F.lag(name).over(by_day()) for name in ("day", "supply")})
+        .withColumn("supply_ratio", F.col("supply") / F.col("previous_supply"))
+        .where(F.abs(F.col("supply_ratio") - 1) > min_change)
+    )

@@ -9,7 +9,7 @@ from quotelake import schemas
 from quotelake.functions.clock import day_of, hour_from_number, hour_number
 from quotelake.functions.numbers import clamp, if_finite, is_positive, magnitude_band
 from quotelake.operators.sequences import with_bucket_offsets
-from quotelake.operators.series import closing, opening, priced
+from quotelake.operators.series import a_day_before, by_day, closing, opening, priced
 from quotelake.operators.symbols import key_owners
 
 INDEX_BASE = 100.0
@@ -67,8 +67,6 @@ def cap_ranking(facts: DataFrame) -> DataFrame:
     )
     largest_first = -magnitude_band("closing_cap", _CAP_BAND)
     in_band = Window.partitionBy("day", "bucket").orderBy(F.desc("closing_cap"))
-    by_day = Window.partitionBy("symbol_key").orderBy("day")
-    was_listed = F.lag("day").over(by_day) == F.date_sub("day", 1)
     return (
         with_bucket_offsets(caps, ["day"], largest_first, market=F.col("closing_cap"))
         .withColumn("cap_rank", F.col("earlier") + F.rank().over(in_band))
@@ -76,7 +74,30 @@ def cap_ranking(facts: DataFrame) -> DataFrame:
             *caps.columns,
             "cap_rank",
             (F.col("closing_cap") / F.col("market")).alias("cap_share"),
-            F.when(was_listed, F.lag("cap_rank").over(by_day)).alias("previous_rank"),
+            a_day_before("cap_rank").alias("previous_rank"),
+        )
+    )
+
+
+def breadth(facts: DataFrame) -> DataFrame:
+    """Per day, how many keys closed above, below and at their close of the day before.
+
+    `concentration` is the Herfindahl index of the closing caps: 1 if one coin is the whole market,
+    and 1 / n for n coins of equal size.
+    """
+    close, before, cap = F.col("close"), F.col("before"), F.col("cap")
+    return (
+        priced(facts)
+        .groupBy("symbol_key", _day())
+        .agg(closing("price").alias("close"), closing("market_cap").alias("cap"))
+        .withColumn("before", a_day_before(close))
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("coin_count"),
+            F.count_if(close > before).alias("advancing"),
+            F.count_if(close < before).alias("declining"),
+            F.count_if(close == before).alias("unchanged"),
+            F.try_divide(F.sum(cap * cap), F.pow(F.sum(cap), 2)).alias("concentration"),
         )
     )
 
@@ -118,16 +139,15 @@ def movement_heatmap(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def chained_index(facts: DataFrame) -> DataFrame:
     """A daily index whose every step compares only the keys listed on both days, by market cap."""
-    by_day = Window.partitionBy("symbol_key").orderBy("day")
     steps = (
         facts.where(is_positive("price") & is_positive("market_cap"))
         .groupBy("symbol_key", _day())
         .agg(F.avg("price").alias("price"), F.avg("market_cap").alias("cap"))
         .select(
             "day",
-            F.lag("day").over(by_day).alias("since"),
-            F.lag("cap").over(by_day).alias("weight"),
-            (F.col("price") / F.lag("price").over(by_day)).alias("ratio"),
+            F.lag("day").over(by_day()).alias("since"),
+            F.lag("cap").over(by_day()).alias("weight"),
+            (F.col("price") / F.lag("price").over(by_day())).alias("ratio"),
         )
     )
     growth = F.sum(F.col("weight") * clamp(F.col("ratio"), *INDEX_RATIO_LIMITS)) / F.sum("weight")

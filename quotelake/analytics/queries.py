@@ -1,4 +1,8 @@
-"""The market reports, run on the snapshot in `folder`."""
+"""The market reports, run on the snapshot in `folder`.
+
+A coin is a `symbol_key` here. Reports on prices use those that are finite and above 0. Where one
+crawl has several prices for a coin, its quote is the highest; an hour's close is its last quote.
+"""
 
 from __future__ import annotations
 
@@ -8,91 +12,114 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.analytics import comovement, listing, market, sketches, stored, trends
 from quotelake.operators.rollups import period_averages
-from quotelake.sources.snapshot import Sandbox, Snapshot, minute_facts
+from quotelake.sources.snapshot import Sandbox, minute_facts, open_snapshot
 
 
 def recompute_signed_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The 1-hour, 24-hour and 7-day price changes with the sign that the crawl loses."""
+    """The 1-hour, 24-hour and 7-day price changes, with the sign that the crawl loses.
+
+    A change is null if the coin has no quote in the half hour up to the start of its span.
+    """
     return trends.signed_changes(minute_facts(spark, folder))
 
 
 def resample_five_minute_grid(
     spark: SparkSession, folder: str, max_age: timedelta = timedelta(minutes=60)
 ) -> DataFrame:
-    """Each coin's prices on a regular five-minute grid, carried over short gaps."""
+    """Each coin's latest quote at every fifth minute of the clock, so that series line up.
+
+    A quote is carried forward until it is `max_age` old; longer gaps stay empty.
+    """
     return trends.on_grid(minute_facts(spark, folder), max_age)
 
 
 def price_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly and daily candlesticks of each coin."""
+    """Hourly and daily candlesticks of each coin, with the number of crawls behind each."""
     return trends.candles(minute_facts(spark, folder))
 
 
 def moving_average_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Trailing 1-hour, 24-hour and 7-day mean prices of every coin at every crawl."""
+    """At each of a coin's crawls, its mean price over the past hour, day and week."""
     return trends.moving_averages(minute_facts(spark, folder))
 
 
 def time_weighted_daily_prices(
     spark: SparkSession, folder: str, max_hold: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Daily mean prices that missed crawls and repeated rows do not bias."""
+    """Daily mean prices in which a quote counts for as long as it held, not as often as it shows."""
     return trends.time_weighted_prices(minute_facts(spark, folder), max_hold)
 
 
 def coin_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each coin's overall change, volatility and worst drawdown."""
+    """Each coin's overall change, volatility and deepest drawdown, from its hourly closes."""
     return trends.risk_summary(minute_facts(spark, folder))
 
 
 def smooth_price_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Fast and slow trend lines of each coin's hourly close."""
+    """Trend lines: the 12- and 26-period exponential averages of each coin's hourly closes."""
     return trends.smoothed_closes(minute_facts(spark, folder))
 
 
 def cascade_period_rollups(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean prices and volumes by week, month, quarter and year."""
-    tables = Snapshot(spark, folder)
+    """Each coin's mean price and volume by calendar week, month, quarter and year."""
+    tables = open_snapshot(spark, folder)
     return period_averages(tables.minute_facts.read(), tables.dates.read())
 
 
 def daily_price_board(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the labelled daily table that dashboards read."""
-    tables, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.minute_facts, lake.symbols, lake.dates = tables.minute_facts, tables.symbols, tables.dates
+    """Write and return the table for dashboards: each coin's daily figures, with their labels."""
+    tables = open_snapshot(spark, folder)
+    lake = Sandbox(
+        spark, minute_facts=tables.minute_facts, symbols=tables.symbols, dates=tables.dates
+    )
     stored.write_price_board(lake)
     return lake.price_board.read()
 
 
 def daily_top_movers(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
-    """The greatest gainers and losers of each day."""
+    """The coins that rose most, and those that fell most, from each day's open to its close."""
     return market.top_movers(minute_facts(spark, folder), places)
 
 
 def daily_market_cap_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All coins ranked by closing market cap each day."""
+    """Each day's league table of all coins by closing market cap, with their ranks a day before."""
     return market.cap_ranking(minute_facts(spark, folder))
 
 
+def daily_market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a day's move was broad: how many coins rose and fell, and how few hold the value."""
+    return market.breadth(minute_facts(spark, folder))
+
+
 def hourly_market_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Total market cap and volume, and the leading coin's dominance, per hour."""
+    """The market's size and volume per hour, and its largest coin's share. No coin counts twice."""
     return market.hourly_overview(minute_facts(spark, folder))
 
 
 def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    """On which weekdays and hours the market moves most."""
-    tables = Snapshot(spark, folder)
+    """How restless the market is on each weekday and hour. Totals have the weekday or hour -1."""
+    tables = open_snapshot(spark, folder)
     return market.movement_heatmap(tables.minute_facts.read(), tables.dates.read())
 
 
+def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A daily market index from 100, which does not jump when coins enter or leave the listing."""
+    return market.chained_index(minute_facts(spark, folder))
+
+
 def listing_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """When each coin entered and left the listing; crawler outages are not exits."""
+    """Each coin's unbroken stays in the listing. An outage of the crawler does not end one."""
     return listing.spells(minute_facts(spark, folder))
 
 
-def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A daily market index in which coins entering or leaving cause no jump."""
-    return market.chained_index(minute_facts(spark, folder))
+def coin_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How long newcomers last: the share of each week's debuts still listed in later weeks."""
+    return listing.retention(minute_facts(spark, folder))
+
+
+def find_supply_changes(spark: SparkSession, folder: str, min_change: float = 0.01) -> DataFrame:
+    """The days on which coins were minted or burned, which moves a market cap without its price."""
+    return listing.supply_changes(minute_facts(spark, folder), min_change)
 
 
 def correlated_coin_pairs(
@@ -101,7 +128,7 @@ def correlated_coin_pairs(
     min_correlation: float = 0.8,
     min_hours: int = comovement.MIN_HOURS,
 ) -> DataFrame:
-    """All pairs of coins whose hourly returns move closely together."""
+    """Every pair of coins whose returns correlate strongly over the hours that both have."""
     return comovement.correlated_pairs(minute_facts(spark, folder), min_correlation, min_hours)
 
 
@@ -111,33 +138,32 @@ def group_comoving_coins(
     min_correlation: float = 0.7,
     min_hours: int = comovement.MIN_HOURS,
 ) -> DataFrame:
-    """Market sectors: groups of coins connected by strongly correlated returns."""
+    """Market sectors: the groups into which chains of correlated pairs join the coins."""
     return comovement.sectors(minute_facts(spark, folder), min_correlation, min_hours)
 
 
 def market_factor_loadings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each coin's exposure to the one factor that explains most hourly movement."""
+    """Each coin's weight in the leading singular vector of hourly returns, the market factor."""
     return comovement.factor_loadings(minute_facts(spark, folder))
 
 
 def fit_market_beta(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly each coin follows the whole market."""
+    """Each coin's beta and alpha against the mean hourly return of all coins."""
     return comovement.market_betas(minute_facts(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate price bands of each coin, by day and over its whole history."""
+    """Each coin's approximate 5th, 50th and 95th price percentiles, by day and overall."""
     return sketches.price_quantiles(minute_facts(spark, folder))
 
 
 def approx_distinct_coins(spark: SparkSession, folder: str) -> DataFrame:
-    """How many different coins were listed per day, week and so far, from stored daily sketches."""
-    lake = Sandbox(spark)
-    lake.minute_facts = Snapshot(spark, folder).minute_facts
+    """About how many coins were listed per day, week and so far, from stored daily sketches."""
+    lake = Sandbox(spark, minute_facts=open_snapshot(spark, folder).minute_facts)
     stored.write_coin_sketches(lake)
     return sketches.listed_coins(lake.coin_sketches.read())
 
 
 def approx_heavy_coins(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
-    """Coins that fill an outsized share of the silver ticks, such as pinned promotions."""
-    return sketches.heavy_coins(Snapshot(spark, folder).silver.read(), min_share)
+    """The coins that hold at least `min_share` of silver's ticks, as a pinned promotion does."""
+    return sketches.heavy_coins(open_snapshot(spark, folder).silver.read(), min_share)

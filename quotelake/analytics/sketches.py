@@ -40,7 +40,8 @@ def price_quantiles(facts: DataFrame) -> DataFrame:
 def daily_coin_sketches(facts: DataFrame) -> DataFrame:
     """Per day, the number of facts and a HyperLogLog sketch of the keys that were listed."""
     return facts.groupBy(day_of("tick_time").alias("day")).agg(
-        F.count("*").alias("fact_count"), F.hll_sketch_agg("symbol_key", _SKETCH_BITS).alias("sketch")
+        F.count("*").alias("fact_count"),
+        F.hll_sketch_agg("symbol_key", _SKETCH_BITS).alias("sketch"),
     )
 
 

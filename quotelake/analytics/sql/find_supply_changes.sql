@@ -1,0 +1,12 @@
+WITH days AS (
+    SELECT symbol_key, tick_time::DATE AS day,
+           last(circulating_supply ORDER BY tick_time, circulating_supply) AS supply
+    FROM gold_minute_prices
+    WHERE isfinite(circulating_supply) AND circulating_supply > 0
+    GROUP BY ALL
+)
+SELECT symbol_key, day, supply, lag(day) OVER by_day AS previous_day,
+       lag(supply) OVER by_day AS previous_supply, supply / previous_supply AS supply_ratio
+FROM days
+WINDOW by_day AS (PARTITION BY symbol_key ORDER BY day)
+QUALIFY abs(supply_ratio - 1) > 0.01

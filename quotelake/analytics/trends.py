@@ -11,13 +11,14 @@ from quotelake.functions.clock import (
     CRAWL_INTERVAL,
     DAY,
     HOUR,
+    MICROSECOND,
     day_of,
+    epoch_micros,
     floor_time,
     hour_from_number,
     hour_number,
     seconds_between,
 )
-from quotelake.operators.sequences import days_reached
 from quotelake.operators.series import by_hour, hourly_closes, priced, quotes, with_returns
 
 # The spans that the listing reports changes for, in hours.
@@ -27,7 +28,7 @@ SMOOTHING = {"ema_fast": 2 / 13, "ema_slow": 2 / 27}
 
 # Closes per block of the exponential average; few enough that the weights cannot overflow.
 _SMOOTHING_BLOCK = 256
-_INSTANT = timedelta(microseconds=1)
+_MEAN_PARTS = ("total", "count")
 
 
 def signed_changes(facts: DataFrame, tolerance: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -36,27 +37,28 @@ def signed_changes(facts: DataFrame, tolerance: timedelta = timedelta(minutes=30
     All three as-of lookups share one shuffle: every quote is also sent forward by each span, and a
     pass over each key's day picks up the last one that has arrived.
     """
+    hour, day, valid_for = (length // MICROSECOND for length in (HOUR, DAY, tolerance))
+    at, span = F.col("at"), F.col("span")
+    until = at + F.when(span > 0, valid_for).otherwise(0)
+    days_needed = F.sequence(at - F.pmod(at, F.lit(day)), until, F.lit(day))
     events = (
         quotes(facts)
+        .withColumn("at", epoch_micros("tick_time"))
         .withColumn("span", F.explode(F.lit([0, *SPANS.values()])))
-        .withColumn("at", F.col("tick_time") + F.col("span") * F.lit(HOUR))
-        .withColumn("until", F.col("at") + (F.col("span") > 0).cast("int") * F.lit(tolerance))
-        .select("symbol_key", "span", "at", "price", days_reached("at", "until").alias("day"))
+        .withColumn("at", at + span * hour)
+        .withColumn("day", F.explode(days_needed))
     )
-    so_far = _running(Window.partitionBy("symbol_key", "day").orderBy("at", F.desc("span")))
+    so_far = _running(Window.partitionBy("symbol_key", "day").orderBy(at, span.desc()))
 
     def base(hours: int) -> Column:
         arrived, price = (
-            F.last(F.when(F.col("span") == hours, F.col(name)), ignorenulls=True).over(so_far)
+            F.last(F.when(span == hours, F.col(name)), ignorenulls=True).over(so_far)
             for name in ("at", "price")
         )
-        return F.when(arrived >= F.col("at") - F.lit(tolerance), price)
+        return F.when(arrived >= at - valid_for, price)
 
-    bases = (
-        events.withColumns({name: base(hours) for name, hours in SPANS.items()})
-        .where(F.col("span") == 0)
-        .select("symbol_key", F.col("at").alias("tick_time"), *SPANS)
-    )
+    bases = events.withColumns({name: base(hours) for name, hours in SPANS.items()})
+    bases = bases.where(span == 0).select("symbol_key", "tick_time", *SPANS)
     prices = priced(facts).select("symbol_key", "tick_time", "price").distinct()
     changes = [(100 * (F.col("price") / F.col(name) - 1)).alias(f"change_{name}") for name in SPANS]
     return prices.join(bases, ["symbol_key", "tick_time"]).select(*prices.columns, *changes)
@@ -70,8 +72,9 @@ def on_grid(
     Only the last quote before each grid time can show, so the facts are first reduced to those:
     at most one row per key and grid time, however many facts the key has.
     """
+
     def grid_before(time: Column) -> Column:
-        return floor_time(time - F.lit(_INSTANT), step)
+        return floor_time(time - F.lit(MICROSECOND), step)
 
     latest = (
         priced(facts)
@@ -137,54 +140,71 @@ def moving_averages(facts: DataFrame) -> DataFrame:
     so far. Each part is a plain sum. Nothing is subtracted, which would drown a tiny price that
     follows a large one, and no window over crawls is longer than an hour.
     """
-    parts = ("total", "count")
-    crawls = priced(facts).groupBy("symbol_key", "tick_time").agg(
-        F.sum("price").alias("total"), F.count("*").alias("count")
-    )
-    whole_hours = (
-        crawls.groupBy("symbol_key", hour_number("tick_time").alias("hour_no"))
-        .agg(*[F.sum(part).alias(part) for part in parts])
-        .select(
-            "symbol_key",
-            "hour_no",
-            *[
-                F.sum(part).over(by_hour().rangeBetween(1 - hours, -1)).alias(f"whole_{part}_{hours}")
-                for part in parts
-                for hours in SPANS.values()
-                if hours > 1
-            ],
-        )
-    )
-    # Each crawl appears at its own time, with span 0, and again at the time it leaves each span.
-    events = (
-        crawls.withColumn("span", F.explode(F.lit([0, *SPANS.values()])))
-        .withColumn("hour_no", hour_number("tick_time") + F.col("span"))
-        .withColumn("tick_time", F.col("tick_time") + F.col("span") * F.lit(HOUR))
-        .join(whole_hours, ["symbol_key", "hour_no"])
+    crawls = (
+        priced(facts)
+        .groupBy("symbol_key", "tick_time")
+        .agg(F.sum("price").alias("total"), F.count("*").alias("count"))
+        .withColumn("hour_no", hour_number("tick_time"))
     )
-    in_hour = Window.partitionBy("symbol_key", "hour_no")
-    up_to_now = _running(in_hour.orderBy("tick_time"))
-    after_now = _running(in_hour.orderBy(F.desc("tick_time"), "span"))
 
     def over_span(part: str, hours: int) -> Column:
-        def of(span: int) -> Column:
-            return F.sum(F.when(F.col("span") == span, F.col(part)).otherwise(0))
-
-        between = F.coalesce(f"whole_{part}_{hours}", F.lit(0)) if hours > 1 else 0
-        return of(hours).over(after_now) + between + of(0).over(up_to_now)
+        whole = F.coalesce(f"whole_{part}_{hours}", F.lit(0)) if hours > 1 else 0
+        return F.col(f"rest_{part}_{hours}") + whole + F.col(f"current_{part}")
 
     means = [
-        (over_span("total", hours) / F.nullif(over_span("count", hours), F.lit(0))).alias(f"avg_price_{name}")
+        (over_span("total", hours) / over_span("count", hours)).alias(f"avg_price_{name}")
         for name, hours in SPANS.items()
     ]
     facts_24h = over_span("count", SPANS["24h"]).alias("facts_24h")
-    averaged = events.select("symbol_key", "tick_time", *means, facts_24h, "span")
-    return averaged.where(F.col("span") == 0).drop("span")
+    sums = _sums_of_cut_hours(crawls).join(_sums_of_whole_hours(crawls), ["symbol_key", "hour_no"])
+    return sums.select("symbol_key", "tick_time", *means, facts_24h)
+
 
+def _sums_of_whole_hours(crawls: DataFrame) -> DataFrame:
+    """Per key and hour, the sums over the hours that lie wholly inside each span ending in it."""
+    hourly = crawls.groupBy("symbol_key", "hour_no").agg(*[F.sum(p).alias(p) for p in _MEAN_PARTS])
+    sums = {
+        f"whole_{part}_{hours}": F.sum(part).over(by_hour().rangeBetween(1 - hours, -1))
+        for part in _MEAN_PARTS
+        for hours in SPANS.values()
+        if hours > 1
+    }
+    return hourly.withColumns(sums).drop(*_MEAN_PARTS)
 
-def time_weighted_prices(facts: DataFrame, max_hold: timedelta = timedelta(minutes=30)) -> DataFrame:
+
+def _sums_of_cut_hours(crawls: DataFrame) -> DataFrame:
+    """Per crawl, the sums over its hour so far, and over the rest of each span's first hour.
+
+    Each crawl appears in its own hour, with span 0, and again where it drops out of each span.
+    """
+    in_hour = Window.partitionBy("symbol_key", "hour_no")
+    up_to_now = _running(in_hour.orderBy("past_hour"))
+    after_now = _running(in_hour.orderBy(F.desc("past_hour"), "span"))
+
+    def summed(part: str, span: int) -> Column:
+        return F.sum(F.when(F.col("span") == span, F.col(part)).otherwise(0))
+
+    rests = {
+        f"rest_{part}_{hours}": summed(part, hours).over(after_now)
+        for part in _MEAN_PARTS
+        for hours in SPANS.values()
+    }
+    return (
+        crawls.withColumn("past_hour", F.pmod(epoch_micros("tick_time"), HOUR // MICROSECOND))
+        .withColumn("span", F.explode(F.lit([0, *SPANS.values()])))
+        .withColumn("hour_no", F.col("hour_no") + F.col("span"))
+        .withColumns(rests)
+        .where(F.col("span") == 0)
+        .withColumns({f"current_{part}": F.sum(part).over(up_to_now) for part in _MEAN_PARTS})
+    )
+
+
+def time_weighted_prices(
+    facts: DataFrame, max_hold: timedelta = timedelta(minutes=30)
+) -> DataFrame:
     """Daily means in which a quote weighs as long as it holds, up to `max_hold` or midnight."""
-    next_quote = F.lead("tick_time").over(Window.partitionBy("symbol_key", "day").orderBy("tick_time"))
+    in_day = Window.partitionBy("symbol_key", "day").orderBy("tick_time")
+    next_quote = F.lead("tick_time").over(in_day)
     day_ends = F.col("day").cast("timestamp_ntz") + F.lit(DAY)
     until = F.least(next_quote, F.col("tick_time") + F.lit(max_hold), day_ends)
     covered = F.sum("held").cast("double")

@@ -3,81 +3,66 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from quotelake.analytics import queries as analytics_queries
 from quotelake.analytics import stored
+from quotelake.catalog import QUERIES, summary
 from quotelake.config import Settings, build_session
 from quotelake.functions.clock import now
 from quotelake.functions.keys import KEYED_BY_NAME
-from quotelake.models import queries as model_queries
-from quotelake.plans import chains, dimensions, gold, landing, maintenance, publish, rollups
-from quotelake.plans import queries as job_queries
-from quotelake.quality import queries as quality_queries
+from quotelake.plans import chains, dimensions, gold, imports, landing, maintenance, rollups
+from quotelake.plans.publish import publish_gold
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import on_days
 from quotelake.sources.warehouse import Warehouse
-from quotelake.streaming import alerts, ingest
-from quotelake.streaming import queries as stream_queries
-from quotelake.streaming import rollups as live_rollups
+from quotelake.streaming import alerts
+from quotelake.streaming.ingest import bronze_to_silver, distinct_ticks, silver_to_gold
+from quotelake.streaming.rollups import closed_hours, current_days, sliding_price_ranges
 from quotelake.streaming.runner import Runner, wait_for
 
 
-@dataclass(frozen=True)
 class Call:
-    """One call of a command. The lake and the warehouse need be configured only if it uses them."""
+    """One call of a command. Spark, the lake and the warehouse are opened only if it uses them."""
 
-    spark: SparkSession
-    settings: Settings
-    args: argparse.Namespace
+    def __init__(self, args: argparse.Namespace, spark: SparkSession | None):
+        self.args = args
+        self._given_session = spark
+        self._settings = Settings.from_environment()
 
-    @property
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The caller's session, or one built from the settings."""
+        return self._given_session or build_session(self._settings)
+
+    @cached_property
     def lake(self) -> Lake:
         """The configured lake."""
-        return self.settings.lake(self.spark)
+        return self._settings.lake(self.spark)
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
         """The configured warehouse."""
-        return self.settings.warehouse(self.spark)
-
-    @property
-    def ticks(self) -> DataFrame:
-        """The silver ticks loaded on the chosen days."""
-        return self.lake.silver.read(on_days(self.args.days))
-
+        return self._settings.warehouse(self.spark)
 
-class Command:
-    """A job with its one-line description and the names of the arguments it takes."""
 
-    def __init__(self, summary: str, run: Callable[[Call], object], *arguments: str):
-        self.summary, self.run, self.arguments = summary, run, arguments
+Handler = Callable[[Call], None]
 
+STREAMS = (
+    "bronze-to-silver",
+    "silver-to-gold",
+    "distinct-ticks",
+    "closed-hours",
+    "daily-averages",
+    "price-ranges",
+    "price-jumps",
+    "silent-coins",
+)
 
-QUERIES = {
-    name: function
-    for module in (job_queries, quality_queries, analytics_queries, stream_queries, model_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
-STREAMS = {
-    "bronze-to-silver": lambda c, runner: ingest.bronze_to_silver(c.lake, runner),
-    "silver-to-gold": lambda c, runner: ingest.silver_to_gold(_ticks(c), c.lake, runner),
-    "distinct-ticks": lambda c, runner: ingest.distinct_ticks(_ticks(c), c.lake, runner),
-    "closed-hours": lambda c, runner: live_rollups.closed_hours(_facts(c), c.lake, runner),
-    "daily-averages": lambda c, runner: live_rollups.current_days(_facts(c), c.warehouse, runner),
-    "price-ranges": lambda c, runner: live_rollups.sliding_price_ranges(_facts(c), c.lake, runner),
-    "price-jumps": lambda c, runner: alerts.PriceJumps(c.lake, runner).start(_facts(c)),
-    "silent-coins": lambda c, runner: alerts.silent_coins(_facts(c), c.lake, runner),
-}
-
-ARGUMENTS = {
+_ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "run time, UTC unless it has a zone"},
     "--batches": {"type": int, "nargs": "+", "help": "compare only these batches"},
     "--days": {"type": date.fromisoformat, "nargs": "+", "help": "work on these days only"},
@@ -85,30 +70,227 @@ ARGUMENTS = {
     "--key-columns": {"nargs": "+", "default": KEYED_BY_NAME, "help": "what new keys hash"},
     "--loaded-since": {"type": datetime.fromisoformat, "help": "time of the last repair"},
     "--output": {"help": "a new Parquet folder for the result; without it, a sample is shown"},
+    "--publish": {"action": "store_true", "help": "go on to publish the new facts"},
     "--strict": {"action": "store_true", "help": "land no line of a file that has a bad one"},
-    "--target-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES},
+    "--target-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES, "help": "file size"},
     "end": {"type": datetime.fromisoformat, "help": "business time, excluded"},
-    "folder": {"help": "an export, or the root of a lake"},
-    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "folder": {"help": "the root of a lake, or an export"},
+    "path": {"help": "the Parquet folder to read"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name from list-queries"},
     "start": {"type": datetime.fromisoformat, "help": "business time, included"},
-    "stream": {"choices": sorted(STREAMS)},
+    "stream": {"choices": STREAMS},
+    "table": {
+        "choices": ["silver", "symbols", "dates", "minute_facts", "hourly_facts", "daily_facts"]
+    },
 }
 
+COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+
+
+def command(*arguments: str) -> Callable[[Handler], Handler]:
+    """Make a function the command of its name, which takes these arguments."""
+
+    def register(handler: Handler) -> Handler:
+        COMMANDS[handler.__name__.replace("_", "-")] = handler, arguments
+        return handler
+
+    return register
+
+
+@command("--as-of", "--publish")
+def ingest(call: Call) -> None:
+    """Run the five-minute chain, from new pages to gold."""
+    chains.ingest(call.lake, call.args.as_of)
+    if call.args.publish:
+        chains.publish_new_facts(call.lake, call.warehouse, call.args.as_of)
+
+
+@command()
+def extract_pages(call: Call) -> None:
+    """Turn new pages into raw CSV."""
+    chains.extract_new_pages(call.lake)
+
+
+@command("--strict")
+def land_listings(call: Call) -> None:
+    """Clean new raw files into bronze CSV."""
+    chains.land_new_listings(call.lake, call.args.strict)
+
+
+@command("--as-of")
+def load_silver(call: Call) -> None:
+    """Append new bronze objects to silver."""
+    chains.load_new_objects(call.lake, call.args.as_of)
+
+
+@command("--as-of", "--key-columns")
+def load_gold(call: Call) -> None:
+    """Load new silver batches into gold."""
+    chains.load_new_batches(call.lake, call.args.as_of, call.args.key_columns)
+
+
+@command("--as-of")
+def roll_up_hour(call: Call) -> None:
+    """Average the hour just ended."""
+    rollups.roll_up_hour(call.lake.minute_facts, call.lake.hourly_facts, call.args.as_of)
+
+
+@command("--as-of")
+def roll_up_day(call: Call) -> None:
+    """Average the day just ended."""
+    rollups.roll_up_day(call.lake.minute_facts, call.lake.daily_facts, call.args.as_of)
+
+
+@command()
+def backfill_hours(call: Call) -> None:
+    """Average all hours."""
+    rollups.backfill_hours(call.lake.minute_facts, call.lake.hourly_facts)
+
+
+@command()
+def backfill_days(call: Call) -> None:
+    """Average all days."""
+    rollups.backfill_days(call.lake.minute_facts, call.lake.daily_facts)
+
+
+@command()
+def create_warehouse(call: Call) -> None:
+    """Create the warehouse tables that are missing."""
+    call.warehouse.create_tables()
+
+
+@command("--as-of", "--batches")
+def publish(call: Call) -> None:
+    """Give the warehouse everything of gold that it lacks."""
+    publish_gold(call.lake, call.warehouse, call.args.as_of, call.args.batches)
+
 
-def _ticks(call: Call) -> DataFrame:
-    return call.lake.silver.stream()
+@command()
+def load_calendar(call: Call) -> None:
+    """Replace the calendar with its CSV file."""
+    dimensions.load_calendar(call.lake)
 
 
-def _facts(call: Call) -> DataFrame:
-    return call.lake.minute_facts.stream()
+@command()
+def fill_calendar(call: Call) -> None:
+    """Add the calendar days that silver's ticks need."""
+    dimensions.fill_calendar(call.lake)
 
 
-def _run_stream(call: Call) -> None:
-    every = call.args.every and timedelta(seconds=call.args.every)
-    wait_for(STREAMS[call.args.stream](call, Runner(call.lake.path("checkpoints"), every)))
+@command("--days", "--key-columns")
+def merge_symbols(call: Call) -> None:
+    """Merge silver's coins into the symbol dimension."""
+    ticks = call.lake.silver.read(on_days(call.args.days))
+    dimensions.merge_symbols(call.lake, ticks, call.args.key_columns)
 
 
-def _run_query(call: Call) -> None:
+@command()
+def rekey_symbols(call: Call) -> None:
+    """Write a dimension in which every coin has a key of its own."""
+    dimensions.rekey_symbols(call.lake)
+
+
+@command()
+def symbol_history(call: Call) -> None:
+    """Rebuild the history of ticker symbols."""
+    dimensions.write_symbol_history(call.lake)
+
+
+@command("--days")
+def latest_quotes(call: Call) -> None:
+    """Update each coin's current quote."""
+    dimensions.merge_latest_quotes(call.lake, call.lake.silver.read(on_days(call.args.days)))
+
+
+@command()
+def price_board(call: Call) -> None:
+    """Rebuild the daily table for dashboards."""
+    stored.write_price_board(call.lake)
+
+
+@command("--days")
+def coin_sketches(call: Call) -> None:
+    """Store daily sketches of the listed coins."""
+    stored.write_coin_sketches(call.lake, call.args.days)
+
+
+@command("--loaded-since")
+def repair_hours(call: Call) -> None:
+    """Recompute the hours that got late facts."""
+    rollups.repair_hours(call.lake.minute_facts, call.lake.hourly_facts, call.args.loaded_since)
+
+
+@command()
+def salvage_listings(call: Call) -> None:
+    """Land the rejected raw lines that can be repaired."""
+    landing.salvage_listings(call.lake)
+
+
+@command("--as-of", "--key-columns")
+def reload_dropped(call: Call) -> None:
+    """Load the dropped ticks whose date the calendar has by now."""
+    gold.reload_dropped(call.lake, call.args.as_of, call.args.key_columns)
+
+
+@command("--days")
+def deduplicate(call: Call) -> None:
+    """Leave one fact per key and crawl."""
+    maintenance.deduplicate_facts(call.lake.minute_facts, call.args.days)
+
+
+@command("--target-bytes")
+def compact(call: Call) -> None:
+    """Merge the small files of the minute fact's closed days."""
+    maintenance.compact(call.lake.minute_facts, call.args.target_bytes)
+
+
+@command("start", "end")
+def retract(call: Call) -> None:
+    """Withdraw a period of bad crawls."""
+    maintenance.retract_period(call.lake, call.args.start, call.args.end)
+
+
+@command("--as-of")
+def replay(call: Call) -> None:
+    """Build every layer from the raw files."""
+    chains.replay(call.lake, call.warehouse, call.lake.raw_lines(), call.args.as_of)
+
+
+@command("table", "path")
+def import_table(call: Call) -> None:
+    """Start a table from the Parquet files of another pipeline."""
+    imports.import_table(getattr(call.lake, call.args.table), call.args.path)
+
+
+@command("stream", "--every")
+def stream(call: Call) -> None:
+    """Run a streaming job."""
+    lake, every = call.lake, call.args.every
+    runner = Runner(lake.path("checkpoints"), None if every is None else timedelta(seconds=every))
+    ticks, facts = lake.silver.stream, lake.minute_facts.stream
+    start = {
+        "bronze-to-silver": lambda: bronze_to_silver(lake, runner),
+        "silver-to-gold": lambda: silver_to_gold(ticks(), lake, runner),
+        "distinct-ticks": lambda: distinct_ticks(ticks(), lake, runner),
+        "closed-hours": lambda: closed_hours(facts(), lake, runner),
+        "daily-averages": lambda: current_days(facts(), call.warehouse, runner),
+        "price-ranges": lambda: sliding_price_ranges(facts(), lake, runner),
+        "price-jumps": lambda: alerts.PriceJumps(lake, runner).start(facts()),
+        "silent-coins": lambda: alerts.silent_coins(facts(), lake, runner),
+    }
+    wait_for(start[call.args.stream]())
+
+
+@command()
+def list_queries(_: Call) -> None:
+    """Say what each query does."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {summary(function)}")
+
+
+@command("query", "folder", "--output")
+def query(call: Call) -> None:
+    """Run a report, an audit, a model, or a trial of a job."""
     result = QUERIES[call.args.query](call.spark, call.args.folder)
     if call.args.output:
         result.write.parquet(call.args.output)
@@ -116,137 +298,21 @@ def _run_query(call: Call) -> None:
         result.show()
 
 
-COMMANDS = {
-    "ingest": Command(
-        "the five-minute chain, from new pages to gold",
-        lambda c: chains.ingest(c.lake, c.args.as_of),
-        "--as-of",
-    ),
-    "extract-pages": Command("new pages to raw CSV", lambda c: landing.extract_pages(c.lake)),
-    "land-listings": Command(
-        "new raw files to bronze CSV",
-        lambda c: landing.land_listings(c.lake, strict=c.args.strict),
-        "--strict",
-    ),
-    "load-silver": Command(
-        "new bronze objects to silver",
-        lambda c: landing.load_silver(c.lake, c.args.as_of),
-        "--as-of",
-    ),
-    "load-gold": Command(
-        "new silver batches to gold",
-        lambda c: gold.load_gold(c.lake, c.args.as_of, c.ticks, c.args.key_columns),
-        "--as-of",
-        "--days",
-        "--key-columns",
-    ),
-    "load-calendar": Command(
-        "replace the calendar with its CSV file", lambda c: dimensions.load_calendar(c.lake)
-    ),
-    "fill-calendar": Command(
-        "add the missing calendar days", lambda c: dimensions.fill_calendar(c.lake)
-    ),
-    "merge-symbols": Command(
-        "merge silver's coins into the dimension",
-        lambda c: dimensions.merge_symbols(c.lake, c.ticks, c.args.key_columns),
-        "--days",
-        "--key-columns",
-    ),
-    "rekey-symbols": Command(
-        "give every coin a key of its own", lambda c: dimensions.rekey_symbols(c.lake)
-    ),
-    "symbol-history": Command(
-        "rebuild the history of symbols", lambda c: dimensions.write_symbol_history(c.lake)
-    ),
-    "latest-quotes": Command(
-        "update each coin's current quote",
-        lambda c: dimensions.merge_latest_quotes(c.lake, c.ticks),
-        "--days",
-    ),
-    "roll-up-hour": Command(
-        "average the hour just ended",
-        lambda c: rollups.roll_up_hour(c.lake.minute_facts, c.lake.hourly_facts, c.args.as_of),
-        "--as-of",
-    ),
-    "roll-up-day": Command(
-        "average the day just ended",
-        lambda c: rollups.roll_up_day(c.lake.minute_facts, c.lake.daily_facts, c.args.as_of),
-        "--as-of",
-    ),
-    "backfill-hours": Command(
-        "average all hours",
-        lambda c: rollups.backfill_hours(c.lake.minute_facts, c.lake.hourly_facts),
-    ),
-    "backfill-days": Command(
-        "average all days", lambda c: rollups.backfill_days(c.lake.minute_facts, c.lake.daily_facts)
-    ),
-    "repair-hours": Command(
-        "recompute the hours that got late facts",
-        lambda c: rollups.repair_hours(
-            c.lake.minute_facts, c.lake.hourly_facts, c.args.loaded_since
-        ),
-        "--loaded-since",
-    ),
-    "deduplicate": Command(
-        "leave one fact per key and crawl",
-        lambda c: maintenance.deduplicate_facts(c.lake.minute_facts, c.args.days),
-        "--days",
-    ),
-    "compact": Command(
-        "merge the small files of closed days",
-        lambda c: maintenance.compact(c.lake.minute_facts, c.args.target_bytes),
-        "--target-bytes",
-    ),
-    "retract": Command(
-        "withdraw a period of bad crawls",
-        lambda c: maintenance.retract_period(c.lake, c.args.start, c.args.end),
-        "start",
-        "end",
-    ),
-    "price-board": Command(
-        "rebuild the table for dashboards", lambda c: stored.write_price_board(c.lake)
-    ),
-    "coin-sketches": Command(
-        "store daily sketches of the listed coins",
-        lambda c: stored.write_coin_sketches(c.lake, c.args.days),
-        "--days",
-    ),
-    "create-warehouse": Command(
-        "create the missing warehouse tables", lambda c: c.warehouse.create_tables()
-    ),
-    "publish": Command(
-        "publish gold to the warehouse",
-        lambda c: publish.publish_gold(c.lake, c.warehouse, c.args.as_of, c.args.batches),
-        "--as-of",
-        "--batches",
-    ),
-    "replay": Command(
-        "build every layer from the raw files",
-        lambda c: chains.replay(c.lake, c.warehouse, c.args.as_of),
-        "--as-of",
-    ),
-    "stream": Command("run a streaming job", _run_stream, "stream", "--every"),
-    "query": Command(
-        "run a report, an audit or a trial of a job", _run_query, "query", "folder", "--output"
-    ),
-}
-
-
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """The chosen command and its arguments."""
+    """The chosen command's `handler` and its arguments."""
     parser = argparse.ArgumentParser(
         prog="quotelake", description="Settings are read from QUOTELAKE_* environment variables."
     )
-    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, command in COMMANDS.items():
-        own = commands.add_parser(name, help=command.summary, description=command.summary)
-        for argument in command.arguments:
-            own.add_argument(argument, **ARGUMENTS[argument])
-        own.set_defaults(as_of=now())
+    commands = parser.add_subparsers(metavar="command", required=True)
+    for name, (handler, arguments) in COMMANDS.items():
+        own = commands.add_parser(name, help=summary(handler), description=summary(handler))
+        for argument in arguments:
+            own.add_argument(argument, **_ARGUMENTS[argument])
+        own.set_defaults(handler=handler, as_of=now())
     return parser.parse_args(argv)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or in a session built from the settings."""
-    args, settings = parse_arguments(argv), Settings.from_environment()
-    COMMANDS[args.command].run(Call(spark or build_session(settings), settings, args))
+    args = parse_arguments(argv)
+    args.handler(Call(args, spark))

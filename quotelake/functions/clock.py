@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 BUSINESS_OFFSET = timedelta(hours=7)
 BUSINESS_ZONE = timezone(BUSINESS_OFFSET)
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 CRAWL_INTERVAL = timedelta(minutes=5)
 
@@ -74,14 +75,19 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(18,6)")
 
 
+def epoch_micros(value: Column | str) -> Column:
+    """Microseconds from 1970 to a time, for arithmetic that is cheaper than that of intervals."""
+    return (seconds_between(moment(EPOCH), value) * 1_000_000).cast("long")
+
+
 def as_instant(value: Column | str) -> Column:
     """A zoneless time read as UTC, for watermarks and windows, which need instants."""
-    return F.timestamp_seconds(seconds_between(moment(EPOCH), value))
+    return F.timestamp_micros(epoch_micros(value))
 
 
 def from_instant(value: Column | str) -> Column:
     """The inverse of `as_instant`."""
-    return moment(EPOCH) + F.unix_micros(value) * F.lit(timedelta(microseconds=1))
+    return moment(EPOCH) + F.unix_micros(value) * F.lit(MICROSECOND)
 
 
 def _restyle(value: Column, layout: str) -> Column:

@@ -30,14 +30,14 @@ _SPELLING = {
 }
 
 # Line feed and carriage return, and the Unicode noncharacters that stand in for them in files.
-_LINE_BREAKS, _LINE_BREAK_STAND_INS = "\n\r", "\ufdd0\ufdd1"
+_LINE_BREAK_STAND_INS = {"\n": "\ufdd0", "\r": "\ufdd1"}
 
 
 def read_as(text: Column, kind: DataType) -> Column:
     """`text` as a value of type `kind`; null if it is empty or not such a value."""
     if kind == schemas.TEXT:
         return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A{_SPELLING[kind]}\z"), text.try_cast(kind))
+    return F.regexp_substr(text, F.lit(rf"\A{_SPELLING[kind]}\z")).try_cast(kind)
 
 
 def text_fields(line: Column, schema: StructType) -> Column:
@@ -46,21 +46,26 @@ def text_fields(line: Column, schema: StructType) -> Column:
     return F.from_csv(line, as_text.simpleString(), CSV_DIALECT)
 
 
-def typed_fields(fields: Column, schema: StructType) -> list[Column]:
-    """The columns of `schema`, read from the struct that `text_fields` gives."""
-    return [read_as(fields[field.name], field.dataType).alias(field.name) for field in schema]
+def typed_fields(fields: Column, schema: StructType) -> dict[str, Column]:
+    """The columns of `schema` by name, read from the struct that `text_fields` gives."""
+    return {field.name: read_as(fields[field.name], field.dataType) for field in schema}
 
 
 def field_count(line: Column) -> Column:
     """How many fields a line has, empty and trailing ones included."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"|[^,"]++|"', "")) + 1
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"', "")).otherwise(line)
+    return F.size(F.split(unquoted, ","))
 
 
 def hide_line_breaks(text: Column) -> Column:
     """Text without line breaks, so that one record is one line and files can be split anywhere."""
-    return F.translate(text, _LINE_BREAKS, _LINE_BREAK_STAND_INS)
+    for line_break, stand_in in _LINE_BREAK_STAND_INS.items():
+        text = F.replace(text, F.lit(line_break), F.lit(stand_in))
+    return text
 
 
 def restore_line_breaks(text: Column) -> Column:
     """The inverse of `hide_line_breaks`."""
-    return F.translate(text, _LINE_BREAK_STAND_INS, _LINE_BREAKS)
+    for line_break, stand_in in _LINE_BREAK_STAND_INS.items():
+        text = F.replace(text, F.lit(stand_in), F.lit(line_break))
+    return text

@@ -20,6 +20,6 @@ def symbol_key(key_columns: Sequence[str] = KEYED_BY_NAME) -> Column:
     return F.abs(F.hash(*key_columns).cast("long")) % SYMBOL_KEY_SPACE
 
 
-def batch_id(object_key: Column) -> Column:
-    """The silver batch of a bronze object: 63 bits that depend on its key alone."""
-    return F.shiftrightunsigned(F.xxhash64(object_key), 1)
+def batch_id(origin: Column) -> Column:
+    """A batch's id: 63 bits that depend only on its `origin`, such as a bronze object's key."""
+    return F.shiftrightunsigned(F.xxhash64(origin), 1)

@@ -2,7 +2,7 @@
 
 Pages are the bulkiest layer, so they are searched in the JVM rather than sent to a Python parser.
 Pass a page through `tidy` first; the other functions expect its output. Repetition in the
-patterns is possessive, which keeps long pages from backtracking or exhausting the stack.
+patterns is atomic, which keeps long pages from backtracking or exhausting the stack.
 """
 
 from __future__ import annotations
@@ -18,16 +18,22 @@ from pyspark.sql import functions as F
 # How deep elements of one name may lie inside each other.
 MAX_NESTING = 16
 
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_TAG_END = rf"(?:\sclass\s*+=\s*+{_VALUE})?+>"
-_UNTIDY = "(?is)" + "|".join(
-    [
-        r"<!--.*?(?:-->|\z)",
-        r"<(script|style)[\s/>].*?(?:</\1\s*+>|\z)",
-        r"<[!?][^>]*+>",
-        rf"(</?[a-z][^\s/>]*+)(?:(\sclass\s*+=\s*+{_VALUE})|[^>=\s]++|=\s*+{_VALUE}|\s)*+(>)",
-    ]
+_TEXT = "(?>[^<]*)"
+_NAME_ENDS = r"(?=[\s/>])"
+_VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+_ATTRIBUTES = rf"(?>[^>=]*)(?:=\s*+{_VALUE}(?>[^>=]*))*+"
+_ATTRIBUTE_PIECE = rf"(?:[^>=\s]++|=\s*+{_VALUE}|\s)"
+_CLASS_IS = r"\sclass\s*+=\s*+"
+
+# A tag whose values are double-quoted and hold no angle brackets. Nearly all tags are like this.
+_PLAIN_TAG = r"""[a-zA-Z/](?>[^<>"']*)(?:(?<==)"(?>[^<>"]*)"(?>[^<>"']*))*+>"""
+_SCRIPT = rf"(?is:(script|style){_NAME_ENDS}.*?(?:</\1\s*+>|\z))"
+_COMMENT = r"(?s:!--.*?(?:-->|\z))|[!?][^>]*+>"
+# Captures a tag's brackets, name and class.
+_ANY_TAG = (
+    rf"(?i:(?=/?[a-z])(?<=(<))(/?[^\s/>]++)(?:({_CLASS_IS}{_VALUE})|{_ATTRIBUTE_PIECE})*+(>))"
 )
+_UNTIDY = rf"<(?:{_SCRIPT}|(?!{_PLAIN_TAG})(?:{_COMMENT}|{_ANY_TAG}))"
 
 # Every named entity, and the numeric ones that HTML reads as Windows-1252.
 _ENTITIES = {f"&{name}": text for name, text in html.entities.html5.items()} | {
@@ -43,49 +49,39 @@ _TEXT_PIECE = (
 
 
 def tidy(page: Column) -> Column:
-    """The page without comments, scripts and styles, and with no attributes but `class`."""
-    return F.regexp_replace(page, _UNTIDY, "$2$3$4")
+    """The page without anything that only looks like an element.
 
+    Comments, scripts and styles go. A tag whose attributes might hold markup keeps only `class`.
+    """
+    return F.regexp_replace(page, _UNTIDY, "$2$3$4$5")
 
-def _start_tag(tag: str, css_class: str | None) -> str:
-    if css_class is None:
-        return f"<{tag}{_TAG_END}"
-    name = f"(?-i:{re.escape(css_class)})"
-    return rf"""<{tag}\sclass\s*+=\s*+(?:["'](?:[^"']*\s)?{name}(?:\s[^"']*+)?["']|{name})>"""
 
+def find_element(markup: Column, tag: str, css_class: str | None = None, skip: int = 0) -> Column:
+    """The first `tag` element after `skip` others, optionally of a class; null if there is none."""
+    start = _start_tag(tag, css_class)
+    pattern = f"(?is){f'{start}.*?' * skip}({start}{_content(tag)})"
+    return F.nullif(F.regexp_extract(markup, pattern, 1), F.lit(""))
 
-def _content(tag: str) -> str:
-    """Everything up to the end tag that belongs to the element just opened."""
-    plain = rf"[^<]++|<(?!/?{tag}[\s>])"
-    content = f"(?:{plain})*+"
-    for _ in range(MAX_NESTING):
-        content = rf"(?:{plain}|<{tag}[\s>]{content}</{tag}>)*+"
-    return content
 
+def table_onwards(page: Column, css_class: str) -> Column:
+    """The page from just inside its first table of that class on; null if there is none."""
+    return F.get(F.split(page, f"(?i){_start_tag('table', css_class)}", 2), 1)
 
-def first_element(markup: Column, tag: str, css_class: str | None = None) -> Column:
-    """The first `tag` element, optionally the first of a class. Null if there is none."""
-    return F.regexp_substr(markup, F.lit(f"(?i){_start_tag(tag, css_class)}{_content(tag)}"))
 
+def body_rows(table: Column) -> Column:
+    """The contents of each `tr` in the first `tbody` of what `table_onwards` gives."""
+    opening = _up_to("tbody") + _start_tag("tbody")
+    return _table_parts(table, "tr", closed_by="/?tbody|thead|tfoot", opening=opening)
 
-def after_start_tag(markup: Column, tag: str) -> Column:
-    """What follows the first `tag` start tag, which is where the second such element lies."""
-    return F.regexp_extract(markup, f"(?is){_start_tag(tag, None)}(.*+)", 1)
 
-
-def table_parts(markup: Column, tag: str) -> Column:
-    """The contents of the `tbody`, `tr` or `td` parts of one table, as an array.
-
-    End tags may be left out, as HTML allows. A table inside a cell stays part of that cell.
-    """
-    inner_table = rf"<table[\s>]{_content('table')}</table>"
-    part = rf"{_start_tag(tag, None)}((?:[^<]++|{inner_table}|<(?!/?{tag}[\s>]))*+)"
-    return F.regexp_extract_all(markup, F.lit(f"(?i){part}"), 1)
+def row_cells(row: Column) -> Column:
+    """The contents of each `td` of a row."""
+    return _table_parts(row, "td", closed_by="/tr")
 
 
 def strip_tags(markup: Column) -> Column:
     """The text of some markup, untrimmed and with entities still encoded."""
-    return F.regexp_replace(markup, rf"(?i)</?[a-z][^\s/>]*+{_TAG_END}", "")
+    return F.regexp_replace(markup, f"</?[a-zA-Z]{_ATTRIBUTES}>", "")
 
 
 def decode_entities(text: Column) -> Column:
@@ -108,3 +104,37 @@ def decode_entities(text: Column) -> Column:
 
     pieces = F.regexp_extract_all(text, F.lit(_TEXT_PIECE), 0)
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+
+
+def _table_parts(markup: Column, tag: str, closed_by: str, opening: str = "") -> Column:
+    """The contents of the `tag` parts that follow `opening`, until one of the tags in `closed_by`.
+
+    End tags may be left out, as HTML allows. A table inside a cell stays part of that cell.
+    """
+    between, inside = _up_to(f"{tag}|{closed_by}"), _up_to(f"/?{tag}|{closed_by}")
+    next_part = rf"(?i)\G(?>(?!\A)|{opening}){between}{_start_tag(tag)}({inside})"
+    return F.regexp_extract_all(markup, F.lit(next_part), 1)
+
+
+def _start_tag(tag: str, css_class: str | None = None) -> str:
+    has_class = ""
+    if css_class is not None:
+        name = f"(?-i:{re.escape(css_class)})"
+        classes = rf"""(?:["'](?:[^"']*\s)?{name}[\s"']|{name}[\s>])"""
+        has_class = f"(?=(?:(?!{_CLASS_IS}){_ATTRIBUTE_PIECE})*+{_CLASS_IS}{classes})"
+    return f"<{tag}{_NAME_ENDS}{has_class}{_ATTRIBUTES}>"
+
+
+def _content(tag: str) -> str:
+    """Pattern for everything up to the end tag that belongs to the element just opened."""
+    other_tag = f"<(?!/?{tag}{_NAME_ENDS})"
+    content = f"{_TEXT}(?:{other_tag}{_TEXT})*+"
+    for _ in range(MAX_NESTING):
+        content = f"{_TEXT}(?:(?:{other_tag}|<{tag}{content}</{tag}){_TEXT})*+"
+    return content
+
+
+def _up_to(tags: str) -> str:
+    """Pattern for everything before one of `tags` or the table's end, skipping inner tables."""
+    other_tag = f"<(?!(?=/?t)(?:{tags}|/?table){_NAME_ENDS})"
+    return f"{_TEXT}(?:(?:{other_tag}|<table{_content('table')}</table){_TEXT})*+"

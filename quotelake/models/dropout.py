@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import day_of, seconds_between
 from quotelake.models.linear import LinearModel
+from quotelake.operators.lookup import Lookup
+from quotelake.operators.series import by_day
 from quotelake.runtime import freeze_and_measure
 
 
@@ -18,21 +20,19 @@ def predict_dropouts(facts: DataFrame, train_until: date, model_path: str) -> Da
     The model learns from the earlier days. A day's features use no fact after that day, and the
     table's last day is left out because its outcome is not known yet.
     """
-    by_day = Window.partitionBy("symbol_key").orderBy("day")
     listed, table = freeze_and_measure(
         facts.groupBy("symbol_key", day_of("tick_time").alias("day"))
         .agg(F.min("tick_time").alias("first_seen"), F.max("tick_time").alias("last_seen"))
         .withColumns(
             {
-                "dropped": ~F.lead("day").over(by_day).eqNullSafe(F.date_add("day", 1)),
-                "days_listed": F.row_number().over(by_day),
-                "debut": F.min("first_seen").over(by_day),
+                "dropped": ~F.lead("day").over(by_day()).eqNullSafe(F.date_add("day", 1)),
+                "days_listed": F.row_number().over(by_day()),
+                "debut": F.min("first_seen").over(by_day()),
             }
         ),
         last_day=F.max("day"),
     )
-    # One row per day.
-    crawls = F.broadcast(listed.groupBy("day").agg(F.max("last_seen").alias("last_crawl")))
+    crawls = Lookup(listed.groupBy("day").agg(F.max("last_seen").alias("last_crawl")), ["day"])
     features = {
         "missed_last_crawl": (F.col("last_seen") < F.col("last_crawl")).cast("double"),
         "absence": _log_hours("last_seen", "last_crawl"),
@@ -40,9 +40,8 @@ def predict_dropouts(facts: DataFrame, train_until: date, model_path: str) -> Da
         "age": _log_hours("debut", "last_seen"),
         "novelty": 1 / F.col("days_listed"),
     }
-    examples = (
-        listed.where(F.col("day") < F.lit(table["last_day"])).join(crawls, "day").withColumns(features)
-    )
+    decided = listed.where(F.col("day") < F.lit(table["last_day"]))
+    examples = crawls.attach(decided).withColumns(features)
     model = LinearModel(facts.sparkSession, model_path, list(features), logistic=True)
     model.train(examples.where(F.col("day") < train_until), F.col("dropped"))
     score = model.prediction(untrained=(F.col("missed_last_crawl") + F.col("novelty")) / 2)

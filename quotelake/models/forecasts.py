@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import HOUR, hour_from_number, moment
 from quotelake.functions.numbers import clamp, if_finite
 from quotelake.models.linear import LinearModel
+from quotelake.operators.lookup import Lookup
 from quotelake.operators.series import (
     RETURN_LIMIT,
     an_hour_after,
@@ -61,11 +62,12 @@ def forecast_moves(facts: DataFrame, train_until: datetime, model_path: str) ->
     Volatility comes in spells, so the forecast weighs the coin's mean move over several recent
     spans, as in Corsi's heterogeneous autoregressive model (2009), and the market's last move.
     """
-    price_range = F.log(F.max("price") / F.min("price"))
-    quoted_change = F.coalesce(F.avg(F.abs(if_finite("pct_1h"))) / 100, F.lit(0.0))
-    closes = hourly_closes(facts, _move(price_range).alias("range"), _move(quoted_change).alias("quoted"))
+    price_range = _move(F.log(F.max("price") / F.min("price")))
+    quoted_change = _move(F.coalesce(F.avg(F.abs(if_finite("pct_1h"))) / 100, F.lit(0.0)))
+    closes = hourly_closes(facts, price_range.alias("range"), quoted_change.alias("quoted"))
     memories = {
-        f"mean_{span}": F.avg("move").over(by_hour().rangeBetween(1 - span, 0)) for span in _MEMORIES
+        f"mean_{span}": F.avg("move").over(by_hour().rangeBetween(1 - span, 0))
+        for span in _MEMORIES
     }
     hours = (
         with_returns(closes)
@@ -90,14 +92,13 @@ def forecast_moves(facts: DataFrame, train_until: datetime, model_path: str) ->
 def _next_hours(hours: DataFrame, target: str, market: list[str]) -> DataFrame:
     """The hours that are directly followed by another, with its `hour_start` and `actual` target.
 
-    For each column in `market`, its mean over all keys in the hour is added. Those means have one
-    row per hour whatever the number of coins, so they can be broadcast.
+    For each column in `market`, its mean over all keys in the hour is added.
     """
     hours = freeze(hours.withColumn("actual", an_hour_after(target)))
     means = hours.groupBy("hour_no").agg(*[F.avg(name).alias(f"market_{name}") for name in market])
     return (
-        hours.where(F.col("actual").isNotNull())
-        .join(F.broadcast(means), "hour_no")
+        Lookup(means, ["hour_no"])
+        .attach(hours.where(F.isnotnull("actual")))
         .withColumn("hour_start", hour_from_number(F.col("hour_no") + 1))
     )
 

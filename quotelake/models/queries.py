@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models import anomalies, dropout, forecasts, segments, shared_keys, volume
-from quotelake.sources.snapshot import Sandbox, Snapshot, minute_facts
+from quotelake.sources.snapshot import Sandbox, minute_facts, open_snapshot
 
 TRAIN_UNTIL = datetime(2024, 12, 30)
 
@@ -59,5 +59,5 @@ def score_tick_anomalies(spark: SparkSession, folder: str, threshold: float = 10
 
 def split_shared_key_series(spark: SparkSession, folder: str) -> DataFrame:
     """The facts of shared keys, each assigned to the series of one coin."""
-    tables = Snapshot(spark, folder)
+    tables = open_snapshot(spark, folder)
     return shared_keys.split_shared_keys(tables.minute_facts.read(), tables.symbols.read())

@@ -1,110 +1,137 @@
 """Telling apart the coins whose facts were stored under one key.
 
-A coin's price moves gradually and its supply hardly at all, so its facts form a track in the plane
-of log price and log supply. Facts are counted in small cells of that plane per hour; only the
-cells, of which even a pinned coin fills just a few an hour, are followed through time.
+A coin's supply hardly changes and its price moves gradually, so in the plane of log supply and log
+price its facts form one patch, well apart from another coin's. Facts are counted in the cells of a
+fixed grid over that plane, and only the cells are clustered. Their number per key is bounded by
+the grid, however many facts the key has and however long its history is.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from dataclasses import dataclass
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import hour_number
 from quotelake.functions.numbers import if_positive, magnitude_band
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.ticks import is_named
 
-# The tracker travels with its tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CELL = ["symbol_key", "hour_no", "price_band", "supply_band"]
-_BAND = 0.02
-_NO_BAND = -(10**9)
-# Changes of log price and log supply that count as one step away from a track.
-_PRICE_STEP, _PRICE_STEP_PER_ROOT_HOUR, _SUPPLY_STEP = 0.1, 0.03, 0.1
-# A cell further than this many steps from every track starts a new one.
-_REACH = 4.0
-# A track with fewer facts is a run of bad quotes, not a coin.
-_LEAST_FACTS = 4
+_CELL = ["symbol_key", "supply_band", "price_band"]
+_PATCH = ["symbol_key", "supply_group", "price_group"]
+# Cells are about a tenth wide. A missing value has a band of its own, far from all others.
+_BAND, _NO_BAND = 0.1, -(10**6)
+# Patches are parted by more bands than this: about a third in supply, a factor of two in price.
+_SUPPLY_GAP, _PRICE_GAP = 3, 7
+# A patch is a handful of bad quotes, and not a coin, if it has fewer facts than this, or less than
+# this share of those of the largest patch with the same supply.
+_LEAST_FACTS, _LEAST_SHARE = 4, 0.05
 
 
 def split_shared_keys(facts: DataFrame, symbols: DataFrame) -> DataFrame:
     """The facts of keys that stand for several coins, each with the `series_no` it belongs to.
 
     A key's series are numbered from 1, largest first. Their `series_count` is at most the key's
-    `coin_count`, and less if a coin was only renamed or has no facts. The facts do not say which
-    of the key's names goes with which series.
+    `coin_count`, and less if a coin only changed its symbol or has no facts. The facts do not say
+    which name goes with which series, so each comes with its typical price and supply.
     """
     coins = symbols.where(is_named()).distinct().groupBy("symbol_key")
     shared = coins.agg(F.count("*").alias("coin_count")).where("coin_count > 1")
-    price = if_positive("price")
-    supply = F.coalesce(if_positive("circulating_supply"), if_positive("market_cap") / price)
-    placed = Lookup(shared, ["symbol_key"]).attach(facts).withColumns(
-        {
-            "hour_no": hour_number("tick_time"),
-            "price_band": F.coalesce(magnitude_band(price, _BAND), F.lit(_NO_BAND)),
-            "supply_band": F.coalesce(magnitude_band(supply, _BAND), F.lit(_NO_BAND)),
-        }
+    placed = (
+        Lookup(shared, ["symbol_key"])
+        .attach(facts)
+        .withColumns({"supply_band": _band("circulating_supply"), "price_band": _band("price")})
     )
     cells = placed.groupBy(*_CELL, "coin_count").agg(F.count("*").alias("facts"))
-    schema = cells.select(_CELL).schema.add("series_no", "integer").add("series_count", "integer")
-    labelled = cells.groupBy("symbol_key").applyInPandas(_label_cells, schema)
+    cells = _split_at_gaps(cells, ["symbol_key"], "supply", _SUPPLY_GAP)
+    cells = _split_at_gaps(cells, ["symbol_key", "supply_group"], "price", _PRICE_GAP)
+    patches = cells.groupBy(*_PATCH, "coin_count").agg(
+        F.sum("facts").alias("facts"), _centre("supply"), _centre("price")
+    )
+    labelled = cells.join(_assign_series(_choose_series(patches)), _PATCH).select(
+        *_CELL,
+        "series.series_no",
+        F.exp("series.price").alias("typical_price"),
+        F.exp("series.supply").alias("typical_supply"),
+        "series_count",
+    )
+    described = [name for name in labelled.columns if name not in _CELL]
+    return Lookup(labelled, _CELL).attach(placed).select(*facts.columns, *described, "coin_count")
+
+
+def _band(measure: str) -> Column:
+    return F.coalesce(magnitude_band(if_positive(measure), _BAND), F.lit(_NO_BAND))
+
+
+def _split_at_gaps(cells: DataFrame, within: list[str], axis: str, gap: int) -> DataFrame:
+    """Add `<axis>_group`, which rises wherever the next band is more than `gap` away."""
+    band = F.col(f"{axis}_band")
+    along = Window.partitionBy(*within).orderBy(band)
+    is_parted = band - F.lag(band).over(along) > gap
+    groups = F.count_if("is_parted").over(along)
+    return cells.withColumn("is_parted", is_parted).withColumn(f"{axis}_group", groups)
+
+
+def _centre(axis: str) -> Column:
+    """Aggregate: a patch's mean log value on one axis; null if its facts lack that value."""
+    middle = (F.nullif(F.col(f"{axis}_band"), F.lit(_NO_BAND)) + 0.5) * _BAND
+    return (F.sum(middle * F.col("facts")) / F.sum("facts")).alias(axis)
+
+
+def _choose_series(patches: DataFrame) -> DataFrame:
+    """Give a `series_no` to the largest patches that look like coins, or else to the largest.
+
+    A patch without a supply at the price of one with a supply is that coin with a cell missing.
+    """
+    largest = F.max("facts").over(Window.partitionBy("symbol_key", "supply_group"))
+    least = F.greatest(F.lit(_LEAST_FACTS), largest * _LEAST_SHARE)
+    is_solid = F.isnotnull("price") & (F.col("facts") >= least)
+    supplied = F.when(F.col("is_solid") & F.isnotnull("supply"), F.struct("price"))
+    is_shadow = F.isnull("supply") & (_price_distance(F.col("twin")) <= _PRICE_GAP * _BAND)
+    best_first = Window.partitionBy("symbol_key").orderBy(
+        F.desc("is_coin"), F.desc("facts"), "supply_group", "price_group"
+    )
+    place = F.col("place")
+    is_series = (place == 1) | (F.col("is_coin") & (place <= F.col("coin_count")))
     return (
-        Lookup(labelled, _CELL)
-        .attach(placed)
-        .select(*facts.columns, "series_no", "series_count", "coin_count")
+        patches.withColumn("is_solid", is_solid)
+        .withColumn("twin", _nearest(supplied, ["price"], _price_distance))
+        .withColumn("is_coin", F.col("is_solid") & ~is_shadow.eqNullSafe(True))
+        .withColumn("place", F.row_number().over(best_first))
+        .withColumn("series_no", F.when(is_series, place))
     )
 
 
-@dataclass(eq=False)
-class _Track:
-    """Where a coin was last seen. A coordinate that has not been seen is NaN."""
-
-    hour: int
-    price: float
-    supply: float
-    facts: int
-
-    def steps_to(self, other: _Track) -> float:
-        leeway = _PRICE_STEP + _PRICE_STEP_PER_ROOT_HOUR * math.sqrt(abs(other.hour - self.hour))
-        in_price = abs(other.price - self.price) / leeway
-        in_supply = abs(other.supply - self.supply) / _SUPPLY_STEP
-        in_price = 0.0 if math.isnan(in_price) else in_price
-        if math.isnan(in_supply):
-            return in_price + (math.isnan(self.supply) != math.isnan(other.supply))
-        # With the same supply, any price is a slipped quote and not another coin.
-        return in_supply + (min(in_price, _REACH - 1) if in_supply == 0 else in_price)
-
-    def extend(self, cell: _Track) -> None:
-        self.hour, self.facts = cell.hour, self.facts + cell.facts
-        self.price = self.price if math.isnan(cell.price) else cell.price
-        self.supply = self.supply if math.isnan(cell.supply) else cell.supply
-
-
-def _label_cells(cells: pd.DataFrame) -> pd.DataFrame:
-    """Follow one key's cells through time, then fold minor tracks into the nearest major one."""
-    cells = cells.sort_values(["hour_no", "facts", "price_band", "supply_band"])
-    places = cells[["price_band", "supply_band"]].replace(_NO_BAND, math.nan) * _BAND
-    tracks: list[_Track] = []
-    followed = []
-    for values in zip(cells.hour_no, places.price_band, places.supply_band, cells.facts):
-        cell = _Track(*values)
-        track = min(tracks, key=cell.steps_to, default=None)
-        if track is None or cell.steps_to(track) > _REACH:
-            tracks.append(track := cell)
-        else:
-            track.extend(cell)
-        followed.append(track)
-    tracks.sort(key=lambda track: -track.facts)
-    others = tracks[1 : cells.coin_count.iloc[0]]
-    series = [tracks[0], *(track for track in others if track.facts >= _LEAST_FACTS)]
-    numbers = {track: series.index(min(series, key=track.steps_to)) + 1 for track in tracks}
-    numbers |= {track: number for number, track in enumerate(series, 1)}
-    return cells[_CELL].assign(series_no=[numbers[t] for t in followed], series_count=len(series))
+def _assign_series(patches: DataFrame) -> DataFrame:
+    """Each patch's `series`: itself, or the nearest by supply, or else by price, or the first."""
+
+    def supply_first(other: Column) -> Column:
+        is_other_supply = other["supply_group"] != F.col("supply_group")
+        in_supply = F.when(is_other_supply, F.abs(other["supply"] - F.col("supply")))
+        return F.struct(F.coalesce(in_supply, F.lit(0.0)), _price_distance(other))
+
+    of_key = Window.partitionBy("symbol_key")
+    own = F.when(F.isnotnull("series_no"), F.struct("series_no", "supply_group", "supply", "price"))
+    has_supply, has_price = F.isnotnull("supply"), F.isnotnull("price")
+    by_supply = _nearest(F.when(has_supply, own), ["supply_group", "price"], supply_first)
+    by_price = _nearest(F.when(has_price, own), ["price"], _price_distance)
+    series = F.coalesce(
+        own, F.when(has_supply, by_supply), F.when(has_price, by_price), F.min(own).over(of_key)
+    )
+    return patches.select(
+        *_PATCH, series.alias("series"), F.max("series_no").over(of_key).alias("series_count")
+    )
+
+
+def _nearest(offer: Column, order: list[str], distance: Callable[[Column], Column]) -> Column:
+    """The closer of the two non-null offers next to a patch, when its key's are put in `order`."""
+    sides = []
+    for direction in (F.asc, F.desc):
+        ordering = [direction(name) for name in (*order, "supply_group", "price_group")]
+        found = F.last(offer, True).over(Window.partitionBy("symbol_key").orderBy(*ordering))
+        sides.append(F.when(found.isNotNull(), F.struct(distance(found), found.alias("offer"))))
+    return F.least(*sides)["offer"]
+
+
+def _price_distance(other: Column) -> Column:
+    return F.abs(other["price"] - F.col("price"))

@@ -31,9 +31,9 @@ class ReturnTiles:
             packed, keys=F.count("*"), returns=F.sum(F.size("hours"))
         )
         cores = packed.sparkSession.sparkContext.defaultParallelism
-        self._block_count = math.ceil(
-            max(size["keys"] / block_keys, (size["returns"] or 0) / BLOCK_RETURNS, (2 * cores) ** 0.5)
-        )
+        to_fill_cores = math.sqrt(2 * cores)
+        to_fit_memory = max(size["keys"] / block_keys, (size["returns"] or 0) / BLOCK_RETURNS)
+        self._block_count = math.ceil(max(to_fill_cores, to_fit_memory))
 
     def pairs(self, threshold: float) -> DataFrame:
         """Every pair that correlates at least this much: key_a, key_b, shared_hours, correlation."""

@@ -43,13 +43,15 @@ def leading_factor(packed: DataFrame) -> DataFrame:
         return no_rows(packed.sparkSession, LOADINGS)
 
     entries = series.select(F.inline(F.arrays_zip("hours", "returns")))
-    by_hour = entries.groupBy("hours").agg(F.sum("returns").alias("market")).toArrow().sort_by("hours")
+    market = entries.groupBy("hours").agg(F.sum("returns").alias("market"))
+    by_hour = market.toArrow().sort_by("hours")
     hours = by_hour["hours"].to_numpy()
     factor, image = _leading_eigenvector(
         lambda vectors: _gram_times(series, hours, vectors), by_hour["market"].to_numpy()
     )
 
-    exposures, summed = freeze_and_measure(_exposures(series, hours, factor), total=F.sum("exposure"))
+    exposures = _exposures(series, hours, factor)
+    exposures, summed = freeze_and_measure(exposures, total=F.sum("exposure"))
     length = math.copysign(math.sqrt(factor @ image), summed["total"])
     explained = float(image @ image / length**2 / measured["energy"])
     return exposures.select(

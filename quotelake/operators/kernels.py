@@ -16,8 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hours that are made dense at once, which bounds a tile's memory for any length of history.
 _SLAB_HOURS = 2048
 _PART_KEYS = 128
-# Sums of squares lose digits; what they leave in this much doubt is settled exactly.
-_DOUBT = 1e-6
+# A series is nearly constant if its variance is less than this share of its mean square.
+_NEARLY_CONSTANT = 1e-3
 
 
 class Series(NamedTuple):
@@ -55,20 +55,25 @@ class Series(NamedTuple):
 def correlated_in_tile(tile: pa.Table, min_hours: int, threshold: float) -> pa.Table:
     """The qualifying pairs between a tile's two blocks, or within its only block.
 
-    Matrix products screen all pairs at once. The few that pass are computed again one by one,
-    with centred sums, so the result is exact for nearly constant series too.
+    Matrix products settle all pairs at once. Those with a nearly constant side, for which sums of
+    squares lose too many digits, are computed again one by one with centred sums.
     """
     in_left = tile["in_left"].to_numpy()
     left = Series.unpack(tile.filter(in_left))
     right = left if in_left.all() else Series.unpack(tile.filter(~in_left))
-    possible = _screen(left, right, min_hours, threshold)
-    pairs = []
-    for i, j in zip(*np.nonzero(np.triu(possible, 1) if right is left else possible)):
-        shared, correlation = _pearson(*left.one(i), *right.one(j))
-        if correlation >= threshold:
-            pairs.append((*sorted((left.keys[i], right.keys[j])), shared, correlation))
-    kinds = {"key_a": "int64", "key_b": "int64", "shared_hours": "int64", "correlation": "double"}
-    return pa.Table.from_struct_array(pa.array(pairs, pa.struct(list(kinds.items()))))
+    shared, correlation, doubtful = _correlate(left, right)
+    comparable = np.triu(shared >= min_hours, 1) if right is left else shared >= min_hours
+    for i, j in zip(*np.nonzero(comparable & doubtful)):
+        correlation[i, j] = _pearson(*left.one(i), *right.one(j))
+    i, j = np.nonzero(comparable & (correlation >= threshold))
+    return pa.table(
+        {
+            "key_a": np.minimum(left.keys[i], right.keys[j]),
+            "key_b": np.maximum(left.keys[i], right.keys[j]),
+            "shared_hours": shared[i, j].astype(np.int64),
+            "correlation": np.clip(correlation[i, j], -1.0, 1.0),
+        }
+    )
 
 
 def summarise_links(pairs: pa.Table) -> pa.Table:
@@ -103,8 +108,8 @@ def project_and_back(series: Series, hours: np.ndarray, vectors: np.ndarray) ->
     return matrix.T @ (matrix @ vectors)
 
 
-def _screen(left: Series, right: Series, min_hours: int, threshold: float) -> np.ndarray:
-    """A left-by-right mask that holds every qualifying pair, and hardly any other."""
+def _correlate(left: Series, right: Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Three left-by-right matrices: shared hours, correlation, and whether that is doubtful."""
     count, x, y, xx, yy, xy = sums = np.zeros((6, len(left.keys), len(right.keys)))
     common = np.intersect1d(left.hours, right.hours)
     for start in range(0, len(common), _SLAB_HOURS):
@@ -115,18 +120,16 @@ def _screen(left: Series, right: Series, min_hours: int, threshold: float) -> np
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = xx - x * x / count, yy - y * y / count
         estimate = (xy - x * y / count) / np.sqrt(spread_x * spread_y)
-    doubtful = (spread_x <= _DOUBT * xx) | (spread_y <= _DOUBT * yy)
+    doubtful = (spread_x <= _NEARLY_CONSTANT * xx) | (spread_y <= _NEARLY_CONSTANT * yy)
     moving = (xx > 0) & (yy > 0)
-    return (count >= min_hours) & moving & (doubtful | (estimate >= threshold - _DOUBT))
+    return count, np.where(moving, estimate, np.nan), moving & doubtful
 
 
-def _pearson(
-    hours_x: np.ndarray, x: np.ndarray, hours_y: np.ndarray, y: np.ndarray
-) -> tuple[int, float]:
-    """The number of shared hours and the correlation over them; NaN if a side is constant."""
+def _pearson(hours_x: np.ndarray, x: np.ndarray, hours_y: np.ndarray, y: np.ndarray) -> float:
+    """The correlation of two series over their shared hours; NaN if a side is constant."""
     _, in_x, in_y = np.intersect1d(hours_x, hours_y, assume_unique=True, return_indices=True)
     x, y = x[in_x], y[in_y]
     if np.ptp(x) == 0 or np.ptp(y) == 0:
-        return len(x), np.nan
+        return np.nan
     x, y = x - x.mean(), y - y.mean()
-    return len(x), float(np.clip(x @ y / np.sqrt((x @ x) * (y @ y)), -1.0, 1.0))
+    return x @ y / np.sqrt((x @ x) * (y @ y))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions import markup
 from quotelake.functions.clock import BUSINESS_OFFSET, listing_time_text
+from quotelake.runtime import with_columns_once
 
 REQUIRED_FIELDS = ["symbol", "coin_name", "price", "pct_1h", "pct_24h", "pct_7d"]
 OPTIONAL_FIELDS = ["market_cap", "volume_24h", "circulating_supply"]
+FIELDS = REQUIRED_FIELDS + OPTIONAL_FIELDS
 # What stands in a raw file for an optional field that the page lacks. It cleans to null.
 ABSENT = "$"
 
@@ -27,17 +29,17 @@ class ListingLayout:
 
     def elements(self, cells: Column) -> dict[str, Column]:
         """The element that holds each field, given a row's cells; null where it is lacking."""
-        first = markup.first_element
+        find = markup.find_element
         return {
-            "symbol": first(F.get(cells, 2), "p", self.symbol_class),
-            "coin_name": first(F.get(cells, 2), "p", self.name_class),
-            "price": first(F.get(cells, 3), "a"),
-            "pct_1h": first(F.get(cells, 4), "span"),
-            "pct_24h": first(F.get(cells, 5), "span"),
-            "pct_7d": first(F.get(cells, 6), "span"),
-            "market_cap": first(markup.after_start_tag(F.get(cells, 7), "span"), "span"),
-            "volume_24h": first(F.get(cells, 8), "p"),
-            "circulating_supply": first(F.get(cells, 9), "p"),
+            "symbol": find(F.get(cells, 2), "p", self.symbol_class),
+            "coin_name": find(F.get(cells, 2), "p", self.name_class),
+            "price": find(F.get(cells, 3), "a"),
+            "pct_1h": find(F.get(cells, 4), "span"),
+            "pct_24h": find(F.get(cells, 5), "span"),
+            "pct_7d": find(F.get(cells, 6), "span"),
+            "market_cap": find(F.get(cells, 7), "span", skip=1),
+            "volume_24h": find(F.get(cells, 8), "p"),
+            "circulating_supply": find(F.get(cells, 9), "p"),
         }
 
 
@@ -45,53 +47,51 @@ DEFAULT_LAYOUT = ListingLayout()
 
 
 def find_table_rows(pages: DataFrame, layout: ListingLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per `tr` of each page's listing table, with the markup of every field.
+    """One row per `tr` of each page's listing table, with the text of every field it has.
 
     A page without such rows gives one row with a null `row_no`. `reason` says why a page or a
     row is unusable and is null otherwise; `row_html` is kept for unusable rows only.
+    `is_complete` is false for a row that lacks an optional field.
     """
-    table = markup.first_element(markup.tidy(F.col("html")), "table", layout.table_class)
-    inside_table = F.substr(F.col("table"), F.lit(2))
-    body = F.get(markup.table_parts(inside_table, "tbody"), 0)
-    page_fault = F.when(~F.col("has_html"), "no_html").when(F.col("table").isNull(), "no_table")
-    lacking = [F.when(F.col(name).isNull(), f"no_{name}") for name in REQUIRED_FIELDS]
     identity = schemas.PAGE_IDENTITY.names
-    return (
-        pages.select(*identity, F.col("html").isNotNull().alias("has_html"), table.alias("table"))
-        .select(*identity, page_fault.alias("page_fault"), body.alias("body"))
-        .select(
-            *identity,
-            "page_fault",
-            F.posexplode_outer(markup.table_parts(F.col("body"), "tr")).alias("index", "row_html"),
-        )
-        .withColumn("cells", markup.table_parts(F.col("row_html"), "td"))
-        .withColumns(layout.elements(F.col("cells")))
-        .withColumn(
-            "reason", F.coalesce("page_fault", F.when(F.col("index").isNull(), "empty"), *lacking)
-        )
-        .select(
-            *identity,
-            (F.col("index") + 1).alias("row_no"),
-            *REQUIRED_FIELDS,
-            *OPTIONAL_FIELDS,
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("row_html")).alias("row_html"),
-        )
+    table = markup.table_onwards(markup.tidy(F.col("html")), layout.table_class)
+    page_fault = F.when(F.isnull("html"), "no_html").when(F.isnull("table"), "no_table")
+    rows = with_columns_once(pages, {"table": table}).withColumn("page_fault", page_fault)
+    rows = rows.select(
+        *identity,
+        "page_fault",
+        F.posexplode_outer(markup.body_rows(F.col("table"))).alias("index", "row_html"),
+    )
+    rows = rows.withColumn("cells", markup.row_cells(F.col("row_html")))
+    rows = with_columns_once(rows, layout.elements(F.col("cells")))
+
+    lacking = [F.when(F.isnull(name), f"no_{name}") for name in REQUIRED_FIELDS]
+    encoded = F.array(*[markup.strip_tags(F.col(name)) for name in FIELDS])
+    judged = rows.withColumns(
+        {
+            "reason": F.coalesce("page_fault", F.when(F.isnull("index"), "empty"), *lacking),
+            "is_complete": F.least(*map(F.isnotnull, OPTIONAL_FIELDS)),
+            "texts": F.transform(encoded, markup.decode_entities),
+        }
+    )
+    return judged.select(
+        *identity,
+        (F.col("index") + 1).alias("row_no"),
+        *[F.col("texts")[index].alias(name) for index, name in enumerate(FIELDS)],
+        "is_complete",
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("row_html")).alias("row_html"),
     )
 
 
 def listing_rows(table_rows: DataFrame) -> DataFrame:
     """The ten raw fields of each usable row, after its page_id, row_no and `crawl_time`."""
-    fields = REQUIRED_FIELDS + OPTIONAL_FIELDS
-    encoded = F.array(*[markup.strip_tags(F.col(name)) for name in fields])
-    texts = {name: F.col("texts")[index] for index, name in enumerate(fields)}
-    texts |= {name: F.lower(texts[name]) for name in schemas.COIN}
-    texts |= {name: F.coalesce(texts[name], F.lit(ABSENT)) for name in OPTIONAL_FIELDS}
     return (
-        table_rows.where(F.col("reason").isNull())
-        .withColumn("texts", F.transform(encoded, markup.decode_entities))
+        table_rows.where(F.isnull("reason"))
         .withColumn("crawl_time", F.col("crawled_utc") + F.lit(BUSINESS_OFFSET))
-        .withColumns({"tick_time": listing_time_text(F.col("crawl_time")), **texts})
+        .withColumn("tick_time", listing_time_text(F.col("crawl_time")))
+        .withColumns({name: F.lower(name) for name in schemas.COIN})
+        .fillna(ABSENT, OPTIONAL_FIELDS)
         .select("page_id", "row_no", "crawl_time", *schemas.RAW_FIELDS.names)
     )
 

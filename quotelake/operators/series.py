@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import hour_number
 from quotelake.functions.numbers import clamp, is_positive
+from quotelake.operators.lookup import Lookup
+from quotelake.operators.sequences import in_sequence
 
 # Statistics limit hourly returns to this size, so that a slipped decimal point cannot rule them.
 RETURN_LIMIT = 0.1
@@ -26,6 +28,12 @@ def quotes(facts: DataFrame) -> DataFrame:
     return priced(facts).groupBy("symbol_key", "tick_time").agg(F.max("price").alias("price"))
 
 
+def crawl_successors(facts: DataFrame) -> Lookup:
+    """A lookup from each crawl's `tick_time` to the `next_time` at which there was a crawl."""
+    crawls = in_sequence(facts.select("tick_time").distinct(), [], "tick_time")
+    return Lookup(crawls.drop("position"), ["tick_time"])
+
+
 def closing(name: str) -> Column:
     """Aggregate: the latest value of a measure that is finite and above 0, the highest on ties."""
     return F.max(F.when(is_positive(name), F.struct("tick_time", name)))[name]
@@ -42,6 +50,17 @@ def by_hour() -> WindowSpec:
     return Window.partitionBy("symbol_key").orderBy("hour_no")
 
 
+def by_day() -> WindowSpec:
+    """Each key's days in order."""
+    return Window.partitionBy("symbol_key").orderBy("day")
+
+
+def a_day_before(value: Column | str) -> Column:
+    """A key's value on the calendar day before, null if it has no row for that day."""
+    adjacent = F.lag("day").over(by_day()) == F.date_sub("day", 1)
+    return F.when(adjacent, F.lag(value).over(by_day()))
+
+
 def an_hour_before(value: Column | str) -> Column:
     """A key's value in the hour just before, null if it has no row for that hour."""
     adjacent = F.lag("hour_no").over(by_hour()) == F.col("hour_no") - 1

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.lookup import Lookup
-from quotelake.runtime import freeze
+from quotelake.runtime import freeze, with_columns_once
 
 # The most trigrams that the longer of two names can have for them to meet on pairs.
 _PAIRS_UP_TO = 64
@@ -24,7 +24,7 @@ def trigrams(name: Column) -> Column:
 
     def runs(points: Column) -> Column:
         starts = F.slice(points, 1, F.greatest(F.size(points) - 2, F.lit(0)))
-        return F.transform(starts, lambda first, at: F.concat(first, points[at + 1], points[at + 2]))
+        return F.transform(starts, lambda one, at: F.concat(one, points[at + 1], points[at + 2]))
 
     # Passing the code points as a lambda argument splits the name once, not once per trigram.
     return F.array_distinct(F.transform(F.array(F.split(F.lower(name), "")), runs)[0])
@@ -62,7 +62,7 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     shared = F.size(F.array_intersect(trigrams(F.col("name_a")), trigrams(F.col("name_b"))))
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     return (
-        candidates.withColumn("shared", shared)
+        with_columns_once(candidates, {"shared": shared})
         .select("name_a", "name_b", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -74,7 +74,8 @@ def _at_least(count: Column) -> Column:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    occurrences = names.select("name").distinct().withColumn("gram", F.explode(trigrams(F.col("name"))))
+    different = names.select("name").distinct()
+    occurrences = different.withColumn("gram", F.explode(trigrams(F.col("name"))))
     frequencies = Lookup(occurrences.groupBy("gram").count(), ["gram"])
     in_order = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     return (

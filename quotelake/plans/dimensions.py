@@ -28,7 +28,7 @@ def load_calendar(lake: Lake) -> None:
     side_by_side(
         lake.spark,
         lambda: lake.dates.rewrite(checked.where(~is_rejected)),
-        lambda: lake.rejected_calendar_lines.overwrite(checked.where(is_rejected)),
+        lambda: lake.rejected_dates.overwrite(checked.where(is_rejected)),
     )
 
 

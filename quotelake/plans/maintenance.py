@@ -11,7 +11,7 @@ from quotelake.functions.clock import DAY, day_of, moment
 from quotelake.operators.facts import one_fact_per_crawl
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.rollups import daily_averages, hourly_averages
-from quotelake.runtime import side_by_side
+from quotelake.runtime import freeze_and_measure, side_by_side
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Days, Table, on_days
 
@@ -49,37 +49,36 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> date | None:
     The latest day is still open and is left alone, as are days that are compact already. Returns
     the open day, or None if the table is empty.
     """
-    table.finish_rewrite()
+    table.prepare_to_write()
     if not table.exists():
         return None
-    stored = Lookup(_day_sizes(table, target_bytes), ["day"], open_day=F.max("day"))
-    open_day = stored.measured["open_day"]
+    sizes, measured = freeze_and_measure(_day_sizes(table, target_bytes), open_day=F.max("day"))
+    is_closed = F.col("day") < F.lit(measured["open_day"])
     first_file = F.sum("needed").over(Window.orderBy("day")) - F.col("needed")
-    plan = stored.rows.where(
-        (F.col("day") < F.lit(open_day)) & (F.col("files") > F.col("needed"))
-    ).select("day", "rows", "needed", first_file.alias("first_file"))
-    planned = plan.collect()
-    expected = {day.day: day.rows for day in planned}
+    scattered = sizes.where(is_closed & (F.col("files") > F.col("needed")))
+    plan = Lookup(scattered.withColumn("first_file", first_file), ["day"], files=F.sum("needed"))
+    expected = dict(plan.rows.select("day", "rows").collect())
 
     def check_counts(staged: DataFrame) -> None:
         if dict(staged.groupBy(day_of(table.dated_by)).count().collect()) != expected:
             raise RuntimeError(f"The row counts of {table.path} changed during compaction.")
 
-    def deal_into_files(rows: DataFrame) -> DataFrame:
-        file = F.col("first_file") + F.monotonically_increasing_id() % F.col("needed")
+    def deal_into_files(staged: DataFrame) -> DataFrame:
+        """Dealing by place in the staged files is even for copies, and the same in a task retry."""
+        dealt = staged.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        file = (F.col("first_file") + F.pmod("lot", "needed")).cast("int")
         return (
-            rows.join(F.broadcast(plan), "day")
-            .withColumn("file", file.cast("int"))
-            .select(*rows.columns, "file")
-            .repartitionById(sum(day.needed for day in planned), "file")
+            plan.attach(dealt)
+            .select(*staged.columns, file.alias("file"))
+            .repartitionById(plan.measured["files"], "file")
             .sortWithinPartitions("day", table.dated_by)
             .drop("file")
         )
 
-    if planned:
+    if expected:
         days = list(expected)
         table.rewrite(table.read(on_days(days)), days, check_counts, deal_into_files)
-    return open_day
+    return measured["open_day"]
 
 
 def _day_sizes(table: Table, target_bytes: int) -> DataFrame:

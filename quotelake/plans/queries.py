@@ -1,4 +1,4 @@
-"""The batch jobs, run on a snapshot.
+"""The batch jobs, tried out on a snapshot.
 
 Each function sets up a sandbox as the snapshot in `folder` describes it, runs one job there and
 returns the outcome. Tables that the job changes are copied; the others are read in place.
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.functions.clock import BUSINESS_ZONE, HOUR, day_of, moment, now
+from quotelake.functions.clock import BUSINESS_ZONE, HOUR, business_time, day_of, moment, now
 from quotelake.functions.csv_text import CSV_DIALECT, hide_line_breaks
 from quotelake.operators.rollups import hourly_averages, missed_its_hour
 from quotelake.operators.ticks import newest_append
 from quotelake.plans import chains, dimensions, gold, landing, maintenance, publish, rollups
 from quotelake.runtime import side_by_side
-from quotelake.sources.snapshot import Sandbox, Snapshot
+from quotelake.sources.snapshot import Sandbox, Snapshot, open_snapshot
 from quotelake.sources.warehouse import DIM_SYMBOL, FACT_DAY, FACT_HOUR, FACT_MINUTE, TABLES
 
 PUBLICATION_TIMES = (
@@ -30,51 +30,78 @@ PUBLICATION_TIMES = (
 
 
 def extract_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the stored pages into raw CSV files; returns one row of text per listed coin."""
-    lake = Sandbox(spark)
-    lake.pages = Snapshot(spark, folder).pages
-    return landing.extract_pages(lake)
+    """Read the coin table of every stored page into raw CSV files, one per crawl.
+
+    Returns each listed coin's ten fields as the page prints them, by page and row number. Rows
+    without a name, a price or a change are quarantined, as are pages without the table.
+    """
+    return landing.extract_pages(Sandbox(spark), open_snapshot(spark, folder).pages.read())
 
 
 def clean_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw CSV files into dated bronze objects; returns the accepted ticks."""
+    """Turn the text of the raw CSV files into numbers and times, and land it in bronze by date.
+
+    Returns the accepted ticks by file and line. One unreadable field rejects its whole line.
+    """
     lake = Sandbox(spark)
     line = hide_line_breaks(F.to_csv(F.struct(*schemas.RAW_FIELDS.names), CSV_DIALECT))
-    exported = Snapshot(spark, folder).raw_lines.read()
+    exported = open_snapshot(spark, folder).raw_lines.read()
     lake.raw.restore(exported.withColumns({"object_key": F.col("file_path"), "line_text": line}))
-    return landing.land_listings(lake)
+    return landing.land_listings(lake, lake.raw_lines())
 
 
 def quarantine_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the reject table; returns every raw field that fails cleaning, with the reason."""
+    """Collect the raw fields that cleaning refuses in the reject table.
+
+    Returns each one's text and the reason: `bad_time`, `no_dollar` or `not_a_number`.
+    """
     lake = Sandbox(spark)
-    landing.quarantine_listings(lake, Snapshot(spark, folder).raw_lines.read())
+    landing.quarantine_listings(lake, open_snapshot(spark, folder).raw_lines.read())
     return lake.rejected_fields.read().drop("raw_line")
 
 
+def salvage_rejected_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Win back the rejected lines whose meaning is clear, such as `$1.2K` or `--` for no value.
+
+    Returns the ticks that were landed in bronze after all, by their original file and line.
+    """
+    lake = Sandbox(spark)
+    landing.quarantine_listings(lake, open_snapshot(spark, folder).raw_lines.read())
+    return landing.salvage_listings(lake)
+
+
 def validate_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Land only the raw files that are clean throughout; returns each file's verdict."""
+    """Land only the raw files that are clean throughout and have a dated name.
+
+    Returns each file's verdict, with its first bad line and its place in bronze.
+    """
     lake = Sandbox(spark)
-    landing.land_listings(lake, Snapshot(spark, folder).raw_lines.read(), strict=True)
+    landing.land_listings(lake, open_snapshot(spark, folder).raw_lines.read(), strict=True)
     return lake.file_verdicts.read()
 
 
 def load_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every bronze object once; returns silver with the origin of each tick."""
+    """Append every bronze object to silver once, however often it was delivered.
+
+    Returns silver with each tick's object and line. Unreadable fields are null and their rows stay.
+    """
     lake = Sandbox(spark)
-    lake.bronze.restore(Snapshot(spark, folder).bronze_lines.read())
-    landing.load_silver(lake, now())
+    lake.bronze.restore(open_snapshot(spark, folder).bronze_lines.read())
+    landing.load_silver(lake, lake.bronze.lines(), now())
     return lake.silver.read().select("object_key", "line_no", *schemas.TICK.names)
 
 
 def read_newest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of the newest append to silver."""
-    return newest_append(Snapshot(spark, folder).silver.read())
+    """All rows of the last append to silver, in however many files they lie."""
+    return newest_append(open_snapshot(spark, folder).silver.read())
 
 
 def load_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the calendar with the next edition of its CSV file; returns the new calendar."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
+    """Replace the calendar with the next edition of its hand-kept CSV file, and return it.
+
+    Lines without a key or a date, or that repeat one, are quarantined. Nothing is recomputed.
+    """
+    snapshot, lake = open_snapshot(spark, folder), Sandbox(spark)
     lines = snapshot.calendar_lines.read().withColumn("object_key", F.lit("calendar.csv"))
     side_by_side(
         spark,
@@ -86,74 +113,110 @@ def load_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete the calendar for the years of silver's ticks; returns the added rows."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.silver = snapshot.silver
+    """Complete the calendar for all years from silver's first tick to its last.
+
+    Gold drops ticks on dates that the calendar lacks. Returns the added rows.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, silver=snapshot.silver)
     lake.dates.append(snapshot.dates.read())
     return dimensions.fill_calendar(lake)
 
 
 def load_silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the silver batches that gold lacks; returns the appended facts as they are stored."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.silver, lake.dates = snapshot.silver, snapshot.dates
+    """Add the silver batches that gold lacks to the symbol dimension and the minute fact.
+
+    Only a batch's first delivery counts. Returns the appended facts as they are stored.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, dates=snapshot.dates)
     side_by_side(
         spark,
         lambda: lake.symbols.append(snapshot.symbols.read()),
         lambda: lake.minute_facts.append(snapshot.minute_facts.read()),
     )
-    loaded = gold.load_gold(lake, now())
-    appended = loaded.batches.attach(lake.minute_facts.read(), "left_semi")
+    as_of = now()
+    loaded = gold.load_gold(lake, snapshot.silver.read(), as_of)
+    appended = loaded.batches.attach(_facts_loaded_at(lake, as_of), "left_semi")
     return appended.select(*schemas.FACT.names, "batch_id")
 
 
+def reload_dropped_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver, complete the calendar, and bring back the ticks dropped for their date.
+
+    Returns the facts that the last step added.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, silver=snapshot.silver)
+    side_by_side(
+        spark,
+        lambda: lake.symbols.append(snapshot.symbols.read()),
+        lambda: lake.dates.append(snapshot.dates.read()),
+    )
+    gold.load_gold(lake, lake.silver.read(), now())
+    dimensions.fill_calendar(lake)
+    as_of = now()
+    gold.reload_dropped(lake, as_of)
+    return _facts_loaded_at(lake, as_of).select(*schemas.FACT.names, "batch_id")
+
+
 def rebuild_gold_star(
     spark: SparkSession, folder: str, key_columns: Sequence[str] = ("symbol", "coin_name")
 ) -> DataFrame:
-    """Build the star from all of silver with new keys; returns the facts beside their coins."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.silver, lake.dates = snapshot.silver, snapshot.dates
-    facts = gold.load_gold(lake, now(), key_columns=key_columns).facts
+    """Build a new star from all of silver, in which coins that share a name get different keys.
+
+    Returns the facts beside their coins.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, dates=snapshot.dates)
+    facts = gold.load_gold(lake, snapshot.silver.read(), now(), key_columns).facts
     return facts.select(*schemas.SYMBOL.names, "date_key", "tick_time", *schemas.MEASURES)
 
 
 def ingest_pages_to_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the five-minute chain on all stored pages; returns the minute fact."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.pages, lake.dates = snapshot.pages, snapshot.dates
+    """Take all stored pages through raw, bronze and silver to gold, and return the minute fact."""
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, pages=snapshot.pages, dates=snapshot.dates)
     lake.symbols.append(snapshot.symbols.read())
     chains.ingest(lake, now())
     return lake.minute_facts.read().select(schemas.FACT.names)
 
 
 def replay_raw_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every layer from the raw lines; returns the fresh warehouse's daily fact."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.dates = snapshot.dates
-    chains.replay(lake, lake.warehouse, now(), snapshot.raw_lines.read())
+    """Recover every layer from nothing but the raw lines and the calendar.
+
+    Returns the daily fact of the freshly filled warehouse.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, dates=snapshot.dates)
+    chains.replay(lake, lake.warehouse, snapshot.raw_lines.read(), now())
     return lake.warehouse.read(FACT_DAY)
 
 
 def merge_symbol_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge silver's coins into the symbol dimension; returns the dimension."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
+    """Give the symbol dimension every coin seen in silver, and each of its rows just once.
+
+    Stored keys never change. Returns the dimension.
+    """
+    snapshot, lake = open_snapshot(spark, folder), Sandbox(spark)
     lake.symbols.append(snapshot.symbols.read())
     dimensions.merge_symbols(lake, snapshot.silver.read())
     return lake.symbols.read()
 
 
 def assign_unique_symbol_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every coin a key of its own; returns the mapping from old keys to new."""
-    lake = Sandbox(spark)
-    lake.symbols = Snapshot(spark, folder).symbols
+    """Give every coin a key of its own; returns the mapping from old keys to new.
+
+    Of the coins under one key, the first by name and symbol keeps it.
+    """
+    lake = Sandbox(spark, symbols=open_snapshot(spark, folder).symbols)
     dimensions.rekey_symbols(lake)
     return lake.key_mapping.read()
 
 
 def track_symbol_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return the periods in which each coin name carried a symbol."""
-    lake = Sandbox(spark)
-    lake.silver = Snapshot(spark, folder).silver
+    """Write and return the numbered periods in which each coin name carried one ticker symbol."""
+    lake = Sandbox(spark, silver=open_snapshot(spark, folder).silver)
     dimensions.write_symbol_history(lake)
     return lake.symbol_history.read()
 
@@ -161,8 +224,11 @@ def track_symbol_history(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_latest_quotes(
     spark: SparkSession, folder: str, split: datetime = datetime(2025, 1, 11)
 ) -> DataFrame:
-    """Fill the current quotes from ticks loaded before `split`, merge the rest, and return them."""
-    ticks, lake = Snapshot(spark, folder).silver.read(), Sandbox(spark)
+    """Keep each coin's current quote, which a late and older tick never replaces.
+
+    The table is filled from the ticks loaded before `split`, merged with the rest, and returned.
+    """
+    ticks, lake = open_snapshot(spark, folder).silver.read(), Sandbox(spark)
     is_early = F.col("loaded_at") < moment(split)
     dimensions.merge_latest_quotes(lake, ticks.where(is_early))
     dimensions.merge_latest_quotes(lake, ticks.where(~is_early))
@@ -174,44 +240,50 @@ def rollup_previous_hour(
     folder: str,
     as_of: datetime = datetime(2024, 12, 31, 17, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """Run the hourly job at `as_of`; returns the hour it stored."""
-    facts = Snapshot(spark, folder).minute_facts
+    """Store and return each coin's mean price and volume in the business hour before `as_of`."""
+    facts = open_snapshot(spark, folder).minute_facts
     return rollups.roll_up_hour(facts, Sandbox(spark).hourly_facts, as_of)
 
 
 def rollup_previous_day(
     spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """Run the daily job at `as_of`; returns the day it stored."""
-    facts = Snapshot(spark, folder).minute_facts
+    """Store and return each coin's mean price and volume on the business day before `as_of`."""
+    facts = open_snapshot(spark, folder).minute_facts
     return rollups.roll_up_day(facts, Sandbox(spark).daily_facts, as_of)
 
 
 def backfill_hourly_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill and return the hourly fact for the whole history."""
+    """Compute and return the hourly fact for the whole history, late facts included."""
     lake = Sandbox(spark)
-    rollups.backfill_hours(Snapshot(spark, folder).minute_facts, lake.hourly_facts)
+    rollups.backfill_hours(open_snapshot(spark, folder).minute_facts, lake.hourly_facts)
     return lake.hourly_facts.read()
 
 
 def backfill_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill and return the daily fact for the whole history."""
+    """Compute and return the daily fact for the whole history, late facts included."""
     lake = Sandbox(spark)
-    rollups.backfill_days(Snapshot(spark, folder).minute_facts, lake.daily_facts)
+    rollups.backfill_days(open_snapshot(spark, folder).minute_facts, lake.daily_facts)
     return lake.daily_facts.read()
 
 
 def repair_late_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair an hourly fact that holds what the hourly job saw on time; returns the repairs."""
-    facts, lake = Snapshot(spark, folder).minute_facts, Sandbox(spark)
+    """Correct an hourly fact that lacks the facts which were loaded after their hour had ended.
+
+    Returns each updated or inserted hour, with its mean price before and after.
+    """
+    facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
     lake.hourly_facts.append(hourly_averages(facts.read(~missed_its_hour())))
     return rollups.repair_hours(facts, lake.hourly_facts)
 
 
 def deduplicate_minute_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the minute fact to one row per key and crawl time, and return it."""
+    """Rid the minute fact of retries and pinned repeats, keeping the last loaded row of a crawl.
+
+    Returns the table, with the number of rows that each one stands for.
+    """
     lake = Sandbox(spark)
-    lake.minute_facts.append(Snapshot(spark, folder).minute_facts.read())
+    lake.minute_facts.append(open_snapshot(spark, folder).minute_facts.read())
     maintenance.deduplicate_facts(lake.minute_facts)
     return lake.minute_facts.read()
 
@@ -219,15 +291,15 @@ def deduplicate_minute_facts(spark: SparkSession, folder: str) -> DataFrame:
 def compact_minute_facts(
     spark: SparkSession, folder: str, target_bytes: int = maintenance.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact a minute fact whose days lie in files by batch, as frequent appends leave them.
+    """Merge the small files that frequent appends leave in every day but the latest.
 
     Returns every row afterwards, with its day and whether that day is closed.
     """
     table = Sandbox(spark).minute_facts
     writers = max(spark.sparkContext.defaultParallelism, 2)
     table.rewrite(
-        Snapshot(spark, folder).minute_facts.read(),
-        layout=lambda rows: rows.repartition(writers, "batch_id", "tick_time"),
+        open_snapshot(spark, folder).minute_facts.read(),
+        layout=lambda rows: rows.repartition(writers, "batch_id", "tick_time", "symbol_key"),
     )
     open_day = maintenance.compact(table, target_bytes)
     day = day_of("tick_time")
@@ -241,8 +313,11 @@ def retract_crawl_period(
     start: datetime = datetime(2024, 12, 20, 22, 30),
     end: datetime = datetime(2024, 12, 22, 0, 30),
 ) -> DataFrame:
-    """Withdraw a period from all three facts; returns the hourly fact afterwards."""
-    facts, lake = Snapshot(spark, folder).minute_facts, Sandbox(spark)
+    """Withdraw a period of bad crawls from the minute, hourly and daily facts.
+
+    Returns the hourly fact afterwards, in which emptied hours have no rows.
+    """
+    facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
     side_by_side(
         spark,
         lambda: lake.minute_facts.append(facts.read()),
@@ -254,18 +329,24 @@ def retract_crawl_period(
 
 
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the tables, load the minute fact and create them again; returns what is there."""
+    """Create the five warehouse tables, load the minute fact, and run the creation again.
+
+    Returns each table's columns and row count, which show that the second run lost nothing.
+    """
     warehouse = Sandbox(spark).warehouse
     warehouse.create_tables()
-    warehouse.append(FACT_MINUTE, Snapshot(spark, folder).warehouse_facts.read())
+    warehouse.append(FACT_MINUTE, open_snapshot(spark, folder).warehouse_facts.read())
     warehouse.create_tables()
     return warehouse.describe(TABLES)
 
 
 def merge_warehouse_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the warehouse's symbol dimension from gold; returns its rows with their origin."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.symbols = snapshot.symbols
+    """Bring gold's coins into the warehouse without losing those that only it knows.
+
+    Returns the dimension's rows with their origin. Overlong names are quarantined, never cut.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, symbols=snapshot.symbols)
     lake.warehouse.create_tables([DIM_SYMBOL])
     _restore_warehouse_symbols(snapshot, lake)
     return publish.publish_symbols(lake, lake.warehouse)
@@ -277,10 +358,14 @@ def publish_gold_to_warehouse(
     as_of: datetime = PUBLICATION_TIMES[-1],
     batches: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Publish gold to a warehouse that lags behind; returns its minute fact afterwards."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.symbols, lake.dates = snapshot.symbols, snapshot.dates
-    lake.minute_facts = snapshot.minute_facts
+    """Bring a lagging warehouse up to gold: dimensions, missing facts and the averages due.
+
+    Returns its minute fact, in which old rows stay and each missing fact was added once.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(
+        spark, symbols=snapshot.symbols, dates=snapshot.dates, minute_facts=snapshot.minute_facts
+    )
     lake.warehouse.create_tables([DIM_SYMBOL, FACT_MINUTE])
     side_by_side(
         spark,
@@ -294,8 +379,11 @@ def publish_gold_to_warehouse(
 def publish_due_rollups(
     spark: SparkSession, folder: str, run_times: Sequence[datetime] = PUBLICATION_TIMES
 ) -> DataFrame:
-    """Publish the averages due at each run time; returns the warehouse's hours and days."""
-    facts, warehouse = Snapshot(spark, folder).minute_facts, Sandbox(spark).warehouse
+    """At each run time, publish the averages that have fallen due, catching up on missed runs.
+
+    Returns the warehouse's hours and days together.
+    """
+    facts, warehouse = open_snapshot(spark, folder).minute_facts, Sandbox(spark).warehouse
     warehouse.create_tables([FACT_HOUR, FACT_DAY])
     for as_of in run_times:
         publish.publish_rollups(facts, warehouse, as_of)
@@ -314,6 +402,10 @@ def publish_due_rollups(
     return periods(warehouse.read(FACT_HOUR), "hour").unionByName(periods(days, "day"))
 
 
+def _facts_loaded_at(lake: Sandbox, as_of: datetime) -> DataFrame:
+    return lake.minute_facts.read(F.col("loaded_at") == moment(business_time(as_of)))
+
+
 def _restore_warehouse_symbols(snapshot: Snapshot, lake: Sandbox) -> None:
     rows = publish.fits_warehouse(snapshot.warehouse_symbols.read()).where("fits")
     lake.warehouse.append(DIM_SYMBOL, rows)

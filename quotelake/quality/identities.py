@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import component_roots
 from quotelake.operators.lookup import Lookup
+from quotelake.operators.series import closing, crawl_successors, opening
+from quotelake.operators.symbols import key_owners
 from quotelake.runtime import freeze
 
 
@@ -31,3 +33,48 @@ def coin_families(coins: DataFrame) -> DataFrame:
         .attach(members)
         .select("symbol", "coin_name", "family_symbol", "family_name", "family_size")
     )
+
+
+def renames(facts: DataFrame, symbols: DataFrame, max_price_change: float = 0.25) -> DataFrame:
+    """The keys that left the listing for good in the very crawl in which a like one first showed.
+
+    The newcomer must have exactly the same supply, and a price within `max_price_change` of the
+    last. Where several keys with one supply come or go at once, none of them is matched.
+    """
+    lives = facts.groupBy("symbol_key").agg(
+        F.min("tick_time").alias("first_time"),
+        F.max("tick_time").alias("tick_time"),
+        opening("price").alias("first_price"),
+        closing("price").alias("last_price"),
+        opening("circulating_supply").alias("first_supply"),
+        closing("circulating_supply").alias("last_supply"),
+    )
+
+    def end(which: str, time: str) -> Column:
+        return F.struct(
+            F.col(time).alias("renamed_at"),
+            F.col(f"{which}_supply").alias("circulating_supply"),
+            F.lit(which == "first").alias("is_new"),
+            F.col(f"{which}_price").alias("price"),
+        )
+
+    ends = F.array(end("first", "first_time"), end("last", "next_time"))
+    handovers = (
+        crawl_successors(facts)
+        .attach(lives)
+        .select("symbol_key", F.inline(ends))
+        .dropna(subset=["renamed_at", "circulating_supply"])
+        .groupBy("renamed_at", "circulating_supply")
+        .agg(
+            ((F.count("*") == 2) & (F.count_if("is_new") == 1)).alias("is_clear"),
+            F.min_by("symbol_key", "is_new").alias("old_key"),
+            F.max_by("symbol_key", "is_new").alias("new_key"),
+            (F.max_by("price", "is_new") / F.min_by("price", "is_new")).alias("price_ratio"),
+        )
+        .where(F.col("is_clear") & (F.abs(F.col("price_ratio") - 1) <= max_price_change))
+    )
+    names = key_owners(symbols).select("symbol_key", "owner.coin_name")
+    for side in ("old", "new"):
+        handovers = handovers.join(names.toDF(f"{side}_key", f"{side}_name"), f"{side}_key", "left")
+    evidence = ["renamed_at", "circulating_supply", "price_ratio"]
+    return handovers.select("old_key", "new_key", "old_name", "new_name", *evidence)

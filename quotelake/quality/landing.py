@@ -16,7 +16,6 @@ from quotelake.runtime import spread
 def page_health(stored: DataFrame, layout: pages.ListingLayout = pages.DEFAULT_LAYOUT) -> DataFrame:
     """Each page's status and row counts, and whether it repeats a page of the same crawl."""
     is_row, is_usable = F.col("row_no").isNotNull(), F.col("reason").isNull()
-    lacks_optional = F.greatest(*[F.col(name).isNull() for name in pages.OPTIONAL_FIELDS])
     counted = (
         pages.find_table_rows(spread(stored), layout)
         .groupBy(schemas.PAGE_IDENTITY.names)
@@ -24,7 +23,7 @@ def page_health(stored: DataFrame, layout: pages.ListingLayout = pages.DEFAULT_L
             F.max(F.when(~is_row, F.col("reason"))).alias("page_fault"),
             F.count_if(is_row).alias("row_count"),
             F.count_if(is_row & ~is_usable).alias("rejected_count"),
-            F.count_if(is_usable & lacks_optional).alias("defaulted_count"),
+            F.count_if(is_usable & ~F.col("is_complete")).alias("defaulted_count"),
         )
     )
     repeated = pages.first_copies(stored).where("copies > 1").withColumnRenamed("page_id", "first")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import CRAWL_INTERVAL, day_of, floor_time, seconds_between
-from quotelake.functions.numbers import magnitude_band
+from quotelake.functions.clock import day_of
+from quotelake.functions.numbers import is_positive, magnitude_band
 from quotelake.operators.lookup import Lookup
-from quotelake.operators.sequences import find_runs, in_sequence, with_bucket_offsets
+from quotelake.operators.quantiles import exact_percentiles
+from quotelake.operators.sequences import find_runs
 from quotelake.operators.series import priced, quotes
 from quotelake.runtime import freeze
 
@@ -18,16 +20,6 @@ from quotelake.runtime import freeze
 _PRICE_BAND = 1e-4
 
 
-def crawl_gaps(facts: DataFrame, interval: timedelta = CRAWL_INTERVAL) -> DataFrame:
-    """The runs of crawl slots without any fact, between the first and the last filled slot."""
-    slots = facts.select(floor_time("tick_time", interval).alias("slot")).distinct()
-    gaps = in_sequence(slots, [], "slot").select(
-        (F.col("slot") + F.lit(interval)).alias("gap_start"), F.col("next_time").alias("gap_end")
-    )
-    missed = seconds_between("gap_start", "gap_end") / interval.total_seconds()
-    return gaps.withColumn("missed_crawls", missed.cast("long")).where("missed_crawls > 0")
-
-
 def price_outliers(facts: DataFrame, factor: float = 4.0, min_facts: int = 5) -> DataFrame:
     """Prices more than `factor` times above or below the exact lower median of their key's day.
 
@@ -45,24 +37,31 @@ def price_outliers(facts: DataFrame, factor: float = 4.0, min_facts: int = 5) ->
         .groupBy(*group, "tick_time", "price")
         .agg(F.count("*").alias("fact_count"))
     )
+    histogram = counted.groupBy(*group, "price").agg(F.sum("fact_count").alias("weight"))
+    band = magnitude_band("price", _PRICE_BAND)
     return (
-        Lookup(_lower_medians(counted, group), group)
+        Lookup(exact_percentiles(histogram, group, "price", band, {"median_price": 50}), group)
         .attach(counted)
         .where((price > median * factor) | (price < median / factor))
         .select("symbol_key", "tick_time", "price", "median_price", "fact_count")
     )
 
 
-def _lower_medians(counted: DataFrame, group: list[str]) -> DataFrame:
-    weights = counted.groupBy(*group, "price").agg(F.sum("fact_count").alias("weight"))
-    in_band = Window.partitionBy(*group, "bucket").orderBy("price")
-    band, weight = magnitude_band("price", _PRICE_BAND), F.col("weight")
+def slipped_decimals(facts: DataFrame, tolerance: float = 1.4) -> DataFrame:
+    """Prices that are a power of ten away from market cap over supply, within a `tolerance` factor.
+
+    `decimal_shift` is the number of places by which the point has moved to the right.
+    """
+    excess = F.log10("price") + F.log10("circulating_supply") - F.log10("market_cap")
+    shift = F.col("decimal_shift")
     return (
-        with_bucket_offsets(weights, group, band, weight, total=weight)
-        .withColumn("reached", F.col("earlier") + F.sum("weight").over(in_band))
-        .where(F.col("reached") * 2 >= F.col("total"))
-        .groupBy(group)
-        .agg(F.min("price").alias("median_price"))
+        priced(facts)
+        .where(is_positive("market_cap") & is_positive("circulating_supply"))
+        .where((F.rint(excess) != 0) & (F.abs(excess - F.rint(excess)) <= math.log10(tolerance)))
+        .withColumn("decimal_shift", F.rint(excess).cast("int"))
+        .withColumn("corrected_price", F.col("price") / F.pow(10.0, shift))
+        .groupBy("symbol_key", "tick_time", "price", "decimal_shift", "corrected_price")
+        .agg(F.count("*").alias("fact_count"))
     )
 
 

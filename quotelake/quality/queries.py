@@ -6,66 +6,113 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.functions.clock import CRAWL_INTERVAL
+from quotelake.operators.listings import check_lines, rejected_fields
 from quotelake.operators.similarity import similar_names
 from quotelake.operators.symbols import distinct_coins
-from quotelake.quality import identities, landing, prices, star
-from quotelake.sources.snapshot import Snapshot
+from quotelake.quality import identities, landing, prices, raw, star, timeliness
+from quotelake.sources.snapshot import minute_facts, open_snapshot
 
 
 def audit_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Which stored pages were lost, blocked, half loaded or stored twice."""
-    return landing.page_health(Snapshot(spark, folder).pages.read())
+    """How each stored page fared: lost, blocked, empty, partly loaded, or stored twice.
+
+    A run of pages without the table, or with rejected rows, is the first sign of a new layout.
+    """
+    return landing.page_health(open_snapshot(spark, folder).pages.read())
+
+
+def summarize_reject_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which shapes of text cost the most raw lines, and so which cleaning rule to add next."""
+    lines = open_snapshot(spark, folder).raw_lines.read()
+    return raw.reject_patterns(rejected_fields(check_lines(lines)))
+
+
+def profile_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Which raw files repeat lines, copy other files or carry the wrong name.
+
+    A replay counts every copy, so this is the list to go through before one.
+    """
+    return raw.file_profiles(open_snapshot(spark, folder).raw_lines.read())
 
 
 def audit_bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze lines that the lenient silver load would silently alter."""
-    return landing.damaged_lines(Snapshot(spark, folder).bronze_lines.read())
+    """The bronze lines with too few or too many fields, or with an unreadable time or number.
+
+    The silver load takes such lines without complaint and leaves nulls in their place.
+    """
+    return landing.damaged_lines(open_snapshot(spark, folder).bronze_lines.read())
 
 
 def find_newest_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """The most recently written object under every folder of the landing zone."""
-    return landing.newest_objects(Snapshot(spark, folder).bronze_lines.read())
+    """The last upload under every folder of bronze, which shows the feeds that have gone quiet."""
+    return landing.newest_objects(open_snapshot(spark, folder).bronze_lines.read())
 
 
 def profile_tick_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """A profile of every measure per load day, which shows when values start getting lost."""
-    return landing.measure_profile(Snapshot(spark, folder).silver.read())
+    """Nulls, zeros, variety and range of each measure per load day, to show when values go astray."""
+    return landing.measure_profile(open_snapshot(spark, folder).silver.read())
 
 
 def find_symbol_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The surrogate keys that stand for more than one coin."""
-    tables = Snapshot(spark, folder)
+    """The keys under which several coins' facts are mixed, by a shared name or an equal hash."""
+    tables = open_snapshot(spark, folder)
     return star.key_collisions(tables.symbols.read(), tables.minute_facts.read())
 
 
 def find_orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact keys that have no dimension row."""
-    tables = Snapshot(spark, folder)
+    """The symbol and date keys that no dimension row explains, whose facts a join would lose."""
+    tables = open_snapshot(spark, folder)
     return star.orphan_keys(tables.minute_facts.read(), tables.symbols.read(), tables.dates.read())
 
 
 def reconcile_silver_with_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Every silver batch's rows as retried, dropped or loadable, beside what gold holds."""
-    tables = Snapshot(spark, folder)
+    """Every silver batch's rows as retried, dropped or loadable, beside what gold holds of it."""
+    tables = open_snapshot(spark, folder)
     return star.silver_against_gold(
         tables.silver.read(), tables.dates.read(), tables.minute_facts.read()
     )
 
 
 def reconcile_gold_with_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing, altered and repeatedly loaded facts in the warehouse, day by day."""
-    tables = Snapshot(spark, folder)
+    """Day by day, whether the warehouse has each of gold's facts exactly once and no others."""
+    tables = open_snapshot(spark, folder)
     return star.gold_against_warehouse(tables.minute_facts.read(), tables.warehouse_facts.read())
 
 
+def diagnose_warehouse_crawls(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl by crawl, why the warehouse differs from gold.
+
+    It tells crawls that were skipped or cut short, which publishing again mends, from those that
+    were loaded repeatedly or lost precision, which it does not.
+    """
+    tables = open_snapshot(spark, folder)
+    return star.warehouse_crawls(tables.minute_facts.read(), tables.warehouse_facts.read())
+
+
 def find_crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches in which the five-minute crawl delivered nothing to gold."""
-    return prices.crawl_gaps(Snapshot(spark, folder).minute_facts.read())
+    """The crawler's outages: unbroken runs of five-minute slots for which gold has no fact."""
+    return timeliness.crawl_gaps(minute_facts(spark, folder))
+
+
+def measure_load_latency(
+    spark: SparkSession, folder: str, deadline: timedelta = CRAWL_INTERVAL
+) -> DataFrame:
+    """Whether the chain keeps pace with the crawl: exact percentiles of each day's load delay."""
+    return timeliness.load_delays(minute_facts(spark, folder), deadline)
 
 
 def find_price_outliers(spark: SparkSession, folder: str, factor: float = 4.0) -> DataFrame:
-    """Prices far from their coin's daily median, such as slipped decimal points."""
-    return prices.price_outliers(Snapshot(spark, folder).minute_facts.read(), factor)
+    """Prices more than `factor` times off their coin's daily median, which distort its averages."""
+    return prices.price_outliers(minute_facts(spark, folder), factor)
+
+
+def find_slipped_decimals(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices that their own row's cap and supply show to be a power of ten off, with corrections.
+
+    This needs no history, so it also works for coins that were listed only once.
+    """
+    return prices.slipped_decimals(minute_facts(spark, folder))
 
 
 def find_stale_prices(
@@ -74,20 +121,32 @@ def find_stale_prices(
     min_quotes: int = 6,
     min_duration: timedelta = timedelta(hours=2),
 ) -> DataFrame:
-    """Coins whose quoted price froze over many crawls."""
-    facts = Snapshot(spark, folder).minute_facts.read()
-    return prices.stale_prices(facts, min_quotes, min_duration)
+    """Long runs of crawls in which a coin's price stood perfectly still, as when a feed is stuck."""
+    return prices.stale_prices(minute_facts(spark, folder), min_quotes, min_duration)
 
 
 def link_coin_identities(spark: SparkSession, folder: str) -> DataFrame:
-    """Families of coins connected through shared symbols or names, in any layer."""
-    tables = Snapshot(spark, folder)
+    """Each coin's family of renames and copycats: all that shared symbols or names lead to."""
+    tables = open_snapshot(spark, folder)
     sources = (tables.symbols, tables.warehouse_symbols, tables.silver)
     return identities.coin_families(distinct_coins(*[source.read() for source in sources]))
 
 
-def find_lookalike_coin_names(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
-    """All pairs of nearly identical coin names in gold and silver."""
-    tables = Snapshot(spark, folder)
+def detect_coin_renames(
+    spark: SparkSession, folder: str, max_price_change: float = 0.25
+) -> DataFrame:
+    """Where one key's history goes on under another, because the coin took a new name.
+
+    The evidence is in the facts, so this also finds coins whose symbol changed along with it.
+    """
+    tables = open_snapshot(spark, folder)
+    return identities.renames(tables.minute_facts.read(), tables.symbols.read(), max_price_change)
+
+
+def find_lookalike_coin_names(
+    spark: SparkSession, folder: str, threshold: float = 0.7
+) -> DataFrame:
+    """All pairs of names that share most of their trigrams: imitations, or one coin spelled twice."""
+    tables = open_snapshot(spark, folder)
     in_gold, in_silver = (t.read().select("coin_name") for t in (tables.symbols, tables.silver))
     return similar_names(in_gold.unionByName(in_silver).toDF("name"), threshold)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake import schemas
 from quotelake.functions.clock import day_of
 from quotelake.operators.facts import tally_copies
 from quotelake.operators.ticks import OFF_CALENDAR, TIMELESS, UNNAMED, is_named, screen_ticks
@@ -40,7 +41,8 @@ def orphan_keys(facts: DataFrame, symbols: DataFrame, dates: DataFrame) -> DataF
         F.min("tick_time").alias("first_time"),
         F.max("tick_time").alias("last_time"),
     )
-    known = symbols.select(F.lit("symbol"), "symbol_key").union(dates.select(F.lit("date"), "date_key"))
+    symbol_keys = symbols.select(F.lit("symbol"), "symbol_key")
+    known = symbol_keys.union(dates.select(F.lit("date"), "date_key"))
     on = ["dimension", "missing_key"]
     return used.drop("symbol_key", "date_key").join(known.toDF(*on).distinct(), on, "left_anti")
 
@@ -52,13 +54,11 @@ def silver_against_gold(ticks: DataFrame, dates: DataFrame, facts: DataFrame) ->
     """
     reasons = {f"{reason}_rows": reason for reason in (UNNAMED, TIMELESS, OFF_CALENDAR)}
     reasons["loadable_rows"] = None
+    counts = [F.count_if(F.col("reason").eqNullSafe(reasons[name])).alias(name) for name in reasons]
     appends = (
         screen_ticks(ticks, dates)
         .groupBy("batch_id", "loaded_at")
-        .agg(
-            F.count("*").alias("rows"),
-            *[F.count_if(F.col("reason").eqNullSafe(why)).alias(name) for name, why in reasons.items()],
-        )
+        .agg(F.count("*").alias("rows"), *counts)
     )
     batches = appends.groupBy("batch_id").agg(
         F.sum("rows").alias("silver_rows"),
@@ -86,3 +86,41 @@ def gold_against_warehouse(facts: DataFrame, published: DataFrame) -> DataFrame:
         )
         .withColumn("in_sync", faults == 0)
     )
+
+
+def warehouse_crawls(facts: DataFrame, published: DataFrame) -> DataFrame:
+    """Per crawl, how the warehouse holds gold's facts, and the gravest difference as a `status`.
+
+    A fact is rounded if the warehouse has an otherwise unknown row that equals it in single
+    precision. `most_copies` is how often the warehouse has the crawl's most repeated row.
+    """
+    in_gold, in_warehouse = F.col("gold_rows") > 0, F.col("warehouse_rows") > 0
+    single_precision = [F.col(name).cast("float") for name in schemas.MEASURES]
+    rounded = F.least("only_in_gold", "only_in_warehouse")
+    status = (
+        F.when(F.col("most_copies") == 0, "missing")
+        .when(F.col("missing_facts") > 0, "partial")
+        .when(F.col("unknown_facts") > 0, "unknown")
+        .when(F.col("rounded_facts") > 0, "rounded")
+        .when(F.col("most_copies") > 1, "repeated")
+        .otherwise("ok")
+    )
+    return (
+        tally_copies(facts, published)
+        .groupBy("tick_time", "date_key", "symbol_key", *single_precision)
+        .agg(
+            F.count_if(in_gold & in_warehouse).alias("in_both"),
+            F.count_if(~in_warehouse).alias("only_in_gold"),
+            F.count_if(~in_gold).alias("only_in_warehouse"),
+            F.max("warehouse_rows").alias("copies"),
+        )
+        .groupBy("tick_time")
+        .agg(
+            F.sum("in_both").alias("exact_facts"),
+            F.sum(rounded).alias("rounded_facts"),
+            F.sum(F.col("only_in_gold") - rounded).alias("missing_facts"),
+            F.sum(F.col("only_in_warehouse") - rounded).alias("unknown_facts"),
+            F.max("copies").alias("most_copies"),
+        )
+        .withColumn("status", status)
+    )

@@ -55,6 +55,17 @@ def freeze_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return freeze(rows.observe(observation, *named)), observation.get
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions that have to run just once per row.
+
+    The optimizer copies an expression into every filter that mentions its column, so a line could
+    be parsed dozens of times. It cannot do that through a generator, even one of a single row.
+    """
+    packed = F.struct(*[value.alias(name) for name, value in columns.items()])
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(packed)))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -1,4 +1,7 @@
-"""The declared schema of every layer. Times carry no zone and are business time unless named UTC."""
+"""The declared schema of every layer.
+
+Times carry no zone. They are business time unless their name says UTC.
+"""
 
 from __future__ import annotations
 
@@ -146,5 +149,6 @@ FILE_VERDICT = columns(
     passed=FLAG,
 )
 DAMAGED_LINE = columns(object_key=TEXT, line_no=LONG, reason=TEXT, line_text=TEXT)
+LOADED_DAMAGE = columns(DAMAGED_LINE, loaded_at=TIME)
 REJECTED_CALENDAR_LINE = columns(TEXT_LINE, reason=TEXT)
 DROPPED_TICK = columns(SILVER_TICK, reason=TEXT)

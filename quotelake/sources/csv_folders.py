@@ -19,8 +19,8 @@ from quotelake import schemas
 from quotelake.functions.clock import BUSINESS_OFFSET, from_instant
 from quotelake.functions.csv_text import CSV_DIALECT, hide_line_breaks, restore_line_breaks
 from quotelake.operators.lookup import Lookup
-from quotelake.runtime import freeze, no_rows, session_settings, shuffle_partitions
-from quotelake.sources.files import Location
+from quotelake.runtime import freeze, no_rows, shuffle_partitions
+from quotelake.sources.files import Location, file_modified
 
 # The most lines of one object that a single task writes.
 PIECE_LINES = 50_000
@@ -43,23 +43,27 @@ class CsvFolder:
         """Whether the folder is there."""
         return self._location.exists()
 
-    def lines(self, done: DataFrame | None = None) -> DataFrame:
+    def lines(self, files: Column | None = None) -> DataFrame:
         """One row per line: object_key, line_no, modified_at, line_text.
 
-        `done` holds keys that are not needed. Files older than every other object are not opened.
+        `files`, a filter from a bookmark, skips the files that were read before.
         """
         if not self.exists():
             return no_rows(self.spark, schemas.BRONZE_LINE)
-        return self.number_lines(self._scan(self.spark.read.format("text"), done))
+        return self.number_lines(self._scan(self.spark.read.format("text"), files))
 
-    def records(self, fields: StructType, done: DataFrame | None = None) -> DataFrame:
+    def records(self, fields: StructType, files: Column | None = None) -> DataFrame:
         """Like `lines`, but with the text `fields` of each record, which may span lines."""
         if not self.exists():
             return no_rows(self.spark, schemas.columns(schemas.BRONZE_LINE[:3], fields))
         reader = self.spark.read.format("csv").schema(fields)
         reader = reader.options(**CSV_DIALECT, header=self.header, multiLine=True)
         restored = [restore_line_breaks(F.col(name)).alias(name) for name in fields.names]
-        return self._number(self._scan(reader, done)).select(*_ORIGIN, *restored)
+        # Spark takes a file's first line break for its line ending, even if that one is quoted.
+        last = fields.names[-1]
+        without_return = F.nullif(F.rtrim(last, F.lit("\r")), F.lit(""))
+        numbered = self._number(self._scan(reader, files).withColumn(last, without_return))
+        return numbered.select(*_ORIGIN, *restored)
 
     def stream(self) -> DataFrame:
         """The lines of arriving files. Pass each micro-batch through `number_lines`."""
@@ -122,24 +126,9 @@ class CsvFolder:
             .text(self.path)
         )
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        """Spark would list with one task per object; one per core is many times faster."""
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with session_settings(self.spark, listing):
-            return _with_file(reader.option("recursiveFileLookup", True).load(self.path))
-
-    def _files(self) -> DataFrame:
-        files = self._load(self.spark.read.format("binaryFile")).select("file", "modified")
-        return self._identify(files)
-
-    def _scan(self, reader: DataFrameReader, done: DataFrame | None) -> DataFrame:
-        scanned = self._load(reader)
-        if done is None:
-            return scanned
-        waiting = self._files().join(done.toDF("object_key"), "object_key", "left_anti")
-        oldest = waiting.agg(F.unix_micros(F.min("modified"))).first()[0]
-        return scanned.where(F.col("modified") >= F.timestamp_micros(F.lit(oldest)))
+    def _scan(self, reader: DataFrameReader, files: Column | None) -> DataFrame:
+        scanned = self._location.load_all(reader)
+        return _with_file(scanned if files is None else scanned.where(files))
 
     def _identify(self, files: DataFrame) -> DataFrame:
         """Add `object_key` and, for a verbatim piece, `lines_before`."""
@@ -198,7 +187,7 @@ def _with_file(scan: DataFrame) -> DataFrame:
         "*",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("modified"),
+        file_modified().alias("modified"),
     )
 
 

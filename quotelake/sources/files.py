@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from quotelake.runtime import session_settings
 
 
 class Location:
@@ -13,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -23,10 +26,18 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
-    def children(self) -> list[Location]:
-        """What lies directly in this folder; nothing if the folder is missing."""
+    def names(self) -> list[str]:
+        """The names of what lies directly in this folder; none if the folder is missing."""
         listed = self._system.listStatus(self._path) if self.exists() else []
-        return [self / status.getPath().getName() for status in listed]
+        return [status.getPath().getName() for status in listed]
+
+    def load_all(self, reader: DataFrameReader) -> DataFrame:
+        """Every file below this path, at any depth, as `reader` reads it."""
+        # Spark would list with one task per folder; one per core is many times faster.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with session_settings(self.spark, listing):
+            return reader.option("recursiveFileLookup", True).load(self.path)
 
     def uri_path(self) -> str:
         """The absolute path, escaped as it is in Spark's `_metadata.file_path`."""
@@ -60,3 +71,8 @@ class StagingFolder(Location):
     def remove(self) -> None:
         """Delete the folder and what this run has put into it."""
         self._system.delete(self._path, True)
+
+
+def file_modified() -> Column:
+    """When a scanned row's file was written. Files that a filter on it refuses are not opened."""
+    return F.col("_metadata.file_modification_time")

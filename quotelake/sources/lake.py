@@ -2,41 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
+from quotelake.sources.bookmark import Bookmark
 from quotelake.sources.csv_folders import CsvFolder
 from quotelake.sources.ledger import Ledger
 from quotelake.sources.tables import Table
 
 
 class Lake:
-    """The tables under `root`. To keep one elsewhere, assign another `Table` to its attribute."""
+    """The tables under `root`. Those that are kept `elsewhere` are passed under their names."""
 
-    def __init__(self, spark: SparkSession, root: str, legacy_silver_layout: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, legacy_silver_layout: bool = False, **elsewhere: Table
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         table = self.table
 
+        # From the crawl to silver.
         self.pages = table("pages", schemas.PAGE)
         self.raw = CsvFolder(spark, self.path("raw"), header=False)
         self.bronze = CsvFolder(spark, self.path("bronze"), header=True)
         self.calendar_file = CsvFolder(spark, self.path("calendar"), header=True)
-        self.silver = Table(
-            spark,
-            self.path("silver/ticks"),
-            schemas.TRACED_SILVER_TICK,
-            dated_by="loaded_at",
-            legacy_layout=legacy_silver_layout,
-        )
+        silver = table("silver/ticks", schemas.TRACED_SILVER_TICK, "loaded_at")
+        self.silver = replace(silver, legacy_layout=legacy_silver_layout)
 
+        # The star.
         self.symbols = table("gold/dim_symbol", schemas.SYMBOL)
         self.dates = table("gold/dim_date", schemas.CALENDAR)
         self.minute_facts = table("gold/fact_minute_price", schemas.STORED_MINUTE_FACT, "tick_time")
         self.hourly_facts = table("gold/fact_hour_price", schemas.HOURLY_FACT, "day")
         self.daily_facts = table("gold/fact_day_price", schemas.DAILY_FACT, "day")
 
+        # Derived from silver and the star.
         self.latest_quotes = table("gold/latest_quotes", schemas.LATEST_QUOTE)
         self.symbol_history = table("gold/symbol_history", schemas.SYMBOL_VERSION)
         self.unique_symbols = table("gold/dim_symbol_unique", schemas.SYMBOL)
@@ -45,29 +48,33 @@ class Lake:
         self.coin_sketches = table("gold/daily_coin_sketches", schemas.COIN_SKETCH)
         self.volume_estimates = table("gold/volume_estimates", schemas.VOLUME_ESTIMATE)
 
-        # The hourly fact again, with the column that only the hourly stream fills.
-        self.counted_hourly_facts = table("gold/fact_hour_price", schemas.COUNTED_HOURLY_FACT, "day")
+        # Written by streams. The first is the hourly fact, with the column only its stream fills.
+        self.counted_hourly_facts = replace(self.hourly_facts, schema=schemas.COUNTED_HOURLY_FACT)
         self.distinct_ticks = table("silver/distinct_ticks", schemas.TICK, "tick_time")
         self.price_ranges = table("gold/sliding_price_ranges", schemas.PRICE_RANGE, "span_start")
         self.jump_alerts = table("alerts/price_jumps", schemas.JUMP_ALERT)
         self.silence_alerts = table("alerts/silent_coins", schemas.SILENCE_ALERT)
 
-        self.late_facts = table("quarantine/late_facts", schemas.MINUTE_FACT)
-        self.expired_ticks = table("quarantine/expired_ticks", schemas.SILVER_TICK)
+        # What jobs set aside.
         self.rejected_page_parts = table("quarantine/page_parts", schemas.REJECTED_PAGE_PART)
         self.rejected_fields = table("quarantine/raw_fields", schemas.REJECTED_FIELD)
         self.file_verdicts = table("quarantine/raw_file_verdicts", schemas.FILE_VERDICT)
-        self.damaged_lines = table("quarantine/bronze_lines", schemas.DAMAGED_LINE)
-        self.dropped_ticks = table("quarantine/dropped_ticks", schemas.DROPPED_TICK)
+        self.damaged_lines = table("quarantine/bronze_lines", schemas.LOADED_DAMAGE, "loaded_at")
+        self.rejected_dates = table("quarantine/calendar_lines", schemas.REJECTED_CALENDAR_LINE)
+        self.dropped_ticks = table("quarantine/dropped_ticks", schemas.DROPPED_TICK, "loaded_at")
         self.unnamed_ticks = table("quarantine/unnamed_ticks", schemas.SILVER_TICK)
+        self.expired_ticks = table("quarantine/expired_ticks", schemas.SILVER_TICK)
+        self.late_facts = table("quarantine/late_facts", schemas.MINUTE_FACT)
         self.overlong_symbols = table("quarantine/overlong_symbols", schemas.SYMBOL)
-        self.rejected_calendar_lines = table(
-            "quarantine/calendar_lines", schemas.REJECTED_CALENDAR_LINE
-        )
 
-    def raw_lines(self, done: DataFrame | None = None) -> DataFrame:
-        """The raw files' records by file and line. Files named in `done` may be left out."""
-        records = self.raw.records(schemas.RAW_FIELDS, done)
+        for name, other in elsewhere.items():
+            if not hasattr(self, name):
+                raise ValueError(f"A lake has no table called {name}.")
+            setattr(self, name, other)
+
+    def raw_lines(self, files: Column | None = None) -> DataFrame:
+        """The records of the raw files, or of those that a bookmark picks, by file and line."""
+        records = self.raw.records(schemas.RAW_FIELDS, files)
         return records.withColumnRenamed("object_key", "file_path").select(schemas.RAW_LINE.names)
 
     def path(self, name: str) -> str:
@@ -79,5 +86,9 @@ class Lake:
         return Table(self.spark, self.path(name), schema, dated_by)
 
     def ledger(self, job: str, unit: StructType, keys: list[str]) -> Ledger:
-        """The ledger of a job."""
+        """The ledger of a job, whose units have the columns `unit` and are told apart by `keys`."""
         return Ledger(self.spark, self.path(f"ledgers/{job}"), unit, keys)
+
+    def bookmark(self, job: str, source: Table | CsvFolder) -> Bookmark:
+        """A job's place in the files of `source`."""
+        return Bookmark(self.spark, self.path(f"bookmarks/{job}"), source.path)

@@ -11,9 +11,13 @@ from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.operators.lookup import Lookup
+from quotelake.runtime import freeze_and_measure
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Table
 
+# Every load adds a small file of claims. They are merged after this many loads, about daily.
+LOADS_BETWEEN_MERGES = 288
+
 
 @dataclass(frozen=True)
 class Load:
@@ -33,52 +37,54 @@ class Ledger:
     """A job claims its units, writes its tables, and then marks the load as finished.
 
     A load that was never finished is handed out again as it was claimed, time stamps included,
-    so the second attempt produces the same rows and can add just the missing ones.
+    so the second attempt produces the same rows and can add just the missing ones. That attempt
+    has to be given the first one's input again, as bookmarks and streams both do.
     """
 
     def __init__(self, spark: SparkSession, path: str, unit: StructType, keys: Sequence[str]):
         self.keys = list(keys)
-        self.claims = Table(spark, path, schemas.columns(unit, load_no=schemas.LONG))
-        self._markers = Location(spark, f"{path}.finished")
+        self.claims = Table(spark, f"{path}/claims", schemas.columns(unit, load_no=schemas.LONG))
+        self._begun = Location(spark, f"{path}/begun")
+        self._finished = Location(spark, f"{path}/finished")
 
     def adopt(self, target: Table) -> None:
         """On first use, record the units that `target` holds from before the ledger was kept."""
-        if self._marker(0).exists():
+        if self._finished.exists():
             return
         if target.exists():
             units = target.read().select(self.keys).distinct()
             self.claims.append(units.withColumn("load_no", F.lit(0)))
-        self._marker(0).mark()
+        self._finished.mark("0")
 
     def claim(self, offered: DataFrame) -> Load:
         """Take on the offered units that are new, along with those of an unfinished load."""
-        number, resumed = self._next_load()
-        claimed = self.claims.read()
-        new = Lookup(offered.join(claimed, self.keys, "left_anti"), self.keys)
-        units = new
+        begun, finished = (int(marker.note() or 0) for marker in (self._begun, self._finished))
+        number, resumed = max(begun, finished + 1), begun > finished
+        units = new = Lookup(self._unclaimed(offered), self.keys)
         if resumed:
-            unfinished = claimed.where(F.col("load_no") == number).drop("load_no")
+            unfinished = self.claims.read(F.col("load_no") == number).drop("load_no")
             units = Lookup(unfinished.unionByName(new.rows), self.keys)
+        elif new.count:
+            self._begun.mark(str(number))
         if new.count:
             self.claims.append(new.rows.withColumn("load_no", F.lit(number)))
         return Load(number, units, resumed)
 
     def finish(self, load: Load) -> None:
         """Record that every table of `load` is written."""
-        self._marker(load.number).mark()
+        if load.is_empty:
+            return
+        self._finished.mark(str(load.number))
+        if load.number % LOADS_BETWEEN_MERGES == 0:
+            self.claims.rewrite(self.claims.read(), layout=lambda rows: rows.sort(self.keys))
 
-    def finished(self) -> DataFrame | None:
-        """The keys of the units that need not be offered again; None before the first load."""
+    def _unclaimed(self, offered: DataFrame) -> DataFrame:
+        """Only claims within the offered range of the first key are read, which skips old files."""
         if not self.claims.exists():
-            return None
-        number, _ = self._next_load()
-        return self.claims.read(F.col("load_no") < number).select(self.keys)
-
-    def _next_load(self) -> tuple[int, bool]:
-        latest = self.claims.exists() and self.claims.read().agg(F.max("load_no")).first()[0]
-        if latest and not self._marker(latest).exists():
-            return latest, True
-        return (latest or 0) + 1, False
-
-    def _marker(self, number: int) -> Location:
-        return self._markers / str(number)
+            return offered
+        key, kind = F.col(self.keys[0]), offered.schema[self.keys[0]].dataType
+        offered, span = freeze_and_measure(
+            offered, low=F.min(key).cast("string"), high=F.max(key).cast("string")
+        )
+        in_range = key.between(F.lit(span["low"]).cast(kind), F.lit(span["high"]).cast(kind))
+        return offered.join(self.claims.read(in_range), self.keys, "left_anti")

@@ -27,63 +27,49 @@ class View:
     read: Callable[[], DataFrame]
 
 
+@dataclass(frozen=True)
 class Snapshot:
-    """The layers in `folder`, which is an export or the root of a live lake.
+    """Every layer, open for reading only. The CSV layers are seen as tables of their lines."""
+
+    pages: Table
+    raw_lines: Table | View
+    bronze_lines: Table | View
+    calendar_lines: Table | View
+    silver: Table
+    symbols: Table
+    dates: Table
+    minute_facts: Table
+    warehouse_symbols: Table | View
+    warehouse_facts: Table | View
 
-    An export has one `<name>.parquet` per layer, with the CSV layers as tables of their lines.
-    The warehouse that goes with a live lake is the configured one.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        location = Location(spark, folder)
-        if (location / "ledgers").exists():
-            self._open_lake(Lake(spark, folder))
-        elif location.exists():
-            self._open_export(spark, folder)
-        else:
-            raise FileNotFoundError(f"There is no export or lake at {folder}.")
-
-    def _open_export(self, spark: SparkSession, folder: str) -> None:
-        def export(name: str, schema: StructType, dated_by: str | None = None) -> Table:
-            return Table(spark, f"{folder}/{name}.parquet", schema, dated_by, flat=True)
-
-        self.pages = export("listing_pages", schemas.PAGE)
-        self.raw_lines = export("raw_listings", schemas.RAW_LINE)
-        self.bronze_lines = export("bronze_lines", schemas.BRONZE_LINE)
-        self.calendar_lines = export("calendar_lines", schemas.TEXT_LINE)
-        self.silver = export("silver_ticks", schemas.SILVER_TICK, "loaded_at")
-        self.symbols = export("gold_symbols", schemas.SYMBOL)
-        self.dates = export("gold_dates", schemas.CALENDAR)
-        self.minute_facts = export("gold_minute_prices", schemas.MINUTE_FACT, "tick_time")
-        self.warehouse_symbols = export("warehouse_symbols", schemas.SYMBOL)
-        self.warehouse_facts = export("warehouse_minute_prices", schemas.WAREHOUSE_FACT)
-
-    def _open_lake(self, lake: Lake) -> None:
-        def published(table: WarehouseTable) -> View:
-            return View(lambda: Settings.from_environment().warehouse(lake.spark).read(table))
-
-        self.pages = lake.pages
-        self.raw_lines = View(lake.raw_lines)
-        self.bronze_lines = View(lake.bronze.lines)
-        self.calendar_lines = View(lake.calendar_file.lines)
-        self.silver = replace(lake.silver, schema=schemas.SILVER_TICK)
-        self.symbols = lake.symbols
-        self.dates = lake.dates
-        self.minute_facts = replace(lake.minute_facts, schema=schemas.MINUTE_FACT)
-        self.warehouse_symbols = published(DIM_SYMBOL)
-        self.warehouse_facts = published(FACT_MINUTE)
+def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    """The layers in `folder`, which is the root of a live lake or an export.
+
+    The warehouse that goes with a live lake is the configured one. An export has one
+    `<name>.parquet` per layer.
+    """
+    location = Location(spark, folder)
+    if (location / "ledgers").exists() or (location / "gold").exists():
+        return _open_lake(Lake(spark, folder))
+    if location.exists():
+        return _open_export(spark, location.path)
+    raise FileNotFoundError(f"There is no export or lake at {folder}.")
 
 
 def minute_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The minute facts of the snapshot in `folder`."""
-    return Snapshot(spark, folder).minute_facts.read()
+    return open_snapshot(spark, folder).minute_facts.read()
 
 
 class Sandbox(Lake):
-    """An empty lake in the shared scratch folder, in which jobs can run on a snapshot's data."""
+    """A lake in the shared scratch folder, in which jobs can run without touching their source.
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_path(spark, "sandbox"))
+    It is empty but for the `borrowed` tables of a snapshot, which are read where they lie.
+    """
+
+    def __init__(self, spark: SparkSession, **borrowed: Table):
+        super().__init__(spark, scratch_path(spark, "sandbox"), **borrowed)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -100,3 +86,42 @@ class Sandbox(Lake):
         system = self.spark._jvm.java.lang.System
         system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}-derby.log")
         return Warehouse(self.spark, f"jdbc:derby:{folder}/warehouse;create=true", connections=1)
+
+
+def _open_export(spark: SparkSession, folder: str) -> Snapshot:
+    def export(name: str, schema: StructType, dated_by: str | None = None) -> Table:
+        return Table(spark, f"{folder}/{name}.parquet", schema, dated_by, flat=True, read_only=True)
+
+    return Snapshot(
+        pages=export("listing_pages", schemas.PAGE),
+        raw_lines=export("raw_listings", schemas.RAW_LINE),
+        bronze_lines=export("bronze_lines", schemas.BRONZE_LINE),
+        calendar_lines=export("calendar_lines", schemas.TEXT_LINE),
+        silver=export("silver_ticks", schemas.SILVER_TICK, "loaded_at"),
+        symbols=export("gold_symbols", schemas.SYMBOL),
+        dates=export("gold_dates", schemas.CALENDAR),
+        minute_facts=export("gold_minute_prices", schemas.MINUTE_FACT, "tick_time"),
+        warehouse_symbols=export("warehouse_symbols", schemas.SYMBOL),
+        warehouse_facts=export("warehouse_minute_prices", schemas.WAREHOUSE_FACT),
+    )
+
+
+def _open_lake(lake: Lake) -> Snapshot:
+    def stored(table: Table, schema: StructType | None = None) -> Table:
+        return replace(table, schema=schema or table.schema, read_only=True)
+
+    def published(table: WarehouseTable) -> View:
+        return View(lambda: Settings.from_environment().warehouse(lake.spark).read(table))
+
+    return Snapshot(
+        pages=stored(lake.pages),
+        raw_lines=View(lake.raw_lines),
+        bronze_lines=View(lake.bronze.lines),
+        calendar_lines=View(lake.calendar_file.lines),
+        silver=stored(lake.silver, schemas.SILVER_TICK),
+        symbols=stored(lake.symbols),
+        dates=stored(lake.dates),
+        minute_facts=stored(lake.minute_facts, schemas.MINUTE_FACT),
+        warehouse_symbols=published(DIM_SYMBOL),
+        warehouse_facts=published(FACT_MINUTE),
+    )

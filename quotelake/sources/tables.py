@@ -7,26 +7,52 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.functions.clock import day_of, moment
-from quotelake.runtime import freeze, no_rows, session_settings
+from quotelake.runtime import freeze, freeze_and_measure, no_rows, session_settings
 from quotelake.sources.files import Location, StagingFolder
 
+# Some days of a table, or None for all of it.
 Days = Sequence[date] | None
+# Distributes rows over the tasks that write them, and thereby over files.
 Layout = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _StagedRewrite:
+    """New rows in `folder` that stand for `days`. Those in `emptied` have no rows any more."""
+
+    folder: Location
+    days: Days
+    emptied: Sequence[date]
+
+    def mark_ready(self) -> None:
+        (self.folder / "_READY").mark(json.dumps([self.days, self.emptied], default=str))
+
+    def mark_applied(self) -> None:
+        (self.folder / "_APPLIED").mark()
+
+    @classmethod
+    def pending_in(cls, area: Location) -> _StagedRewrite | None:
+        for folder in (area / name for name in area.names()):
+            note = (folder / "_READY").note()
+            if note and not (folder / "_APPLIED").exists():
+                lists = [days and list(map(date.fromisoformat, days)) for days in json.loads(note)]
+                return cls(folder, *lists)
+        return None
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files that one job writes at a time.
 
     `dated_by` names the column whose date is a row's `day`. Such a table is stored in one folder
     per day, unless it is a `flat` export. `legacy_layout` writes the older Parquet encoding that
-    Hive and Impala expect.
+    Hive and Impala expect. A `read_only` table refuses every write.
     """
 
     spark: SparkSession
@@ -35,21 +61,22 @@ class Table:
     dated_by: str | None = None
     flat: bool = False
     legacy_layout: bool = False
+    read_only: bool = False
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return self._folder.exists() or self._interrupted_rewrite() is not None
+        return self._folder.exists() or self._pending_rewrite() is not None
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table's rows. A condition on `day` in `where` skips the folders of other days.
+    def read(self, where: Column | None = None, files: Column | None = None) -> DataFrame:
+        """The table's rows. A missing table reads as empty; an unreadable one fails.
 
-        A missing table reads as empty; an unreadable one fails.
+        A condition on `day` in `where` skips the folders of other days, and `files`, a filter
+        from a bookmark, skips the files that were read before.
         """
-        rows = self.scan()
-        if interrupted := self._interrupted_rewrite():
-            staging, days = interrupted
-            staged = self._with_day(self._staged_rows(staging))
-            rows = staged if days is None else rows.where(~on_days(days)).unionByName(staged)
+        rows = self.scan(files)
+        if pending := self._pending_rewrite():
+            staged = self._with_day(self._staged_rows(pending.folder))
+            rows = rows.where(~on_days(pending.days)).unionByName(staged)
         return (rows if where is None else rows.where(where)).select(self.schema.names)
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
@@ -58,21 +85,20 @@ class Table:
         in_folders = F.col("day").between(start.date(), last.date())
         return self.read(in_folders & (time >= moment(start)) & (time < moment(end)))
 
-    def scan(self) -> DataFrame:
+    def scan(self, files: Column | None = None) -> DataFrame:
         """The files as they are, with `day` and Spark's `_metadata` column."""
         if not self._folder.exists():
             return self._with_day(no_rows(self.spark, self.schema))
-        return self._with_day(self.spark.read.schema(self._stored_schema).parquet(self.path))
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
+        return self._with_day(rows if files is None else rows.where(files))
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
         rows = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
         return rows.select(self.schema.names)
 
-    def days_in(self, rows: DataFrame) -> Days:
-        """The days on which `rows` would be stored; None for a table without days."""
-        if self.dated_by is None:
-            return None
+    def days_in(self, rows: DataFrame) -> list[date]:
+        """The days on which `rows` would be stored."""
         return [day for (day,) in rows.select(day_of(self.dated_by)).distinct().collect()]
 
     def append(self, rows: DataFrame, resumed: bool = False) -> None:
@@ -81,26 +107,27 @@ class Table:
         `resumed` says that an earlier attempt may have stored some of them. Only the copies that
         are still missing are then added, so rows that repeat on purpose keep their number.
         """
-        self.finish_rewrite()
+        self.prepare_to_write()
         rows = self._conform(rows)
         if resumed and self.exists():
-            rows = freeze(rows)
-            rows = rows.exceptAll(self.read(on_days(self.days_in(rows))))
+            rows, days = self._freeze_with_days(rows)
+            rows = rows.exceptAll(self.read(on_days(days)))
         self._write(rows, "append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of `rows` whose keys the table does not hold yet."""
+        self.prepare_to_write()
         if self.exists():
-            rows = freeze(rows)
-            rows = rows.join(self.read(on_days(self.days_in(rows))), list(keys), "left_anti")
-        self.append(rows)
+            rows, days = self._freeze_with_days(rows)
+            rows = rows.join(self.read(on_days(days)), list(keys), "left_anti")
+        self._write(self._conform(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the days that `rows` cover, or all of a table without days.
 
         This is for rows that can be computed again from other tables. Otherwise use `rewrite`.
         """
-        self.finish_rewrite()
+        self.prepare_to_write()
         self._write(self._conform(rows), "overwrite")
 
     def rewrite(
@@ -114,37 +141,39 @@ class Table:
 
         The rows are first staged beside the table, where `check` may refuse them by raising.
         A stop before that leaves the table as it was. After it, readers see the staged rows and
-        the next writer completes the change. `layout` distributes the rows over files.
+        the next writer completes the change.
         """
-        self.finish_rewrite()
+        self.prepare_to_write()
         rows = self._conform(rows)
         if check is None and not self._folder.exists():
             self._write(rows, "append", layout)
             return
         staging = StagingFolder(self._staging_area)
         try:
-            rows.write.parquet(staging.path)
+            filled = self._stage(rows, staging)
             if check:
                 check(self._staged_rows(staging))
         except Exception:
             staging.remove()
             raise
-        (staging / "_READY").mark(json.dumps(days and [day.isoformat() for day in days]))
-        self._apply(staging, days, layout)
+        staged = _StagedRewrite(staging, days, self._stored_days(days, apart_from=filled))
+        staged.mark_ready()
+        self._apply(staged, layout)
         staging.remove()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of those with the same keys. Only their days are rewritten."""
-        rows = freeze(self._conform(rows))
-        days = self.days_in(rows)
+        rows, days = self._freeze_with_days(self._conform(rows))
         if days != []:
             kept = self.read(on_days(days)).join(rows, list(keys), "left_anti")
             self.rewrite(kept.unionByName(rows), days)
 
-    def finish_rewrite(self) -> None:
-        """Complete a rewrite that was stopped after its rows had been staged."""
-        if interrupted := self._interrupted_rewrite():
-            self._apply(*interrupted)
+    def prepare_to_write(self) -> None:
+        """Check that the table may be written, and complete a rewrite that was stopped."""
+        if self.read_only:
+            raise PermissionError(f"The table at {self.path} is open for reading only.")
+        if pending := self._pending_rewrite():
+            self._apply(pending)
 
     @property
     def _folder(self) -> Location:
@@ -173,6 +202,12 @@ class Table:
         """`rows` in the table's columns and types, matched by name; absent ones become null."""
         return rows.to(self.schema)
 
+    def _freeze_with_days(self, rows: DataFrame) -> tuple[DataFrame, Days]:
+        if self.dated_by is None:
+            return freeze(rows), None
+        rows, measured = freeze_and_measure(rows, days=F.collect_set(day_of(self.dated_by)))
+        return rows, measured["days"]
+
     def _write(self, rows: DataFrame, mode: str, layout: Layout | None = None) -> None:
         """Rebalancing merges small days into few files and splits large ones over many tasks."""
         folders = ["day"] if self._partitioned else []
@@ -183,30 +218,42 @@ class Table:
         with session_settings(rows.sparkSession, encoding):
             writer.partitionBy(folders).parquet(self.path)
 
+    def _stage(self, rows: DataFrame, staging: Location) -> set[date]:
+        """Write `rows` to `staging`, and return the day folders that they are going to fill."""
+        if not self._partitioned:
+            rows.write.parquet(staging.path)
+            return set()
+        seen = Observation()
+        rows.observe(seen, F.collect_set(day_of(self.dated_by)).alias("days")).write.parquet(
+            staging.path
+        )
+        return set(seen.get["days"])
+
     def _staged_rows(self, staging: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(staging.path)
 
-    def _interrupted_rewrite(self) -> tuple[Location, Days] | None:
-        for staging in self._staging_area.children():
-            note = (staging / "_READY").note()
-            if note and not (staging / "_APPLIED").exists():
-                days = json.loads(note)
-                return staging, days and [date.fromisoformat(day) for day in days]
-        return None
+    def _stored_days(self, days: Days, apart_from: set[date]) -> list[date]:
+        """Those of `days` that have a folder."""
+        if not self._partitioned:
+            return []
+        if days is None:
+            names = (name for name in self._folder.names() if name.startswith("day="))
+            days = [date.fromisoformat(name.removeprefix("day=")) for name in names]
+        return [day for day in days if day not in apart_from and self._day_folder(day).exists()]
+
+    def _day_folder(self, day: date) -> Location:
+        return self._folder / f"day={day}"
 
-    def _apply(self, staging: Location, days: Days, layout: Layout | None = None) -> None:
-        staged = self._staged_rows(staging)
-        self._write(staged, "overwrite", layout)
-        if self._partitioned:
-            self._empty_days_without(staged, days)
-        (staging / "_APPLIED").mark()
+    def _pending_rewrite(self) -> _StagedRewrite | None:
+        return _StagedRewrite.pending_in(self._staging_area)
 
-    def _empty_days_without(self, staged: DataFrame, days: Days) -> None:
+    def _apply(self, staged: _StagedRewrite, layout: Layout | None = None) -> None:
         """A dynamic overwrite skips days that get no rows, so those are written empty."""
-        stored = self.scan().where(on_days(days)).select("day").distinct()
-        for (day,) in stored.subtract(staged.select(day_of(self.dated_by)).distinct()).collect():
+        self._write(self._staged_rows(staged.folder), "overwrite", layout)
+        for day in staged.emptied:
             empty = no_rows(self.spark, self.schema).drop("day")
-            empty.write.mode("overwrite").parquet(f"{self.path}/day={day.isoformat()}")
+            empty.write.mode("overwrite").parquet(self._day_folder(day).path)
+        staged.mark_applied()
 
 
 def on_days(days: Days) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake import schemas
 from quotelake.functions.clock import moment
 from quotelake.operators.lookup import Lookup
-from quotelake.sources.snapshot import Sandbox, Snapshot
+from quotelake.sources.snapshot import Sandbox, open_snapshot
 from quotelake.sources.tables import Table
 from quotelake.sources.warehouse import FACT_DAY
 from quotelake.streaming import alerts, ingest, rollups
@@ -29,7 +29,7 @@ def stream_bronze_to_silver(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Append the bronze objects to silver as they are uploaded; returns silver."""
-    lines, lake = Snapshot(spark, folder).bronze_lines.read(), Sandbox(spark)
+    lines, lake = open_snapshot(spark, folder).bronze_lines.read(), Sandbox(spark)
     uploads = lines.groupBy("object_key").agg(F.max("modified_at").alias("loaded_at"))
     for delivery in _in_load_order(Lookup(uploads, ["object_key"]).attach(lines), deliveries):
         lake.bronze.restore(delivery)
@@ -41,8 +41,8 @@ def stream_silver_to_gold(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Load the silver appends into gold as they arrive; returns the minute fact."""
-    snapshot, lake = Snapshot(spark, folder), Sandbox(spark)
-    lake.dates = snapshot.dates
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, dates=snapshot.dates)
     lake.symbols.append(snapshot.symbols.read())
     _replay(snapshot.silver, lake, deliveries, ingest.silver_to_gold)
     return lake.minute_facts.read().select(*schemas.FACT.names, "batch_id")
@@ -55,8 +55,8 @@ def stream_deduplicate_ticks(
     expiry: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Remove retried batches and repeated rows from arriving ticks; returns what is passed on."""
-    lake = Sandbox(spark)
-    _replay(Snapshot(spark, folder).silver, lake, deliveries, ingest.distinct_ticks, expiry=expiry)
+    ticks, lake = open_snapshot(spark, folder).silver, Sandbox(spark)
+    _replay(ticks, lake, deliveries, ingest.distinct_ticks, expiry=expiry)
     return lake.distinct_ticks.read()
 
 
@@ -67,7 +67,7 @@ def stream_hourly_rollup(
     grace: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Emit each coin's hourly averages when the hour closes; returns all that were emitted."""
-    facts, lake = Snapshot(spark, folder).minute_facts, Sandbox(spark)
+    facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
     _replay(facts, lake, deliveries, rollups.closed_hours, grace=grace)
     return lake.counted_hourly_facts.read()
 
@@ -82,7 +82,7 @@ def stream_daily_rollup_to_warehouse(
 
     lake = Sandbox(spark)
     lake.warehouse.create_tables([FACT_DAY])
-    _replay(Snapshot(spark, folder).minute_facts, lake, deliveries, start)
+    _replay(open_snapshot(spark, folder).minute_facts, lake, deliveries, start)
     return lake.warehouse.read(FACT_DAY)
 
 
@@ -90,8 +90,8 @@ def stream_sliding_price_range(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep each coin's price range over sliding hours current; returns the final table."""
-    lake = Sandbox(spark)
-    _replay(Snapshot(spark, folder).minute_facts, lake, deliveries, rollups.sliding_price_ranges)
+    facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
+    _replay(facts, lake, deliveries, rollups.sliding_price_ranges)
     return lake.price_ranges.read()
 
 
@@ -105,7 +105,7 @@ def stream_price_jump_alerts(
     """Raise an alert when a price jumps between consecutive crawls; returns all alerts."""
     lake = Sandbox(spark)
     jumps = alerts.PriceJumps(lake, _runner(lake), normal_ratios, max_gap)
-    facts = Snapshot(spark, folder).minute_facts
+    facts = open_snapshot(spark, folder).minute_facts
     _replay(facts, lake, deliveries, lambda stream, *_: jumps.start(stream))
     jumps.flush()
     return lake.jump_alerts.read()
@@ -118,7 +118,7 @@ def stream_silent_coin_alerts(
     silence: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """Raise an alert when a coin has not been listed for a while; returns all alerts."""
-    facts, lake = Snapshot(spark, folder).minute_facts, Sandbox(spark)
+    facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
     _replay(facts, lake, deliveries, alerts.silent_coins, silence=silence)
     return lake.silence_alerts.read()
 

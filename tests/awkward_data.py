@@ -99,7 +99,7 @@ def _load_time(rng: random.Random, time: datetime) -> datetime:
 
 
 def _facts(rng: random.Random) -> list[tuple]:
-    """Key 1 is pinned, 2 to 4 move together, 5 freezes, 6 is two coins, and the rest come and go."""
+    """Key 1 is pinned, 2 to 4 move together, 5 freezes, 6 is two coins, and 10 gets renamed."""
     facts, market = [], 1.0
     for batch, time in enumerate(_crawl_times(rng)):
         market *= math.exp(rng.gauss(0, 0.05))
@@ -108,6 +108,7 @@ def _facts(rng: random.Random) -> list[tuple]:
         prices += [(5, 1.0 + batch // 45), (6, 3e4 if batch % 60 < 30 else rng.random() * 1e-11)]
         prices += [(key, 2.0) for key in (7, -8, 2**40) if rng.random() < 0.3]
         prices += [(9, 2.0)] * (batch % 48 == 10)
+        prices += [(10 + batch // 20, 7.0)]
         loaded_at, date_key = _load_time(rng, time), int(f"{time:%Y%m%d}")
         crawl = [(key, date_key, time, *_measures(rng, p), batch, loaded_at) for key, p in prices]
         retried = [(*fact[:-1], loaded_at + timedelta(minutes=5)) for fact in crawl]

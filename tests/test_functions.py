@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.functions import cleaning, clock
+from quotelake.functions import cleaning, clock, repairs
 from quotelake.functions.keys import symbol_key
 from tests.support import frame
 
@@ -34,7 +34,25 @@ CLEANING = {
 def test_cleaning(spark, clean):
     texts = frame(spark, "text string", [(text,) for text in CLEANING[clean]])
     cleaned = texts.select("text", *clean(F.col("text"))).collect()
-    assert {text: fault or value for text, value, fault in cleaned} == CLEANING[clean]
+    outcomes = {text: fault if value is None else value for text, value, fault in cleaned}
+    assert outcomes == CLEANING[clean]
+
+
+# Made up for the test: rejected text and how it is respelled.
+REPAIRS = {
+    repairs.repair_dollars: {
+        "$1.2K": "$1.2e3", "3B": "$3e9", "$1.25B$1,250,000,017": "$1,250,000,017", "--": "",
+        "$7.5\xa0": "$7.5", "N/A": "", "€3,10": "€3,10", "$4.5d": "$4.5d", "$": "$", None: None,
+    },
+    repairs.repair_percent: {"<0.01%": "0.01%", "1,204.50%": "1204.50%", "1,5%": "1,5%", "-%": ""},
+    repairs.repair_time: {"2025-01-21T10:05:00": "2025:01:21-10:05:00", "noon": "noon"},
+}
+
+
+@pytest.mark.parametrize("repair", REPAIRS)
+def test_repairs(spark, repair):
+    texts = frame(spark, "text string", zip(REPAIRS[repair]))
+    assert dict(texts.select("text", repair(F.col("text"))).collect()) == REPAIRS[repair]
 
 
 def test_the_smallest_hash_gives_a_valid_key(spark):

@@ -12,7 +12,7 @@ from quotelake import schemas
 from quotelake.operators.ticks import newest_append
 from quotelake.plans import chains, dimensions, gold, landing, maintenance, rollups
 from quotelake.plans.queries import assign_unique_symbol_keys
-from quotelake.sources.snapshot import Snapshot
+from quotelake.sources.snapshot import open_snapshot
 from tests.compare import connect
 from tests.listing_html import page, row
 from tests.support import (
@@ -35,13 +35,15 @@ def store_pages(lake, *pages):
 
 
 def texts(folder):
-    return {str(f.parent.relative_to(folder)): f.read_text().splitlines() for f in data_files(folder)}
+    files = data_files(folder)
+    return {str(file.parent.relative_to(folder)): file.read_text().splitlines() for file in files}
 
 
 def test_the_chain_survives_a_stop_at_every_layer(spark, lake):
     rows = [row(), row(), row("B", "Beta"), "<tr></tr>", row(price="--"), row(name="")]
     lake.dates.append(january(spark))
-    store_pages(lake, (1, NOON, "u", page(*rows)), (2, NOON, "u", page(*rows)), (3, NOON, "v", None))
+    html = page(*rows)
+    store_pages(lake, (1, NOON, "u", html), (2, NOON, "u", html), (3, NOON, "v", None))
     stops = [lake.rejected_page_parts, lake.rejected_fields, lake.silver, lake.symbols]
     for minute, table in enumerate([*stops, lake.minute_facts]):
         with stopped_while_writing(table):
@@ -58,20 +60,21 @@ def test_the_chain_survives_a_stop_at_every_layer(spark, lake):
     chains.ingest(lake, at(15))
     assert data_files(lake.root) == before
 
-    store_pages(lake, (0, NOON, "u", page(*rows)), (4, NOON, "late page", page(row("C", "Gamma"))))
+    store_pages(lake, (0, NOON, "u", html), (4, NOON, "late page", page(row("C", "Gamma"))))
     chains.ingest(lake, at(20))
     assert lake.minute_facts.read().count() == 4
 
 
 def test_the_layout_of_raw_and_bronze_files(lake):
     store_pages(lake, (1, datetime(2025, 1, 1, 20, 15, 27), "u", page(row(name='A, "B"'))))
-    landing.extract_pages(lake)
-    landing.land_listings(lake)
+    chains.extract_new_pages(lake)
+    chains.land_new_listings(lake)
     raw = '2025:01:02-03:15:27,aaa,"a, ""b""",$1.50,1.5%,1.5%,1.5%,"$2,000",$30,"1,000 AAA"'
     assert texts(lake.raw.path) == {"load=1/file=20250102-031527.csv": [raw]}
     [(key, lines)] = texts(lake.bronze.path).items()
     assert key.startswith("year=2025/month=01/day=02/") and key.endswith("-031527.csv")
-    assert lines == [HEADER, '2025-01-02 03:15:27,aaa,"a, ""b""",1.5,1.5,1.5,1.5,2000.0,30.0,1000.0']
+    bronze = '2025-01-02 03:15:27,aaa,"a, ""b""",1.5,1.5,1.5,1.5,2000.0,30.0,1000.0'
+    assert lines == [HEADER, bronze]
 
 
 @pytest.mark.parametrize("strict", [False, True])
@@ -85,7 +88,8 @@ def test_strict_landing_keeps_whole_files_out(spark, lake, strict):
     lines = frame(spark, schemas.RAW_LINE, lines)
     landing.land_listings(lake, lines, strict)
     landing.quarantine_listings(lake, lines)
-    landed = {(key.split("/")[0], text[1].strip(",")) for key, text in texts(lake.bronze.path).items()}
+    objects = texts(lake.bronze.path).items()
+    landed = {(key.split("/")[0], text[1].strip(",")) for key, text in objects}
     lenient = {("year=2025", "beside a bad line"), ("year=undated", "undated")}
     assert landed == {("year=2025", "clean")} | (set() if strict else lenient)
     assert bag(lake.rejected_fields.read(), "raw_line") == {("noon,bad,,1,,,,,,",): 2}
@@ -96,14 +100,14 @@ def test_an_object_delivered_again_adds_nothing_to_silver(lake):
     file.parent.mkdir(parents=True)
     for minute in (0, 5):
         file.write_text(f"{HEADER}\n2025-01-02 12:00:00,a,b,1,,,,,,\n\n2025-01-02 12:00:00,a\n")
-        landing.load_silver(lake, at(minute))
+        chains.load_new_objects(lake, at(minute))
     assert bag(lake.silver.read(), "line_no", "loaded_at") == Counter([(2, at(420)), (4, at(420))])
     assert bag(lake.damaged_lines.read(), "line_no", "reason") == Counter([(4, "too_few_fields")])
 
 
 def test_jobs_on_an_empty_lake_do_nothing(lake, warehouse):
     chains.ingest(lake, NOON)
-    chains.replay(lake, warehouse, NOON)
+    chains.replay(lake, warehouse, lake.raw_lines(), NOON)
     assert newest_append(lake.silver.read()).isEmpty()
     assert dimensions.fill_calendar(lake).isEmpty()
     assert rollups.repair_hours(lake.minute_facts, lake.hourly_facts).isEmpty()
@@ -119,7 +123,7 @@ def test_a_missing_calendar_file_does_not_wipe_the_calendar(spark, lake):
     for _ in range(2):
         dimensions.load_calendar(lake)
         assert bag(lake.dates.read(), "thedate") == Counter([(date(2026, 1, 1),)])
-        assert bag(lake.rejected_calendar_lines.read(), "reason") == Counter([("repeated_key",)])
+        assert bag(lake.rejected_dates.read(), "reason") == Counter([("repeated_key",)])
 
 
 def test_dimension_jobs_can_be_repeated(spark, lake):
@@ -145,7 +149,7 @@ def test_unique_keys_change_as_few_as_possible(spark, request, lake, snapshot):
         assert (old_key, rekeyed) == (old_keys[name, symbol], owners[old_key] != (name, symbol))
         assert new_key > stored[0][0] if rekeyed else new_key == old_key
 
-    lake.symbols.append(Snapshot(spark, folder).symbols.read().orderBy("symbol"))
+    lake.symbols.append(open_snapshot(spark, folder).symbols.read().orderBy("symbol"))
     dimensions.rekey_symbols(lake)
     assert set(lake.key_mapping.read().collect()) == set(mapping)
     assert bag(lake.unique_symbols.read(), "symbol_key") == Counter((c.new_key,) for c in mapping)
@@ -153,7 +157,8 @@ def test_unique_keys_change_as_few_as_possible(spark, request, lake, snapshot):
 
 def test_a_retried_rollup_replaces_only_its_own_period(spark, lake):
     minutes, hours, days = lake.minute_facts, lake.hourly_facts, lake.daily_facts
-    minutes.append(facts(spark, [fact(1, at(659), 1.0), fact(1, at(660), 2.0), fact(1, at(720), 9.0)]))
+    prices = {659: 1.0, 660: 2.0, 720: 9.0}
+    minutes.append(facts(spark, [fact(1, at(minute), price) for minute, price in prices.items()]))
     past_midnight = datetime(2025, 1, 2, 17, 30)
     rollups.roll_up_hour(minutes, hours, datetime(2025, 1, 2, 16))
     rollups.roll_up_hour(minutes, hours, past_midnight)
@@ -183,13 +188,13 @@ def test_a_retracted_period_leaves_no_averages_and_is_not_loaded_again(spark, la
     ticks = [(n, at(9000), at(m), "a", "b", float(n)) for n, m in enumerate([0, 30, 1440, 2880])]
     lake.dates.append(january(spark))
     lake.silver.append(frame(spark, schemas.SILVER_TICK, ticks))
-    gold.load_gold(lake, NOON)
+    gold.load_gold(lake, lake.silver.read(), NOON)
     rollups.backfill_hours(lake.minute_facts, lake.hourly_facts)
     rollups.backfill_days(lake.minute_facts, lake.daily_facts)
     with stopped_while_writing(lake.minute_facts):
         maintenance.retract_period(lake, at(30), at(2880))
     maintenance.retract_period(lake, at(30), at(2880))
-    gold.load_gold(lake, NOON)
+    gold.load_gold(lake, lake.silver.read(), NOON)
     remaining = Counter([(0.0,), (3.0,)])
     assert bag(lake.minute_facts.read(), "price") == remaining
     assert bag(lake.hourly_facts.read(), "avg_price_by_hour") == remaining

@@ -38,6 +38,10 @@ TRICKY = [
     page(row("İΣ", " ΟΔΟΣ\n<b>Жук</b> 🚀 "), row(name="1 < 2 > 0 & so", price="&lt;$0.0&hellip;1")),
     page(row(name="&amp;lt; &#x27;&#39;&#x1F680;&#128640; &#150;&#0;&#xD800;&#99999999999;")),
     page(row(name="&Eacute;&apos;&dollar; &copy 2025 &ampx &bogus; &# &; &lt;b&gt;")),
+    page(row(c1='<i title="1 > 0 <td></tr>"></i>', c3='<a href=/x?a=b>$4</a >'), row("NEXT")),
+    page(row()).replace("</tbody>", f"</tbody><tfoot>{row('NO')}</tfoot>"),
+    page(row(c2='<p title=" class=coin-name">no</p><p class="coin-name-x">no</p>')),
+    '<table class="coin-table"></table>' + page(row("SECOND")),
     page(*[row(name="x" * 2000)] * 1500),
 ]
 
@@ -73,7 +77,7 @@ def expected_health(pages):
         rejected = sum(None in texts[:6] for texts in rows)
         defaulted = sum(None in texts for texts in rows) - rejected
         faults = {"no_html": stored[3] is None, "no_table": table is None, "empty": not rows}
-        status = next((s for s, applies in faults.items() if applies), "partial" if rejected else "ok")
+        status = next(filter(faults.get, faults), "partial" if rejected else "ok")
         yield stored[0], status, len(rows), rejected, defaulted, is_repeat(stored, pages)
 
 

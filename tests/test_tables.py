@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from quotelake import schemas
 from quotelake.runtime import session_settings
 from quotelake.sources.csv_folders import CsvFolder
+from quotelake.sources.snapshot import Sandbox, open_snapshot
 from tests.support import NOON, Stop, at, bag, data_files, fact, facts, frame, stopped_while_writing
 
 TWO_DAYS = [fact(1, NOON), fact(1, NOON), fact(2, NOON), fact(3, at(1440))]
@@ -94,7 +95,7 @@ def test_an_unfinished_load_is_handed_out_again_as_it_was_claimed(spark, lake):
     assert not ledger.claim(frame(spark, unit, [("a", 2), ("b", 2)])).resumed
     again = ledger.claim(frame(spark, unit, [("a", 3), ("b", 3), ("c", 3)]))
     assert again.resumed and bag(again.units.rows) == Counter([("b", 2), ("c", 3)])
-    assert bag(ledger.finished()) == Counter([("a",)])
+    assert bag(ledger.claims.read(F.col("load_no") < again.number), "name") == Counter([("a",)])
     ledger.finish(again)
     assert ledger.claim(frame(spark, unit, [("c", 4)])).is_empty
 
@@ -127,11 +128,53 @@ def test_an_object_written_in_parts_reads_as_one_with_one_header(spark, lake):
     assert {line.line_text for line in lines[1:]} == {f"n{number}" for number in range(40)}
 
 
-def test_files_older_than_all_waiting_objects_are_not_read(spark, tmp_path):
-    for age, name in enumerate(["c", "b", "a"]):
-        (tmp_path / name).write_text(name)
-        os.utime(tmp_path / name, (0, 1_700_000_000 - age))
-    folder = CsvFolder(spark, str(tmp_path), header=False)
-    for done, read in {"ac": "bc", "abc": ""}.items():
-        lines = folder.lines(frame(spark, "key string", zip(done)))
-        assert bag(lines, "object_key") == Counter(zip(read))
+def test_a_bookmark_skips_read_files_but_no_file_that_comes_late(lake):
+    def upload(name, age):
+        file = Path(lake.raw.path, name)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(name)
+        os.utime(file, (0, 1_700_000_000 - age))
+
+    def read():
+        with lake.bookmark("job", lake.raw).new_files() as files:
+            return "".join(sorted(line.object_key for line in lake.raw.lines(files).collect()))
+
+    upload("a", age=2)
+    upload("c", age=0)
+    assert read() == "ac"
+    assert read() == ""
+    upload("b", age=1)
+    with pytest.raises(Stop), lake.bookmark("job", lake.raw).new_files():
+        raise Stop
+    assert read() == "bc"
+    assert read() == ""
+
+
+def test_a_bookmarked_file_is_not_even_opened(spark, lake):
+    table = lake.minute_facts
+    table.append(facts(spark, [fact(1, NOON)]))
+    [old] = data_files(table.path)
+    old.write_text("made up: not a Parquet file")
+    with lake.bookmark("job", table).new_files():
+        table.append(facts(spark, [fact(2, NOON)]))
+    with lake.bookmark("job", table).new_files() as files:
+        assert bag(table.read(files=files), "symbol_key") == Counter([(2,)])
+
+
+def test_merging_a_ledger_forgets_no_unit(spark, lake, monkeypatch):
+    monkeypatch.setattr("quotelake.sources.ledger.LOADS_BETWEEN_MERGES", 2)
+    unit = StructType.fromDDL("crawl timestamp_ntz")
+    ledger = lake.ledger("job", unit, ["crawl"])
+    for minute in (0, 5):
+        ledger.finish(ledger.claim(frame(spark, unit, [(at(minute),)])))
+    assert len(data_files(ledger.claims.path)) == 1
+    load = ledger.claim(frame(spark, unit, [(at(minute),) for minute in (0, 1e-6, 5)]))
+    assert bag(load.units.rows) == Counter([(at(1e-6),)])
+
+
+def test_a_sandbox_cannot_write_to_the_tables_it_borrows(spark, lake):
+    lake.symbols.append(frame(spark, schemas.SYMBOL, [(1,)]))
+    sandbox = Sandbox(spark, symbols=open_snapshot(spark, lake.root).symbols)
+    with pytest.raises(PermissionError):
+        sandbox.symbols.rewrite(sandbox.symbols.read().limit(0))
+    assert keys(sandbox.symbols) == [1]
