@@ -99,11 +99,17 @@ def on_grid(
 
 
 def candles(facts: DataFrame) -> DataFrame:
-    """Open, high, low and close per key, by hour and by day. Days are built from the hours."""
-    crawls = priced(facts).groupBy("symbol_key", "tick_time")
+    """Open, high, low and close per key, by hour and by day.
+
+    Once a key's crawls of a day are together, its hours and then the day need no further shuffle.
+    """
     hours = (
-        crawls.agg(F.max("price").alias("high"), F.min("price").alias("low"))
-        .groupBy("symbol_key", hour_number("tick_time").alias("hour_no"))
+        priced(facts)
+        .groupBy("symbol_key", "tick_time")
+        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
+        .withColumn("day", day_of("tick_time"))
+        .repartition("symbol_key", "day")
+        .groupBy("symbol_key", "day", F.hour("tick_time").alias("hour"))
         .agg(
             F.min_by("high", "tick_time").alias("open"),
             F.max("high").alias("high"),
@@ -112,24 +118,24 @@ def candles(facts: DataFrame) -> DataFrame:
             F.count("*").alias("crawls"),
         )
     )
-    first_hour = F.col("hour_no") - F.pmod("hour_no", "length")
+    figures = {
+        "open_price": F.min_by("open", "hour"),
+        "high_price": F.max("high"),
+        "low_price": F.min("low"),
+        "close_price": F.max_by("close", "hour"),
+        "crawl_count": F.sum("crawls"),
+    }
+    start = F.col("day").cast("timestamp_ntz") + F.coalesce("own_hour", F.lit(0)) * F.lit(HOUR)
     return (
-        hours.withColumn("length", F.explode(F.lit([1, 24])))
-        .groupBy("length", "symbol_key", first_hour.alias("first_hour"))
-        .agg(
-            F.min_by("open", "hour_no").alias("open_price"),
-            F.max("high").alias("high_price"),
-            F.min("low").alias("low_price"),
-            F.max_by("close", "hour_no").alias("close_price"),
-            F.sum("crawls").alias("crawl_count"),
-        )
-        .withColumns(
-            {
-                "length": F.when(F.col("length") == 1, "hour").otherwise("day"),
-                "first_hour": hour_from_number("first_hour"),
-            }
+        hours.withColumn("own_hour", F.explode(F.array("hour", F.lit(None))))
+        .groupBy("symbol_key", "day", "own_hour")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(
+            F.when(F.isnull("own_hour"), "day").otherwise("hour").alias("grain"),
+            "symbol_key",
+            start.alias("period_start"),
+            *figures,
         )
-        .withColumnsRenamed({"length": "grain", "first_hour": "period_start"})
     )
 
 

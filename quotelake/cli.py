@@ -41,7 +41,7 @@ class Call:
     @cached_property
     def lake(self) -> Lake:
         """The configured lake."""
-        return self._settings.lake(self.spark)
+        return self._settings.lake(self.spark, **dict(self.args.locate))
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -69,6 +69,13 @@ _ARGUMENTS = {
     "--every": {"type": float, "help": "seconds between looks; without it, catch up and stop"},
     "--key-columns": {"nargs": "+", "default": KEYED_BY_NAME, "help": "what new keys hash"},
     "--loaded-since": {"type": datetime.fromisoformat, "help": "time of the last repair"},
+    "--locate": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("TABLE", "PATH"),
+        "help": "use a table, such as minute_facts, at this path instead of below the lake's root",
+    },
     "--output": {"help": "a new Parquet folder for the result; without it, a sample is shown"},
     "--publish": {"action": "store_true", "help": "go on to publish the new facts"},
     "--strict": {"action": "store_true", "help": "land no line of a file that has a bad one"},
@@ -240,8 +247,9 @@ def deduplicate(call: Call) -> None:
 
 @command("--target-bytes")
 def compact(call: Call) -> None:
-    """Merge the small files of the minute fact's closed days."""
-    maintenance.compact(call.lake.minute_facts, call.args.target_bytes)
+    """Merge the small files of closed days, in silver and in the minute fact."""
+    for table in (call.lake.silver, call.lake.minute_facts):
+        maintenance.compact(table, call.args.target_bytes)
 
 
 @command("start", "end")
@@ -306,7 +314,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(metavar="command", required=True)
     for name, (handler, arguments) in COMMANDS.items():
         own = commands.add_parser(name, help=summary(handler), description=summary(handler))
-        for argument in arguments:
+        for argument in (*arguments, "--locate"):
             own.add_argument(argument, **_ARGUMENTS[argument])
         own.set_defaults(handler=handler, as_of=now())
     return parser.parse_args(argv)

@@ -4,14 +4,25 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import SparkSession
 
 from quotelake.sources.lake import Lake
 from quotelake.sources.warehouse import Warehouse
 
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A chain compiles more classes than the default cache holds, and streams need them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each expression was written slows down the building of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _ENVIRONMENT_PREFIX = "QUOTELAKE_"
+_PARSERS = {"legacy_parquet": lambda text: text.lower() == "true", "warehouse_connections": int}
 
 
 @dataclass(frozen=True)
@@ -19,7 +30,7 @@ class Settings:
     """Where the lake and the warehouse are. Each field is read from `QUOTELAKE_<FIELD>`."""
 
     lake_root: str | None = None
-    legacy_parquet: str = "false"
+    legacy_parquet: bool = False
     storage_endpoint: str | None = None
     storage_access_key: str | None = field(default=None, repr=False)
     storage_secret_key: str | None = field(default=None, repr=False)
@@ -28,7 +39,7 @@ class Settings:
     warehouse_password: str | None = field(default=None, repr=False)
     warehouse_jdbc_class: str | None = None
     warehouse_prefix: str = ""
-    warehouse_connections: str = "8"
+    warehouse_connections: int = 8
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Settings:
@@ -37,7 +48,7 @@ class Settings:
             setting.name: environment.get(_ENVIRONMENT_PREFIX + setting.name.upper())
             for setting in fields(cls)
         }
-        return cls(**_present(given))
+        return cls(**{name: _PARSERS.get(name, str)(given[name]) for name in _present(given)})
 
     def spark_options(self) -> dict[str, str]:
         """The Spark settings for an S3-compatible object store, as far as one is configured."""
@@ -50,9 +61,11 @@ class Settings:
             }
         )
 
-    def lake(self, spark: SparkSession) -> Lake:
-        """The configured lake."""
-        return Lake(spark, self._required("lake_root"), self.legacy_parquet.lower() == "true")
+    def lake(self, spark: SparkSession, **paths: str) -> Lake:
+        """The configured lake. The tables named in `paths` lie there instead of below its root."""
+        usual = Lake(spark, self._required("lake_root"), self.legacy_parquet)
+        moved = {name: replace(getattr(usual, name), path=path) for name, path in paths.items()}
+        return Lake(spark, usual.root, self.legacy_parquet, **moved)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The configured warehouse."""
@@ -65,7 +78,7 @@ class Settings:
             spark,
             self._required("warehouse_url"),
             _present(properties),
-            int(self.warehouse_connections),
+            self.warehouse_connections,
             self.warehouse_prefix,
         )
 
@@ -77,12 +90,7 @@ class Settings:
 
 def build_session(settings: Settings) -> SparkSession:
     """A session for the jobs. The master and the cluster's size are left to `spark-submit`."""
-    options = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        **settings.spark_options(),
-    }
+    options = SESSION_OPTIONS | settings.spark_options()
     return SparkSession.builder.appName("quotelake").config(map=options).getOrCreate()
 
 

@@ -9,6 +9,7 @@ if neither value is unusual by itself.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -24,91 +25,111 @@ from quotelake.sources.tables import Table
 SIGNALS = [*schemas.MEASURES, "cap_agreement"]
 MODEL = schemas.columns(signal=schemas.TEXT, other=schemas.TEXT, value=schemas.DOUBLE)
 
+_CHANGES = ("pct_1h", "pct_24h", "pct_7d")
 # The least spread of a signal on its log scale, for days on which it hardly varies.
-_LEAST_SPREAD = {name: 0.25 if name.startswith("pct_") else 0.02 for name in SIGNALS}
+_LEAST_SPREAD = {name: 0.25 if name in _CHANGES else 0.02 for name in SIGNALS}
 # Deviations are held within this many spreads while learning, so anomalies do not become normal.
 _LEARNING_LIMIT = 4.0
 # The deviation of a value that cannot be right, such as a zero price or an infinite change.
 _IMPOSSIBLE = 100.0
 # Added to each variance, so that signals which nearly always agree can still be inverted.
 _RIDGE = 0.1
+# In the model's rows this stands for the other signal where the value is a rate of missing values.
 _MISSING = "missing"
 
 
+def score_facts(facts: DataFrame, model_path: str, threshold: float = 10.0) -> DataFrame:
+    """Every fact with its `anomaly_score`, its `main_signal`, and whether it `is_anomaly`.
+
+    The model is learned from `facts` and saved, unless there is one at `model_path` already.
+    """
+    deviations = with_deviations(facts)
+    stored = Table(facts.sparkSession, model_path, MODEL)
+    if not stored.exists():
+        stored.rewrite(learn_normality(deviations))
+    model = {(row.signal, row.other): row.value for row in stored.read().collect()}
+
+    z = {name: _known_deviation(name) for name in SIGNALS}
+    surprise = {name: _surprise_if_missing(name, model[name, _MISSING]) for name in SIGNALS}
+    independent = [
+        sum(z[name] * weight for name, weight in zip(SIGNALS, weights) if weight)
+        for weights in _whitening(model).tolist()
+    ]
+    distance = sum(F.pow(part, 2) for part in independent)
+    score = F.sqrt(distance + sum(surprise[name] for name in schemas.MEASURES))
+    main_signal = _most_to_blame({name: z[name] ** 2 + surprise[name] for name in SIGNALS})
+    return deviations.select(
+        *facts.columns, score.alias("anomaly_score"), main_signal.alias("main_signal")
+    ).withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+
+
 def with_deviations(facts: DataFrame) -> DataFrame:
-    """Add a `z_<signal>` for each signal. It is null where the coin had a value but this fact none."""
+    """Add a `z_<signal>` per signal; null where this fact lacks a value that its day has."""
     levels = {f"level_{name}": level for name, level in _levels().items()}
     levelled = facts.withColumns({"day": day_of("tick_time"), **levels})
-    quartiles = levelled.groupBy("symbol_key", "day").agg(
-        *[F.percentile_approx(f"level_{name}", [0.25, 0.5, 0.75], 100).alias(name) for name in SIGNALS]
-    )
-    normal = quartiles.select(
-        "symbol_key",
-        "day",
-        *[F.col(name)[1].alias(f"median_{name}") for name in SIGNALS],
-        *[(F.col(name)[2] - F.col(name)[0]).alias(f"spread_{name}") for name in SIGNALS],
-    )
+
+    def quartiles(name: str) -> Column:
+        return F.percentile_approx(f"level_{name}", [0.25, 0.5, 0.75], 100).alias(name)
 
     def deviation(name: str) -> Column:
         level, median = F.col(f"level_{name}"), F.col(f"median_{name}")
-        is_given = F.col(name).isNotNull() if name in schemas.MEASURES else F.lit(False)
+        is_given = F.isnotnull(name) if name in schemas.MEASURES else F.lit(False)
         return (
             F.when(is_given & level.isNull(), _IMPOSSIBLE)
             .when(median.isNull(), 0.0)
             .otherwise((level - median) / (F.col(f"spread_{name}") + _LEAST_SPREAD[name]))
+            .alias(f"z_{name}")
         )
 
-    compared = Lookup(normal, ["symbol_key", "day"]).attach(levelled)
-    return compared.select(*facts.columns, *[deviation(name).alias(f"z_{name}") for name in SIGNALS])
+    coin_day = ["symbol_key", "day"]
+    medians = [F.col(name)[1].alias(f"median_{name}") for name in SIGNALS]
+    spreads = [(F.col(name)[2] - F.col(name)[0]).alias(f"spread_{name}") for name in SIGNALS]
+    normal = levelled.groupBy(coin_day).agg(*map(quartiles, SIGNALS))
+    compared = Lookup(normal.select(*coin_day, *medians, *spreads), coin_day).attach(levelled)
+    return compared.select(*facts.columns, *map(deviation, SIGNALS))
 
 
 def learn_normality(deviations: DataFrame) -> DataFrame:
     """The model's rows: the second moment of each two signals, and each signal's missing rate."""
-    limited = {name: clamp(_z(name), -_LEARNING_LIMIT, _LEARNING_LIMIT) for name in SIGNALS}
+    limited = {
+        name: clamp(_known_deviation(name), -_LEARNING_LIMIT, _LEARNING_LIMIT) for name in SIGNALS
+    }
     pairs = combinations_with_replacement(SIGNALS, 2)
     values = {(one, other): F.col(one) * F.col(other) for one, other in pairs}
-    values |= {(name, _MISSING): F.col(f"z_{name}").isNull().cast("double") for name in SIGNALS}
+    values |= {(name, _MISSING): F.isnull(f"z_{name}").cast("double") for name in SIGNALS}
     rows = [F.struct(*map(F.lit, names), F.avg(value)) for names, value in values.items()]
     learned = deviations.withColumns(limited).agg(F.array(*rows).alias("rows"))
     return learned.select(F.inline("rows")).toDF(*MODEL.names).fillna(0.0)
 
 
-def score_facts(facts: DataFrame, model_path: str, threshold: float = 10.0) -> DataFrame:
-    """Every fact with its `anomaly_score`, its `main_signal`, and whether it `is_anomaly`.
-
-    The model is learned from `facts` and saved, unless there is one at `model_path` already.
-    """
-    deviations = with_deviations(facts)
-    stored = Table(facts.sparkSession, model_path, MODEL)
-    if not stored.exists():
-        stored.rewrite(learn_normality(deviations))
-    model = {(row.signal, row.other): row.value for row in stored.read().collect()}
-    moments = np.array([[model.get((a, b), model.get((b, a))) for b in SIGNALS] for a in SIGNALS])
-    whitening = np.linalg.inv(np.linalg.cholesky(moments + _RIDGE * np.eye(len(SIGNALS))))
-
-    def squared(weights: np.ndarray) -> Column:
-        return F.pow(sum(_z(name) * float(w) for name, w in zip(SIGNALS, weights) if w), 2)
-
-    def surprise(name: str) -> Column:
-        rate = max(model[name, _MISSING], 1e-9)
-        return F.when(F.col(f"z_{name}").isNull(), -2 * float(np.log(rate))).otherwise(0.0)
-
-    score = F.sqrt(sum(map(squared, np.tril(whitening))) + sum(map(surprise, schemas.MEASURES)))
-    weights = [F.struct(_z(name) * _z(name) + surprise(name), F.lit(name)) for name in SIGNALS]
-    return deviations.select(
-        *facts.columns, score.alias("anomaly_score"), F.greatest(*weights)["col2"].alias("main_signal")
-    ).withColumn("is_anomaly", F.col("anomaly_score") > threshold)
-
-
 def _levels() -> dict[str, Column]:
     """Every signal on a log scale; null where its value is missing or impossible."""
     levels = {
-        name: F.log1p(F.abs(if_finite(name))) if name.startswith("pct_") else F.log(if_positive(name))
+        name: F.log1p(F.abs(if_finite(name))) if name in _CHANGES else F.log(if_positive(name))
         for name in schemas.MEASURES
     }
     implied_cap = levels["price"] + levels["circulating_supply"]
     return levels | {"cap_agreement": levels["market_cap"] - implied_cap}
 
 
-def _z(name: str) -> Column:
+def _whitening(model: dict[tuple[str, str], float]) -> np.ndarray:
+    """The matrix that turns deviations into uncorrelated ones of equal spread."""
+    moments = np.array([[model.get((a, b), model.get((b, a))) for b in SIGNALS] for a in SIGNALS])
+    return np.tril(np.linalg.inv(np.linalg.cholesky(moments + _RIDGE * np.eye(len(SIGNALS)))))
+
+
+def _most_to_blame(weights: dict[str, Column]) -> Column:
+    """The weightiest signal. A wrong measure upsets the cap's agreement too, and so goes first."""
+    limited = F.least(weights["cap_agreement"], F.lit(_LEARNING_LIMIT**2))
+    weights = weights | {"cap_agreement": limited}
+    ranked = [F.struct(weight, F.lit(name).alias("name")) for name, weight in weights.items()]
+    return F.greatest(*ranked)["name"]
+
+
+def _known_deviation(name: str) -> Column:
     return F.coalesce(f"z_{name}", F.lit(0.0))
+
+
+def _surprise_if_missing(name: str, rate: float) -> Column:
+    """A missing value weighs like the squared deviation that is as rare."""
+    return F.when(F.isnull(f"z_{name}"), -2 * math.log(max(rate, 1e-9))).otherwise(0.0)

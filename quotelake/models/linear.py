@@ -20,7 +20,7 @@ _PENALTY = 1e-3
 class LinearModel:
     """A ridge or, if `logistic`, a logistic regression that is kept at `path`.
 
-    Training needs a path that is still free, so a model that is in use is never replaced.
+    A saved model is used again and never replaced. To learn afresh, name a new path.
     """
 
     spark: SparkSession
@@ -28,14 +28,21 @@ class LinearModel:
     features: Sequence[str]
     logistic: bool = False
 
+    @property
+    def is_saved(self) -> bool:
+        """Whether the model has been trained."""
+        return Location(self.spark, self.path).exists()
+
     def train(self, examples: DataFrame, label: Column) -> None:
-        """Fit and save the model. Without two different labels, only that finding is saved."""
+        """Fit and save the model, unless it is saved already or the labels never vary."""
+        if self.is_saved:
+            return
         vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in self.features]))
         examples = examples.select(vector.alias("features"), label.cast("double").alias("label"))
         spread = examples.agg(F.stddev_pop("label")).first()[0]
         if not spread:
-            self._untrained.mark()
-        elif self.logistic:
+            return
+        if self.logistic:
             LogisticRegression(regParam=_PENALTY, tol=1e-3).fit(examples).save(self.path)
         else:
             # Spark divides the penalty by the label's spread.
@@ -47,13 +54,9 @@ class LinearModel:
 
         `untrained` is used in its place if there was nothing to learn from.
         """
-        if self._untrained.exists():
+        if not self.is_saved:
             return untrained
         saved = (LogisticRegressionModel if self.logistic else LinearRegressionModel).load(self.path)
         terms = zip(self.features, saved.coefficients.tolist())
         margin = sum((F.col(name) * weight for name, weight in terms), F.lit(saved.intercept))
         return 1 / (1 + F.exp(-margin)) if self.logistic else margin
-
-    @property
-    def _untrained(self) -> Location:
-        return Location(self.spark, self.path) / "_UNTRAINED"

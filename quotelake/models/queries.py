@@ -1,4 +1,4 @@
-"""The models, learned from and applied to the snapshot in `folder`. They are saved in a sandbox."""
+"""The models, learned from and applied to the snapshot in `folder`, and saved in a sandbox."""
 
 from __future__ import annotations
 
@@ -15,7 +15,11 @@ TRAIN_UNTIL = datetime(2024, 12, 30)
 def forecast_hourly_price(
     spark: SparkSession, folder: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
-    """Each coin's next hourly mean price as forecast and as it came, on the later days."""
+    """Backtest a forecast of each coin's mean price in the coming hour.
+
+    Returns, for the hours from `train_until` on, the forecast beside the true mean and that of the
+    hour before, which is the guess to beat.
+    """
     model_path = Sandbox(spark).path("models/price")
     return forecasts.forecast_prices(minute_facts(spark, folder), train_until, model_path)
 
@@ -23,7 +27,10 @@ def forecast_hourly_price(
 def forecast_hourly_volatility(
     spark: SparkSession, folder: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
-    """Each coin's next hourly move as forecast and as it came, on the later days."""
+    """Backtest a forecast of how far each coin moves in the coming hour, in either direction.
+
+    Returns, for the hours from `train_until` on, the forecast beside the true move and the last.
+    """
     model_path = Sandbox(spark).path("models/volatility")
     return forecasts.forecast_moves(minute_facts(spark, folder), train_until, model_path)
 
@@ -31,13 +38,16 @@ def forecast_hourly_volatility(
 def predict_coin_dropout(
     spark: SparkSession, folder: str, train_until: date = TRAIN_UNTIL.date()
 ) -> DataFrame:
-    """How likely each listed coin was to be gone the next day, and whether it was."""
+    """Backtest a warning that a coin will be missing from tomorrow's listing.
+
+    Returns, for the days from `train_until` on, the estimated chance and what happened.
+    """
     model_path = Sandbox(spark).path("models/dropout")
     return dropout.predict_dropouts(minute_facts(spark, folder), train_until, model_path)
 
 
 def cluster_coin_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Five segments of coins by size, trading volume and restlessness."""
+    """Five peer groups of coins with like market caps, volumes and daily moves, found by k-means."""
     model_path = Sandbox(spark).path("models/segments")
     return segments.segment_coins(minute_facts(spark, folder), model_path)
 
@@ -45,7 +55,10 @@ def cluster_coin_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def impute_missing_volume(
     spark: SparkSession, folder: str, hold_out_from: datetime = datetime(2025, 1, 3)
 ) -> DataFrame:
-    """Estimated volumes for the hours without one, and for held-out hours beside the true ones."""
+    """Estimate each coin's volume for the hours in which its cell was empty.
+
+    The hours from `hold_out_from` on are estimated too, blind, and returned beside the truth.
+    """
     facts, lake = minute_facts(spark, folder), Sandbox(spark)
     model_path = lake.path("models/volume")
     return volume.impute_volumes(facts, hold_out_from, model_path, lake.volume_estimates)
@@ -58,6 +71,6 @@ def score_tick_anomalies(spark: SparkSession, folder: str, threshold: float = 10
 
 
 def split_shared_key_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts of shared keys, each assigned to the series of one coin."""
+    """Sort the facts of keys that several coins share into one series per coin."""
     tables = open_snapshot(spark, folder)
     return shared_keys.split_shared_keys(tables.minute_facts.read(), tables.symbols.read())

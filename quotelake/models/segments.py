@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.numbers import is_finite, is_positive
 from quotelake.runtime import freeze_and_measure
+from quotelake.sources.files import Location
 
 PROFILE = ["log_cap", "log_volume", "log_move"]
 
@@ -29,13 +30,20 @@ def coin_profiles(facts: DataFrame) -> DataFrame:
 
 
 def segment_coins(facts: DataFrame, model_path: str, segments: int = 5) -> DataFrame:
-    """The profiles with their k-means `segment`. Scaling and centres are saved at `model_path`."""
+    """The profiles with their k-means `segment`.
+
+    Scaling and centres are learned and saved at `model_path`, unless they are there already. Later
+    runs therefore number the segments alike.
+    """
     profiles, measured = freeze_and_measure(coin_profiles(facts), keys=F.count("*"))
     if not measured["keys"]:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("profile", array_to_vector(F.array(*PROFILE)))
-    scaler = StandardScaler(withMean=True, inputCol="profile", outputCol="features")
-    clusters = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-2, seed=1)
-    model = Pipeline(stages=[scaler, clusters]).fit(points)
-    model.save(model_path)
+    if Location(facts.sparkSession, model_path).exists():
+        model = PipelineModel.load(model_path)
+    else:
+        scaler = StandardScaler(withMean=True, inputCol="profile", outputCol="features")
+        clusters = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-2, seed=1)
+        model = Pipeline(stages=[scaler, clusters]).fit(points)
+        model.save(model_path)
     return model.transform(points).select(*profiles.columns, "segment")

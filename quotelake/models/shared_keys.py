@@ -23,8 +23,8 @@ _PATCH = ["symbol_key", "supply_group", "price_group"]
 _BAND, _NO_BAND = 0.1, -(10**6)
 # Patches are parted by more bands than this: about a third in supply, a factor of two in price.
 _SUPPLY_GAP, _PRICE_GAP = 3, 7
-# A patch is a handful of bad quotes, and not a coin, if it has fewer facts than this, or less than
-# this share of those of the largest patch with the same supply.
+# Beside a larger patch with the same supply, one with fewer facts than this, or with less than this
+# share of that one's, is a handful of slipped prices and not a coin.
 _LEAST_FACTS, _LEAST_SHARE = 4, 0.05
 
 
@@ -83,9 +83,10 @@ def _choose_series(patches: DataFrame) -> DataFrame:
 
     A patch without a supply at the price of one with a supply is that coin with a cell missing.
     """
-    largest = F.max("facts").over(Window.partitionBy("symbol_key", "supply_group"))
-    least = F.greatest(F.lit(_LEAST_FACTS), largest * _LEAST_SHARE)
-    is_solid = F.isnotnull("price") & (F.col("facts") >= least)
+    size = F.when(F.isnotnull("price"), F.struct("facts", "price_group"))
+    largest = F.max(size).over(Window.partitionBy("symbol_key", "supply_group"))
+    least = F.greatest(F.lit(_LEAST_FACTS), largest["facts"] * _LEAST_SHARE)
+    is_solid = F.isnotnull("price") & ((size == largest) | (F.col("facts") >= least))
     supplied = F.when(F.col("is_solid") & F.isnotnull("supply"), F.struct("price"))
     is_shadow = F.isnull("supply") & (_price_distance(F.col("twin")) <= _PRICE_GAP * _BAND)
     best_first = Window.partitionBy("symbol_key").orderBy(

@@ -49,6 +49,11 @@ class Lookup:
         self.count: int = self.measured["count"]
         self.size: int = self.measured["size"] or 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the lookup is broadcast, so that what it is attached to stays where it is."""
+        return self.size <= broadcast_limit(self.rows.sparkSession)
+
     def on(self, *keys: str) -> Lookup:
         """The same rows, to be joined on other columns."""
         other = copy.copy(self)
@@ -57,7 +62,7 @@ class Lookup:
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the lookup; `how` is inner, left, left_semi or left_anti."""
-        if self.size <= broadcast_limit(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return self._attach_salted(rows, how)
 

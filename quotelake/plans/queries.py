@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.functions.clock import BUSINESS_ZONE, HOUR, business_time, day_of, moment, now
-from quotelake.functions.csv_text import CSV_DIALECT, hide_line_breaks
+from quotelake.functions.csv_text import CSV_DIALECT
 from quotelake.operators.rollups import hourly_averages, missed_its_hour
 from quotelake.operators.ticks import newest_append
 from quotelake.plans import chains, dimensions, gold, landing, maintenance, publish, rollups
@@ -44,7 +44,7 @@ def clean_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
     Returns the accepted ticks by file and line. One unreadable field rejects its whole line.
     """
     lake = Sandbox(spark)
-    line = hide_line_breaks(F.to_csv(F.struct(*schemas.RAW_FIELDS.names), CSV_DIALECT))
+    line = F.to_csv(F.struct(*schemas.RAW_FIELDS.names), CSV_DIALECT)
     exported = open_snapshot(spark, folder).raw_lines.read()
     lake.raw.restore(exported.withColumns({"object_key": F.col("file_path"), "line_text": line}))
     return landing.land_listings(lake, lake.raw_lines())
@@ -93,7 +93,7 @@ def load_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_newest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the last append to silver, in however many files they lie."""
-    return newest_append(open_snapshot(spark, folder).silver.read())
+    return newest_append(open_snapshot(spark, folder).silver.latest_folder())
 
 
 def load_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:

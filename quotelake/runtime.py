@@ -83,7 +83,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     with ExitStack() as undo:
         for key, value in settings.items():
             undo.enter_context(_SETTINGS_LOCK)
-            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            if (before := spark.conf.get(key, None)) is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, before)
             spark.conf.set(key, value)
         yield
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.runtime import no_rows
 from quotelake.sources.files import Location, file_modified
-from quotelake.sources.tables import Table
+from quotelake.sources.tables import Table, as_they_are
 
 _FILE = schemas.columns(file=schemas.TEXT, modified=schemas.LONG)
 
@@ -44,7 +44,7 @@ class Bookmark:
                 yield F.lit(False)
                 return
             yield file_modified() >= F.timestamp_micros(F.lit(oldest))
-        seen.overwrite(listed)
+        seen.overwrite(listed, as_they_are)
 
     def _list_source(self) -> DataFrame:
         """The files that are there now. Later ones never show in this frame; none is opened."""
@@ -52,4 +52,6 @@ class Bookmark:
         if not self._source.exists():
             return no_rows(spark, _FILE)
         files = self._source.load_all(spark.read.format("binaryFile"))
-        return files.select("path", F.unix_micros("modificationTime")).toDF(*_FILE.names)
+        listed = files.select("path", F.unix_micros("modificationTime")).toDF(*_FILE.names)
+        # Spark sizes a scan's tasks by the bytes of its files, although none are read here.
+        return listed.coalesce(spark.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,14 +31,13 @@ _PIECE_SUFFIX = r"@(-?\d+)\z"
 _ORIGIN = ["object_key", "line_no", "modified_at"]
 
 
+@dataclass(frozen=True)
 class CsvFolder:
     """A landing zone, or a single CSV file. Missing ones read as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, header: bool):
-        self.spark = spark
-        self.path = path
-        self.header = header
-        self._location = Location(spark, path)
+    spark: SparkSession
+    path: str
+    header: bool
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -120,12 +120,16 @@ class CsvFolder:
             .withColumn("follows_on", follows_on)
             .withColumn("file", F.concat_ws("@", "object_key", lines_before))
             .sortWithinPartitions("file", "line_no")
-            .select("line_text", "file")
+            .select(hide_line_breaks(F.col("line_text")).alias("value"), "file")
             .write.mode("append")
             .partitionBy("file")
             .text(self.path)
         )
 
+    @property
+    def _location(self) -> Location:
+        return Location(self.spark, self.path)
+
     def _scan(self, reader: DataFrameReader, files: Column | None) -> DataFrame:
         scanned = self._location.load_all(reader)
         return _with_file(scanned if files is None else scanned.where(files))

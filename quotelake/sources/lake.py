@@ -48,8 +48,7 @@ class Lake:
         self.coin_sketches = table("gold/daily_coin_sketches", schemas.COIN_SKETCH)
         self.volume_estimates = table("gold/volume_estimates", schemas.VOLUME_ESTIMATE)
 
-        # Written by streams. The first is the hourly fact, with the column only its stream fills.
-        self.counted_hourly_facts = replace(self.hourly_facts, schema=schemas.COUNTED_HOURLY_FACT)
+        # Written by streams.
         self.distinct_ticks = table("silver/distinct_ticks", schemas.TICK, "tick_time")
         self.price_ranges = table("gold/sliding_price_ranges", schemas.PRICE_RANGE, "span_start")
         self.jump_alerts = table("alerts/price_jumps", schemas.JUMP_ALERT)
@@ -72,6 +71,11 @@ class Lake:
                 raise ValueError(f"A lake has no table called {name}.")
             setattr(self, name, other)
 
+    @property
+    def counted_hourly_facts(self) -> Table:
+        """The hourly fact with `fact_count`, which only its stream fills."""
+        return replace(self.hourly_facts, schema=schemas.COUNTED_HOURLY_FACT)
+
     def raw_lines(self, files: Column | None = None) -> DataFrame:
         """The records of the raw files, or of those that a bookmark picks, by file and line."""
         records = self.raw.records(schemas.RAW_FIELDS, files)

@@ -13,7 +13,7 @@ from quotelake import schemas
 from quotelake.operators.lookup import Lookup
 from quotelake.runtime import freeze_and_measure
 from quotelake.sources.files import Location
-from quotelake.sources.tables import Table
+from quotelake.sources.tables import Table, as_they_are
 
 # Every load adds a small file of claims. They are merged after this many loads, about daily.
 LOADS_BETWEEN_MERGES = 288
@@ -53,7 +53,7 @@ class Ledger:
             return
         if target.exists():
             units = target.read().select(self.keys).distinct()
-            self.claims.append(units.withColumn("load_no", F.lit(0)))
+            self.claims.append(units.withColumn("load_no", F.lit(0)), layout=as_they_are)
         self._finished.mark("0")
 
     def claim(self, offered: DataFrame) -> Load:
@@ -67,7 +67,7 @@ class Ledger:
         elif new.count:
             self._begun.mark(str(number))
         if new.count:
-            self.claims.append(new.rows.withColumn("load_no", F.lit(number)))
+            self.claims.append(new.rows.withColumn("load_no", F.lit(number)), layout=as_they_are)
         return Load(number, units, resumed)
 
     def finish(self, load: Load) -> None:

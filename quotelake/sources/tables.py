@@ -85,6 +85,13 @@ class Table:
         in_folders = F.col("day").between(start.date(), last.date())
         return self.read(in_folders & (time >= moment(start)) & (time < moment(end)))
 
+    def latest_folder(self) -> DataFrame:
+        """The rows of the last day folder that has any; all rows if there are no such folders."""
+        for day in sorted(self._stored_days(None, apart_from=set()), reverse=True):
+            if not (rows := self.read(on_days([day]))).isEmpty():
+                return rows
+        return self.read()
+
     def scan(self, files: Column | None = None) -> DataFrame:
         """The files as they are, with `day` and Spark's `_metadata` column."""
         if not self._folder.exists():
@@ -101,7 +108,7 @@ class Table:
         """The days on which `rows` would be stored."""
         return [day for (day,) in rows.select(day_of(self.dated_by)).distinct().collect()]
 
-    def append(self, rows: DataFrame, resumed: bool = False) -> None:
+    def append(self, rows: DataFrame, resumed: bool = False, layout: Layout | None = None) -> None:
         """Add `rows`, creating the table if it is missing.
 
         `resumed` says that an earlier attempt may have stored some of them. Only the copies that
@@ -112,7 +119,7 @@ class Table:
         if resumed and self.exists():
             rows, days = self._freeze_with_days(rows)
             rows = rows.exceptAll(self.read(on_days(days)))
-        self._write(rows, "append")
+        self._write(rows, "append", layout)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of `rows` whose keys the table does not hold yet."""
@@ -122,13 +129,13 @@ class Table:
             rows = rows.join(self.read(on_days(days)), list(keys), "left_anti")
         self._write(self._conform(rows), "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the days that `rows` cover, or all of a table without days.
 
         This is for rows that can be computed again from other tables. Otherwise use `rewrite`.
         """
         self.prepare_to_write()
-        self._write(self._conform(rows), "overwrite")
+        self._write(self._conform(rows), "overwrite", layout)
 
     def rewrite(
         self,
@@ -223,10 +230,8 @@ class Table:
         if not self._partitioned:
             rows.write.parquet(staging.path)
             return set()
-        seen = Observation()
-        rows.observe(seen, F.collect_set(day_of(self.dated_by)).alias("days")).write.parquet(
-            staging.path
-        )
+        seen, days = Observation(), F.collect_set(day_of(self.dated_by)).alias("days")
+        rows.observe(seen, days).write.parquet(staging.path)
         return set(seen.get["days"])
 
     def _staged_rows(self, staging: Location) -> DataFrame:
@@ -259,3 +264,8 @@ class Table:
 def on_days(days: Days) -> Column:
     """The condition that selects `days` in `Table.read`; None selects everything."""
     return F.lit(True) if days is None else F.col("day").isin(list(days))
+
+
+def as_they_are(rows: DataFrame) -> DataFrame:
+    """The layout for rows that lie in suitable partitions already, which saves a shuffle."""
+    return rows

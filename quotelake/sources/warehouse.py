@@ -79,10 +79,9 @@ class Warehouse:
         """Each table's name, column names and row count, as the database reports them."""
 
         def describe_one(table: WarehouseTable) -> DataFrame:
-            names = self._query(f"SELECT * FROM {self._name(table)}").columns
             return self._count(self._name(table)).select(
                 F.lit(table.name).alias("table_name"),
-                F.lit(",".join(names).lower()).alias("column_names"),
+                F.lit(",".join(self._stored_names(table)).lower()).alias("column_names"),
                 "row_count",
             )
 
@@ -90,7 +89,7 @@ class Warehouse:
 
     def distinct(self, table: WarehouseTable, *names: str) -> DataFrame:
         """The distinct values of some columns, found by the database."""
-        sql = f"SELECT DISTINCT {_quoted(names)} FROM {self._name(table)}"
+        sql = f"SELECT DISTINCT {self._columns(table, names)} FROM {self._name(table)}"
         return self._query(sql).toDF(*names)
 
     def read(self, table: WarehouseTable, days: Sequence | None = None) -> DataFrame:
@@ -104,11 +103,13 @@ class Warehouse:
                 days = [day for (day,) in self.distinct(table, table.day_column).collect()]
             if not days:
                 return no_rows(self.spark, table.schema)
-            split = {"predicates": _ranges(table.day_column, days, self.connections)}
+            column = self._columns(table, [table.day_column])
+            split = {"predicates": _ranges(column, days, self.connections)}
         elif "symbol_key" in table.schema.names:
             bounds = {"lowerBound": 0, "upperBound": SYMBOL_KEY_SPACE}
             split = {"column": "symbol_key", "numPartitions": self.connections, **bounds}
-        rows = self.spark.read.jdbc(self.url, self._name(table), properties=self._options(), **split)
+        options = self._options()
+        rows = self.spark.read.jdbc(self.url, self._name(table), properties=options, **split)
         renamed = [F.col(_external(name)).alias(name) for name in table.schema.names]
         originals = [(stand_in, value) for value, stand_in in self._stand_ins]
         return _swap_doubles(rows.select(renamed).to(table.schema), originals)
@@ -129,7 +130,9 @@ class Warehouse:
         with self._staged(table, rows) as (staging, insert):
             if staging:
                 target = self._name(table)
-                same = " AND ".join(f"s.{_quoted([k])} = {target}.{_quoted([k])}" for k in keys)
+                same = " AND ".join(
+                    f"s.{_quoted([key])} = {target}.{self._columns(table, [key])}" for key in keys
+                )
                 self._execute(
                     f"CREATE INDEX {staging.split('.')[-1]}_ix ON {staging} ({_quoted(keys)})",
                     f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})",
@@ -159,8 +162,8 @@ class Warehouse:
             rows.write.jdbc(self.url, staging, "append", options)
             source = staging
             if self._count(staging).first()[0] != measured["count"]:
-                source = f"(SELECT DISTINCT {_quoted(['row_id'])}, {_values(table)} FROM {staging}) s"
-            names = _quoted(table.schema.names)
+                source = f'(SELECT DISTINCT "row_id", {_values(table)} FROM {staging}) s'
+            names = self._columns(table, table.schema.names)
             yield staging, (
                 f"INSERT INTO {self._name(table)} ({names}) SELECT {_values(table)} FROM {source}"
             )
@@ -178,6 +181,14 @@ class Warehouse:
     def _name(self, table: WarehouseTable) -> str:
         return self.prefix + table.name
 
+    def _stored_names(self, table: WarehouseTable) -> list[str]:
+        return self._query(f"SELECT * FROM {self._name(table)}").columns
+
+    def _columns(self, table: WarehouseTable, names: Sequence[str]) -> str:
+        """A list of columns for SQL, in whichever case the table's creator spelled them."""
+        spelling = {name.lower(): name for name in self._stored_names(table)}
+        return _quoted([spelling[_external(name)] for name in names])
+
     def _options(self, **more: str) -> dict[str, str]:
         tuning = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
         return {**tuning, **self.properties, **more}
@@ -238,9 +249,9 @@ def _values(table: WarehouseTable) -> str:
     )
 
 
-def _ranges(name: str, days: Sequence, count: int) -> list[str]:
+def _ranges(column: str, days: Sequence, count: int) -> list[str]:
     """At most `count` conditions that share out `days`, which are dates or date keys."""
     literals = [str(day) if isinstance(day, int) else f"'{day}'" for day in sorted(days)]
     size = -(-len(literals) // count)
     shares = (literals[start : start + size] for start in range(0, len(literals), size))
-    return [f"{_quoted([name])} BETWEEN {share[0]} AND {share[-1]}" for share in shares]
+    return [f"{column} BETWEEN {share[0]} AND {share[-1]}" for share in shares]

@@ -49,11 +49,23 @@ def distinct_ticks(
 
     Ticks without a time, or loaded more than `expiry` after it, are set aside. A tick therefore
     has to be remembered only until then, which bounds the state.
+
+    `dropDuplicates` would send all copies of a tick to one task. An aggregate merges them before
+    the shuffle, and a tick is new if all of them came with the same micro-batch.
     """
-    fresh = loaded_within(ticks, expiry).select("event_time", *schemas.TICK.names)
+    # In a stream this is the micro-batch's time stamp, which is kept when one is repeated.
+    micro_batch = F.current_timestamp()
+    is_new = F.min("micro_batch") == F.max("micro_batch")
+    new = (
+        loaded_within(ticks, expiry)
+        .withColumn("micro_batch", micro_batch)
+        .groupBy("event_time", *schemas.TICK.names)
+        .agg(is_new.alias("is_new"))
+        .where("is_new")
+    )
     is_fresh = F.col("loaded_at") <= F.col("tick_time") + F.lit(expiry)
-    expired = ticks.where(~is_fresh | F.col("tick_time").isNull())
+    expired = ticks.where(~is_fresh | F.isnull("tick_time"))
     return [
-        runner.start("distinct_ticks", fresh.dropDuplicates(), append_to(lake.distinct_ticks)),
+        runner.start("distinct_ticks", new, append_to(lake.distinct_ticks), mode="update"),
         runner.start("expired_ticks", expired, append_to(lake.expired_ticks)),
     ]

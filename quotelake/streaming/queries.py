@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake import schemas
 from quotelake.functions.clock import moment
 from quotelake.operators.lookup import Lookup
+from quotelake.runtime import shuffle_partitions
 from quotelake.sources.snapshot import Sandbox, open_snapshot
-from quotelake.sources.tables import Table
+from quotelake.sources.tables import Table, as_they_are
 from quotelake.sources.warehouse import FACT_DAY
 from quotelake.streaming import alerts, ingest, rollups
 from quotelake.streaming.runner import Runner, wait_for
@@ -28,19 +29,22 @@ DELIVERIES = 3
 def stream_bronze_to_silver(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Append the bronze objects to silver as they are uploaded; returns silver."""
+    """Append bronze objects to silver as they are uploaded, each once and however late.
+
+    Returns silver, which ends up as the batch load would leave it.
+    """
     lines, lake = open_snapshot(spark, folder).bronze_lines.read(), Sandbox(spark)
     uploads = lines.groupBy("object_key").agg(F.max("modified_at").alias("loaded_at"))
     for delivery in _in_load_order(Lookup(uploads, ["object_key"]).attach(lines), deliveries):
         lake.bronze.restore(delivery)
-        wait_for(ingest.bronze_to_silver(lake, _runner(lake)))
+        wait_for(ingest.bronze_to_silver(lake, Runner(lake.path("checkpoints"))))
     return lake.silver.read().select("object_key", "line_no", *schemas.TICK.names)
 
 
 def stream_silver_to_gold(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Load the silver appends into gold as they arrive; returns the minute fact."""
+    """Extend the gold star with each silver batch when it first arrives; returns the facts."""
     snapshot = open_snapshot(spark, folder)
     lake = Sandbox(spark, dates=snapshot.dates)
     lake.symbols.append(snapshot.symbols.read())
@@ -54,7 +58,10 @@ def stream_deduplicate_ticks(
     deliveries: int = DELIVERIES,
     expiry: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Remove retried batches and repeated rows from arriving ticks; returns what is passed on."""
+    """Filter retried batches and repeated rows out of arriving ticks; returns what is passed on.
+
+    Ticks loaded more than `expiry` after their time cannot be checked and are set aside.
+    """
     ticks, lake = open_snapshot(spark, folder).silver, Sandbox(spark)
     _replay(ticks, lake, deliveries, ingest.distinct_ticks, expiry=expiry)
     return lake.distinct_ticks.read()
@@ -66,7 +73,10 @@ def stream_hourly_rollup(
     deliveries: int = DELIVERIES,
     grace: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
-    """Emit each coin's hourly averages when the hour closes; returns all that were emitted."""
+    """Finalise each hour's averages `grace` after its end, setting later facts aside.
+
+    Returns the closed hours; those still open at the end of the input have no rows.
+    """
     facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
     _replay(facts, lake, deliveries, rollups.closed_hours, grace=grace)
     return lake.counted_hourly_facts.read()
@@ -75,7 +85,10 @@ def stream_hourly_rollup(
 def stream_daily_rollup_to_warehouse(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep the warehouse's daily averages current as facts arrive; returns them at the end."""
+    """Update the warehouse's daily averages with every delivery, and return them at the end.
+
+    A late fact corrects its own day, however long ago that was.
+    """
 
     def start(facts: DataFrame, lake: Sandbox, runner: Runner) -> list[StreamingQuery]:
         return rollups.current_days(facts, lake.warehouse, runner)
@@ -89,7 +102,10 @@ def stream_daily_rollup_to_warehouse(
 def stream_sliding_price_range(
     spark: SparkSession, folder: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep each coin's price range over sliding hours current; returns the final table."""
+    """Maintain each coin's low, high and mean for hours that start every fifteen minutes.
+
+    Returns the table from which a live chart would read, unfinished spans included.
+    """
     facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
     _replay(facts, lake, deliveries, rollups.sliding_price_ranges)
     return lake.price_ranges.read()
@@ -102,10 +118,9 @@ def stream_price_jump_alerts(
     normal_ratios: tuple[float, float] = (0.9, 1.1),
     max_gap: timedelta = timedelta(minutes=60),
 ) -> DataFrame:
-    """Raise an alert when a price jumps between consecutive crawls; returns all alerts."""
-    lake = Sandbox(spark)
-    jumps = alerts.PriceJumps(lake, _runner(lake), normal_ratios, max_gap)
-    facts = open_snapshot(spark, folder).minute_facts
+    """Alert on each quote that is over a tenth off the coin's previous one; returns the alerts."""
+    facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
+    jumps = alerts.PriceJumps(lake, _runner(lake, facts), normal_ratios, max_gap)
     _replay(facts, lake, deliveries, lambda stream, *_: jumps.start(stream))
     jumps.flush()
     return lake.jump_alerts.read()
@@ -117,14 +132,16 @@ def stream_silent_coin_alerts(
     deliveries: int = DELIVERIES,
     silence: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Raise an alert when a coin has not been listed for a while; returns all alerts."""
+    """Alert on each coin that stays out of the listing for `silence`; returns the alerts."""
     facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
     _replay(facts, lake, deliveries, alerts.silent_coins, silence=silence)
     return lake.silence_alerts.read()
 
 
-def _runner(lake: Sandbox) -> Runner:
-    return Runner(lake.path("checkpoints"))
+def _runner(lake: Sandbox, history: Table) -> Runner:
+    """Spark does not merge small state partitions, so a short history gets fewer to begin with."""
+    useful = max(2 * history.read().rdd.getNumPartitions(), 1)
+    return Runner(lake.path("checkpoints"), partitions=min(useful, shuffle_partitions(lake.spark)))
 
 
 def _replay(
@@ -134,10 +151,10 @@ def _replay(
     job: Callable[..., Sequence[StreamingQuery]],
     **options: timedelta,
 ) -> None:
-    feed = lake.table("feed", history.schema)
+    feed, runner = lake.table("feed", history.schema), _runner(lake, history)
     for delivery in _in_load_order(history.read(), deliveries):
-        delivery.write.mode("append").parquet(feed.path)
-        wait_for(job(feed.stream(), lake, _runner(lake), **options))
+        feed.append(delivery, layout=as_they_are)
+        wait_for(job(feed.stream(), lake, runner, **options))
 
 
 def _in_load_order(rows: DataFrame, deliveries: int) -> Iterator[DataFrame]:

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.clock import as_instant
-from quotelake.runtime import session_settings
+from quotelake.runtime import session_settings, shuffle_partitions
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Table
 
 # Watermarks move in steps of this size.
 WATERMARK_STEP = timedelta(milliseconds=1)
 
+# Unless the session says otherwise, state is kept in RocksDB, where it may outgrow the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -36,10 +44,12 @@ class Runner:
     """Starts streams that keep their progress below `checkpoints`.
 
     They look for new files at intervals of `every`. Without it they take what has arrived and stop.
+    A stream keeps the number of `partitions` that it first ran with; the default is the session's.
     """
 
     checkpoints: str
     every: timedelta | None = None
+    partitions: int | None = None
 
     def start(
         self,
@@ -50,7 +60,8 @@ class Runner:
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Hand each micro-batch of `rows` to `sink`, going on from where `name` last stopped."""
-        last_attempt = self._last_attempt(rows.sparkSession, name)
+        spark = rows.sparkSession
+        last_attempt = self._last_attempt(spark, name)
 
         def deliver(batch: DataFrame, number: int) -> None:
             repeated = last_attempt.exists() and last_attempt.note() != str(number - 1)
@@ -62,7 +73,9 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.every))
-        with session_settings(rows.sparkSession, settings or {}):
+        state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        state["spark.sql.shuffle.partitions"] = str(self.partitions or shuffle_partitions(spark))
+        with session_settings(spark, {**state, **(settings or {})}):
             return writer.start(checkpointLocation=f"{self.checkpoints}/{name}")
 
     def last_batch(self, spark: SparkSession, name: str) -> int | None:

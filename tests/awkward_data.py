@@ -108,11 +108,12 @@ def _facts(rng: random.Random) -> list[tuple]:
         prices += [(5, 1.0 + batch // 45), (6, 3e4 if batch % 60 < 30 else rng.random() * 1e-11)]
         prices += [(key, 2.0) for key in (7, -8, 2**40) if rng.random() < 0.3]
         prices += [(9, 2.0)] * (batch % 48 == 10)
-        prices += [(10 + batch // 20, 7.0)]
         loaded_at, date_key = _load_time(rng, time), int(f"{time:%Y%m%d}")
         crawl = [(key, date_key, time, *_measures(rng, p), batch, loaded_at) for key, p in prices]
         retried = [(*fact[:-1], loaded_at + timedelta(minutes=5)) for fact in crawl]
         facts += crawl + rng.choice([[], [], crawl[:2], retried])
+        steady = [7.0, 0.5, 0.5, 0.5, 14e6, 5.0, 2e6]
+        facts.append((10 + batch // 20, date_key, time, *steady, batch, loaded_at))
     return facts
 
 

@@ -8,12 +8,16 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
+from quotelake.config import SESSION_OPTIONS
 from quotelake.sources.lake import Lake
 from quotelake.sources.warehouse import Warehouse
 from tests import awkward_data
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tests run thousands of tiny jobs, on which the JVM's optimizing compiler only wastes time.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +25,10 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")

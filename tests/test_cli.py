@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from quotelake import cli, schemas
+from quotelake.catalog import QUERIES
 from quotelake.config import Settings
-from quotelake.sources.warehouse import FACT_HOUR
+from quotelake.sources.warehouse import FACT_HOUR, FACT_MINUTE
 from tests.listing_html import page, row
 from tests.support import NOON, bag, frame, january
 
@@ -29,20 +30,30 @@ def test_settings_come_from_the_environment_and_hide_secrets():
         settings.lake(None)
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    cli.main(["list-queries"])
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(QUERIES) and all(listed.values())
+
+
 def test_from_pages_to_warehouse_and_reports(spark, lake, warehouse, monkeypatch, tmp_path):
     monkeypatch.setenv("QUOTELAKE_LAKE_ROOT", lake.root)
     monkeypatch.setenv("QUOTELAKE_WAREHOUSE_URL", warehouse.url)
     lake.dates.append(january(spark))
     lake.pages.append(frame(spark, schemas.PAGE, [(1, NOON, "u", page(row(), row(price="$2.50")))]))
 
-    cli.main(["ingest", "--as-of", "2025-01-02T12:02"], spark)
+    cli.main(["ingest", "--as-of", "2025-01-02T12:02", "--publish"], spark)
+    assert warehouse.read(FACT_MINUTE).count() == 2
     cli.main(["roll-up-hour", "--as-of", "2025-01-02T20:00+07:00"], spark)
+    days = str(tmp_path / "days")
+    cli.main(["roll-up-day", "--as-of", "2025-01-03", "--locate", "daily_facts", days], spark)
     cli.main(["publish", "--as-of", "2025-01-02T13:00"], spark)
     cli.main(["stream", "price-ranges"], spark)
     report = str(tmp_path / "report")
     cli.main(["query", "reconcile_gold_with_warehouse", lake.root, "--output", report], spark)
 
     assert bag(lake.hourly_facts.read(), "hour", "avg_price_by_hour") == Counter([(19, 2.0)])
+    assert bag(spark.read.parquet(days), "avg_price_by_day") == Counter([(2.0,)])
     assert bag(warehouse.read(FACT_HOUR)) == bag(lake.hourly_facts.read())
     assert bag(lake.price_ranges.read(), "low_price", "high_price") == {(1.5, 2.5): 4}
     assert bag(spark.read.parquet(report), "gold_rows", "in_sync") == Counter([(2, True)])

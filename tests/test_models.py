@@ -15,7 +15,7 @@ from quotelake import schemas
 from quotelake.functions.clock import moment
 from quotelake.models import anomalies, dropout, forecasts, queries, segments, shared_keys, volume
 from quotelake.sources.snapshot import minute_facts
-from tests.support import NOON, at, fact, facts, frame
+from tests.support import NOON, at, bag, fact, facts, frame
 
 LATER = datetime(2025, 1, 3)
 
@@ -43,7 +43,8 @@ def test_price_forecast(spark, sample, lake):
 
     altered = scrambled_from(minute_facts(spark, sample), LATER, *schemas.MEASURES)
     again = forecasts.forecast_prices(altered, queries.TRAIN_UNTIL, lake.path("model")).toPandas()
-    assert_same_predictions(found, again[again.hour_start <= LATER], "hour_start", "predicted_price")
+    unaffected = again[again.hour_start <= LATER]
+    assert_same_predictions(found, unaffected, "hour_start", "predicted_price")
 
 
 def test_volatility_forecast(spark, sample, lake):
@@ -74,7 +75,8 @@ def test_dropout_scores(spark, sample, lake):
 
 def test_volume_estimates(spark, sample, lake):
     found = queries.impute_missing_volume(spark, sample).toPandas()
-    assert (found.held_out | found.actual_volume.isna()).all() and (found.estimated_volume > 0).all()
+    assert (found.held_out | found.actual_volume.isna()).all()
+    assert (found.estimated_volume > 0).all()
     known = found.dropna()
     constant = median_log_error(known.actual_volume.median(), known.actual_volume)
     assert median_log_error(known.estimated_volume, known.actual_volume) < constant / 4
@@ -109,7 +111,7 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, lake):
 
     rows = [normal_fact(key, minute) for key in range(-9, 4) for minute in range(0, 500, 5)]
     # Made up for the test: one measure of some facts is multiplied by a factor.
-    planted = {"price": 10, "market_cap": 2, "volume_24h": 0, "pct_1h": 1e5, "circulating_supply": 3}
+    planted = dict(price=10, market_cap=2, volume_24h=0, pct_1h=1e5, circulating_supply=3)
     for (name, factor), row in zip(planted.items(), rng.sample(rows, len(planted))):
         row.update({name: row[name] * factor, "batch_id": -factor})
     scored = anomalies.score_facts(facts(spark, rows), lake.path("model")).toPandas()
@@ -142,6 +144,23 @@ def test_coins_under_one_key_are_told_apart(spark):
     assert (found.series_no == found.batch_id).groupby(found.symbol_key).mean().min() > 0.98
 
 
+def test_a_coin_seen_once_gets_a_series_but_a_slip_or_an_empty_cell_does_not(spark):
+    quotes = [(2.0, 1e6), (2.0, 1e6), (2000.0, 1e6), (2.0, None), (None, None), (0.004, 7e9)]
+    rows = [fact(1, NOON, price, circulating_supply=supply) for price, supply in quotes]
+    symbols = frame(spark, schemas.SYMBOL, [(1, symbol, "name") for symbol in "abcd"])
+    split = shared_keys.split_shared_keys(facts(spark, rows), symbols)
+    expected = {(2.0, 1): 3, (2000.0, 1): 1, (None, 1): 1, (0.004, 2): 1}
+    assert bag(split, "price", "series_no") == expected
+
+
+def test_a_saved_model_scores_new_facts_without_learning_again(spark, sample, lake):
+    rows, path = minute_facts(spark, sample), lake.path("model")
+    first = forecasts.forecast_prices(rows, queries.TRAIN_UNTIL, path).toPandas()
+    recent = rows.where(F.col("tick_time") >= moment(queries.TRAIN_UNTIL))
+    again = forecasts.forecast_prices(recent, LATER, path).toPandas()
+    assert_same_predictions(first, again, "hour_start", "predicted_price")
+
+
 @pytest.mark.parametrize(
     "query",
     [

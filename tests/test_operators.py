@@ -46,7 +46,7 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, how):
 
 
 def test_a_shuffled_lookup_spreads_a_hot_key_over_tasks(spark):
-    rows = spark.range(0, 8000, numPartitions=8).withColumn("key", F.lit(0).cast("long") * F.col("id"))
+    rows = spark.range(0, 8000, numPartitions=8).withColumn("key", F.col("id") * 0)
     with session_settings(spark, SHUFFLED_JOINS):
         joined = Lookup(spark.range(5).toDF("key"), ["key"]).attach(rows)
         assert max(bag(joined, F.spark_partition_id()).values()) <= 4000
@@ -87,7 +87,8 @@ def test_no_similar_pair_is_missed(spark, threshold):
         for _ in range(6):
             names.add(name)
             cut = rng.randrange(len(name) + 1)
-            name = name[:cut] + rng.choice(["", "h", "xy"]) + name[cut + rng.randrange(length // 8 + 2) :]
+            inserted, removed = rng.choice(["", "h", "xy"]), rng.randrange(length // 8 + 2)
+            name = name[:cut] + inserted + name[cut + removed :]
     grams = {n: {n.lower()[i : i + 3] for i in range(len(n) - 2)} for n in names if len(n) > 2}
     expected = Counter(
         (a, b, similarity)
@@ -129,7 +130,8 @@ def assert_is_leading_factor(loadings, matrix: pd.DataFrame):
     strength = np.sum((dense @ vector) ** 2)
     assert vector @ vector == pytest.approx(1, abs=1e-12) and vector.sum() >= 0
     assert strength >= 0.99999 * np.linalg.norm(dense, 2) ** 2
-    assert found.explained_share.tolist() == pytest.approx([strength / np.sum(dense**2)] * len(found))
+    share = strength / np.sum(dense**2)
+    assert found.explained_share.tolist() == pytest.approx([share] * len(found))
 
 
 @pytest.mark.parametrize("shape", [(200, 150), (3, 5), (40, 1)])

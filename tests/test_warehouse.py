@@ -43,13 +43,25 @@ def test_replacing_keeps_the_declared_types_and_is_all_or_nothing(spark, warehou
     assert bag(warehouse.read(DIM_SYMBOL)) == Counter([(1, "a", "🚀" * 50)])
 
 
+def test_a_table_made_by_someone_else_is_matched_by_name_in_any_case(spark, warehouse):
+    warehouse._execute(
+        "DROP TABLE fact_day_price",
+        """CREATE TABLE fact_day_price (
+               "Day" DATE, avg_volume_24h_by_day FLOAT, avg_price_by_day FLOAT, symbol_key INT)""",
+    )
+    for price in (1.0, 2.0):
+        rows = frame(spark, schemas.DAILY_FACT, [(7, NOON.date(), price, 9.0)])
+        warehouse.upsert(FACT_DAY, rows, ["symbol_key", "day"])
+    assert bag(warehouse.read(FACT_DAY)) == Counter([(7, NOON.date(), 2.0, 9.0)])
+
+
 def test_publishing_resumes_after_a_stop_and_then_changes_nothing(spark, lake, warehouse):
     def stop(*_):
         raise Stop
 
     lake.dates.append(january(spark))
     lake.symbols.append(frame(spark, schemas.SYMBOL, [(1, "a", "gold"), (2, "b", "x" * 51)]))
-    lake.minute_facts.append(facts(spark, [fact(1, NOON), fact(1, NOON), fact(2, NOON, batch_id=2)]))
+    lake.minute_facts.append(facts(spark, [*[fact(1, NOON)] * 2, fact(2, NOON, batch_id=2)]))
     warehouse.append(DIM_SYMBOL, frame(spark, schemas.SYMBOL, [(3, "c", "only here")]))
     warehouse.append(DIM_DATE, frame(spark, schemas.CALENDAR, [(1, date(1999, 1, 1))]))
 
