@@ -46,7 +46,7 @@ def moving_average_prices(spark: SparkSession, folder: str) -> DataFrame:
 def time_weighted_daily_prices(
     spark: SparkSession, folder: str, max_hold: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Daily mean prices in which a quote counts for as long as it held, not as often as it shows."""
+    """Daily mean prices that weigh a quote by how long it held, not by how often it shows."""
     return trends.time_weighted_prices(minute_facts(spark, folder), max_hold)
 
 

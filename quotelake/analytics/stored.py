@@ -17,5 +17,5 @@ def write_price_board(lake: Lake) -> None:
 def write_coin_sketches(lake: Lake, days: Days = None) -> None:
     """Store the sketches of listed coins for `days`, or for all days. Other days keep theirs."""
     others = lake.coin_sketches.read(~on_days(days))
-    fresh = daily_coin_sketches(lake.minute_facts.read(on_days(days)))
+    fresh = daily_coin_sketches(lake.minute_facts.read(days=days))
     lake.coin_sketches.rewrite(others.unionByName(fresh))

@@ -15,9 +15,8 @@ from quotelake.config import Settings, build_session
 from quotelake.functions.clock import now
 from quotelake.functions.keys import KEYED_BY_NAME
 from quotelake.plans import chains, dimensions, gold, imports, landing, maintenance, rollups
-from quotelake.plans.publish import publish_gold
+from quotelake.plans.publish import publish_gold, republish_days
 from quotelake.sources.lake import Lake
-from quotelake.sources.tables import on_days
 from quotelake.sources.warehouse import Warehouse
 from quotelake.streaming import alerts
 from quotelake.streaming.ingest import bronze_to_silver, distinct_ticks, silver_to_gold
@@ -80,6 +79,7 @@ _ARGUMENTS = {
     "--publish": {"action": "store_true", "help": "go on to publish the new facts"},
     "--strict": {"action": "store_true", "help": "land no line of a file that has a bad one"},
     "--target-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES, "help": "file size"},
+    "day": {"type": date.fromisoformat, "nargs": "+", "help": "a business day that has ended"},
     "end": {"type": datetime.fromisoformat, "help": "business time, excluded"},
     "folder": {"help": "the root of a lake, or an export"},
     "path": {"help": "the Parquet folder to read"},
@@ -172,6 +172,12 @@ def publish(call: Call) -> None:
     publish_gold(call.lake, call.warehouse, call.args.as_of, call.args.batches)
 
 
+@command("day")
+def republish(call: Call) -> None:
+    """Replace whole days in the warehouse with gold's."""
+    republish_days(call.lake, call.warehouse, call.args.day)
+
+
 @command()
 def load_calendar(call: Call) -> None:
     """Replace the calendar with its CSV file."""
@@ -187,7 +193,7 @@ def fill_calendar(call: Call) -> None:
 @command("--days", "--key-columns")
 def merge_symbols(call: Call) -> None:
     """Merge silver's coins into the symbol dimension."""
-    ticks = call.lake.silver.read(on_days(call.args.days))
+    ticks = call.lake.silver.read(days=call.args.days)
     dimensions.merge_symbols(call.lake, ticks, call.args.key_columns)
 
 
@@ -206,7 +212,7 @@ def symbol_history(call: Call) -> None:
 @command("--days")
 def latest_quotes(call: Call) -> None:
     """Update each coin's current quote."""
-    dimensions.merge_latest_quotes(call.lake, call.lake.silver.read(on_days(call.args.days)))
+    dimensions.merge_latest_quotes(call.lake, call.lake.silver.read(days=call.args.days))
 
 
 @command()

@@ -40,6 +40,12 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time())
 
 
+def days_between(start: datetime, end: datetime) -> list[date]:
+    """The dates of the times from `start`, included, to `end`, excluded."""
+    first, last = start.date(), (end - MICROSECOND).date()
+    return [first + DAY * step for step in range((last - first).days + 1)]
+
+
 def moment(value: datetime) -> Column:
     """A zoneless time literal."""
     return F.lit(value.isoformat(" ")).cast("timestamp_ntz")

@@ -56,7 +56,8 @@ class LinearModel:
         """
         if not self.is_saved:
             return untrained
-        saved = (LogisticRegressionModel if self.logistic else LinearRegressionModel).load(self.path)
+        kind = LogisticRegressionModel if self.logistic else LinearRegressionModel
+        saved = kind.load(self.path)
         terms = zip(self.features, saved.coefficients.tolist())
         margin = sum((F.col(name) * weight for name, weight in terms), F.lit(saved.intercept))
         return 1 / (1 + F.exp(-margin)) if self.logistic else margin

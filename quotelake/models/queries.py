@@ -47,7 +47,7 @@ def predict_coin_dropout(
 
 
 def cluster_coin_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Five peer groups of coins with like market caps, volumes and daily moves, found by k-means."""
+    """Five peer groups of coins with like market caps, volumes and daily moves, by k-means."""
     model_path = Sandbox(spark).path("models/segments")
     return segments.segment_coins(minute_facts(spark, folder), model_path)
 

@@ -36,7 +36,7 @@ class ReturnTiles:
         self._block_count = math.ceil(max(to_fill_cores, to_fit_memory))
 
     def pairs(self, threshold: float) -> DataFrame:
-        """Every pair that correlates at least this much: key_a, key_b, shared_hours, correlation."""
+        """Every pair that reaches `threshold`: key_a, key_b, shared_hours, correlation."""
         min_hours = self.min_hours
         return self._tiles().applyInArrow(
             lambda tile: kernels.correlated_in_tile(tile, min_hours, threshold),
@@ -76,11 +76,12 @@ class ReturnTiles:
         """Two blocks meet once, in the week in which the later one starts."""
         span = F.struct("first", "block", "last")
         first_week, last_week = (F.floor(F.col(end) / _WEEK_HOURS) for end in ("first", "last"))
-        earlier = spans.select(span.alias("a"), F.explode(F.sequence(first_week, last_week)))
-        later = spans.select(span.alias("b"), first_week.alias("col"))
+        every_week = F.explode(F.sequence(first_week, last_week))
+        earlier = spans.select(span.alias("a"), every_week.alias("week"))
+        later = spans.select(span.alias("b"), first_week.alias("week"))
         overlap = F.least("a.last", "b.last") - F.col("b.first") + 1
         return (
-            earlier.join(later, "col")
+            earlier.join(later, "week")
             .where((F.col("a") <= F.col("b")) & (overlap >= self.min_hours))
             .select(F.col("a.block").alias("left"), F.col("b.block").alias("right"))
         )

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import DAY, day_of, moment
+from quotelake.functions.clock import day_of, days_between, moment
 from quotelake.operators.facts import one_fact_per_crawl
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.rollups import daily_averages, hourly_averages
 from quotelake.runtime import freeze_and_measure, side_by_side
 from quotelake.sources.lake import Lake
-from quotelake.sources.tables import Days, Table, on_days
+from quotelake.sources.tables import Days, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def deduplicate_facts(minute_facts: Table, days: Days = None) -> None:
     """Leave one fact per key and crawl time, on `days` or in the whole table."""
-    minute_facts.rewrite(one_fact_per_crawl(minute_facts.read(on_days(days))), days)
+    minute_facts.rewrite(one_fact_per_crawl(minute_facts.read(days=days)), days)
 
 
 def retract_period(lake: Lake, start: datetime, end: datetime) -> None:
@@ -31,11 +31,10 @@ def retract_period(lake: Lake, start: datetime, end: datetime) -> None:
     """
     if end <= start:
         raise ValueError("The period must end after it starts.")
-    first, last = start.date(), (end - timedelta(microseconds=1)).date()
-    days = [first + DAY * step for step in range((last - first).days + 1)]
+    days = days_between(start, end)
     outside = (F.col("tick_time") < moment(start)) | (F.col("tick_time") >= moment(end))
-    lake.minute_facts.rewrite(lake.minute_facts.read(on_days(days) & outside), days)
-    remaining = lake.minute_facts.read(on_days(days))
+    lake.minute_facts.rewrite(lake.minute_facts.read(outside, days), days)
+    remaining = lake.minute_facts.read(days=days)
     side_by_side(
         lake.spark,
         lambda: lake.hourly_facts.rewrite(hourly_averages(remaining), days),
@@ -77,7 +76,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> date | None:
 
     if expected:
         days = list(expected)
-        table.rewrite(table.read(on_days(days)), days, check_counts, deal_into_files)
+        table.rewrite(table.read(days=days), days, check_counts, deal_into_files)
     return measured["open_day"]
 
 

@@ -74,14 +74,13 @@ def newest_objects(lines: DataFrame) -> DataFrame:
 
 def measure_profile(ticks: DataFrame) -> DataFrame:
     """Null, zero and distinct counts and the range of every measure, per day of loading."""
-    values = (
-        ticks.select(day_of("loaded_at").alias("load_day"), F.posexplode(F.array(*schemas.MEASURES)))
-        .groupBy("load_day", "pos", F.col("col").alias("value"))
-        .count()
-    )
+    measures = F.posexplode(F.array(*schemas.MEASURES)).alias("measure", "value")
     value, rows = F.col("value"), F.col("count")
     return (
-        values.groupBy("load_day", "pos")
+        ticks.select(day_of("loaded_at").alias("load_day"), measures)
+        .groupBy("load_day", "measure", "value")
+        .count()
+        .groupBy("load_day", "measure")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
@@ -90,6 +89,5 @@ def measure_profile(ticks: DataFrame) -> DataFrame:
             F.min(if_finite("value")).alias("min_value"),
             F.max(if_finite("value")).alias("max_value"),
         )
-        .withColumn("pos", F.lit(schemas.MEASURES)[F.col("pos")])
-        .withColumnRenamed("pos", "measure")
+        .withColumn("measure", F.lit(schemas.MEASURES)[F.col("measure")])
     )

@@ -50,7 +50,7 @@ def find_newest_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_tick_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, zeros, variety and range of each measure per load day, to show when values go astray."""
+    """Nulls, zeros, variety and range of each measure per load day, to show when data is lost."""
     return landing.measure_profile(open_snapshot(spark, folder).silver.read())
 
 
@@ -121,7 +121,7 @@ def find_stale_prices(
     min_quotes: int = 6,
     min_duration: timedelta = timedelta(hours=2),
 ) -> DataFrame:
-    """Long runs of crawls in which a coin's price stood perfectly still, as when a feed is stuck."""
+    """Long runs of crawls in which a coin's price stood still, as when a feed is stuck."""
     return prices.stale_prices(minute_facts(spark, folder), min_quotes, min_duration)
 
 
@@ -146,7 +146,7 @@ def detect_coin_renames(
 def find_lookalike_coin_names(
     spark: SparkSession, folder: str, threshold: float = 0.7
 ) -> DataFrame:
-    """All pairs of names that share most of their trigrams: imitations, or one coin spelled twice."""
+    """All pairs of names that share most trigrams: imitations, or one coin spelled two ways."""
     tables = open_snapshot(spark, folder)
     in_gold, in_silver = (t.read().select("coin_name") for t in (tables.symbols, tables.silver))
     return similar_names(in_gold.unionByName(in_silver).toDF("name"), threshold)

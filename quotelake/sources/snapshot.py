@@ -79,9 +79,11 @@ class Sandbox(Lake):
         Derby database, which only this process can see and which loads fastest from one task.
         """
         settings = Settings.from_environment()
-        if settings.warehouse_url or not runs_in_one_process(self.spark):
+        if settings.warehouse_url:
             shared = settings.warehouse(self.spark)
             return replace(shared, prefix=f"{shared.prefix}sandbox_{uuid.uuid4().hex[:12]}_")
+        if not runs_in_one_process(self.spark):
+            raise ValueError("Set QUOTELAKE_WAREHOUSE_URL to a database that executors can reach.")
         folder = unquote(Location(self.spark, self.root).uri_path())
         system = self.spark._jvm.java.lang.System
         system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}-derby.log")

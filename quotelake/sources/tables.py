@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
-from quotelake.functions.clock import day_of, moment
+from quotelake.functions.clock import day_of, days_between, moment
 from quotelake.runtime import freeze, freeze_and_measure, no_rows, session_settings
 from quotelake.sources.files import Location, StagingFolder
 
@@ -67,37 +67,49 @@ class Table:
         """Whether the table has ever been written."""
         return self._folder.exists() or self._pending_rewrite() is not None
 
-    def read(self, where: Column | None = None, files: Column | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, days: Days = None, files: Column | None = None
+    ) -> DataFrame:
         """The table's rows. A missing table reads as empty; an unreadable one fails.
 
-        A condition on `day` in `where` skips the folders of other days, and `files`, a filter
-        from a bookmark, skips the files that were read before.
+        With `days`, the folders of other days are not even listed. `files`, a filter from a
+        bookmark, skips the files that were read before. `where` may mention `day`.
         """
-        rows = self.scan(files)
+        rows = self.scan(days, files)
         if pending := self._pending_rewrite():
-            staged = self._with_day(self._staged_rows(pending.folder))
+            staged = self._with_day(self._staged_rows(pending.folder)).where(on_days(days))
             rows = rows.where(~on_days(pending.days)).unionByName(staged)
         return (rows if where is None else rows.where(where)).select(self.schema.names)
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows dated from `start`, included, to `end`, excluded."""
-        time, last = F.col(self.dated_by), end - timedelta(microseconds=1)
-        in_folders = F.col("day").between(start.date(), last.date())
-        return self.read(in_folders & (time >= moment(start)) & (time < moment(end)))
+        time = F.col(self.dated_by)
+        return self.read((time >= moment(start)) & (time < moment(end)), days_between(start, end))
 
     def latest_folder(self) -> DataFrame:
         """The rows of the last day folder that has any; all rows if there are no such folders."""
-        for day in sorted(self._stored_days(None, apart_from=set()), reverse=True):
-            if not (rows := self.read(on_days([day]))).isEmpty():
+        for day in reversed(self.stored_days() or []):
+            if not (rows := self.read(days=[day])).isEmpty():
                 return rows
         return self.read()
 
-    def scan(self, files: Column | None = None) -> DataFrame:
+    def stored_days(self) -> Days:
+        """The days that have a folder, in order; None for a table that is not kept by day."""
+        if not self._partitioned:
+            return None
+        names = (name for name in self._folder.names() if name.startswith("day="))
+        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in names)
+
+    def scan(self, days: Days = None, files: Column | None = None) -> DataFrame:
         """The files as they are, with `day` and Spark's `_metadata` column."""
-        if not self._folder.exists():
+        by_day = self._partitioned and days is not None
+        wanted = map(self._day_folder, set(days)) if by_day else [self._folder]
+        paths = [folder.path for folder in wanted if folder.exists()]
+        if not paths:
             return self._with_day(no_rows(self.spark, self.schema))
-        rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
-        return self._with_day(rows if files is None else rows.where(files))
+        reader = self.spark.read.schema(self._stored_schema)
+        rows = (reader.option("basePath", self.path) if by_day else reader).parquet(*paths)
+        return self._with_day(rows if files is None else rows.where(files)).where(on_days(days))
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
@@ -118,7 +130,7 @@ class Table:
         rows = self._conform(rows)
         if resumed and self.exists():
             rows, days = self._freeze_with_days(rows)
-            rows = rows.exceptAll(self.read(on_days(days)))
+            rows = rows.exceptAll(self.read(days=days))
         self._write(rows, "append", layout)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -126,7 +138,7 @@ class Table:
         self.prepare_to_write()
         if self.exists():
             rows, days = self._freeze_with_days(rows)
-            rows = rows.join(self.read(on_days(days)), list(keys), "left_anti")
+            rows = rows.join(self.read(days=days), list(keys), "left_anti")
         self._write(self._conform(rows), "append")
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
@@ -163,7 +175,7 @@ class Table:
         except Exception:
             staging.remove()
             raise
-        staged = _StagedRewrite(staging, days, self._stored_days(days, apart_from=filled))
+        staged = _StagedRewrite(staging, days, self._emptied_days(days, filled))
         staged.mark_ready()
         self._apply(staged, layout)
         staging.remove()
@@ -172,7 +184,7 @@ class Table:
         """Store `rows` in place of those with the same keys. Only their days are rewritten."""
         rows, days = self._freeze_with_days(self._conform(rows))
         if days != []:
-            kept = self.read(on_days(days)).join(rows, list(keys), "left_anti")
+            kept = self.read(days=days).join(rows, list(keys), "left_anti")
             self.rewrite(kept.unionByName(rows), days)
 
     def prepare_to_write(self) -> None:
@@ -237,14 +249,10 @@ class Table:
     def _staged_rows(self, staging: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(staging.path)
 
-    def _stored_days(self, days: Days, apart_from: set[date]) -> list[date]:
-        """Those of `days` that have a folder."""
-        if not self._partitioned:
-            return []
-        if days is None:
-            names = (name for name in self._folder.names() if name.startswith("day="))
-            days = [date.fromisoformat(name.removeprefix("day=")) for name in names]
-        return [day for day in days if day not in apart_from and self._day_folder(day).exists()]
+    def _emptied_days(self, days: Days, filled: set[date]) -> list[date]:
+        """Those of `days` that have a folder but are not among the `filled` ones."""
+        left_empty = set(self.stored_days() or []) - filled
+        return sorted(left_empty if days is None else left_empty & set(days))
 
     def _day_folder(self, day: date) -> Location:
         return self._folder / f"day={day}"
@@ -262,7 +270,7 @@ class Table:
 
 
 def on_days(days: Days) -> Column:
-    """The condition that selects `days` in `Table.read`; None selects everything."""
+    """The condition that `day` is one of `days`; None selects everything."""
     return F.lit(True) if days is None else F.col("day").isin(list(days))
 
 

@@ -12,7 +12,9 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,13 @@ FACT_DAY = WarehouseTable("fact_day_price", schemas.DAILY_FACT, "day")
 TABLES = (DIM_DATE, DIM_SYMBOL, FACT_MINUTE, FACT_HOUR, FACT_DAY)
 
 
+class _Upload(NamedTuple):
+    """A filled `staging` table, and the statement that would `insert` its rows into the target."""
+
+    staging: str
+    insert: str
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database with the five tables. Frames use the lake's column names on both ways.
@@ -116,34 +125,37 @@ class Warehouse:
 
     def append(self, table: WarehouseTable, rows: DataFrame) -> None:
         """Add all of `rows`, each once, or none of them."""
-        with self._staged(table, rows) as (staging, insert):
-            if staging:
-                self._execute(insert)
-
-    def replace(self, table: WarehouseTable, rows: DataFrame) -> None:
-        """Swap the table's rows for `rows` in one step, keeping its declared types."""
-        with self._staged(table, rows) as (staging, insert):
-            self._execute(f"DELETE FROM {self._name(table)}", *([insert] if staging else []))
+        with self._uploaded(table, rows) as upload:
+            if upload:
+                self._execute(upload.insert)
+
+    def replace(self, table: WarehouseTable, rows: DataFrame, days: Sequence | None = None) -> None:
+        """Swap the table's rows, or those of some `days`, for `rows`. Its declared types stay."""
+        delete = f"DELETE FROM {self._name(table)}"
+        if days is not None:
+            literals = ", ".join(map(_literal, days))
+            chosen = f"{self._columns(table, [table.day_column])} IN ({literals})"
+            delete += f" WHERE {chosen if days else '1 = 0'}"
+        with self._uploaded(table, rows) as upload:
+            self._execute(delete, *([upload.insert] if upload else []))
 
     def upsert(self, table: WarehouseTable, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of those with the same keys, in one step."""
-        with self._staged(table, rows) as (staging, insert):
-            if staging:
-                target = self._name(table)
-                same = " AND ".join(
-                    f"s.{_quoted([key])} = {target}.{self._columns(table, [key])}" for key in keys
-                )
+        target = self._name(table)
+        matches = [f"s.{_quoted([key])} = {target}.{self._columns(table, [key])}" for key in keys]
+        same = " AND ".join(matches)
+        with self._uploaded(table, rows) as upload:
+            if upload:
+                staging = upload.staging
                 self._execute(
                     f"CREATE INDEX {staging.split('.')[-1]}_ix ON {staging} ({_quoted(keys)})",
                     f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})",
-                    insert,
+                    upload.insert,
                 )
 
     @contextmanager
-    def _staged(
-        self, table: WarehouseTable, rows: DataFrame
-    ) -> Iterator[tuple[str | None, str | None]]:
-        """Upload `rows`; yield the staging table and the statement that moves them to `table`.
+    def _uploaded(self, table: WarehouseTable, rows: DataFrame) -> Iterator[_Upload | None]:
+        """Keep `rows` in a new staging table for the length of a block; None if there are none.
 
         Rows are numbered before the upload, so that the copies a repeated task leaves can be told
         from rows that are equal on purpose.
@@ -153,7 +165,7 @@ class Warehouse:
             rows.withColumn("row_id", F.monotonically_increasing_id()), count=F.count("*")
         )
         if not measured["count"]:
-            yield None, None
+            yield None
             return
         staging = f"{self.prefix}stage_{uuid.uuid4().hex[:16]}"
         options = self._options(numPartitions=str(self.connections))
@@ -163,10 +175,8 @@ class Warehouse:
             source = staging
             if self._count(staging).first()[0] != measured["count"]:
                 source = f'(SELECT DISTINCT "row_id", {_values(table)} FROM {staging}) s'
-            names = self._columns(table, table.schema.names)
-            yield staging, (
-                f"INSERT INTO {self._name(table)} ({names}) SELECT {_values(table)} FROM {source}"
-            )
+            target = f"{self._name(table)} ({self._columns(table, table.schema.names)})"
+            yield _Upload(staging, f"INSERT INTO {target} SELECT {_values(table)} FROM {source}")
         finally:
             self._execute(f"DROP TABLE {staging}")
 
@@ -249,9 +259,13 @@ def _values(table: WarehouseTable) -> str:
     )
 
 
+def _literal(day: date | int) -> str:
+    return str(day) if isinstance(day, int) else f"'{day}'"
+
+
 def _ranges(column: str, days: Sequence, count: int) -> list[str]:
     """At most `count` conditions that share out `days`, which are dates or date keys."""
-    literals = [str(day) if isinstance(day, int) else f"'{day}'" for day in sorted(days)]
+    literals = [_literal(day) for day in sorted(days)]
     size = -(-len(literals) // count)
     shares = (literals[start : start + size] for start in range(0, len(literals), size))
     return [f"{column} BETWEEN {share[0]} AND {share[-1]}" for share in shares]

@@ -79,7 +79,8 @@ def _crawl_times(rng: random.Random) -> list[datetime]:
     stretches = [
         (datetime(1969, 12, 31, 22), 4), (datetime(2024, 3, 9, 20), 32),
         (datetime(2024, 12, 20, 21), 30), (datetime(2024, 12, 27, 21), 8),
-        (datetime(2024, 12, 31, 20), 6), (datetime(2025, 1, 3, 22), 3), (datetime(2025, 1, 5, 8), 4),
+        (datetime(2024, 12, 31, 20), 6), (datetime(2025, 1, 3, 22), 3),
+        (datetime(2025, 1, 5, 8), 4),
     ]
     offsets = [timedelta(seconds=s) for s in (0, 0, 0, 0, 1e-6, -1e-6, 0.5, 299, 61)]
     return [
@@ -164,7 +165,9 @@ def _raw_lines(rng: random.Random) -> list[tuple]:
 
 
 def _bronze_lines(rng: random.Random) -> list[tuple]:
-    keys = ["bronze/a/1.csv", "bronze/A/1.csv", "bronze/a/b/é.csv", "top.csv", "/x//y/", "a b+c%.csv"]
+    keys = [
+        "bronze/a/1.csv", "bronze/A/1.csv", "bronze/a/b/é.csv", "top.csv", "/x//y/", "a b+c%.csv",
+    ]
     lines = [
         (key, line_no, datetime(2025, 1, 2, index // 2), text)
         for index, key in enumerate(keys)

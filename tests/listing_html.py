@@ -53,7 +53,7 @@ class _Tree(HTMLParser):
 
 
 def _first(parent: Element, tag: str, css_class: str | None = None, skip: int = 0):
-    found = [e for e in parent.iter(tag) if not css_class or css_class in e.get("class", "").split()]
+    found = [e for e in parent.iter(tag) if css_class in (None, *e.get("class", "").split())]
     return found[skip] if len(found) > skip else None
 
 

@@ -39,7 +39,8 @@ def frame(spark, schema: StructType | str, rows) -> DataFrame:
 
 def fact(key: int, time: datetime, price: float | None = 1.0, **more) -> dict:
     """A minute fact that was loaded two minutes after its crawl, unless `more` says otherwise."""
-    usual = {"date_key": int(f"{time:%Y%m%d}"), "batch_id": 1, "loaded_at": time + timedelta(0, 120)}
+    loaded_at = time + timedelta(minutes=2)
+    usual = {"date_key": int(f"{time:%Y%m%d}"), "batch_id": 1, "loaded_at": loaded_at}
     return {"symbol_key": key, "tick_time": time, "price": price, **usual, **more}
 
 

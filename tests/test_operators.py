@@ -73,7 +73,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(2).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *[(300, n) for n in range(200, 300)]]
     edges += [(400, 401), (401, 402), (402, 400), (401, 400), (500, 500)]
-    roots = dict(component_roots(frame(spark, "a int, b int", edges)).rows["node", "root"].collect())
+    nodes = component_roots(frame(spark, "a int, b int", edges)).rows
+    roots = dict(nodes.select("node", "root").collect())
     groups = (range(100), range(200, 301), range(400, 403))
     assert roots == {node: group[0] for group in groups for node in group}
 

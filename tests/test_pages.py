@@ -94,7 +94,7 @@ def test_health_of_tricky_pages(spark, tricky_pages):
 def test_end_tags_of_rows_and_cells_may_be_left_out(spark):
     html = page(row("A"), row("B")).replace("</td>", "").replace("</tr>", "")
     rows = listing_rows(find_table_rows(frame(spark, schemas.PAGE, [{"html": html}])))
-    assert bag(rows, "row_no", "symbol", "volume_24h") == Counter([(1, "a", "$30"), (2, "b", "$30")])
+    assert bag(rows, "row_no", "symbol", "volume_24h") == {(1, "a", "$30"): 1, (2, "b", "$30"): 1}
 
 
 def test_rows_of_sample_pages(spark, sample, sample_pages):

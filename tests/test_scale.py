@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.analytics import listing, market, trends
@@ -31,9 +30,10 @@ def plan_of(rows, mode="simple") -> str:
 
 
 def test_the_hourly_job_reads_one_day_one_hour_and_four_columns(spark, lake):
-    lake.minute_facts.append(facts(spark, [fact(1, NOON)]))
-    plan = plan_of(hourly_averages(lake.minute_facts.between(NOON, at(60))), "formatted")
-    assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-01-02.*day#\d+ <= 2025-01-02", plan)
+    lake.minute_facts.append(facts(spark, [fact(1, NOON), fact(1, at(1440))]))
+    averages = hourly_averages(lake.minute_facts.between(NOON, at(60)))
+    assert [file.split("/")[-2] for file in averages.inputFiles()] == ["day=2025-01-02"]
+    plan = plan_of(averages, "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(tick_time.*LessThan\(tick_time", plan)
     read = re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", plan)[1])
     assert read == ["symbol_key", "tick_time", "price", "volume_24h"]

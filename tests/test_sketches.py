@@ -64,6 +64,7 @@ def test_stored_sketches_answer_any_span_and_are_refreshed_by_day(spark, lake):
 
 def test_a_coin_just_at_the_threshold_is_found_among_very_many(spark):
     place = F.col("id") % 1000
-    name = F.when(place < 10, "heavy").when(place < 19, "light").otherwise(F.col("id").cast("string"))
+    unique = F.col("id").cast("string")
+    name = F.when(place < 10, "heavy").when(place < 19, "light").otherwise(unique)
     ticks = spark.range(200_000).withColumns({"symbol": F.lit("s"), "coin_name": name})
     assert bag(sketches.heavy_coins(ticks)) == {("s", "heavy", 2000, 200_000): 1}

@@ -52,6 +52,14 @@ def test_a_rewrite_empties_its_day_and_leaves_other_files_alone(spark, lake):
     assert not data_files(f"{table.path}.staging")
 
 
+def test_the_latest_folder_is_the_last_with_rows(spark, lake):
+    table = lake.minute_facts
+    assert table.latest_folder().isEmpty()
+    table.append(facts(spark, [*TWO_DAYS, fact(4, at(2880))]))
+    table.rewrite(facts(spark, []), [at(2880).date()])
+    assert bag(table.latest_folder(), "symbol_key") == Counter([(3,)])
+
+
 def test_a_rewrite_that_fails_or_is_refused_changes_nothing(spark, lake):
     def refuse(staged):
         raise Stop
@@ -114,7 +122,8 @@ def test_a_record_of_a_foreign_file_may_span_lines(spark, tmp_path):
     (tmp_path / "raw.csv").write_bytes(b'"a\nb","say ""c\\"""\r\n nan ,\r\n')
     folder = CsvFolder(spark, str(tmp_path / "raw.csv"), header=False)
     read = folder.records(StructType.fromDDL("x string, y string")).drop("modified_at")
-    assert bag(read) == Counter([("raw.csv", 1, "a\nb", 'say "c\\"'), ("raw.csv", 2, " nan ", None)])
+    records = [("raw.csv", 1, "a\nb", 'say "c\\"'), ("raw.csv", 2, " nan ", None)]
+    assert bag(read) == Counter(records)
 
 
 def test_an_object_written_in_parts_reads_as_one_with_one_header(spark, lake):

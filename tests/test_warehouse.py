@@ -91,3 +91,18 @@ def test_periods_are_published_when_they_fall_due(spark, lake, warehouse):
     assert published_at(2025, 1, 3, 11) == ([12, 13], 1)
     lake.minute_facts.append(facts(spark, [fact(1, at(-60))]))
     assert published_at(2025, 1, 3, 11, 5) == ([11, 12, 13], 1)
+
+
+def test_republishing_mends_its_days_and_leaves_the_others(spark, lake, warehouse):
+    lake.dates.append(january(spark))
+    lake.minute_facts.append(facts(spark, [fact(1, at(minute)) for minute in (0, 1440, 2880)]))
+    publish.publish_gold(lake, warehouse, None)
+    warehouse.append(FACT_MINUTE, lake.minute_facts.read())
+    lake.minute_facts.append(facts(spark, [fact(1, at(5), 3.0)]))
+    lake.minute_facts.rewrite(facts(spark, []), [date(2025, 1, 4)])
+
+    publish.republish_days(lake, warehouse, [date(2025, 1, 2), date(2025, 1, 4)])
+    kept = {(NOON,): 1, (at(5),): 1, (at(1440),): 2}
+    assert bag(warehouse.read(FACT_MINUTE), "tick_time") == kept
+    assert bag(warehouse.read(FACT_HOUR), "avg_price_by_hour") == Counter([(2.0,), (1.0,)])
+    assert bag(warehouse.read(FACT_DAY), "avg_price_by_day") == Counter([(2.0,), (1.0,)])
