@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import SparkSession
 
+from quotelake.sources.files import quick_listing
 from quotelake.sources.lake import Lake
 from quotelake.sources.warehouse import Warehouse
 
@@ -91,7 +92,11 @@ class Settings:
 def build_session(settings: Settings) -> SparkSession:
     """A session for the jobs. The master and the cluster's size are left to `spark-submit`."""
     options = SESSION_OPTIONS | settings.spark_options()
-    return SparkSession.builder.appName("quotelake").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("quotelake").config(map=options).getOrCreate()
+    # A stream lists its folder with the session's settings for as long as it runs.
+    for key, value in quick_listing(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def _present(values: Mapping[str, str | None]) -> dict[str, str]:

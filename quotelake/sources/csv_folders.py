@@ -67,8 +67,7 @@ class CsvFolder:
 
     def stream(self) -> DataFrame:
         """The lines of arriving files. Pass each micro-batch through `number_lines`."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
-        return _with_file(reader.text(self.path))
+        return _with_file(self._location.load_all(self.spark.readStream.format("text")))
 
     def number_lines(self, scanned: DataFrame) -> DataFrame:
         """Give scanned text its origin. An object keeps one header, however many parts it has."""
@@ -89,18 +88,17 @@ class CsvFolder:
 
         `piece` cuts a large object into parts that are written in parallel.
         """
-        rows = rows.withColumns(folders)
-        is_text = {field.name: field.dataType == schemas.TEXT for field in rows.schema}
-        texts = [
-            (hide_line_breaks(F.col(name)) if is_text[name] else F.col(name).cast("string")).alias(
-                schemas.EXTERNAL_NAMES.get(name, name)
-            )
-            for name in fields
-        ]
+
+        def as_text(name: str) -> Column:
+            is_text = rows.schema[name].dataType == schemas.TEXT
+            text = hide_line_breaks(F.col(name)) if is_text else F.col(name).cast("string")
+            return text.alias(schemas.EXTERNAL_NAMES.get(name, name))
+
         (
-            rows.repartition(shuffle_partitions(self.spark), *folders, piece)
+            rows.withColumns(folders)
+            .repartition(shuffle_partitions(self.spark), *folders, piece)
             .sortWithinPartitions(*folders, *order)
-            .select(*texts, *folders)
+            .select(*map(as_text, fields), *folders)
             .write.mode("overwrite" if self.exists() else "append")
             .options(**CSV_DIALECT, header=self.header, partitionOverwriteMode="dynamic")
             .partitionBy(*folders)
@@ -141,17 +139,12 @@ class CsvFolder:
         relative = _unescape(F.coalesce(below_root, F.substring_index("file", "/", -1)))
         values = F.regexp_replace("relative", rf"{_PART_FILE}|(?<![^/])\w+=", "")
         folder = F.when(F.col("relative").rlike(_PART_FILE), _unescape(values))
+        key = F.coalesce(F.regexp_replace("folder", _PIECE_SUFFIX, ""), "relative")
+        lines_before = F.regexp_extract("folder", _PIECE_SUFFIX, 1).try_cast("long")
         return (
             files.withColumn("relative", relative)
             .withColumn("folder", folder)
-            .withColumns(
-                {
-                    "object_key": F.coalesce(
-                        F.regexp_replace("folder", _PIECE_SUFFIX, ""), "relative"
-                    ),
-                    "lines_before": F.regexp_extract("folder", _PIECE_SUFFIX, 1).try_cast("long"),
-                }
-            )
+            .withColumns({"object_key": key, "lines_before": lines_before})
             .drop("relative", "folder")
         )
 
@@ -177,7 +170,8 @@ class CsvFolder:
             later_part.alias("later_part"),
         )
         in_block = F.col("place") - F.col("first_place")
-        return Lookup(blocks, ["file", "block"]).attach(rows).withColumns(
+        placed = Lookup(blocks, ["file", "block"]).attach(rows)
+        return placed.withColumns(
             {
                 "line_no": F.col("first_line") + in_block,
                 "modified_at": _business_time("modified"),

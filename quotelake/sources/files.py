@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quotelake.runtime import session_settings
 
@@ -31,12 +32,9 @@ class Location:
         listed = self._system.listStatus(self._path) if self.exists() else []
         return [status.getPath().getName() for status in listed]
 
-    def load_all(self, reader: DataFrameReader) -> DataFrame:
+    def load_all(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Every file below this path, at any depth, as `reader` reads it."""
-        # Spark would list with one task per folder; one per core is many times faster.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with session_settings(self.spark, listing):
+        with session_settings(self.spark, quick_listing(self.spark)):
             return reader.option("recursiveFileLookup", True).load(self.path)
 
     def uri_path(self) -> str:
@@ -73,6 +71,12 @@ class StagingFolder(Location):
         self._system.delete(self._path, True)
 
 
+def quick_listing(spark: SparkSession) -> dict[str, str]:
+    """The setting that lists files with a task per core, not per folder, which is far slower."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
 def file_modified() -> Column:
     """When a scanned row's file was written. Files that a filter on it refuses are not opened."""
     return F.col("_metadata.file_modification_time")

@@ -51,8 +51,8 @@ class Lake:
         # Written by streams.
         self.distinct_ticks = table("silver/distinct_ticks", schemas.TICK, "tick_time")
         self.price_ranges = table("gold/sliding_price_ranges", schemas.PRICE_RANGE, "span_start")
-        self.jump_alerts = table("alerts/price_jumps", schemas.JUMP_ALERT)
-        self.silence_alerts = table("alerts/silent_coins", schemas.SILENCE_ALERT)
+        self.jump_alerts = table("alerts/price_jumps", schemas.JUMP_ALERT, "tick_time")
+        self.silence_alerts = table("alerts/silent_coins", schemas.SILENCE_ALERT, "alert_time")
 
         # What jobs set aside.
         self.rejected_page_parts = table("quarantine/page_parts", schemas.REJECTED_PAGE_PART)
@@ -62,8 +62,8 @@ class Lake:
         self.rejected_dates = table("quarantine/calendar_lines", schemas.REJECTED_CALENDAR_LINE)
         self.dropped_ticks = table("quarantine/dropped_ticks", schemas.DROPPED_TICK, "loaded_at")
         self.unnamed_ticks = table("quarantine/unnamed_ticks", schemas.SILVER_TICK)
-        self.expired_ticks = table("quarantine/expired_ticks", schemas.SILVER_TICK)
-        self.late_facts = table("quarantine/late_facts", schemas.MINUTE_FACT)
+        self.expired_ticks = table("quarantine/expired_ticks", schemas.SILVER_TICK, "loaded_at")
+        self.late_facts = table("quarantine/late_facts", schemas.MINUTE_FACT, "loaded_at")
         self.overlong_symbols = table("quarantine/overlong_symbols", schemas.SYMBOL)
 
         for name, other in elsewhere.items():
