@@ -5,6 +5,10 @@ See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008
 few different trigrams for single ones to stay rare among many names, so names meet on pairs of
 trigrams instead: they must share two of their first few plus one. Very long names, for which
 pairs would be too many, and very short ones, which may share only one, meet on single trigrams.
+
+Names that meet are first compared by a 64-bit digest of their trigrams. Each bit in which the
+digests differ proves a trigram that only one name has, which rules out most without losing any.
+See Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins" (2017).
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.lookup import Lookup
-from quotelake.runtime import freeze, with_columns_once
+from quotelake.runtime import freeze, shuffle_partitions, with_columns_once
 
 # The most trigrams that the longer of two names can have for them to meet on pairs.
 _PAIRS_UP_TO = 64
@@ -21,13 +25,7 @@ _PAIRS_UP_TO = 64
 
 def trigrams(name: Column) -> Column:
     """The distinct runs of three code points in the lower-cased name."""
-
-    def runs(points: Column) -> Column:
-        starts = F.slice(points, 1, F.greatest(F.size(points) - 2, F.lit(0)))
-        return F.transform(starts, lambda one, at: F.concat(one, points[at + 1], points[at + 2]))
-
-    # Passing the code points as a lambda argument splits the name once, not once per trigram.
-    return F.array_distinct(F.transform(F.array(F.split(F.lower(name), "")), runs)[0])
+    return F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit("(?s)(?=(...))."), 1))
 
 
 def similar_names(names: DataFrame, threshold: float) -> DataFrame:
@@ -47,14 +45,17 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
         pairs=size <= _PAIRS_UP_TO,
         singles=(with_any < 2) | (size >= _PAIRS_UP_TO * threshold),
     )
-    needed = _at_least((F.col("long.size") + F.col("short.size")) * threshold / (1 + threshold))
+    sizes = F.col("long.size") + F.col("short.size")
+    needed = _at_least(sizes * threshold / (1 + threshold))
+    unshared = F.bit_count(F.col("long.digest").bitwiseXOR(F.col("short.digest")))
     candidates = (
         longer.join(shorter, "signature")
+        .where(unshared <= sizes - 2 * needed)
         .where((F.col("short") < F.col("long")) & (F.least("long_room", "short_room") >= needed))
         .select(
             F.least("long.name", "short.name").alias("name_a"),
             F.greatest("long.name", "short.name").alias("name_b"),
-            (F.col("long.size") + F.col("short.size")).alias("sizes"),
+            sizes.alias("sizes"),
         )
         .groupBy("name_a", "name_b")
         .agg(F.max("sizes").alias("sizes"))
@@ -74,14 +75,18 @@ def _at_least(count: Column) -> Column:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    different = names.select("name").distinct()
+    # Names are few bytes but much work, so Spark must not merge their partitions by size.
+    partitions = shuffle_partitions(names.sparkSession)
+    different = freeze(names.select("name").distinct().repartition(partitions))
     occurrences = different.withColumn("gram", F.explode(trigrams(F.col("name"))))
     frequencies = Lookup(occurrences.groupBy("gram").count(), ["gram"])
     in_order = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("gram"), 64))
+    size = F.count("*").cast("int")
     return (
         frequencies.attach(occurrences)
         .groupBy("name")
-        .agg(in_order.alias("grams"), F.count("*").cast("int").alias("size"))
+        .agg(in_order.alias("grams"), size.alias("size"), F.bit_or(bit).alias("digest"))
     )
 
 
@@ -106,4 +111,5 @@ def _signatures(
 
     of_one = F.transform(prefix(singles, 1), lambda gram, at: signature(at, gram))
     of_two = F.flatten(F.transform(prefix(pairs, 2), pairs_ending_with))
-    return ranked.select(F.struct("size", "name").alias(side), F.inline(F.concat(of_one, of_two)))
+    identity = F.struct("size", "name", "digest").alias(side)
+    return ranked.select(identity, F.inline(F.concat(of_one, of_two)))
