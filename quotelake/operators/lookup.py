@@ -37,12 +37,18 @@ class Lookup:
     """The side of a join that has few rows per key, computed once and measured.
 
     If it proves smaller than the session's broadcast threshold, the other side is not shuffled
-    at all. Otherwise both are shuffled, with the other side's hot keys salted. Further aggregates
-    can be passed as `metrics` and are then found in `measured`.
+    at all. Otherwise both are shuffled, with the other side's hot keys salted. If the column
+    `weight` tells how many rows of the other side have each key, the hot keys are taken from it;
+    if not, finding them takes a pass over the other side. Further aggregates can be passed as
+    `metrics` and are then found in `measured`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], **metrics: Column):
-        self.keys = list(keys)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], weight: str | None = None, **metrics: Column
+    ):
+        self.keys, self.weight = list(keys), weight
+        if weight:
+            metrics["total_weight"] = F.sum(weight)
         self.rows, self.measured = freeze_and_measure(
             rows, count=F.count("*"), size=F.sum(_row_bytes(rows.schema)), **metrics
         )
@@ -57,7 +63,7 @@ class Lookup:
     def on(self, *keys: str) -> Lookup:
         """The same rows, to be joined on other columns."""
         other = copy.copy(self)
-        other.keys = list(keys)
+        other.keys, other.weight = list(keys), None
         return other
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -68,9 +74,7 @@ class Lookup:
 
     def _attach_salted(self, rows: DataFrame, how: str) -> DataFrame:
         """Hot rows stay apart by input partition; their lookup rows are copied to every salt."""
-        key_hash = F.xxhash64(*self.keys)
-        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        is_hot = key_hash.isin(hot_hashes)
+        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(rows))
         salts = shuffle_partitions(rows.sparkSession)
         own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -79,3 +83,12 @@ class Lookup:
             .join(self.rows.withColumn("_salt", every_salt), [*self.keys, "_salt"], how)
             .drop("_salt")
         )
+
+    def _hot_hashes(self, rows: DataFrame) -> list[int]:
+        """The hashes of the keys with a hot share of `rows`: at most 1 / `HOT_SHARE` of them."""
+        key_hash = F.xxhash64(*self.keys).alias("key")
+        if not self.weight:
+            return rows.select(key_hash).freqItems(["key"], HOT_SHARE).first()[0]
+        least = max(HOT_SHARE * (self.measured["total_weight"] or 0), 1)
+        hot = self.rows.where(F.col(self.weight) > least).select(key_hash)
+        return [row.key for row in hot.collect()]
