@@ -6,7 +6,8 @@ copies in which the term is swapped, and the change of the score between the two
 (Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019).
 
 The model is a sparse logistic regression on words and word beginnings. Its weights are never
-negative, so harmless text cannot outweigh a toxic passage, however much of it there is.
+negative and long texts are also scored passage by passage, so harmless text cannot hide a toxic
+passage, however much of it there is.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import list_array, offsets_of, owners_of, text_slabs
+from quotelake.llm.arrays import SLAB_BYTES, list_array, offsets_of, owners_of, ranges, text_slabs
 from quotelake.llm.corpus import long_id, short_lived_shuffles, text_or_empty
-from quotelake.llm.words import ALPHANUMERIC, split_words
+from quotelake.llm.words import ALPHANUMERIC, Words, split_words
 from quotelake.runtime import freeze_and_measure, spread
 
 # Words that name a group of people. The last few name none, and tie the others to a neutral score.
@@ -43,9 +44,13 @@ IDENTITY_TERMS = tuple(
 THRESHOLD = 0.3
 
 # A word's features are its first bytes, which its inflected forms share, and the whole word.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+_PASSAGE_WORDS = 1000
+_SENTENCE_WORDS = 16
+# A feature is tried if it goes with the label by this many standard deviations.
+_LEAST_SIGNIFICANCE = 3.5
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_SWEEPS = 60
+_SWEEPS = 40
 
 
 @dataclass(frozen=True)
@@ -58,9 +63,18 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each of the texts, which have no nulls, is toxic."""
-        rows, columns, counts = _feature_counts(texts, self.features)
-        margins = np.bincount(rows, self.weights[columns] * _strength(counts), len(texts))
-        return _sigmoid(self.bias + margins)
+        words = split_words(texts, ALPHANUMERIC)
+        found = _occurrences(words, self.features)
+        passages = words.counts // _PASSAGE_WORDS + 1
+        text, number = owners_of(passages), ranges(np.zeros_like(passages), passages)
+        starts = words.offsets[text] + number * words.counts[text] // passages[text]
+        by_passage = self._margins(found, np.append(starts, len(words.ids)))
+        worst = np.maximum.reduceat(by_passage, offsets_of(passages)[:-1])
+        return _sigmoid(self.bias + np.maximum(self._margins(found, words.offsets), worst))
+
+    def _margins(self, found: tuple[np.ndarray, np.ndarray], offsets: np.ndarray) -> np.ndarray:
+        rows, columns, values = _feature_values(*found, offsets)
+        return np.bincount(rows, self.weights[columns] * values, len(offsets) - 1)
 
 
 def train_classifier(
@@ -68,16 +82,16 @@ def train_classifier(
     labels: DataFrame,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     counterfactual_weight: float = 1.0,
-    sparsity: float = 0.05,
+    sparsity: float = 2.0,
     max_rows: int = 20_000,
-    max_features: int = 2_000,
+    max_features: int = 1_000,
 ) -> ToxicityModel:
     """Fit the model to the documents that have a `toxic` label, 0 or 1, by `doc_id` in `labels`.
 
     It is fitted on a sample of at most `max_rows` labelled documents, each read whole, and on the
     `max_features` that are most telling there. Only that matrix is collected. The squared change
-    of log-odds under a swap is added to the loss with `counterfactual_weight`, and the sum of the
-    weights with `sparsity`.
+    of log-odds under a swap is added to the loss with `counterfactual_weight`. `sparsity` scales
+    the cost of the weights, which is highest for the features with the least evidence.
 
     Null labels and ids are ignored. If a document's labels disagree it is toxic. Equal texts count
     once, and of texts that share an id only one is used. Without toxic examples, no text reaches
@@ -87,13 +101,15 @@ def train_classifier(
         examples, measured = freeze_and_measure(
             _sample(docs, labels, max_rows), texts=F.count("*"), toxic=F.count_if("toxic")
         )
-        features = _telling_features(examples, measured["texts"], measured["toxic"], max_features)
+        telling = _telling_features(examples, measured["texts"], measured["toxic"], max_features)
+        features = telling["feature"].combine_chunks().cast(pa.large_binary())
         matrix = examples.mapInArrow(
             partial(_encode, features=features),
-            "toxic boolean, columns array<int>, counts array<int>",
+            "toxic boolean, columns array<int>, values array<float>",
         ).toArrow()
         swaps = _counterfactual_changes(examples, features, identity_terms)
-    weights, bias = _fit(matrix, counterfactual_weight * swaps, sparsity)
+    costs = sparsity / telling["significance"].to_numpy() ** 2
+    weights, bias = _fit(matrix, counterfactual_weight * swaps, costs)
     return ToxicityModel(features.filter(weights > 0), weights[weights > 0], bias)
 
 
@@ -137,14 +153,16 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return by_id.repartition(cores, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _telling_features(examples: DataFrame, rows: int, toxic: int, limit: int) -> pa.Array:
-    """The features whose texts are toxic most significantly more often than texts in general."""
-    counted = examples.mapInArrow(_count_texts, "feature binary, texts long, toxic long")
-    totals = counted.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("texts", "toxic")))
-    expected = F.col("texts") * (toxic / max(rows, 1))
-    excess = (F.col("toxic") - expected) / F.sqrt("texts")
-    best = totals.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "feature")
-    return best.limit(limit).toArrow()["feature"].combine_chunks().cast(pa.large_binary())
+def _telling_features(examples: DataFrame, texts: int, toxic: int, limit: int) -> pa.Table:
+    """The features that a score test ties most closely to the label, with their `significance`."""
+    share = (toxic + 0.5) / (texts + 1)
+    sums = examples.mapInArrow(
+        partial(_score_test_sums, share=share), "feature binary, excess double, squares double"
+    )
+    deviation = F.sqrt((F.sum("squares") + 0.25) * share * (1 - share))
+    tested = sums.groupBy("feature").agg(F.round(F.sum("excess") / deviation, 6).alias("significance"))
+    telling = tested.where(F.col("significance") >= _LEAST_SIGNIFICANCE)
+    return telling.orderBy(F.desc("significance"), "feature").limit(limit).toArrow()
 
 
 def _counterfactual_changes(
@@ -161,28 +179,29 @@ def _counterfactual_changes(
     penalty = np.zeros((len(features), len(features)))
     for columns, change, pairs in sorted(changes.groupBy("columns", "changes").sum().collect()):
         penalty[np.ix_(columns, columns)] += pairs * np.outer(change, change)
-    return penalty * _strength(1) ** 2 / max(len(identity_terms) - 1, 1)
+    return penalty * _strength(1, _SENTENCE_WORDS) ** 2 / max(len(identity_terms) - 1, 1)
+
 
+def _fit(matrix: pa.Table, penalty: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise the penalised logistic loss by damped Newton steps on one weight at a time.
 
-def _fit(matrix: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
-    """Minimise the penalised logistic loss by damped Newton steps on one weight at a time."""
+    A weight w costs w + w² / 16 times its feature's cost, which spreads it over similar features.
+    """
     toxic = matrix["toxic"].to_numpy().astype(np.float64)
-    columns, counts = (pc.list_flatten(matrix[name]).to_numpy() for name in ("columns", "counts"))
+    columns, values = (pc.list_flatten(matrix[name]).to_numpy() for name in ("columns", "values"))
+    rows = owners_of(pc.list_value_length(matrix["columns"]).to_numpy())
     order = np.argsort(columns, kind="stable")
-    cuts = np.searchsorted(columns[order], np.arange(1, len(penalty)))
-    rows = np.split(owners_of(pc.list_value_length(matrix["columns"]).to_numpy())[order], cuts)
-    values = np.split(_strength(counts[order]), cuts)
-    # A feature that clean texts have too must explain more before it gets a weight.
-    costs = [sparsity * (1 + 4 * (len(at) - toxic[at].sum())) for at in rows]
-    weights, bias = np.zeros(len(penalty)), -2.0
+    cuts = np.searchsorted(columns[order], np.arange(1, len(costs)))
+    rows, values = np.split(rows[order], cuts), np.split(values[order].astype(np.float64), cuts)
+    weights, bias = np.zeros(len(costs)), -2.0
     margins = np.full(len(toxic), bias)
     for _ in range(_SWEEPS):
-        for n, (at, value, cost) in enumerate(zip(rows[: len(weights)], values, costs)):
+        for n, (cost, at, value) in enumerate(zip(costs, rows, values)):
             chance = _sigmoid(margins[at])
-            slope = value @ (chance - toxic[at]) + 2 * penalty[n] @ weights + cost
-            slope += sparsity * weights[n] / 4
-            curvature = value**2 @ (chance * (1 - chance)) + 2 * penalty[n, n] + sparsity / 4
-            step = max(min(-slope / curvature, 1.0), -1.0, -weights[n])
+            slope = value @ (chance - toxic[at]) + 2 * penalty[n] @ weights
+            slope += cost * (1 + weights[n] / 8)
+            curvature = value**2 @ (chance * (1 - chance)) + 2 * penalty[n, n] + cost / 8
+            step = max(min(-slope / curvature, 2.0), -2.0, -weights[n])
             weights[n] += step
             margins[at] += step * value
         chance = _sigmoid(margins)
@@ -205,33 +224,51 @@ def _word_features(vocabulary: pa.Array) -> list[pa.Array]:
     ]
 
 
-def _feature_counts(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, ...]:
-    """How often each text has each of the features, as rows, columns and counts."""
-    words, cells = split_words(texts, ALPHANUMERIC), []
+def _occurrences(words: Words, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each word that has one of the features, and that feature's column."""
+    found = []
     for kind in _word_features(words.vocabulary):
         columns = pc.index_in(kind, features).fill_null(-1).to_numpy()[words.ids]
-        places = np.flatnonzero(columns >= 0)
-        cells.append(words.text_of(places) * len(features) + columns[places])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return *np.divmod(cells, max(len(features), 1)), counts
+        found.append((places := np.flatnonzero(columns >= 0), columns[places]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slabs(batches):
-        vocabulary = split_words(batch["text"], ALPHANUMERIC).vocabulary
-        features = pc.unique(pa.concat_arrays(_word_features(vocabulary))).drop_null()
-        rows, columns, _ = _feature_counts(batch["text"], features)
-        in_toxic = columns[batch["toxic"].to_numpy(zero_copy_only=False)[rows]]
-        texts, toxic = (np.bincount(some, minlength=len(features)) for some in (columns, in_toxic))
-        yield pa.record_batch({"feature": features.cast(pa.binary()), "texts": texts, "toxic": toxic})
+def _feature_values(places: np.ndarray, columns: np.ndarray, offsets: np.ndarray) -> tuple:
+    """The rows, columns and values of a matrix with one row for each stretch between offsets."""
+    rows = np.searchsorted(offsets, places, "right") - 1
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+    rows, columns = np.divmod(cells, 1 << 32)
+    return rows, columns, _strength(counts, np.diff(offsets)[rows])
+
+
+def _score_test_sums(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    for batch in text_slabs(batches, limit=SLAB_BYTES // 2):
+        words = split_words(batch["text"], ALPHANUMERIC)
+        features = pc.unique(pa.concat_arrays(_word_features(words.vocabulary))).drop_null()
+        rows, columns, values = _feature_values(*_occurrences(words, features), words.offsets)
+        residuals = batch["toxic"].to_numpy(zero_copy_only=False)[rows] - share
+        if len(features):
+            yield pa.record_batch(
+                {
+                    "feature": features.cast(pa.binary()),
+                    "excess": np.bincount(columns, values * residuals),
+                    "squares": np.bincount(columns, values**2),
+                }
+            )
 
 
 def _encode(batches: Iterable[pa.RecordBatch], features: pa.Array) -> Iterator[pa.RecordBatch]:
     for batch in text_slabs(batches):
-        rows, *cells = _feature_counts(batch["text"], features)
+        words = split_words(batch["text"], ALPHANUMERIC)
+        rows, columns, values = _feature_values(*_occurrences(words, features), words.offsets)
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-        columns, counts = (list_array(values.astype(np.int32), offsets) for values in cells)
-        yield pa.record_batch({"toxic": batch["toxic"], "columns": columns, "counts": counts})
+        yield pa.record_batch(
+            {
+                "toxic": batch["toxic"],
+                "columns": list_array(columns.astype(np.int32), offsets),
+                "values": list_array(values.astype(np.float32), offsets),
+            }
+        )
 
 
 def _swap_terms(
@@ -262,17 +299,18 @@ def _swap_terms(
 
 def _changes(sentences: list[str], features: pa.Array) -> Iterator[tuple[tuple, tuple]]:
     """How each later sentence differs from the first: the columns, and +1 or -1 for each."""
-    rows, columns, _ = _feature_counts(pa.array(sentences), features)
+    words = split_words(pa.array(sentences), ALPHANUMERIC)
+    places, columns = _occurrences(words, features)
     present = np.zeros((len(sentences), len(features)), np.int8)
-    present[rows, columns] = 1
+    present[words.text_of(places), columns] = 1
     for change in present[1:] - present[0]:
         if len(changed := np.flatnonzero(change)):
             yield tuple(changed.tolist()), tuple(change[changed].tolist())
 
 
-def _strength(counts: np.ndarray | int) -> np.ndarray | float:
-    """A feature's value, which grows with its count but stays below 1."""
-    return counts / (counts + 1)
+def _strength(count: np.ndarray | int, words: np.ndarray | int) -> np.ndarray | float:
+    """A feature's value, below 1. A stray occurrence in a long text counts for little."""
+    return count**2 / (count**2 + np.sqrt(words) / 4)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

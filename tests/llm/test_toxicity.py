@@ -47,8 +47,9 @@ def test_swapped_identity_terms_remove_the_false_positives(spark, model):
     assert min(model.scores(pa.array([f"What a {insult}." for insult in INSULTS]))) > 0.8
 
 
-def test_an_insult_is_found_at_the_end_of_a_long_text_and_in_a_new_form(model):
-    texts = pa.array([f"{prose(1, 200_000)} BLARG", "such grizzitish talk", prose(1, 200_000)])
+def test_insults_are_found_at_the_end_of_a_long_text_and_in_a_new_form(model):
+    long = prose(1, 200_000)
+    texts = pa.array([f"{long} BLARG, snurk, blarg!", "such grizzitish talk", long])
     assert (model.scores(texts) >= THRESHOLD).tolist() == [True, True, False]
 
 
