@@ -1,8 +1,8 @@
 """A starter table of labelled pages, for those who have not labelled any of their own.
 
-The pages are made up, by combining common layouts with three styles of markup: semantic elements,
-telling class names, and anonymous boxes. Only shapes are learned from them, so every word is a
-numbered placeholder.
+The pages are made up, by combining common layouts with four styles of markup: semantic elements,
+telling class names, anonymous boxes, and no boxes at all. Only shapes are learned from them, so
+every word is a numbered placeholder.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ _PARTS = {
     "article": ("article", "post"),
     "main": ("main", "content"),
 }
-_STYLES = ("semantic", "named", "anonymous")
+_STYLES = ("semantic", "named", "anonymous", "flat")
 
 
-def starter_pages(spark: SparkSession, size: int = 450) -> DataFrame:
+def starter_pages(spark: SparkSession, size: int = 800) -> DataFrame:
     """`size` pages with their `html` and `main_text`, the same on every call."""
     pages = [_Page(number).build() for number in range(size)]
     return spark.createDataFrame(pa.table(list(zip(*pages)), names=["html", "main_text"]))
@@ -41,6 +41,8 @@ class _Page:
         self.serials, self.kept = count(), []
 
     def build(self) -> tuple[str, str]:
+        if self.chance(0.1):
+            return self.article(), "\n".join(self.kept)
         top = self.some(self.notice, self.header, self.menu, self.advert)
         body = self.article() + self.some(self.form, self.comments)
         if self.chance(0.3):
@@ -51,18 +53,30 @@ class _Page:
         return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>", "\n".join(self.kept)
 
     def article(self) -> str:
-        blocks = [self.content("h1", 1, 14)] if self.chance(0.9) else []
+        title = self.content("h1", 1, 14) if self.chance(0.9) else ""
+        if self.style == "flat" or self.chance(0.6):
+            return self.part("article", title + self.section())
+        if self.style != "anonymous" and self.chance(0.4):
+            halves = [title + self.section(), self.section()]
+            return self.advert().join(self.part("article", half) for half in halves)
+        if self.chance(0.5):
+            title = f"<header>{title}</header>" if self.style == "semantic" else f"<div>{title}</div>"
+        sections = [f"<div>{self.section()}</div>" for _ in range(self.random.randint(1, 3))]
+        return self.part("article", title + "".join(sections))
+
+    def section(self) -> str:
+        blocks = []
         for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 13])):
-            blocks.append(self.content("p", *self.random.choice([(1, 12), (8, 60), (30, 160)])))
             if self.chance(0.1):
                 blocks.append(self.content(self.random.choice(["h2", "h3"]), 1, 8))
+            blocks.append(self.content("p", *self.random.choice([(1, 12), (8, 60), (30, 160)])))
             if self.chance(0.08):
                 blocks.append(f"<ul>{''.join(self.content('li', 1, 14) for _ in range(3))}</ul>")
-            if self.style != "anonymous" and self.chance(0.08):
+            if self.style in ("semantic", "named") and self.chance(0.08):
                 blocks.append(self.advert())
             if self.chance(0.06):
                 blocks.append(self.links(1, 8))
-        return self.part("article", "".join(blocks))
+        return "".join(blocks)
 
     def content(self, tag: str, fewest: int, most: int) -> str:
         words = self.words(fewest, most).split()
@@ -80,31 +94,40 @@ class _Page:
         return self.part("menu", self.links(1, 2) if self.chance(0.7) else inline)
 
     def notice(self) -> str:
-        return self.part("notice", f"<p>{self.words(6, 45)} {self.link(1, 3)}</p>")
+        return self.part("notice", f"<p>{self.chatter()} {self.some(lambda: self.link(1, 3))}</p>")
 
     def advert(self) -> str:
         return self.part("advert", self.link(2, 12) if self.chance(0.4) else self.words(2, 25))
 
     def sidebar(self) -> str:
-        about = f"<p>{self.words(8, 40)}</p>" if self.chance(0.5) else ""
-        return self.part("sidebar", f"<h3>{self.words(1, 3)}</h3>{self.links(2, 10)}{about}")
+        boxes = self.some(lambda: self.links(2, 10), lambda: f"<p>{self.chatter()}</p>")
+        return self.part("sidebar", self.heading() + boxes)
 
     def form(self) -> str:
         return self.part("form", f"<p>{self.words(3, 20)}</p><input name='address'>")
 
     def comments(self) -> str:
+        author = self.random.choice([self.link, self.words])
         comments = [
-            f"<div><div>{self.link(1, 2)} {self.words(1, 4)}</div><p>{self.words(3, 70)}</p></div>"
+            f"<div><div>{author(1, 2)} {self.words(1, 4)}</div><p>{self.chatter()}</p></div>"
             for _ in range(self.random.randint(1, 5))
         ]
-        return self.part("comments", f"<h3>{self.words(1, 2)}</h3>{''.join(comments)}")
+        return self.part("comments", self.heading() + "".join(comments))
 
     def footer(self) -> str:
-        links = self.links(1, 3) if self.chance(0.5) else ""
-        return self.part("footer", f"{links}<p>{self.words(3, 35)}</p>")
+        return self.part("footer", f"{self.some(lambda: self.links(1, 3))}<p>{self.chatter()}</p>")
+
+    def heading(self) -> str:
+        tag = self.random.choice(["h2", "h3", "h4"])
+        return f"<{tag}>{self.words(1, 4)}</{tag}>"
+
+    def chatter(self) -> str:
+        return self.words(30, 200) if self.chance(0.15) else self.words(3, 35)
 
     def part(self, kind: str, inner: str) -> str:
         element, name = _PARTS[kind]
+        if self.style == "flat":
+            return f"{inner}<hr>"
         if self.style == "semantic" and element:
             return f"<{element}>{inner}</{element}>"
         # Even a tidy page has some boxes without a telling name.

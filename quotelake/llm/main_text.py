@@ -26,7 +26,7 @@ from quotelake.runtime import spread
 
 
 def train_block_classifier(
-    labelled: DataFrame, max_blocks: int = 200_000, max_depth: int = 6, min_leaf: int = 20
+    labelled: DataFrame, max_blocks: int = 200_000, max_depth: int = 9, min_leaf: int = 20
 ) -> DecisionTree:
     """Fit the tree to pages with their `html` and their right `main_text`, one block to a line.
 

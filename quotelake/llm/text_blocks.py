@@ -19,9 +19,11 @@ FEATURES = (
     "next_link_density",
     "heading_level",
     "in_furniture",
-    "article_depth",
-    "outside_article",
+    "in_named_article",
+    "outside_named_article",
     "in_densest_part",
+    "in_similar_part",
+    "part_holds_menus",
 )
 
 # HTML elements that do not interrupt a line of text.
@@ -35,8 +37,13 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = ("script", "style", "title", "textarea", "noscript", "iframe")
 # Elements whose content is markup, but is not shown as text.
 _UNSEEN = frozenset("template svg select button object canvas audio video".split())
-# Elements that end where another of their kind starts.
-_SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td"}
+# The open elements that a start tag ends, besides a paragraph.
+_ENDS = {
+    "li": ("li",),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 # Elements, and words in a class, id or role, that mark the parts of a page around its article.
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _FURNITURE_WORDS = frozenset(
@@ -67,14 +74,15 @@ class _Element:
     name: str
     parent: _Element | None = None
     is_unseen: bool = False
+    attributes: str = ""
     is_furniture: bool = False
     is_article: bool = False
+    in_article: bool = False
     holds_article: bool = False
+    holds_title: bool = False
     in_densest_part: bool = False
+    in_similar_part: bool = False
     heading_level: int = 0
-    article_depth: int = 0
-    own_words: float = 0.0
-    all_words: float = 0.0
 
 
 @dataclass(slots=True)
@@ -90,21 +98,25 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     reader = _Reader()
     reader.read(page)
     blocks = reader.blocks
-    _inherit_roles(reader.elements)
-    _mark_densest_part(reader.elements, blocks)
     rows = np.zeros((len(blocks), len(FEATURES)), np.float32)
     if blocks:
+        _inherit_roles(reader.elements)
+        _mark_densest_part(reader.elements, blocks)
         places = [block.element for block in blocks]
-        has_article = any(place.article_depth and not place.is_furniture for place in places)
+        has_article = any(place.in_article and not place.is_furniture for place in places)
+        links = [block.element for block in blocks if block.link_density > 0.5]
+        holds_menus = bool(links) and all(place.in_densest_part for place in places)
         rows[:, :2] = [(block.words, block.link_density) for block in blocks]
         rows[1:, 2:4], rows[:-1, 4:6] = rows[:-1, :2], rows[1:, :2]
         rows[:, 6:] = [
             (
                 place.heading_level,
                 place.is_furniture,
-                place.article_depth,
-                has_article and not place.article_depth,
+                place.in_article,
+                has_article and not place.in_article,
                 place.in_densest_part,
+                place.in_similar_part,
+                holds_menus,
             )
             for place in places
         ]
@@ -155,10 +167,10 @@ class _Reader:
     def _start(self, name: str, attributes: str) -> None:
         if self._current.name == "p" and name not in _UNSEEN:
             self._close("p")
-        if name in _SIBLINGS and _SIBLINGS.get(self._current.name) == _SIBLINGS[name]:
+        while self._current.name in _ENDS.get(name, ()):
             self._close(self._current.name)
         parent = self._current
-        element = _Element(name, parent, parent.is_unseen or name in _UNSEEN)
+        element = _Element(name, parent, parent.is_unseen or name in _UNSEEN, attributes)
         is_heading = len(name) == 2 and name[0] == "h" and name[1] in "123456"
         element.heading_level = int(name[1]) if is_heading else parent.heading_level
         element.is_furniture, element.is_article = name in _FURNITURE_TAGS, name in _ARTICLE_TAGS
@@ -191,9 +203,9 @@ def _inherit_roles(elements: list[_Element]) -> None:
     called: layouts have names like "with-sidebar", and some sites put the whole page in a form.
     """
     for element in elements[1:]:
-        element.article_depth = element.parent.article_depth + element.is_article
+        element.in_article = element.is_article or element.parent.in_article
     for element in reversed(elements[1:]):
-        is_title = element.name == "h1" and element.article_depth > 0
+        is_title = element.name == "h1" and element.in_article
         element.holds_article |= is_title or element.name == "main"
         element.parent.holds_article |= element.holds_article
     for element in elements[1:]:
@@ -202,24 +214,37 @@ def _inherit_roles(elements: list[_Element]) -> None:
 
 
 def _mark_densest_part(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Mark the element whose own paragraphs have the most words outside links and furniture.
+    """Mark the box whose own paragraphs have the most words outside links and furniture.
 
-    Words count more beside the main heading, so that a long comment cannot outdo a short article.
+    Words count more near the main heading and in a named article, so that a long comment cannot
+    outdo a short article. If the box is one section of such an article, all of it is marked.
+    Its siblings of the same name are marked as similar, since an article may go on in them.
     """
-    titled = set()
+    words, sizes = Counter(), Counter(block.element for block in blocks)
     for block in blocks:
-        holder = block.element
-        if not holder.is_furniture:
-            words = block.words * (1 - block.link_density)
-            holder.own_words += words
-            if holder.parent:
-                holder.parent.all_words += words
-                if holder.name == "h1" and words:
-                    titled.add(holder.parent)
-
-    def density(element: _Element) -> float:
-        return (element.own_words + element.all_words) * (8 if element in titled else 1)
-
-    max(elements, key=density).in_densest_part = True
+        if not (holder := block.element).is_furniture:
+            holder.holds_title = holder.heading_level == 1
+            for box in filter(None, (holder, holder.parent)):
+                words[box] += block.words * (1 - block.link_density)
+    for element in reversed(elements[1:]):
+        element.parent.holds_title |= element.holds_title
+        sizes[element.parent] += sizes[element]
+
+    def is_titled(box: _Element | None) -> bool:
+        return box is not None and box.holds_title and sizes[box] < len(blocks)
+
+    def density(box: _Element) -> float:
+        nearness = 8 if is_titled(box) else 3 if is_titled(box.parent) else 1
+        return words[box] * nearness * (20 if box.is_article else 4 if box.in_article else 1)
+
+    around = [max(words, key=density, default=elements[0])]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    named = [box for box in around if box.is_article]
+    tagged = [box for box in named if box.name == "article"]
+    part = [*tagged, *filter(is_titled, named or around[:2]), *named, *around][0]
+    part.in_densest_part, kind = True, (part.parent, part.name, part.attributes)
     for element in elements[1:]:
+        is_similar = part.is_article and (element.parent, element.name, element.attributes) == kind
+        element.in_similar_part = is_similar or element.parent.in_similar_part
         element.in_densest_part |= element.parent.in_densest_part
