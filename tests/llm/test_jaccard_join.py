@@ -105,7 +105,7 @@ def test_unlikely_candidates_never_reach_verification():
     texts = [f"{prose(4, 30)} {prose(seed, 40)}" for seed in range(100, 150)]
     texts.append(edited(texts[7], 0, 1))
     zeros = [0] * len(texts)
-    tile = {"band": zeros, "bucket": zeros, "tile": zeros, "side": [1] * len(texts)}
+    tile = {"band": zeros, "bucket": zeros, "tile": zeros, "side": [minhash.BOTH] * len(texts)}
     batch = pa.record_batch(tile | {"node": range(len(texts)), "text": texts})
     pruned = pa.Table.from_batches(minhash.prune(minhash.sign([batch], Matching()), Matching()))
     assert pruned.select(["node", "partners"]).to_pydict() == {"node": [7, 50], "partners": [[50], []]}
