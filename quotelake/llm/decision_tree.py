@@ -17,6 +17,11 @@ class DecisionTree:
     at_most: DecisionTree | None = None
     above: DecisionTree | None = None
 
+    @property
+    def tests(self) -> int:
+        """The number of inner nodes."""
+        return 0 if self.feature is None else 1 + self.at_most.tests + self.above.tests
+
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The verdict for each row of features."""
         verdicts = np.full(len(rows), self.verdict)
@@ -30,8 +35,9 @@ class DecisionTree:
 def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> DecisionTree:
     """Grow a tree by always taking the split that lowers the Gini impurity most.
 
-    Leaves have at least `min_leaf` rows. A tie between labels gives true, as does an empty table,
-    and a tie between splits goes to the earlier feature.
+    Leaves have at least `min_leaf` rows, and a subtree is pruned unless it also puts that many
+    rows right for each of its tests. A tie between labels gives true, as does an empty table, and
+    a tie between splits goes to the earlier feature.
     """
     verdict = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
@@ -43,7 +49,9 @@ def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
         return DecisionTree(verdict)
     low = rows[:, feature] <= threshold
     sides = [fit_tree(rows[side], labels[side], max_depth - 1, min_leaf) for side in (low, ~low)]
-    return sides[0] if sides[0] == sides[1] else DecisionTree(verdict, feature, threshold, *sides)
+    grown = DecisionTree(verdict, feature, threshold, *sides)
+    put_right = (grown.predict(rows) == labels).sum() - (labels == verdict).sum()
+    return grown if put_right >= min_leaf * grown.tests else DecisionTree(verdict)
 
 
 def _best_split(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:

@@ -53,12 +53,12 @@ class _Page:
         return f"<html><body>{top}{''.join(columns)}{bottom}</body></html>", "\n".join(self.kept)
 
     def article(self) -> str:
-        title = self.content("h1", 1, 14) if self.chance(0.9) else ""
+        title = self.content("h1", 1, 14) if self.chance(0.75) else ""
         if self.style == "flat" or self.chance(0.6):
             return self.part("article", title + self.section())
         if self.style != "anonymous" and self.chance(0.4):
             halves = [title + self.section(), self.section()]
-            return self.advert().join(self.part("article", half) for half in halves)
+            return self.advert().join(f"<div class='story'>{half}</div>" for half in halves)
         if self.chance(0.5):
             title = f"<header>{title}</header>" if self.style == "semantic" else f"<div>{title}</div>"
         sections = [f"<div>{self.section()}</div>" for _ in range(self.random.randint(1, 3))]
@@ -128,11 +128,12 @@ class _Page:
         element, name = _PARTS[kind]
         if self.style == "flat":
             return f"{inner}<hr>"
+        # Even a tidy page has some boxes without a telling name.
+        if self.style == "anonymous" or (kind != "advert" and self.chance(0.25)):
+            return f"<div class='box'>{inner}</div>"
         if self.style == "semantic" and element:
             return f"<{element}>{inner}</{element}>"
-        # Even a tidy page has some boxes without a telling name.
-        unnamed = self.style == "anonymous" or (kind != "advert" and self.chance(0.2))
-        return f"<div class='{'box' if unnamed else name}'>{inner}</div>"
+        return f"<div class='{name}'>{inner}</div>"
 
     def some(self, *parts) -> str:
         return "".join(part() for part in parts if self.chance(0.65))

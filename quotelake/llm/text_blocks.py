@@ -24,6 +24,7 @@ FEATURES = (
     "in_densest_part",
     "in_similar_part",
     "part_holds_menus",
+    "part_is_announced",
 )
 
 # HTML elements that do not interrupt a line of text.
@@ -101,7 +102,7 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     rows = np.zeros((len(blocks), len(FEATURES)), np.float32)
     if blocks:
         _inherit_roles(reader.elements)
-        _mark_densest_part(reader.elements, blocks)
+        part = _mark_densest_part(reader.elements, blocks)
         places = [block.element for block in blocks]
         has_article = any(place.in_article and not place.is_furniture for place in places)
         links = [block.element for block in blocks if block.link_density > 0.5]
@@ -117,6 +118,7 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
                 place.in_densest_part,
                 place.in_similar_part,
                 holds_menus,
+                part.is_article or part.holds_title,
             )
             for place in places
         ]
@@ -213,7 +215,7 @@ def _inherit_roles(elements: list[_Element]) -> None:
         element.is_furniture = own or element.parent.is_furniture
 
 
-def _mark_densest_part(elements: list[_Element], blocks: list[_Block]) -> None:
+def _mark_densest_part(elements: list[_Element], blocks: list[_Block]) -> _Element:
     """Mark the box whose own paragraphs have the most words outside links and furniture.
 
     Words count more near the main heading and in a named article, so that a long comment cannot
@@ -248,3 +250,4 @@ def _mark_densest_part(elements: list[_Element], blocks: list[_Block]) -> None:
         is_similar = part.is_article and (element.parent, element.name, element.attributes) == kind
         element.in_similar_part = is_similar or element.parent.in_similar_part
         element.in_densest_part |= element.parent.in_densest_part
+    return part
