@@ -33,7 +33,7 @@ def row_key() -> Column:
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark frees each action's shuffle files as soon as the action ends."""
+    """Spark frees the shuffle files of frames made in the block as soon as their action ends."""
     return session_settings(
         spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     )
@@ -42,4 +42,4 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, and free the shuffles that made them."""
     with short_lived_shuffles(rows.sparkSession):
-        return freeze(rows)
+        return freeze(rows.select("*"))
