@@ -3,32 +3,44 @@
 Some operators need, for every word of the corpus, an aggregate over all other occurrences of the
 phrase around it. One shuffled row per word would be many times larger than the corpus. So the
 documents are grouped into chunks of a few megabytes, and each chunk merges its own repeats and
-sends the rest as packed arrays, one per hash bucket. A key then reaches its bucket at most once
+sends the rest as packed arrays, one per range of hashes. A key then reaches its range at most once
 per chunk, however frequent it is, and the reply needs no keys, as it keeps their order.
+
+A large corpus has so many ranges that these arrays would be tiny. As in a tree aggregation, they
+then pass through intermediate groups, which merge them and cut them into narrower ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import SLAB_BYTES, binary_array, offsets_of, owners_of, run_starts
 from quotelake.runtime import shuffle_partitions
 
-_PARCELS = "chunk long, bucket long, size long, keys binary, values binary"
-_REPLIES = "chunk long, bucket long, size long, values binary"
-_CHUNKS_PER_BUCKET = 2
+# No group sends to more than this many others. One step serves 32 GB of text, and two 128 TB.
+FAN_OUT = 4096
+
+_CHUNKS_PER_RANGE = 2
+_CHUNKS_PER_TASK = 8
+_REPLIES = "sender int, receiver int, size long, values binary"
+_PARCELS = f"{_REPLIES}, keys binary, hashes binary"
+
+# Merges the values between the given starts, as `reduceat` does. It must be associative.
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Offer(NamedTuple):
     """What one chunk contributes: an integer value for each of its distinct keys.
 
-    `hashes` are 64 bits wide, ascend, and choose the bucket. Within it, `keys` are compared.
+    `hashes` are 64 bits wide, ascend, and choose the range. Within it, `keys` are compared.
     """
 
     hashes: np.ndarray
@@ -46,74 +58,115 @@ class Chunks:
     def __init__(self, rows: DataFrame, chunk_bytes: int = SLAB_BYTES):
         spark = rows.sparkSession
         size = rows.agg(F.sum(F.octet_length("text") + F.lit(16))).first()[0] or 0
-        self.count = max(size // chunk_bytes + 1, spark.sparkContext.defaultParallelism)
-        chunk = F.pmod(F.xxhash64(*rows.columns), F.lit(self.count))
-        # Every pass of a query reads this one shuffle.
-        tasks = min(self.count, max(shuffle_partitions(spark), self.count // 8))
-        self._tasks, self._rows = tasks, rows.withColumn("chunk", chunk).repartition(tasks, "chunk")
+        count = max(size // chunk_bytes + 1, spark.sparkContext.defaultParallelism)
+        self._tasks = min(count, max(shuffle_partitions(spark), count // _CHUNKS_PER_TASK))
+        self._ranges = _ranges_by_step(count // _CHUNKS_PER_RANGE + 1)
+        chunk = F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int")
+        # All passes of one query read the same shuffle.
+        self._chunks = self._grouped(rows.withColumn("chunk", chunk), "chunk")
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *replies: DataFrame) -> DataFrame:
         """Call `work` on each chunk, with one array for each result of `pool` in `replies`."""
-        grouped = self._rows.groupBy("chunk")
         if not replies:
-            return grouped.applyInArrow(lambda chunk: work(chunk), schema)
-        numbered = [reply.withColumn("number", F.lit(n)) for n, reply in enumerate(replies)]
-        mail, numbers = numbered[0], range(len(replies))
-        for more in numbered[1:]:
-            mail = mail.unionByName(more)
-
-        def with_replies(chunk, parcels):
-            parcels = parcels.sort_by("bucket")
-            number = parcels["number"].to_numpy()
-            return work(chunk, *(_unpack(parcels.filter(number == n), "values") for n in numbers))
-
-        mail = mail.repartition(self._tasks, "chunk").groupBy("chunk")
-        return grouped.cogroup(mail).applyInArrow(with_replies, schema)
-
-    def pool(
-        self,
-        offer: Callable[..., Offer],
-        merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        *replies: DataFrame,
-    ) -> DataFrame:
-        """Merge the values that all chunks offer for a key, and reply to each with the result.
-
-        `merge` gets the values, sorted by key, and the start of each key's run, as `reduceat` does.
-        """
-        buckets = self.count // _CHUNKS_PER_BUCKET + 1
+            return self._chunks.applyInArrow(lambda chunk: work(chunk), schema)
+        numbers = range(len(replies))
+        numbered = [reply.withColumn("number", F.lit(n)) for n, reply in zip(numbers, replies)]
 
-        def send(chunk, *earlier):
-            return _parcels(chunk["chunk"][0].as_py(), offer(chunk, *earlier), buckets)
+        def with_replies(chunk, mail):
+            number = mail["number"].to_numpy()
+            return work(chunk, *(_answers(mail.filter(number == n)) for n in numbers))
 
-        parcels = self.apply(send, _PARCELS, *replies).repartition(self._tasks, "bucket")
-        return parcels.groupBy("bucket").applyInArrow(lambda rows: _reply(rows, merge), _REPLIES)
+        mail = self._grouped(reduce(DataFrame.unionByName, numbered), "sender")
+        return self._chunks.cogroup(mail).applyInArrow(with_replies, schema)
 
+    def pool(self, offer: Callable[..., Offer], merge: Merge, *replies: DataFrame) -> DataFrame:
+        """Merge the values that all chunks offer for a key, and reply to each with the result."""
+        ranges = self._ranges
 
-def _parcels(chunk: int, offer: Offer, buckets: int) -> pa.Table:
-    half = np.uint64(32)
-    bucket = ((offer.hashes >> half) * np.uint64(buckets) >> half).astype(np.int64)
-    starts = run_starts(bucket)
-    offsets = np.append(starts, len(bucket))
+        def send(chunk, *earlier):
+            return _parcels(chunk["chunk"][0].as_py(), offer(chunk, *earlier), ranges)
+
+        return self._reply_to(self.apply(send, _PARCELS, *replies), merge, ranges[1:])
+
+    def _reply_to(self, parcels: DataFrame, merge: Merge, ranges: Sequence[int]) -> DataFrame:
+        """Answer parcels, if need be after passing them on through narrower `ranges`."""
+
+        def settle(rows):
+            inbox = _Inbox(rows)
+            return inbox.replies(inbox.merged(merge).values)
+
+        def pass_on(rows):
+            return _parcels(rows["receiver"][0].as_py(), _Inbox(rows).merged(merge), ranges)
+
+        def pass_back(rows, mail):
+            return _Inbox(rows).replies(_answers(mail))
+
+        received = self._grouped(parcels, "receiver")
+        if not ranges:
+            return received.applyInArrow(settle, _REPLIES)
+        answered = self._reply_to(received.applyInArrow(pass_on, _PARCELS), merge, ranges[1:])
+        return received.cogroup(self._grouped(answered, "sender")).applyInArrow(pass_back, _REPLIES)
+
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Groups are alike in size and numbered densely, so they are dealt out, not hashed."""
+        return rows.repartitionById(self._tasks, number).groupBy(number)
+
+
+class _Inbox:
+    """The parcels that one group has received, sorted by key."""
+
+    def __init__(self, parcels: pa.Table):
+        self.parcels, self.keys = parcels, _unpack(parcels, "keys")
+        if parcels["hashes"].null_count:
+            self.hashes, self.order = self.keys, np.argsort(self.keys)
+        else:
+            self.hashes = _unpack(parcels, "hashes").view(np.uint64)
+            self.order = np.lexsort((self.keys, self.hashes))
+        self.starts = run_starts(self.hashes[self.order], self.keys[self.order])
+
+    def merged(self, merge: Merge) -> Offer:
+        """Each distinct key with its merged values."""
+        values, first = _unpack(self.parcels, "values")[self.order], self.order[self.starts]
+        return Offer(self.hashes[first], _narrow(self.keys[first]), merge(values, self.starts))
+
+    def replies(self, results: np.ndarray) -> pa.Table:
+        """For each parcel the results of its keys, given those of the distinct keys."""
+        results = _narrow(results)
+        answers = np.empty(len(self.keys), results.dtype)
+        answers[self.order] = results[owners_of(np.diff(self.starts, append=len(self.keys)))]
+        packed = _pack(answers, offsets_of(self.parcels["size"].to_numpy()))
+        return self.parcels.select(["sender", "receiver", "size"]).append_column("values", packed)
+
+
+def _ranges_by_step(wanted: int) -> list[int]:
+    """Into how many ranges the hashes are cut after each step, to end with about `wanted`."""
+    steps = max(math.ceil(math.log(wanted, FAN_OUT)), 1)
+    return [math.ceil(wanted ** (1 / steps)) ** step for step in range(1, steps + 1)]
+
+
+def _parcels(sender: int, offer: Offer, ranges: Sequence[int]) -> pa.Table:
+    """An offer cut by range. Before the last step, only neighbouring senders share receivers."""
+    count, is_last, half = ranges[0], len(ranges) == 1, np.uint64(32)
+    range_of = (offer.hashes >> half) * np.uint64(count) >> half
+    starts = run_starts(range_of)
+    offsets = np.append(starts, len(range_of))
+    first_receiver = 0 if is_last else sender - sender % count
+    hashes = pa.nulls(len(starts), pa.binary()) if is_last else _pack(offer.hashes, offsets)
     return pa.table(
         {
-            "chunk": np.full(len(starts), chunk),
-            "bucket": bucket[starts],
+            "sender": np.full(len(starts), sender, np.int32),
+            "receiver": first_receiver + range_of[starts].astype(np.int32),
             "size": np.diff(offsets),
-            "keys": _pack(offer.keys, offsets),
             "values": _pack(_narrow(offer.values), offsets),
+            "keys": _pack(offer.keys, offsets),
+            "hashes": hashes,
         }
     )
 
 
-def _reply(parcels: pa.Table, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
-    keys = _unpack(parcels, "keys")
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    merged = _narrow(merge(_unpack(parcels, "values")[order], starts))
-    answers = np.empty(len(keys), merged.dtype)
-    answers[order] = merged[owners_of(np.diff(starts, append=len(keys)))]
-    packed = _pack(answers, offsets_of(parcels["size"].to_numpy()))
-    return parcels.select(["chunk", "bucket", "size"]).append_column("values", packed)
+def _answers(replies: pa.Table) -> np.ndarray:
+    """The results for one sender, in the order of its offer."""
+    return _unpack(replies.sort_by("receiver"), "values")
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

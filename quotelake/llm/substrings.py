@@ -11,6 +11,8 @@ documents costs no more than as many different ones.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,9 +35,14 @@ _SCHEMA = (
     "repeats array<struct<start: long, length: long, source_id: long>>"
 )
 _LAST_ID = np.iinfo(np.int64).max
+# A short window is a hit if it is an indexed block somewhere, and also occurs somewhere else.
+_INDEXED, _REPEATED = 1, 2
+_HIT = _INDEXED | _REPEATED
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, chunk_bytes: int = SLAB_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = 13, chunk_bytes: int = SLAB_BYTES
+) -> DataFrame:
     """Cut each run of at least `min_words` words that a document with a smaller id also has.
 
     Words are separated by ASCII white space and compared as they are, always on the input.
@@ -50,19 +57,18 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, chunk_bytes: int = SLAB
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
     chunks = Chunks(docs.select(long_id(), text_or_empty()), chunk_bytes)
-    hits = materialize(chunks.pool(lambda rows: _Chunk(rows, min_words).probes(), _is_hit))
+    read = partial(_Chunk, min_words=min_words)
+    probed = materialize(chunks.pool(lambda rows: read(rows).probes(), _merge_sightings))
     sources = chunks.pool(
-        lambda rows, hit: _Chunk(rows, min_words).extensions(hit), np.minimum.reduceat, hits
-    )
-    return chunks.apply(
-        lambda rows, hit, source: _Chunk(rows, min_words).cut(hit, source), _SCHEMA, hits, sources
+        lambda rows, flags: read(rows).extensions(flags), np.minimum.reduceat, probed
     )
+    return chunks.apply(lambda rows, *replies: read(rows).cut(*replies), _SCHEMA, probed, sources)
 
 
-def _is_hit(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether a window is an indexed block somewhere, and also occurs somewhere else."""
-    indexed = np.bitwise_or.reduceat(values & 1, starts) == 1
-    return indexed & (np.add.reduceat(values >> 1, starts) > 1)
+def _merge_sightings(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A window has every flag that it has anywhere, and is repeated if several senders have it."""
+    senders = np.diff(starts, append=len(flags))
+    return np.bitwise_or.reduceat(flags, starts) | (senders > 1) * _REPEATED
 
 
 class _Chunk:
@@ -78,28 +84,28 @@ class _Chunk:
         self.anchors, self.anchor_of = np.unique(rolling, return_inverse=True)
 
     def probes(self) -> Offer:
-        """Each distinct short window: how often it occurs, up to twice, and if it is a block.
+        """Each distinct short window: whether it is a block here, and whether it repeats here.
 
         Half of the hash is enough here, since a false hit only leads to a needless extension.
         """
         windows = np.maximum(self.words.counts - self.block + 1, 0)
         is_block = (self.starts - np.repeat(self.words.offsets[:-1], windows)) % self.block == 0
-        values = np.minimum(np.bincount(self.anchor_of), 2) << 1
-        values[self.anchor_of[is_block]] |= 1
+        values = (np.bincount(self.anchor_of) > 1) * _REPEATED
+        values[self.anchor_of[is_block]] |= _INDEXED
         return Offer(self.anchors, self.anchors.astype(np.uint32), values)
 
-    def extensions(self, hit: np.ndarray) -> Offer:
+    def extensions(self, flags: np.ndarray) -> Offer:
         """Each distinct stretch around a hit, under two hashes, with its earliest document."""
-        starts, stretches, stretch_of = self._extend(hit)
+        starts, stretches, stretch_of = self._extend(flags)
         earliest = np.full(len(stretches), _LAST_ID)
         np.minimum.at(earliest, stretch_of, self.doc_ids[self.words.text_of(starts)])
         example = np.empty(len(stretches), np.int64)
         example[stretch_of] = starts
         return Offer(stretches, window_hashes(self.hashes, example, self.width, seed=1), earliest)
 
-    def cut(self, hit: np.ndarray, earliest: np.ndarray) -> pa.Table:
+    def cut(self, flags: np.ndarray, earliest: np.ndarray) -> pa.Table:
         """The documents without the stretches that an earlier one has."""
-        starts, _, stretch_of = self._extend(hit)
+        starts, _, stretch_of = self._extend(flags)
         owners, sources = self.words.text_of(starts), earliest[stretch_of]
         repeated = sources < self.doc_ids[owners]
         starts, owners, sources = starts[repeated], owners[repeated], sources[repeated]
@@ -114,9 +120,9 @@ class _Chunk:
             }
         )
 
-    def _extend(self, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _extend(self, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where stretches that hold a hit start, their distinct hashes, and which each has."""
-        hits = self.starts[hit[self.anchor_of] == 1]
+        hits = self.starts[flags[self.anchor_of] == _HIT]
         leftmost = np.maximum(hits - (self.width - self.block), 0)
         starts = self.words.window_starts(self.width)
         starts = starts[covered(leftmost, hits + 1, len(self.hashes))[starts]]
