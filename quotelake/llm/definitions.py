@@ -68,7 +68,7 @@ repeated AS (
 removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 13)) AS place FROM repeated),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts)
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
     ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )

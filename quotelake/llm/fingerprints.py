@@ -64,10 +64,11 @@ def likeness(one: Column, other: Column) -> Column:
 
     It is exactly 1 for equal fingerprints. Otherwise its standard error is at most 1/8.
     """
+    zero = F.lit(0.0)
 
     def cosine(lanes: Column) -> Column:
         def dot(left: str, right: str) -> Column:
-            return F.aggregate(lanes, F.lit(0.0), lambda sum_, lane: sum_ + lane[left] * lane[right])
+            return F.aggregate(lanes, zero, lambda total, lane: total + lane[left] * lane[right])
 
         return F.try_divide(dot("one", "other"), F.sqrt(dot("one", "one") * dot("other", "other")))
 
@@ -75,7 +76,7 @@ def likeness(one: Column, other: Column) -> Column:
         return F.struct(left.cast("double").alias("one"), right.cast("double").alias("other"))
 
     estimate = _once(F.zip_with(_decode(one), _decode(other), pair), cosine)
-    return F.when(one == other, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)))
+    return F.when(one == other, 1.0).otherwise(F.least(F.greatest(estimate, zero), F.lit(1.0)))
 
 
 def _lane_sums(text: Column) -> Column:

@@ -60,7 +60,8 @@ class _Page:
             halves = [title + self.section(), self.section()]
             return self.advert().join(f"<div class='story'>{half}</div>" for half in halves)
         if self.chance(0.5):
-            title = f"<header>{title}</header>" if self.style == "semantic" else f"<div>{title}</div>"
+            box = "header" if self.style == "semantic" else "div"
+            title = f"<{box}>{title}</{box}>"
         sections = [f"<div>{self.section()}</div>" for _ in range(self.random.randint(1, 3))]
         return self.part("article", title + "".join(sections))
 

@@ -76,9 +76,9 @@ def with_token_masks(examples: DataFrame, tokenizer_path: str | None = None) ->
     The start and end markers get the two ids after the tokenizer's last. Headers and contents are
     tokenized apart, so no token lies partly inside the mask.
     """
-    spark = examples.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
-    schema = f"{examples.schema.toNullable().toDDL()}, input_ids array<int>, loss_mask array<boolean>"
+    tokenizer = share_tokenizer(examples.sparkSession, tokenizer_path)
+    given = examples.schema.toNullable().toDDL()
+    schema = f"{given}, input_ids array<int>, loss_mask array<boolean>"
     headed = examples.withColumn("_headers", F.transform("messages", _header))
     return headed.mapInArrow(lambda batches: _tokenize(batches, tokenizer.value), schema)
 

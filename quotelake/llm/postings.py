@@ -154,7 +154,8 @@ class _Segment:
 
     def _align(self, terms: np.ndarray, phrase: np.ndarray, starts: np.ndarray, slop: int) -> tuple:
         """The candidates whose terms follow in order, in one document, with few words between."""
-        phrase, starts = np.repeat(phrase, slop + 1), (starts[:, None] - np.arange(slop + 1)).ravel()
+        phrase = np.repeat(phrase, slop + 1)
+        starts = (starts[:, None] - np.arange(slop + 1)).ravel()
         real = self._next(terms[phrase, 0], starts) == starts
         coded = np.sort(phrase[real] << _POSITION_BITS | starts[real])
         phrase, starts = np.divmod(coded[run_starts(coded)], 1 << _POSITION_BITS)

@@ -90,7 +90,7 @@ def score_documents(
     return chunks.apply(lambda chunk, totals: read(chunk).scores(totals, tree), _SCORES, counts)
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[np.ndarray, ...]:
     """The ascending hashes of the contexts that may reach `min_share`, and each one's parent.
 
     A batch reports what has half that share in it, so a total is short by less than the other

@@ -160,7 +160,8 @@ def _telling_features(examples: DataFrame, texts: int, toxic: int, limit: int) -
         partial(_score_test_sums, share=share), "feature binary, excess double, squares double"
     )
     deviation = F.sqrt((F.sum("squares") + 0.25) * share * (1 - share))
-    tested = sums.groupBy("feature").agg(F.round(F.sum("excess") / deviation, 6).alias("significance"))
+    significance = F.round(F.sum("excess") / deviation, 6).alias("significance")
+    tested = sums.groupBy("feature").agg(significance)
     telling = tested.where(F.col("significance") >= _LEAST_SIGNIFICANCE)
     return telling.orderBy(F.desc("significance"), "feature").limit(limit).toArrow()
 
@@ -286,7 +287,8 @@ def _swap_terms(
             for sentence in _SENTENCE.findall(text):
                 for term in set(mention.findall(sentence)):
                     around = re.split(rf"\b{re.escape(term)}\b", sentence)
-                    pairs.update(_changes([other.join(around) for other in (term, *terms)], features))
+                    versions = [other.join(around) for other in (term, *terms)]
+                    pairs.update(_changes(versions, features))
     numbers = pa.list_(pa.int32())
     yield pa.record_batch(
         {

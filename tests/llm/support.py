@@ -22,8 +22,8 @@ _LOWER_CASE = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstu
 
 def frame(spark: SparkSession, rows: Iterable[tuple], **columns: str) -> DataFrame:
     """A frame with the named columns of the given Arrow types."""
-    schema = pa.schema(columns.items())
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns.items())))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -34,7 +34,8 @@ def test_lengths_follow_and_emptied_documents_can_be_dropped(spark):
     rows = [(1, "é\nshared", "a"), (2, "shared\n \n", "b"), (3, "", "c"), (4, None, "d")]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1))
     cleaned = boilerplate.remove_boilerplate(docs, min_sites=2, drop_emptied=True)
-    assert set(tally(cleaned, "doc_id", "text", "n_chars")) == {(1, "é", 1), (3, "", -1), (4, None, -1)}
+    found = tally(cleaned, "doc_id", "text", "n_chars")
+    assert set(found) == {(1, "é", 1), (3, "", -1), (4, None, -1)}
 
 
 def test_a_threshold_beyond_the_sketches_precision_is_still_exact(spark):

@@ -40,7 +40,7 @@ def test_agrees_with_brute_force(spark):
 def test_order_does_not_matter_but_multiplicity_does(spark):
     rows = [("a\nb\nc", "c\r\n\r\na\nb"), ("a\nb", "a\nb\nb"), ("a b", "b a"), (None, "")]
     equal = fingerprint(F.col("one")) == fingerprint(F.col("other"))
-    assert [row[0] for row in pairs(spark, rows).select(equal).collect()] == [True, False, False, True]
+    assert pairs(spark, rows).select(equal).collect() == [(True,), (False,), (False,), (True,)]
 
 
 def test_edits_update_a_fingerprint_without_the_old_text(spark):

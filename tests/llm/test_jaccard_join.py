@@ -85,7 +85,11 @@ def test_agrees_with_brute_force(spark, large):
         ids.setdefault(text or "", id_)
     texts = [(id_, text) for text, id_ in ids.items()]
     expected = [(frozenset({texts[a][0], texts[b][0]}), s) for a, b, s in all_links(texts)]
-    found = [(frozenset({r.doc_id, p}), s) for r in links for p, s in zip(r.partners, r.similarities)]
+    found = [
+        (frozenset({row.doc_id, partner}), similarity)
+        for row in links
+        for partner, similarity in zip(row.partners, row.similarities)
+    ]
     assert Counter(found) == Counter(expected)
     assert min(similarity for _, similarity in found) == 0.8
 
@@ -108,7 +112,7 @@ def test_unlikely_candidates_never_reach_verification():
     tile = {"band": zeros, "bucket": zeros, "tile": zeros, "side": [minhash.BOTH] * len(texts)}
     batch = pa.record_batch(tile | {"node": range(len(texts)), "text": texts})
     pruned = pa.Table.from_batches(minhash.prune(minhash.sign([batch], Matching()), Matching()))
-    assert pruned.select(["node", "partners"]).to_pydict() == {"node": [7, 50], "partners": [[50], []]}
+    assert (pruned["node"].to_pylist(), pruned["partners"].to_pylist()) == ([7, 50], [[50], []])
 
 
 def test_a_threshold_that_the_bands_cannot_serve_is_refused():

@@ -55,7 +55,8 @@ def test_the_article_is_found_in_each_layout(tree, layout):
 def test_blocks_hold_only_visible_text():
     html = """<!DOCTYPE html><title>a</title><style>p{}</style><SCRIPT>x="</p>"</SCRIPT>
         <p title="a > b"> un<b>bro</b>ken &lt;i&gt; &#233;&eacute;\n 1 < 2 <!-- <p>no -->end<br>two
-        <div hidden><p>no</p></div><svg/><select><option>no</select><p><a href=x>go</a> on<p>cut <a"""
+        <div hidden><p>no</p></div><svg/><select><option>no</select>
+        <p><a href=x>go</a> on<p>cut <a"""
     texts, features = text_blocks(html)
     assert texts == ["unbroken <i> éé 1 < 2 end", "two", "go on", "cut"]
     block = dict(zip(FEATURES, features[2]))
@@ -83,7 +84,8 @@ def test_odd_rows(spark, tree):
 def test_own_labels_teach_another_notion_of_content(spark):
     rows = [(f"<h1>title {n}</h1><p>{prose(n, 30)}", f"title {n}") for n in range(40)]
     labelled = frame(spark, [*rows, (None, None)], html="string", main_text="string")
-    assert extracted(train_block_classifier(labelled), f"<h1>Only this</h1><p>{FIRST}") == "Only this"
+    titles_only = train_block_classifier(labelled)
+    assert extracted(titles_only, f"<h1>Only this</h1><p>{FIRST}") == "Only this"
     assert extracted(train_block_classifier(labelled.limit(0)), "<p>a<p>b") == "a\nb"
 
 

@@ -48,7 +48,7 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     rows = [*odd_rows(), *((n, prose(n, n)) for n in range(80)), (100, "a" + " a" * 62)]
     docs = with_clashing_columns(documents(spark, rows)).repartition(11)
     pieces = pack_documents(docs, length=64, end_id=7)
-    sequences = assemble_sequences(pieces, length=64, pad_id=50_256).orderBy("sequence_id").collect()
+    sequences = sorted(assemble_sequences(pieces, length=64, pad_id=50_256).collect())
     assert [sequence.sequence_id for sequence in sequences] == list(range(len(sequences)))
     assert {sequence.n_tokens for sequence in sequences[:-1]} == {64}
 

@@ -26,7 +26,8 @@ def test_query_matches_its_definition(spark, sample, query, sql):
 
 def test_toxicity_is_predicted_for_held_out_labels(spark, sample):
     scored = queries.score_document_toxicity(spark, sample).where("held_out")
-    found = tally(scored.join(queries.read_table(spark, sample, "labels"), "doc_id"), "toxic", "predicted")
+    labels = queries.read_table(spark, sample, "labels")
+    found = tally(scored.join(labels, "doc_id"), "toxic", "predicted")
     assert 2 * found[1, 1] / (2 * found[1, 1] + found[0, 1] + found[1, 0]) >= 0.8
 
 

@@ -55,4 +55,5 @@ def test_of_thousands_of_copies_only_the_first_keeps_its_words(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, rows):
-    assert outcome(remove_repeats(documents(spark, rows)).collect()) == Counter(brute_force(rows, 13))
+    result = remove_repeats(documents(spark, rows))
+    assert outcome(result.collect()) == Counter(brute_force(rows, 13))

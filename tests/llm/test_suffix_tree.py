@@ -58,7 +58,8 @@ def brute_force(training, texts, depth, min_share, min_divergence):
 def grammar(seed):
     """Made-up text in which the word after "of" depends on the word before it."""
     draw = random.Random(seed)
-    return " ".join(f"{prose(draw.random(), 1, 30)} A{n} of b{n}" for n in draw.choices("123", k=20))
+    kinds = draw.choices("123", k=20)
+    return " ".join(f"{prose(draw.random(), 1, 30)} A{kind} of b{kind}" for kind in kinds)
 
 
 def test_agrees_with_brute_force(spark):
