@@ -40,7 +40,8 @@ def sectors(
         F.coalesce("root", "node").alias("group_key"),
         "link_count",
     )
-    sizes = Lookup(roots.rows.groupBy(F.col("root").alias("group_key")).count(), ["group_key"])
+    groups = roots.rows.groupBy(F.col("root").alias("group_key")).count()
+    sizes = Lookup(groups, ["group_key"], weight="count")
     return sizes.attach(members, "left").select(
         "symbol_key", "group_key", F.coalesce("count", F.lit(1)).alias("group_size"), "link_count"
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import day_of
+from quotelake.functions.clock import EPOCH, day_of, moment
 from quotelake.functions.numbers import is_positive
 from quotelake.operators.sequences import find_runs, in_sequence
-from quotelake.operators.series import by_day, closing, crawl_successors
+from quotelake.operators.series import closing, crawl_successors
 from quotelake.runtime import freeze
 
 
@@ -27,27 +27,49 @@ def spells(facts: DataFrame) -> DataFrame:
 
 
 def retention(facts: DataFrame) -> DataFrame:
-    """Of the keys first listed in the week from each Monday, how many show in each later week."""
-    week = F.trunc(day_of("tick_time"), "week")
-    weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    """Of the keys first listed in the week from each Monday, how many show in each later week.
+
+    Keys of the very first crawl are left out, as nothing tells when they were new. A cohort has a
+    row for every week up to the table's last, even if none of it is left.
+    """
+    first_crawl, last_crawl = facts.agg(F.min("tick_time"), F.max("tick_time")).first()
+    listed = (
+        facts.groupBy("symbol_key", _week_of("tick_time").alias("week"))
+        .agg(F.min("tick_time").alias("first_time"))
+        .withColumn("debut", F.min("first_time").over(Window.partitionBy("symbol_key")))
+        .where(F.col("debut") > moment(first_crawl or EPOCH))
+        .groupBy(_week_of("debut").alias("cohort_week"), "week")
+        .count()
+    )
+    counts = F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("counts")
+    weeks = (F.date_diff(_week_of(moment(last_crawl or EPOCH)), "cohort_week") / 7).cast("int")
+    week = F.date_add("cohort_week", 7 * F.col("weeks_later"))
     return (
-        facts.select("symbol_key", week.alias("week"))
-        .distinct()
-        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("symbol_key")))
-        .groupBy("cohort_week", weeks_later.alias("weeks_later"))
-        .agg(F.count("*").alias("listed_coins"))
-        .withColumn("cohort_size", F.max("listed_coins").over(Window.partitionBy("cohort_week")))
+        listed.groupBy("cohort_week")
+        .agg(counts)
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), weeks)))
+        .withColumn("listed_coins", F.coalesce(F.try_element_at("counts", week), F.lit(0)))
+        .withColumn("cohort_size", F.try_element_at("counts", "cohort_week"))
         .withColumn("retention", F.col("listed_coins") / F.col("cohort_size"))
+        .drop("counts")
     )
 
 
 def supply_changes(facts: DataFrame, min_change: float = 0.01) -> DataFrame:
-    """The days whose closing supply is more than the share `min_change` off the key's last one."""
+    """The days whose closing supply is more than the share `min_change` off the coin's last one.
+
+    Facts need a `series_no` that tells apart the coins under one key, as `with_series_no` gives.
+    """
+    in_order = Window.partitionBy("symbol_key", "series_no").orderBy("day")
     return (
         facts.where(is_positive("circulating_supply"))
-        .groupBy("symbol_key", day_of("tick_time").alias("day"))
+        .groupBy("symbol_key", "series_no", day_of("tick_time").alias("day"))
         .agg(closing("circulating_supply").alias("supply"))
-        .withColumns({f"previous_{name}": F.lag(name).over(by_day()) for name in ("day", "supply")})
+        .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in ("day", "supply")})
         .withColumn("supply_ratio", F.col("supply") / F.col("previous_supply"))
         .where(F.abs(F.col("supply_ratio") - 1) > min_change)
     )
+
+
+def _week_of(time: Column | str) -> Column:
+    return F.trunc(day_of(time), "week")

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.analytics import comovement, listing, market, sketches, stored, trends
+from quotelake.models.shared_keys import with_series_no
 from quotelake.operators.rollups import period_averages
 from quotelake.sources.snapshot import Sandbox, minute_facts, open_snapshot
 
@@ -118,8 +119,13 @@ def coin_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_supply_changes(spark: SparkSession, folder: str, min_change: float = 0.01) -> DataFrame:
-    """The days on which coins were minted or burned, which moves a market cap without its price."""
-    return listing.supply_changes(minute_facts(spark, folder), min_change)
+    """The days on which coins were minted or burned, which moves a market cap without its price.
+
+    Coins that share a key are followed apart, each under its `series_no`.
+    """
+    tables = open_snapshot(spark, folder)
+    facts = with_series_no(tables.minute_facts.read(), tables.symbols.read())
+    return listing.supply_changes(facts, min_change)
 
 
 def correlated_coin_pairs(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.numbers import if_positive, magnitude_band
 from quotelake.operators.lookup import Lookup
 from quotelake.operators.ticks import is_named
+from quotelake.runtime import freeze
 
 _CELL = ["symbol_key", "supply_band", "price_band"]
 _PATCH = ["symbol_key", "supply_group", "price_group"]
@@ -35,14 +36,28 @@ def split_shared_keys(facts: DataFrame, symbols: DataFrame) -> DataFrame:
     `coin_count`, and less if a coin only changed its symbol or has no facts. The facts do not say
     which name goes with which series, so each comes with its typical price and supply.
     """
+    cells = _label_cells(facts, symbols)
+    described = [name for name in cells.rows.columns if name not in (*_CELL, "facts")]
+    return cells.attach(_in_cells(facts)).select(*facts.columns, *described)
+
+
+def with_series_no(facts: DataFrame, symbols: DataFrame) -> DataFrame:
+    """All facts with their `series_no`, which is 1 under a key that stands for a single coin."""
+    labelled = _label_cells(facts, symbols).attach(_in_cells(facts), "left")
+    return labelled.select(*facts.columns, F.coalesce("series_no", F.lit(1)).alias("series_no"))
+
+
+def _in_cells(facts: DataFrame) -> DataFrame:
+    bands = {"supply_band": _band("circulating_supply"), "price_band": _band("price")}
+    return facts.withColumns(bands)
+
+
+def _label_cells(facts: DataFrame, symbols: DataFrame) -> Lookup:
+    """The series of every cell that has facts of a shared key."""
     coins = symbols.where(is_named()).distinct().groupBy("symbol_key")
     shared = coins.agg(F.count("*").alias("coin_count")).where("coin_count > 1")
-    placed = (
-        Lookup(shared, ["symbol_key"])
-        .attach(facts)
-        .withColumns({"supply_band": _band("circulating_supply"), "price_band": _band("price")})
-    )
-    cells = placed.groupBy(*_CELL, "coin_count").agg(F.count("*").alias("facts"))
+    cells = _in_cells(facts).groupBy(_CELL).agg(F.count("*").alias("facts"))
+    cells = freeze(cells.join(shared, "symbol_key"))
     cells = _split_at_gaps(cells, ["symbol_key"], "supply", _SUPPLY_GAP)
     cells = _split_at_gaps(cells, ["symbol_key", "supply_group"], "price", _PRICE_GAP)
     patches = cells.groupBy(*_PATCH, "coin_count").agg(
@@ -54,9 +69,10 @@ def split_shared_keys(facts: DataFrame, symbols: DataFrame) -> DataFrame:
         F.exp("series.price").alias("typical_price"),
         F.exp("series.supply").alias("typical_supply"),
         "series_count",
+        "coin_count",
+        "facts",
     )
-    described = [name for name in labelled.columns if name not in _CELL]
-    return Lookup(labelled, _CELL).attach(placed).select(*facts.columns, *described, "coin_count")
+    return Lookup(labelled, _CELL, weight="facts")
 
 
 def _band(measure: str) -> Column:

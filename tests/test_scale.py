@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.analytics import listing, market, trends
@@ -63,7 +64,7 @@ def test_a_filter_does_not_make_text_be_parsed_again(spark, sample):
         market.breadth,
         market.hourly_overview,
         listing.retention,
-        listing.supply_changes,
+        lambda facts: listing.supply_changes(facts.withColumn("series_no", F.lit(1))),
         prices.stale_prices,
         timeliness.load_delays,
     ],
