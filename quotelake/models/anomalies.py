@@ -1,10 +1,11 @@
 """Scoring every fact by how far it lies from what is normal for its coin and day.
 
-Each measure is compared with the median of its key's day, in units of that day's spread, and so
-is the agreement of market cap with price times supply. The model is the covariance of these
-deviations across all facts, and how rarely a measure goes missing. A fact's score is its
-Mahalanobis distance under that model: a price that moves without its market cap stands out even
-if neither value is unusual by itself.
+Each measure is compared with the median of its key's day, in units of that day's spread. A day
+with too few facts borrows both from the coin's whole history, and if that is too short as well,
+the spread from the market. Market cap is also compared with price times supply, which needs no
+other fact. The model is the covariance of these deviations across all facts, and how rarely a
+measure goes missing. A fact's score is its Mahalanobis distance under that model: a price that
+moves without its market cap stands out even if neither value is unusual by itself.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ SIGNALS = [*schemas.MEASURES, "cap_agreement"]
 MODEL = schemas.columns(signal=schemas.TEXT, other=schemas.TEXT, value=schemas.DOUBLE)
 
 _CHANGES = ("pct_1h", "pct_24h", "pct_7d")
+_CAP_TERMS = ("price", "market_cap", "circulating_supply")
 # The least spread of a signal on its log scale, for days on which it hardly varies.
 _LEAST_SPREAD = {name: 0.25 if name in _CHANGES else 0.02 for name in SIGNALS}
+# The quartiles of fewer facts than this include the outlier that they are meant to reveal.
+_ENOUGH_FACTS = 5
+_QUARTILES = [0.25, 0.5, 0.75]
 # Deviations are held within this many spreads while learning, so anomalies do not become normal.
 _LEARNING_LIMIT = 4.0
 # The deviation of a value that cannot be right, such as a zero price or an infinite change.
@@ -68,25 +73,46 @@ def with_deviations(facts: DataFrame) -> DataFrame:
     levels = {f"level_{name}": level for name, level in _levels().items()}
     levelled = facts.withColumns({"day": day_of("tick_time"), **levels})
 
-    def quartiles(name: str) -> Column:
-        return F.percentile_approx(f"level_{name}", [0.25, 0.5, 0.75], 100).alias(name)
+    def quartiles(*group: str) -> DataFrame:
+        found = [F.percentile_approx(_if_sound(n), _QUARTILES, 100).alias(n) for n in SIGNALS]
+        return levelled.groupBy(*group).agg(F.struct(F.count("*").alias("facts"), *found))
+
+    def spread(name: str) -> Column:
+        return F.col("usual")[name][2] - F.col("usual")[name][0]
+
+    is_own = (F.col("daily.facts") >= _ENOUGH_FACTS) | (F.col("overall.facts") < _ENOUGH_FACTS)
+    coin_days = (
+        quartiles("symbol_key", "day")
+        .toDF("symbol_key", "day", "daily")
+        .join(quartiles("symbol_key").toDF("symbol_key", "overall"), "symbol_key")
+        .withColumn("usual", F.when(is_own, F.col("daily")).otherwise(F.col("overall")))
+        .select(
+            "symbol_key",
+            "day",
+            "daily.facts",
+            (F.col("usual.facts") >= _ENOUGH_FACTS).alias("is_settled"),
+            *[F.col("usual")[name][1].alias(f"median_{name}") for name in SIGNALS],
+            *[spread(name).alias(f"spread_{name}") for name in SIGNALS],
+        )
+    )
+    settled = {name: F.when(F.col("is_settled"), F.col(f"spread_{name}")) for name in SIGNALS}
+    wide = {name: F.percentile_approx(settled[name], 0.9) for name in SIGNALS}
+    normal = Lookup(coin_days, ["symbol_key", "day"], weight="facts", **wide)
 
     def deviation(name: str) -> Column:
         level, median = F.col(f"level_{name}"), F.col(f"median_{name}")
-        is_given = F.isnotnull(name) if name in schemas.MEASURES else F.lit(False)
+        market_spread = F.lit(normal.measured[name] or 0.0)
+        if name not in schemas.MEASURES:
+            return F.coalesce(level, F.lit(0.0)) / (market_spread + _LEAST_SPREAD[name])
+        unit = F.coalesce(settled[name], market_spread) + _LEAST_SPREAD[name]
         return (
-            F.when(is_given & level.isNull(), _IMPOSSIBLE)
+            F.when(F.isnotnull(name) & level.isNull(), _IMPOSSIBLE)
             .when(median.isNull(), 0.0)
-            .otherwise((level - median) / (F.col(f"spread_{name}") + _LEAST_SPREAD[name]))
-            .alias(f"z_{name}")
+            .otherwise((level - median) / unit)
         )
 
-    coin_day = ["symbol_key", "day"]
-    medians = [F.col(name)[1].alias(f"median_{name}") for name in SIGNALS]
-    spreads = [(F.col(name)[2] - F.col(name)[0]).alias(f"spread_{name}") for name in SIGNALS]
-    normal = levelled.groupBy(coin_day).agg(*map(quartiles, SIGNALS))
-    compared = Lookup(normal.select(*coin_day, *medians, *spreads), coin_day).attach(levelled)
-    return compared.select(*facts.columns, *map(deviation, SIGNALS))
+    scores = [deviation(name).alias(f"z_{name}") for name in SIGNALS]
+    return normal.attach(levelled).select(*facts.columns, *scores)
 
 
 def learn_normality(deviations: DataFrame) -> DataFrame:
@@ -112,6 +138,12 @@ def _levels() -> dict[str, Column]:
     return levels | {"cap_agreement": levels["market_cap"] - implied_cap}
 
 
+def _if_sound(name: str) -> Column:
+    """A level, unless its own fact casts doubt on it: then it says nothing about what is normal."""
+    is_contradicted = F.lit(name in _CAP_TERMS) & (F.abs("level_cap_agreement") > math.log(2))
+    return F.when(is_contradicted, None).otherwise(F.col(f"level_{name}"))
+
+
 def _whitening(model: dict[tuple[str, str], float]) -> np.ndarray:
     """The matrix that turns deviations into uncorrelated ones of equal spread."""
     moments = np.array([[model.get((a, b), model.get((b, a))) for b in SIGNALS] for a in SIGNALS])

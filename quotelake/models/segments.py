@@ -29,11 +29,13 @@ def coin_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def segment_coins(facts: DataFrame, model_path: str, segments: int = 5) -> DataFrame:
+def segment_coins(
+    facts: DataFrame, model_path: str, segments: int = 5, max_steps: int = 1000
+) -> DataFrame:
     """The profiles with their k-means `segment`.
 
     Scaling and centres are learned and saved at `model_path`, unless they are there already. Later
-    runs therefore number the segments alike.
+    runs therefore number the segments alike. Centres that still move after `max_steps` are refused.
     """
     profiles, measured = freeze_and_measure(coin_profiles(facts), keys=F.count("*"))
     if not measured["keys"]:
@@ -43,7 +45,9 @@ def segment_coins(facts: DataFrame, model_path: str, segments: int = 5) -> DataF
         model = PipelineModel.load(model_path)
     else:
         scaler = StandardScaler(withMean=True, inputCol="profile", outputCol="features")
-        clusters = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-2, seed=1)
+        clusters = KMeans(k=segments, predictionCol="segment", maxIter=max_steps, tol=1e-2, seed=1)
         model = Pipeline(stages=[scaler, clusters]).fit(points)
+        if model.stages[-1].summary.numIter >= max_steps:
+            raise RuntimeError(f"The segments have not settled after {max_steps} steps.")
         model.save(model_path)
     return model.transform(points).select(*profiles.columns, "segment")

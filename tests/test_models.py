@@ -15,7 +15,7 @@ from quotelake import schemas
 from quotelake.functions.clock import moment
 from quotelake.models import anomalies, dropout, forecasts, queries, segments, shared_keys, volume
 from quotelake.sources.snapshot import minute_facts
-from tests.support import NOON, at, bag, fact, facts, frame
+from tests.support import NOON, at, bag, data_files, fact, facts, frame
 
 LATER = datetime(2025, 1, 3)
 
@@ -120,6 +120,25 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, lake):
     assert dict(zip(flagged.main_signal, -flagged.batch_id)) == planted
 
 
+def test_gross_errors_are_found_on_days_with_few_facts(spark, lake):
+    def quote(key, minute, price=2.0, volume=100.0, **more):
+        sizes = {"market_cap": 2e6, "circulating_supply": 1e6, "volume_24h": volume}
+        return fact(key, at(minute), price, **sizes, **more)
+
+    rows = [quote(0, minute) for minute in range(100)] + [quote(0, 1440, volume=1e5, batch_id=-1)]
+    for key in (1, 2, 3):
+        rows += [quote(key, 0, 2000.0, batch_id=-1), *(quote(key, m) for m in range(1, key))]
+    scored = anomalies.score_facts(facts(spark, rows), lake.path("model"))
+    flagged = bag(scored.where("is_anomaly"), "symbol_key", "batch_id")
+    assert flagged == {(key, -1): 1 for key in range(4)}
+
+
+def test_segments_that_have_not_settled_are_not_saved(spark, sample, lake):
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.segment_coins(minute_facts(spark, sample), lake.path("model"), max_steps=2)
+    assert not data_files(lake.root)
+
+
 def test_coins_under_one_key_are_told_apart(spark):
     rng = random.Random(9)
 
