@@ -38,7 +38,7 @@ def _neighbourhoods(links: DataFrame) -> Lookup:
     ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
     nodes = ends.groupBy("node").agg(F.min("low").alias("root"), F.count("*").alias("degree"))
     unsettled = F.count_if((F.col("root") < F.col("node")) & (F.col("degree") > 1))
-    return Lookup(nodes, ["node"], unsettled=unsettled)
+    return Lookup(nodes, ["node"], weight="degree", unsettled=unsettled)
 
 
 def _large_star(links: DataFrame, nodes: Lookup) -> DataFrame:

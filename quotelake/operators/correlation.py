@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators import kernels
 from quotelake.runtime import freeze, freeze_and_measure
 
-# A block holds about this many keys or this many returns, whichever comes first.
+# A block holds about this many keys, and but for its last series fewer than this many returns.
 BLOCK_KEYS = 1024
 BLOCK_RETURNS = 4_000_000
 
@@ -25,14 +25,20 @@ _WEEK_HOURS = 168
 class ReturnTiles:
     """Packed return series, laid out for comparing keys that share at least `min_hours` hours."""
 
-    def __init__(self, packed: DataFrame, min_hours: int, block_keys: int = BLOCK_KEYS):
-        self.min_hours = min_hours
+    def __init__(
+        self,
+        packed: DataFrame,
+        min_hours: int,
+        block_keys: int = BLOCK_KEYS,
+        block_returns: int = BLOCK_RETURNS,
+    ):
+        self.min_hours, self._block_returns = min_hours, block_returns
         self.series, size = freeze_and_measure(
             packed, keys=F.count("*"), returns=F.sum(F.size("hours"))
         )
         cores = packed.sparkSession.sparkContext.defaultParallelism
         to_fill_cores = math.sqrt(2 * cores)
-        to_fit_memory = max(size["keys"] / block_keys, (size["returns"] or 0) / BLOCK_RETURNS)
+        to_fit_memory = max(size["keys"] / block_keys, (size["returns"] or 0) / block_returns)
         self._block_count = math.ceil(max(to_fill_cores, to_fit_memory))
 
     def pairs(self, threshold: float) -> DataFrame:
@@ -53,16 +59,32 @@ class ReturnTiles:
             "symbol_key long, reaches long, link_count long",
         )
 
+    def blocks(self) -> DataFrame:
+        """Each key's `block`, with the `first` and `last` hour and the `size` of its series.
+
+        Blocks hold keys of like lifetime and start, so short-lived ones meet few others. Ranges of
+        equally many keys are cut further wherever their returns add up to a block's worth.
+        """
+        first, last = F.col("first"), F.col("last")
+        order = [F.floor(F.log2(last - first + 1)), first, F.col("symbol_key")]
+        lives = self.series.select(
+            "symbol_key",
+            F.element_at("hours", 1).alias("first"),
+            F.element_at("hours", -1).alias("last"),
+            F.size("hours").alias("size"),
+        )
+        ranges = lives.repartitionByRange(self._block_count, *order)
+        ranges = freeze(ranges.withColumn("range", F.spark_partition_id().cast("long")))
+        earlier = F.sum("size").over(Window.partitionBy("range").orderBy(*order)) - F.col("size")
+        block = F.floor(earlier / self._block_returns) * self._block_count + F.col("range")
+        return ranges.withColumn("block", block).drop("range")
+
     def _tiles(self) -> GroupedData:
-        """Blocks hold keys of like lifetime and start, so short-lived ones meet few others."""
-        first, last = F.element_at("hours", 1), F.element_at("hours", -1)
-        lifetime_class = F.floor(F.log2(last - first + 1))
-        blocks = freeze(
-            self.series.repartitionByRange(
-                self._block_count, lifetime_class, first, "symbol_key"
-            ).withColumn("block", F.spark_partition_id())
+        placed = self.blocks()
+        blocks = self.series.join(placed.select("symbol_key", "block"), "symbol_key")
+        spans = placed.groupBy("block").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
         )
-        spans = blocks.groupBy("block").agg(F.min(first).alias("first"), F.max(last).alias("last"))
         members = self._overlapping(spans).withColumn(
             "block", F.explode(F.array_distinct(F.array("left", "right")))
         )

@@ -41,6 +41,20 @@ class Series(NamedTuple):
         entries = slice(self.starts[index], self.starts[index + 1])
         return self.hours[entries], self.returns[entries]
 
+    def take(self, indices: np.ndarray) -> Series:
+        """Some of the series."""
+        lengths = np.diff(self.starts)[indices]
+        starts = np.concatenate([[0], np.cumsum(lengths)])
+        entries = np.repeat(self.starts[indices] - starts[:-1], lengths) + np.arange(starts[-1])
+        return Series(self.keys[indices], starts, self.hours[entries], self.returns[entries])
+
+    def centred(self) -> Series:
+        """Each series less its median, which changes no correlation but keeps sums exact longer."""
+        lengths = np.diff(self.starts)
+        ranked = self.returns[np.lexsort((self.returns, np.repeat(self.starts[:-1], lengths)))]
+        medians = ranked[self.starts[:-1] + lengths // 2]
+        return self._replace(returns=self.returns - np.repeat(medians, lengths))
+
     def dense(self, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two series-by-hours matrices: the returns, 0 where missing, and 1 where present."""
         rows = np.repeat(np.arange(len(self.keys)), np.diff(self.starts))
@@ -56,15 +70,18 @@ def correlated_in_tile(tile: pa.Table, min_hours: int, threshold: float) -> pa.T
     """The qualifying pairs between a tile's two blocks, or within its only block.
 
     Matrix products settle all pairs at once. Those with a nearly constant side, for which sums of
-    squares lose too many digits, are computed again one by one with centred sums.
+    squares lose too many digits, are computed again with sums centred on their shared hours.
     """
     in_left = tile["in_left"].to_numpy()
-    left = Series.unpack(tile.filter(in_left))
-    right = left if in_left.all() else Series.unpack(tile.filter(~in_left))
+    left = Series.unpack(tile.filter(in_left)).centred()
+    right = left if in_left.all() else Series.unpack(tile.filter(~in_left)).centred()
     shared, correlation, doubtful = _correlate(left, right)
     comparable = np.triu(shared >= min_hours, 1) if right is left else shared >= min_hours
-    for i, j in zip(*np.nonzero(comparable & doubtful)):
-        correlation[i, j] = _pearson(*left.one(i), *right.one(j))
+    doubtful &= comparable
+    for i in np.flatnonzero(doubtful.any(axis=1)):
+        others = np.flatnonzero(doubtful[i])
+        for j in np.split(others, range(_PART_KEYS, len(others), _PART_KEYS)):
+            correlation[i, j] = _pearson(*left.one(i), right.take(j))
     i, j = np.nonzero(comparable & (correlation >= threshold))
     return pa.table(
         {
@@ -125,11 +142,15 @@ def _correlate(left: Series, right: Series) -> tuple[np.ndarray, np.ndarray, np.
     return count, np.where(moving, estimate, np.nan), moving & doubtful
 
 
-def _pearson(hours_x: np.ndarray, x: np.ndarray, hours_y: np.ndarray, y: np.ndarray) -> float:
-    """The correlation of two series over their shared hours; NaN if a side is constant."""
-    _, in_x, in_y = np.intersect1d(hours_x, hours_y, assume_unique=True, return_indices=True)
-    x, y = x[in_x], y[in_y]
-    if np.ptp(x) == 0 or np.ptp(y) == 0:
-        return np.nan
-    x, y = x - x.mean(), y - y.mean()
-    return x @ y / np.sqrt((x @ x) * (y @ y))
+def _pearson(hours: np.ndarray, returns: np.ndarray, others: Series) -> np.ndarray:
+    """A series' correlation with others over their shared hours; NaN if a side is constant."""
+    values, present = others.dense(hours)
+    rows, first_shared = np.arange(len(values)), present.argmax(axis=1)
+
+    def deviations(side: np.ndarray) -> np.ndarray:
+        shifted = (side - side[rows, first_shared, None]) * present
+        return (shifted - (shifted.sum(axis=1) / present.sum(axis=1))[:, None]) * present
+
+    x, y = deviations(np.broadcast_to(returns, values.shape)), deviations(values)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))

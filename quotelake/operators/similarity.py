@@ -79,7 +79,7 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     partitions = shuffle_partitions(names.sparkSession)
     different = freeze(names.select("name").distinct().repartition(partitions))
     occurrences = different.withColumn("gram", F.explode(trigrams(F.col("name"))))
-    frequencies = Lookup(occurrences.groupBy("gram").count(), ["gram"])
+    frequencies = Lookup(occurrences.groupBy("gram").count(), ["gram"], weight="count")
     in_order = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("gram"), 64))
     size = F.count("*").cast("int")

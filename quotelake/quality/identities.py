@@ -29,7 +29,7 @@ def coin_families(coins: DataFrame) -> DataFrame:
         F.min(own_symbol).alias("family_symbol"), F.count("*").alias("family_size")
     )
     return (
-        Lookup(families, ["family_name"])
+        Lookup(families, ["family_name"], weight="family_size")
         .attach(members)
         .select("symbol", "coin_name", "family_symbol", "family_name", "family_size")
     )

@@ -124,6 +124,14 @@ def test_tiles_find_exactly_the_correlated_pairs(spark):
     assert dict(degrees) == Counter(key for pair in expected for key in pair[:2])
 
 
+def test_a_block_of_long_lived_keys_is_bounded_by_its_returns(spark):
+    lengths = [30] * 400 + [1000] * 40
+    rows = [(key, list(range(length)), [0.0] * length) for key, length in enumerate(lengths)]
+    blocks = ReturnTiles(frame(spark, PACKED, rows), 24, block_returns=3000).blocks()
+    sizes = [size for _, size in blocks.groupBy("block").sum("size").collect()]
+    assert sum(sizes) == sum(lengths) and max(sizes) < 3000 + 1000
+
+
 def assert_is_leading_factor(loadings, matrix: pd.DataFrame):
     found = loadings.toPandas().set_index("symbol_key").sort_index()
     assert found.return_count.to_dict() == matrix.count().to_dict()
