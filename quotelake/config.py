@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import SparkSession
 
+from quotelake.operators.pages import DEFAULT_LAYOUT, ListingLayout
 from quotelake.sources.files import quick_listing
 from quotelake.sources.lake import Lake
 from quotelake.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ _PARSERS = {"legacy_parquet": lambda text: text.lower() == "true", "warehouse_co
 
 @dataclass(frozen=True)
 class Settings:
-    """Where the lake and the warehouse are. Each field is read from `QUOTELAKE_<FIELD>`."""
+    """The lake, the warehouse and the page layout. Each field is read from `QUOTELAKE_<FIELD>`."""
 
     lake_root: str | None = None
     legacy_parquet: bool = False
@@ -41,6 +42,10 @@ class Settings:
     warehouse_jdbc_class: str | None = None
     warehouse_prefix: str = ""
     warehouse_connections: int = 8
+    table_class: str = DEFAULT_LAYOUT.table_class
+    symbol_class: str = DEFAULT_LAYOUT.symbol_class
+    name_class: str = DEFAULT_LAYOUT.name_class
+    link_class: str | None = DEFAULT_LAYOUT.link_class
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Settings:
@@ -62,6 +67,10 @@ class Settings:
             }
         )
 
+    def layout(self) -> ListingLayout:
+        """The configured classes of the listing's markup."""
+        return ListingLayout(self.table_class, self.symbol_class, self.name_class, self.link_class)
+
     def lake(self, spark: SparkSession, **paths: str) -> Lake:
         """The configured lake. The tables named in `paths` lie there instead of below its root."""
         usual = Lake(spark, self._required("lake_root"), self.legacy_parquet)

@@ -2,7 +2,8 @@
 
 Pages are the bulkiest layer, so they are searched in the JVM rather than sent to a Python parser.
 Pass a page through `tidy` first; the other functions expect its output. Repetition in the
-patterns is atomic, which keeps long pages from backtracking or exhausting the stack.
+patterns is atomic, which keeps long pages from backtracking or exhausting the stack. Nesting is
+not left to patterns but counted, so it may be of any depth.
 """
 
 from __future__ import annotations
@@ -11,13 +12,11 @@ import html
 import html.entities
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How deep elements of one name may lie inside each other.
-MAX_NESTING = 16
-
 _TEXT = "(?>[^<]*)"
 _NAME_ENDS = r"(?=[\s/>])"
 _VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
@@ -59,17 +58,45 @@ def tidy(page: Column) -> Column:
 def find_element(markup: Column, tag: str, css_class: str | None = None, skip: int = 0) -> Column:
     """The first `tag` element after `skip` others, optionally of a class; null if there is none."""
     start = _start_tag(tag, css_class)
-    pattern = f"(?is){f'{start}.*?' * skip}({start}{_content(tag)})"
-    return F.nullif(F.regexp_extract(markup, pattern, 1), F.lit(""))
+    onwards = F.regexp_extract(markup, f"(?is){f'{start}.*?' * skip}({start}.*)", 1)
+
+    def element(pieces: Column) -> Column:
+        def count(so_far: Column, piece: Column) -> Column:
+            deeper = so_far.depth + _step(piece)
+            longer = F.struct(deeper.alias("depth"), (so_far.pieces + 1).alias("pieces"))
+            closed = F.struct(F.lit(-1).alias("depth"), so_far.pieces.alias("pieces"))
+            return F.when(deeper > 0, longer).otherwise(closed)
+
+        nothing = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pieces"))
+        inside = F.slice(pieces, 1, F.aggregate(pieces, nothing, count).pieces)
+        return F.when(pieces[0] != "", F.array_join(inside, ""))
 
+    return _split_before(onwards, tag, element)
 
-def table_onwards(page: Column, css_class: str) -> Column:
-    """The page from just inside its first table of that class on; null if there is none."""
-    return F.get(F.split(page, f"(?i){_start_tag('table', css_class)}", 2), 1)
+
+def table_content(page: Column, css_class: str) -> Column:
+    """What is inside the page's first table of that class; null if there is none.
+
+    The tags of tables inside it are renamed, so that their rows and cells do not count as its own.
+    """
+
+    def content(pieces: Column) -> Column:
+        def stretches(turns: Column) -> Column:
+            def stretch(end: Column, number: Column) -> Column:
+                start = F.coalesce(F.get(turns, number - 1), F.lit(0))
+                text = F.array_join(F.slice(pieces, start + 1, end - start), "")
+                return F.when(number % 2 == 0, text).otherwise(_disguise_table_tags(text))
+
+            return F.array_join(F.transform(turns, stretch), "")
+
+        return F.transform(F.array(_table_turns(pieces)), stretches)[0]
+
+    onwards = F.get(F.split(page, f"(?i){_start_tag('table', css_class)}", 2), 1)
+    return _split_before(F.concat(F.lit("<table>"), onwards), "table", content)
 
 
 def body_rows(table: Column) -> Column:
-    """The contents of each `tr` in the first `tbody` of what `table_onwards` gives."""
+    """The contents of each `tr` in the first `tbody` of what `table_content` gives."""
     opening = _up_to("tbody") + _start_tag("tbody")
     return _table_parts(table, "tr", closed_by="/?tbody|thead|tfoot", opening=opening)
 
@@ -125,16 +152,39 @@ def _start_tag(tag: str, css_class: str | None = None) -> str:
     return f"<{tag}{_NAME_ENDS}{has_class}{_ATTRIBUTES}>"
 
 
-def _content(tag: str) -> str:
-    """Pattern for everything up to the end tag that belongs to the element just opened."""
-    other_tag = f"<(?!/?{tag}{_NAME_ENDS})"
-    content = f"{_TEXT}(?:{other_tag}{_TEXT})*+"
-    for _ in range(MAX_NESTING):
-        content = f"{_TEXT}(?:(?:{other_tag}|<{tag}{content}</{tag}){_TEXT})*+"
-    return content
+def _up_to(tags: str) -> str:
+    """Pattern for everything before one of `tags`."""
+    return f"{_TEXT}(?:<(?!(?=/?t)(?:{tags}){_NAME_ENDS}){_TEXT})*+"
 
 
-def _up_to(tags: str) -> str:
-    """Pattern for everything before one of `tags` or the table's end, skipping inner tables."""
-    other_tag = f"<(?!(?=/?t)(?:{tags}|/?table){_NAME_ENDS})"
-    return f"{_TEXT}(?:(?:{other_tag}|<table{_content('table')}</table){_TEXT})*+"
+def _split_before(markup: Column, tag: str, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to the markup's pieces, which each begin with a start or end tag of `tag`."""
+    return F.transform(F.array(F.split(markup, f"(?i)(?=</?{tag}{_NAME_ENDS})")), use)[0]
+
+
+def _step(piece: Column) -> Column:
+    """How a piece's leading tag changes the depth."""
+    return F.when(piece.startswith("</"), -1).otherwise(1)
+
+
+def _table_turns(pieces: Column) -> Column:
+    """The numbers of the pieces where inner tables start and end, and where the table ends."""
+
+    def follow(so_far: Column, piece: Column) -> Column:
+        depth = so_far.depth + _step(piece)
+        is_turn = (so_far.depth == 1) | ((so_far.depth == 2) & (depth == 1))
+        turns = F.when(is_turn, F.array_append(so_far.turns, so_far.at)).otherwise(so_far.turns)
+        moved = F.struct(depth.alias("depth"), (so_far.at + 1).alias("at"), turns.alias("turns"))
+        return F.when((so_far.depth > 0) | (so_far.at == 0), moved).otherwise(so_far)
+
+    def close(last: Column) -> Column:
+        return F.when(last.depth > 0, F.array_append(last.turns, last.at)).otherwise(last.turns)
+
+    none = F.array().cast("array<int>").alias("turns")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("at"), none)
+    return F.aggregate(pieces, start, follow, close)
+
+
+def _disguise_table_tags(markup: Column) -> Column:
+    before_name = f"(?i)<(/?)(?=t(?:head|body|foot|r|d){_NAME_ENDS})"
+    return F.regexp_replace(markup, before_name, "<$1inner-")

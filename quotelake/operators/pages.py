@@ -17,15 +17,18 @@ OPTIONAL_FIELDS = ["market_cap", "volume_24h", "circulating_supply"]
 FIELDS = REQUIRED_FIELDS + OPTIONAL_FIELDS
 # What stands in a raw file for an optional field that the page lacks. It cleans to null.
 ABSENT = "$"
+# The reason for which a page is set aside when the layout does not fit it.
+NO_TABLE = "no_table"
 
 
 @dataclass(frozen=True)
 class ListingLayout:
-    """The CSS classes by which the listing is recognised."""
+    """The CSS classes that mark the listing. Without `link_class`, any price link will do."""
 
     table_class: str = "coin-table"
     symbol_class: str = "coin-symbol"
     name_class: str = "coin-name"
+    link_class: str | None = None
 
     def elements(self, cells: Column) -> dict[str, Column]:
         """The element that holds each field, given a row's cells; null where it is lacking."""
@@ -33,7 +36,7 @@ class ListingLayout:
         return {
             "symbol": find(F.get(cells, 2), "p", self.symbol_class),
             "coin_name": find(F.get(cells, 2), "p", self.name_class),
-            "price": find(F.get(cells, 3), "a"),
+            "price": find(F.get(cells, 3), "a", self.link_class),
             "pct_1h": find(F.get(cells, 4), "span"),
             "pct_24h": find(F.get(cells, 5), "span"),
             "pct_7d": find(F.get(cells, 6), "span"),
@@ -54,8 +57,8 @@ def find_table_rows(pages: DataFrame, layout: ListingLayout = DEFAULT_LAYOUT) ->
     `is_complete` is false for a row that lacks an optional field.
     """
     identity = schemas.PAGE_IDENTITY.names
-    table = markup.table_onwards(markup.tidy(F.col("html")), layout.table_class)
-    page_fault = F.when(F.isnull("html"), "no_html").when(F.isnull("table"), "no_table")
+    table = markup.table_content(markup.tidy(F.col("html")), layout.table_class)
+    page_fault = F.when(F.isnull("html"), "no_html").when(F.isnull("table"), NO_TABLE)
     rows = with_columns_once(pages, {"table": table}).withColumn("page_fault", page_fault)
     rows = rows.select(
         *identity,

@@ -43,7 +43,12 @@ TRICKY = [
     page(row(c2='<p title=" class=coin-name">no</p><p class="coin-name-x">no</p>')),
     '<table class="coin-table"></table>' + page(row("SECOND")),
     page(*[row(name="x" * 2000)] * 1500),
+    page(*[row(c0="<table></table>", c1="<table><tr><td>x</td></tr></table>")] * 300),
 ]
+for depth in (18, 100, 1000):
+    spans = "<span>" * depth + "12%" + "</span>!" * depth
+    tables = "<table><tbody><tr><td>" * depth + "<p>$9</p>" + "</td></tr></tbody></table>" * depth
+    TRICKY.append(page(row(c4=spans), row("B", c1=tables, c8=tables), row("C"), row("D", c7=spans)))
 
 
 @pytest.fixture(scope="module")
