@@ -1,7 +1,7 @@
 """Respelling rejected listing text, where its meaning is clear, so that cleaning accepts it.
 
-No rule changes the value of text that was acceptable already. Other currencies, and numbers with
-unknown suffixes, are left as they are and fail again.
+No rule changes the value of text that was acceptable already. Other currencies, unknown suffixes,
+and commas that might be decimal marks are left as they are and fail again.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # The letters that abbreviate large amounts, and the power of ten that each stands for.
 MAGNITUDES = {"K": 3, "M": 6, "B": 9, "T": 12}
 
+# A number whose commas, if it has any, can only part thousands: not 3,10, 1.234,56 or 0,125.
+_GROUPED = r"[1-9]\d{0,2}(?:,\d{3})++"
+_NUMBER = rf"(?:{_GROUPED}|\d++)(?:\.\d++)?"
+
 # Each rule is a pattern and its replacement. They are applied in order.
 _FOR_ANY_FIELD = [
     (r"\A[\s\xa0]++|(?<![\s\xa0])[\s\xa0]++\z", ""),
@@ -21,10 +25,13 @@ _FOR_ANY_FIELD = [
 ]
 _FOR_DOLLARS = [
     (rf"\A[$][\d.,]++[{''.join(MAGNITUDES)}]([$]\d)", "$1"),
-    *[(rf"(\d){letter}\z", f"$1e{power}") for letter, power in MAGNITUDES.items()],
-    (r"\A(\d[\d.,e]*+)\z", r"\$$1"),
+    *[
+        (rf"\A[$]?({_NUMBER}){letter}\z", rf"\$$1e{power}")
+        for letter, power in MAGNITUDES.items()
+    ],
+    (rf"\A({_NUMBER}(?:e\d++)?)\z", r"\$$1"),
 ]
-_FOR_PERCENTS = [(r"\A[<>]", ""), (r",(\d{3})", "$1")]
+_FOR_PERCENTS = [(r"\A[<>]", "")]
 _FOR_TIMES = [(r"\A(\d{4})-(\d\d)-(\d\d)[ T]", "$1:$2:$3-")]
 
 
@@ -35,7 +42,9 @@ def repair_dollars(text: Column) -> Column:
 
 def repair_percent(text: Column) -> Column:
     """A bound such as `<0.01%` stands for itself, and thousands separators go."""
-    return _rewrite(text, _FOR_PERCENTS)
+    bare = _rewrite(text, _FOR_PERCENTS)
+    separator = F.when(bare.rlike(rf"\A[+-]?{_NUMBER} *+%?\z"), ",").otherwise("")
+    return F.replace(bare, separator)
 
 
 def repair_time(text: Column) -> Column:

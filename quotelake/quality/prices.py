@@ -18,6 +18,8 @@ from quotelake.runtime import freeze
 
 # Medians are searched in price bands a hundredth of a percent wide.
 _PRICE_BAND = 1e-4
+# The measures that must agree, and the power of each in price times supply over market cap.
+_SIGNS = {"price": 1, "market_cap": -1, "circulating_supply": 1}
 
 
 def price_outliers(facts: DataFrame, factor: float = 4.0, min_facts: int = 5) -> DataFrame:
@@ -30,9 +32,9 @@ def price_outliers(facts: DataFrame, factor: float = 4.0, min_facts: int = 5) ->
     prices = priced(facts).withColumn("day", day_of("tick_time"))
     low, high = F.min("price"), F.max("price")
     is_suspect = (F.count("*") >= min_facts) & ((high > low * factor) | (low < high / factor))
-    suspects = prices.groupBy(group).agg(is_suspect.alias("suspect")).where("suspect")
+    suspects = prices.groupBy(group).agg(is_suspect.alias("suspect"), F.count("*").alias("facts"))
     counted = freeze(
-        Lookup(suspects.select(group), group)
+        Lookup(suspects.where("suspect"), group, weight="facts")
         .attach(prices, "left_semi")
         .groupBy(*group, "tick_time", "price")
         .agg(F.count("*").alias("fact_count"))
@@ -48,20 +50,44 @@ def price_outliers(facts: DataFrame, factor: float = 4.0, min_facts: int = 5) ->
 
 
 def slipped_decimals(facts: DataFrame, tolerance: float = 1.4) -> DataFrame:
-    """Prices that are a power of ten away from market cap over supply, within a `tolerance` factor.
+    """Facts whose price times supply is a power of ten off their cap, within a `tolerance` factor.
 
-    `decimal_shift` is the number of places by which the point has moved to the right.
+    Any of the three may be at fault. The `wrong_measure` is the only one that lies outside the
+    range of the key's sound facts, on that day or else on all days, and inside it once corrected.
+    `decimal_shift` says by how many places its point has moved to the right. Without such evidence
+    these two and the `corrected_value` are null.
     """
     excess = F.log10("price") + F.log10("circulating_supply") - F.log10("market_cap")
-    shift = F.col("decimal_shift")
+    compared = (
+        facts.where(F.least(*map(is_positive, _SIGNS)))
+        .where(F.abs(excess - F.rint(excess)) <= math.log10(tolerance))
+        .withColumns({"excess": F.rint(excess).cast("int"), "day": day_of("tick_time")})
+    )
+    coin_day = ["symbol_key", "day"]
+    suspects = compared.where("excess != 0").groupBy(*coin_day, "tick_time", *_SIGNS, "excess")
+    bounds = [F.struct(F.min(n).alias("low"), F.max(n).alias("high")).alias(n) for n in _SIGNS]
+    sound = compared.where("excess = 0")
+    on_day = sound.groupBy(coin_day).agg(F.struct(*bounds).alias("on_day"))
+    ever = sound.groupBy("symbol_key").agg(F.struct(*bounds).alias("ever"))
+
+    def explanation(name: str) -> Column:
+        usual, shift = F.coalesce("on_day", "ever")[name], F.col("excess") * _SIGNS[name]
+        low, high = usual.low / tolerance, usual.high * tolerance
+        corrected = F.col(name) / F.pow(10.0, shift)
+        finding = F.struct(
+            F.lit(name).alias("wrong_measure"),
+            shift.alias("decimal_shift"),
+            corrected.alias("corrected_value"),
+        )
+        return F.when(corrected.between(low, high) & ~F.col(name).between(low, high), finding)
+
+    explanations = F.array_compact(F.array(*map(explanation, _SIGNS)))
     return (
-        priced(facts)
-        .where(is_positive("market_cap") & is_positive("circulating_supply"))
-        .where((F.rint(excess) != 0) & (F.abs(excess - F.rint(excess)) <= math.log10(tolerance)))
-        .withColumn("decimal_shift", F.rint(excess).cast("int"))
-        .withColumn("corrected_price", F.col("price") / F.pow(10.0, shift))
-        .groupBy("symbol_key", "tick_time", "price", "decimal_shift", "corrected_price")
-        .agg(F.count("*").alias("fact_count"))
+        suspects.agg(F.count("*").alias("fact_count"))
+        .join(on_day, coin_day, "left")
+        .join(ever, "symbol_key", "left")
+        .withColumn("finding", F.when(F.size(explanations) == 1, explanations[0]))
+        .select("symbol_key", "tick_time", *_SIGNS, "finding.*", "fact_count")
     )
 
 

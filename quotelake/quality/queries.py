@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.config import Settings
 from quotelake.functions.clock import CRAWL_INTERVAL
 from quotelake.operators.listings import check_lines, rejected_fields
 from quotelake.operators.similarity import similar_names
@@ -19,7 +20,8 @@ def audit_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     A run of pages without the table, or with rejected rows, is the first sign of a new layout.
     """
-    return landing.page_health(open_snapshot(spark, folder).pages.read())
+    layout = Settings.from_environment().layout()
+    return landing.page_health(open_snapshot(spark, folder).pages.read(), layout)
 
 
 def summarize_reject_patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +110,9 @@ def find_price_outliers(spark: SparkSession, folder: str, factor: float = 4.0) -
 
 
 def find_slipped_decimals(spark: SparkSession, folder: str) -> DataFrame:
-    """Prices that their own row's cap and supply show to be a power of ten off, with corrections.
+    """Facts whose price, cap and supply disagree by a power of ten, and which of them is wrong.
 
-    This needs no history, so it also works for coins that were listed only once.
+    A value is corrected only if the coin's other facts show it to be the one that slipped.
     """
     return prices.slipped_decimals(minute_facts(spark, folder))
 

@@ -43,8 +43,11 @@ REPAIRS = {
     repairs.repair_dollars: {
         "$1.2K": "$1.2e3", "3B": "$3e9", "$1.25B$1,250,000,017": "$1,250,000,017", "--": "",
         "$7.5\xa0": "$7.5", "N/A": "", "€3,10": "€3,10", "$4.5d": "$4.5d", "$": "$", None: None,
+        "1,234.5": "$1,234.5", "3,10": "3,10", "1.234,56": "1.234,56", "$1,5K": "$1,5K",
+    },
+    repairs.repair_percent: {
+        "<0.01%": "0.01%", "1,204.50%": "1204.50%", "1,5%": "1,5%", "0,125%": "0,125%", "-%": "",
     },
-    repairs.repair_percent: {"<0.01%": "0.01%", "1,204.50%": "1204.50%", "1,5%": "1,5%", "-%": ""},
     repairs.repair_time: {"2025-01-21T10:05:00": "2025:01:21-10:05:00", "noon": "noon"},
 }
 
