@@ -14,8 +14,12 @@ from quotelake.catalog import QUERIES, summary
 from quotelake.config import Settings, build_session
 from quotelake.functions.clock import now
 from quotelake.functions.keys import KEYED_BY_NAME
+from quotelake.operators.pages import ListingLayout
 from quotelake.plans import chains, dimensions, gold, imports, landing, maintenance, rollups
-from quotelake.plans.publish import publish_gold, republish_days
+from quotelake.plans.corrections import faulty_days, republish_days
+from quotelake.plans.publish import publish_gold
+from quotelake.plans.renames import apply_renames, record_renames
+from quotelake.quality.identities import renames
 from quotelake.sources.lake import Lake
 from quotelake.sources.warehouse import Warehouse
 from quotelake.streaming import alerts
@@ -47,6 +51,11 @@ class Call:
         """The configured warehouse."""
         return self._settings.warehouse(self.spark)
 
+    @property
+    def layout(self) -> ListingLayout:
+        """The configured page layout."""
+        return self._settings.layout()
+
 
 Handler = Callable[[Call], None]
 
@@ -79,7 +88,7 @@ _ARGUMENTS = {
     "--publish": {"action": "store_true", "help": "go on to publish the new facts"},
     "--strict": {"action": "store_true", "help": "land no line of a file that has a bad one"},
     "--target-bytes": {"type": int, "default": maintenance.TARGET_FILE_BYTES, "help": "file size"},
-    "day": {"type": date.fromisoformat, "nargs": "+", "help": "a business day that has ended"},
+    "day": {"type": date.fromisoformat, "nargs": "*", "help": "by default, the faulty days"},
     "end": {"type": datetime.fromisoformat, "help": "business time, excluded"},
     "folder": {"help": "the root of a lake, or an export"},
     "path": {"help": "the Parquet folder to read"},
@@ -107,15 +116,27 @@ def command(*arguments: str) -> Callable[[Handler], Handler]:
 @command("--as-of", "--publish")
 def ingest(call: Call) -> None:
     """Run the five-minute chain, from new pages to gold."""
-    chains.ingest(call.lake, call.args.as_of)
+    chains.ingest(call.lake, call.args.as_of, call.layout)
     if call.args.publish:
         chains.publish_new_facts(call.lake, call.warehouse, call.args.as_of)
 
 
+@command("--as-of")
+def retry_pages(call: Call) -> None:
+    """Take the pages that were set aside to gold, if the layout fits them now."""
+    chains.recover_pages(call.lake, call.args.as_of, call.layout)
+
+
+@command("--as-of")
+def propagate(call: Call) -> None:
+    """Load new batches, and bring the averages in gold and in the warehouse up to date."""
+    chains.propagate(call.lake, call.warehouse, call.args.as_of)
+
+
 @command()
 def extract_pages(call: Call) -> None:
     """Turn new pages into raw CSV."""
-    chains.extract_new_pages(call.lake)
+    chains.extract_new_pages(call.lake, call.layout)
 
 
 @command("--strict")
@@ -175,7 +196,9 @@ def publish(call: Call) -> None:
 @command("day")
 def republish(call: Call) -> None:
     """Replace whole days in the warehouse with gold's."""
-    republish_days(call.lake, call.warehouse, call.args.day)
+    if days := call.args.day or faulty_days(call.lake, call.warehouse):
+        rollups.recompute_days(call.lake, days)
+        republish_days(call.lake, call.warehouse, days)
 
 
 @command()
@@ -203,6 +226,13 @@ def rekey_symbols(call: Call) -> None:
     dimensions.rekey_symbols(call.lake)
 
 
+@command()
+def merge_renames(call: Call) -> None:
+    """Move the facts of renamed coins to their current keys."""
+    record_renames(call.lake, renames(call.lake.minute_facts.read(), call.lake.symbols.read()))
+    apply_renames(call.lake)
+
+
 @command()
 def symbol_history(call: Call) -> None:
     """Rebuild the history of ticker symbols."""

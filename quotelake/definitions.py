@@ -2,7 +2,7 @@
 
 The statements lie in the `sql` folder of each package, one file per query. They favour clarity
 over speed, and the tests compare the Spark code with them. A line `-- include: NAME` stands for
-the shared common table expressions in `operators/sql/NAME.sql`.
+the shared common table expressions in `operators/sql/NAME.sql`, or for the query of that name.
 """
 
 from __future__ import annotations
@@ -23,6 +23,6 @@ def sql_definitions() -> dict[str, str]:
 def _expand(file: Path) -> str:
     return re.sub(
         r"(?m)^-- include: (\w+)$",
-        lambda line: _expand(_SHARED / f"{line[1]}.sql"),
+        lambda line: _expand(next(_PACKAGE.glob(f"*/sql/{line[1]}.sql"))),
         file.read_text(encoding="utf-8").rstrip(),
     )

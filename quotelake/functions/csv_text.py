@@ -29,8 +29,8 @@ _SPELLING = {
     schemas.TIME: _DATE + r" \d\d:\d\d:\d\d",
 }
 
-# Line feed and carriage return, and the Unicode noncharacters that stand in for them in files.
-_LINE_BREAK_STAND_INS = {"\n": "\ufdd0", "\r": "\ufdd1"}
+# What goes before escaped text. It starts with a Unicode noncharacter, so no real name has it.
+_ESCAPED = "\ufdd0percent-encoded:"
 
 
 def read_as(text: Column, kind: DataType) -> Column:
@@ -57,15 +57,16 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(unquoted, ","))
 
 
-def hide_line_breaks(text: Column) -> Column:
-    """Text without line breaks, so that one record is one line and files can be split anywhere."""
-    for line_break, stand_in in _LINE_BREAK_STAND_INS.items():
-        text = F.replace(text, F.lit(line_break), F.lit(stand_in))
-    return text
+def escape_line_breaks(text: Column) -> Column:
+    """Text without line breaks, so that one record is one line and files can be split anywhere.
 
+    Only text that has a line break, or that looks escaped already, is changed at all.
+    """
+    must_escape = text.contains("\n") | text.contains("\r") | text.startswith(_ESCAPED)
+    return F.when(must_escape, F.concat(F.lit(_ESCAPED), F.url_encode(text))).otherwise(text)
 
-def restore_line_breaks(text: Column) -> Column:
-    """The inverse of `hide_line_breaks`."""
-    for line_break, stand_in in _LINE_BREAK_STAND_INS.items():
-        text = F.replace(text, F.lit(stand_in), F.lit(line_break))
-    return text
+
+def unescape_line_breaks(text: Column) -> Column:
+    """The exact inverse of `escape_line_breaks`."""
+    decoded = F.try_url_decode(F.substr(text, F.lit(len(_ESCAPED) + 1)))
+    return F.coalesce(F.when(text.startswith(_ESCAPED), decoded), text)

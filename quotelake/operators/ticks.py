@@ -17,9 +17,15 @@ def is_named() -> Column:
     return F.col("symbol").isNotNull() & F.col("coin_name").isNotNull()
 
 
+def append_sizes(ticks: DataFrame) -> DataFrame:
+    """For each `batch_id` and `loaded_at`, the `size` of that append in rows."""
+    return ticks.groupBy("batch_id", "loaded_at").agg(F.count("*").alias("size"))
+
+
 def first_appends(ticks: DataFrame) -> DataFrame:
-    """Each batch's earliest `loaded_at`. Rows that were appended later are retries."""
-    return ticks.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
+    """Each batch's earliest `loaded_at` and its `size`. Rows appended later are retries."""
+    first = F.min(F.struct("loaded_at", "size")).alias("first")
+    return append_sizes(ticks).groupBy("batch_id").agg(first).select("batch_id", "first.*")
 
 
 def screen_ticks(ticks: DataFrame, dates: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ def merge_symbols(lake: Lake, ticks: DataFrame, key_columns: Sequence[str] = KEY
 
     Ticks without a symbol or a name are set aside.
     """
-    stored = lake.symbols.read()
-    new = symbols.key_coins(ticks, stored, key_columns).where("is_new").drop("is_new")
+    stored = lake.symbols.revise()
+    new = symbols.key_coins(ticks, stored, key_columns).where("is_new").select(stored.columns)
     side_by_side(
         lake.spark,
         lambda: lake.symbols.rewrite(stored.distinct().unionByName(new)),
@@ -74,5 +74,5 @@ def write_symbol_history(lake: Lake) -> None:
 
 def merge_latest_quotes(lake: Lake, ticks: DataFrame) -> None:
     """Bring each coin's current quote up to date. A late, older tick replaces nothing."""
-    known = lake.latest_quotes.read().unionByName(ticks.select(schemas.LATEST_QUOTE.names))
+    known = lake.latest_quotes.revise().unionByName(ticks.select(schemas.LATEST_QUOTE.names))
     lake.latest_quotes.rewrite(latest_quotes(known))

@@ -2,37 +2,73 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NullType, NumericType, StringType
 
 from quotelake import schemas
 from quotelake.functions import keys
 from quotelake.functions.clock import EPOCH, from_instant, moment
+from quotelake.runtime import side_by_side
+from quotelake.sources.files import Location
+from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Table
 
 # Columns that only say where a row came from. An imported table need not have them.
 _PROVENANCE = {"batch_id", "loaded_at", "object_key", "line_no", "source_rows"}
 
 
+def import_star(lake: Lake, symbols: str, dates: str, facts: str) -> None:
+    """Import both dimensions and then the minute fact, each from its own Parquet folder."""
+    side_by_side(
+        lake.spark,
+        lambda: import_table(lake.symbols, symbols),
+        lambda: import_table(lake.dates, dates),
+    )
+    import_table(lake.minute_facts, facts)
+
+
 def import_table(target: Table, path: str) -> None:
     """Fill a table that does not exist yet from the Parquet files at `path`, which stay there.
 
-    Columns may be named as in the warehouse (`time`, `name`, `1h%`) and in any case. Import
-    before the first gold load, which then recognises the crawls that the minute fact has.
+    The files tell their own columns. These may be named as in the warehouse (`time`, `name`, `1h%`)
+    and in any case; one that is missing or of an unfit type fails the import before it writes.
+    Importing the same path again does nothing. Import before the first gold load, which then
+    recognises the crawls that the minute fact has.
     """
+    origin = Location(target.spark, target.path).beside("origin")
+    source = json.dumps(Location(target.spark, path).qualified_path())
     if target.exists():
-        raise FileExistsError(f"There is a table at {target.path} already.")
-    rows = _in_lake_terms(target.spark.read.parquet(path))
+        if origin.note() != source:
+            raise FileExistsError(f"There is a table at {target.path} already.")
+        target.prepare_to_write()
+        return
+    rows = _in_lake_terms(target.spark.read.option("mergeSchema", True).parquet(path))
     if lacking := set(target.schema.names) - set(rows.columns) - _PROVENANCE:
         raise ValueError(f"{path} lacks the columns {', '.join(sorted(lacking))}.")
+    for wanted in (field for field in target.schema if field.name in rows.columns):
+        if not _fits(rows.schema[wanted.name].dataType, wanted.dataType):
+            raise ValueError(f"{wanted.name} in {path} is no {wanted.dataType.simpleString()}.")
 
     def check_count(staged: DataFrame) -> None:
         if staged.count() != rows.count():
             raise RuntimeError(f"{path} changed while it was imported.")
 
+    origin.mark(source)
     target.rewrite(rows, check=check_count)
 
 
+def _fits(found: DataType, wanted: DataType) -> bool:
+    """Whether values convert without being reinterpreted or losing a fraction."""
+    if isinstance(found, IntegralType):
+        return isinstance(wanted, (NumericType, StringType))
+    if isinstance(found, NumericType):
+        return wanted == schemas.DOUBLE
+    return found in (wanted, NullType())
+
+
 def _in_lake_terms(rows: DataFrame) -> DataFrame:
     """Zoned times are read on the UTC clock. Each crawl becomes a batch loaded at its own time."""
     lake_names = {external: name for name, external in schemas.EXTERNAL_NAMES.items()}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import day_of, days_between, moment
 from quotelake.operators.facts import one_fact_per_crawl
 from quotelake.operators.lookup import Lookup
-from quotelake.operators.rollups import daily_averages, hourly_averages
-from quotelake.runtime import freeze_and_measure, side_by_side
+from quotelake.plans.rollups import recompute_days
+from quotelake.runtime import freeze_and_measure
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Days, Table
 
@@ -20,7 +20,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def deduplicate_facts(minute_facts: Table, days: Days = None) -> None:
     """Leave one fact per key and crawl time, on `days` or in the whole table."""
-    minute_facts.rewrite(one_fact_per_crawl(minute_facts.read(days=days)), days)
+    minute_facts.rewrite(one_fact_per_crawl(minute_facts.revise(days=days)), days)
 
 
 def retract_period(lake: Lake, start: datetime, end: datetime) -> None:
@@ -33,13 +33,8 @@ def retract_period(lake: Lake, start: datetime, end: datetime) -> None:
         raise ValueError("The period must end after it starts.")
     days = days_between(start, end)
     outside = (F.col("tick_time") < moment(start)) | (F.col("tick_time") >= moment(end))
-    lake.minute_facts.rewrite(lake.minute_facts.read(outside, days), days)
-    remaining = lake.minute_facts.read(days=days)
-    side_by_side(
-        lake.spark,
-        lambda: lake.hourly_facts.rewrite(hourly_averages(remaining), days),
-        lambda: lake.daily_facts.rewrite(daily_averages(remaining), days),
-    )
+    lake.minute_facts.rewrite(lake.minute_facts.revise(outside, days), days)
+    recompute_days(lake, days)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> date | None:
@@ -55,20 +50,21 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> date | None:
     is_closed = F.col("day") < F.lit(measured["open_day"])
     first_file = F.sum("needed").over(Window.orderBy("day")) - F.col("needed")
     scattered = sizes.where(is_closed & (F.col("files") > F.col("needed")))
-    plan = Lookup(scattered.withColumn("first_file", first_file), ["day"], files=F.sum("needed"))
+    scattered = scattered.withColumn("first_file", first_file)
+    plan = Lookup(scattered, ["day"], "rows", files=F.sum("needed"))
     expected = dict(plan.rows.select("day", "rows").collect())
 
     def check_counts(staged: DataFrame) -> None:
         if dict(staged.groupBy(day_of(table.dated_by)).count().collect()) != expected:
             raise RuntimeError(f"The row counts of {table.path} changed during compaction.")
 
-    def deal_into_files(staged: DataFrame) -> DataFrame:
-        """Dealing by place in the staged files is even for copies, and the same in a task retry."""
-        dealt = staged.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    def deal_into_files(rows: DataFrame) -> DataFrame:
+        """Dealing by place in the old files is even for copies, and the same in a task retry."""
+        dealt = rows.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         file = (F.col("first_file") + F.pmod("lot", "needed")).cast("int")
         return (
             plan.attach(dealt)
-            .select(*staged.columns, file.alias("file"))
+            .select(*rows.columns, file.alias("file"))
             .repartitionById(plan.measured["files"], "file")
             .sortWithinPartitions("day", table.dated_by)
             .drop("file")

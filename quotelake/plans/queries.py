@@ -1,32 +1,50 @@
 """The batch jobs, tried out on a snapshot.
 
 Each function sets up a sandbox as the snapshot in `folder` describes it, runs one job there and
-returns the outcome. Tables that the job changes are copied; the others are read in place.
+returns the outcome. Tables that the job rewrites are copied; the others are read in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.functions.clock import BUSINESS_ZONE, HOUR, business_time, day_of, moment, now
+from quotelake.config import Settings
+from quotelake.functions.clock import BUSINESS_ZONE, business_time, day_of, moment, now
 from quotelake.functions.csv_text import CSV_DIALECT
 from quotelake.operators.rollups import hourly_averages, missed_its_hour
 from quotelake.operators.ticks import newest_append
 from quotelake.plans import chains, dimensions, gold, landing, maintenance, publish, rollups
-from quotelake.runtime import side_by_side
+from quotelake.plans.grains import GRAINS
+from quotelake.plans.renames import apply_renames, record_renames
+from quotelake.quality.identities import renames
+from quotelake.runtime import freeze, side_by_side
 from quotelake.sources.snapshot import Sandbox, Snapshot, open_snapshot
-from quotelake.sources.warehouse import DIM_SYMBOL, FACT_DAY, FACT_HOUR, FACT_MINUTE, TABLES
+from quotelake.sources.warehouse import (
+    DIM_SYMBOL,
+    FACT_DAY,
+    FACT_HOUR,
+    FACT_MINUTE,
+    TABLES,
+    Warehouse,
+)
 
 PUBLICATION_TIMES = (
     datetime(2025, 1, 3, 11, 0, tzinfo=BUSINESS_ZONE),
     datetime(2025, 1, 3, 11, 5, tzinfo=BUSINESS_ZONE),
     datetime(2025, 1, 5, 10, 7, tzinfo=BUSINESS_ZONE),
 )
+PROPAGATION_TIMES = (
+    datetime(2025, 1, 6, 11, 0, tzinfo=BUSINESS_ZONE),
+    datetime(2025, 1, 11, 0, 5, tzinfo=BUSINESS_ZONE),
+    datetime(2025, 1, 16, 11, 0, tzinfo=BUSINESS_ZONE),
+)
 
 
 def extract_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +53,8 @@ def extract_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
     Returns each listed coin's ten fields as the page prints them, by page and row number. Rows
     without a name, a price or a change are quarantined, as are pages without the table.
     """
-    return landing.extract_pages(Sandbox(spark), open_snapshot(spark, folder).pages.read())
+    stored, layout = open_snapshot(spark, folder).pages.read(), Settings.from_environment().layout()
+    return landing.extract_pages(Sandbox(spark), stored, layout=layout)
 
 
 def clean_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +66,7 @@ def clean_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
     line = F.to_csv(F.struct(*schemas.RAW_FIELDS.names), CSV_DIALECT)
     exported = open_snapshot(spark, folder).raw_lines.read()
     lake.raw.restore(exported.withColumns({"object_key": F.col("file_path"), "line_text": line}))
-    return landing.land_listings(lake, lake.raw_lines())
+    return landing.land_raw_files(lake)
 
 
 def quarantine_raw_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +106,7 @@ def load_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake = Sandbox(spark)
     lake.bronze.restore(open_snapshot(spark, folder).bronze_lines.read())
-    landing.load_silver(lake, lake.bronze.lines(), now())
+    landing.load_silver(lake, lake.bronze.scan(), now())
     return lake.silver.read().select("object_key", "line_no", *schemas.TICK.names)
 
 
@@ -118,8 +137,7 @@ def fill_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     Gold drops ticks on dates that the calendar lacks. Returns the added rows.
     """
     snapshot = open_snapshot(spark, folder)
-    lake = Sandbox(spark, silver=snapshot.silver)
-    lake.dates.append(snapshot.dates.read())
+    lake = Sandbox(spark, silver=snapshot.silver).extend(dates=snapshot.dates)
     return dimensions.fill_calendar(lake)
 
 
@@ -129,15 +147,10 @@ def load_silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     Only a batch's first delivery counts. Returns the appended facts as they are stored.
     """
     snapshot = open_snapshot(spark, folder)
-    lake = Sandbox(spark, dates=snapshot.dates)
-    side_by_side(
-        spark,
-        lambda: lake.symbols.append(snapshot.symbols.read()),
-        lambda: lake.minute_facts.append(snapshot.minute_facts.read()),
-    )
-    as_of = now()
-    loaded = gold.load_gold(lake, snapshot.silver.read(), as_of)
-    appended = loaded.batches.attach(_facts_loaded_at(lake, as_of), "left_semi")
+    lake = Sandbox(spark, silver=snapshot.silver, dates=snapshot.dates)
+    lake.extend(symbols=snapshot.symbols, minute_facts=snapshot.minute_facts)
+    gold.load_gold(lake, lake.silver.read(), now())
+    appended = replace(lake.minute_facts, base=None).read()
     return appended.select(*schemas.FACT.names, "batch_id")
 
 
@@ -148,11 +161,7 @@ def reload_dropped_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """
     snapshot = open_snapshot(spark, folder)
     lake = Sandbox(spark, silver=snapshot.silver)
-    side_by_side(
-        spark,
-        lambda: lake.symbols.append(snapshot.symbols.read()),
-        lambda: lake.dates.append(snapshot.dates.read()),
-    )
+    lake.extend(symbols=snapshot.symbols, dates=snapshot.dates)
     gold.load_gold(lake, lake.silver.read(), now())
     dimensions.fill_calendar(lake)
     as_of = now()
@@ -177,8 +186,8 @@ def ingest_pages_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Take all stored pages through raw, bronze and silver to gold, and return the minute fact."""
     snapshot = open_snapshot(spark, folder)
     lake = Sandbox(spark, pages=snapshot.pages, dates=snapshot.dates)
-    lake.symbols.append(snapshot.symbols.read())
-    chains.ingest(lake, now())
+    lake.extend(symbols=snapshot.symbols)
+    chains.ingest(lake, now(), Settings.from_environment().layout())
     return lake.minute_facts.read().select(schemas.FACT.names)
 
 
@@ -317,17 +326,30 @@ def retract_crawl_period(
 
     Returns the hourly fact afterwards, in which emptied hours have no rows.
     """
-    facts, lake = open_snapshot(spark, folder).minute_facts, Sandbox(spark)
-    side_by_side(
-        spark,
-        lambda: lake.minute_facts.append(facts.read()),
-        lambda: rollups.backfill_hours(facts, lake.hourly_facts),
-        lambda: rollups.backfill_days(facts, lake.daily_facts),
-    )
+    lake = _with_all_facts(open_snapshot(spark, folder))
     maintenance.retract_period(lake, start, end)
     return lake.hourly_facts.read()
 
 
+def merge_renamed_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the facts of renamed coins to their current keys, and bring the averages in line.
+
+    Returns the daily fact afterwards, with each row's number of facts and of keys its coin has had.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = _with_all_facts(snapshot)
+    record_renames(lake, renames(lake.minute_facts.read(), snapshot.symbols.read()))
+    apply_renames(lake)
+    days = lake.minute_facts.read().groupBy("symbol_key", day_of("tick_time").alias("day"))
+    coins = lake.renamed_keys.read().select(F.col("current_key").alias("symbol_key"), "key_count")
+    return (
+        lake.daily_facts.read()
+        .join(days.agg(F.count("*").alias("fact_count")), ["symbol_key", "day"])
+        .join(coins.distinct(), "symbol_key", "left")
+        .fillna({"key_count": 1})
+    )
+
+
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the five warehouse tables, load the minute fact, and run the creation again.
 
@@ -383,23 +405,51 @@ def publish_due_rollups(
 
     Returns the warehouse's hours and days together.
     """
-    facts, warehouse = open_snapshot(spark, folder).minute_facts, Sandbox(spark).warehouse
-    warehouse.create_tables([FACT_HOUR, FACT_DAY])
+    lake = Sandbox(spark, minute_facts=open_snapshot(spark, folder).minute_facts)
+    lake.warehouse.create_tables([FACT_HOUR, FACT_DAY])
+    for as_of in run_times:
+        publish.publish_rollups(lake, lake.warehouse, as_of)
+    return _published_averages(lake.warehouse)
+
+
+def propagate_late_batches(
+    spark: SparkSession, folder: str, run_times: Sequence[datetime] = PROPAGATION_TIMES
+) -> DataFrame:
+    """At each run time, take the silver ticks loaded by then through gold to the warehouse.
+
+    Returns each average that a run inserted or corrected, as the warehouse held it after that run.
+    """
+    snapshot = open_snapshot(spark, folder)
+    lake = Sandbox(spark, dates=snapshot.dates)
+    lake.extend(symbols=snapshot.symbols, minute_facts=snapshot.minute_facts)
+    runs, had_arrived = [], F.lit(False)
     for as_of in run_times:
-        publish.publish_rollups(facts, warehouse, as_of)
-
-    def periods(rows: DataFrame, grain: str) -> DataFrame:
-        start = F.col("day").cast("timestamp_ntz") + F.col("hour") * F.lit(HOUR)
-        return rows.select(
-            F.lit(grain).alias("grain"),
-            "symbol_key",
-            start.alias("period_start"),
-            F.col(f"avg_price_by_{grain}").alias("avg_price"),
-            F.col(f"avg_volume_24h_by_{grain}").alias("avg_volume_24h"),
-        )
-
-    days = warehouse.read(FACT_DAY).withColumn("hour", F.lit(0))
-    return periods(warehouse.read(FACT_HOUR), "hour").unionByName(periods(days, "day"))
+        run_time = moment(business_time(as_of))
+        has_arrived = F.col("loaded_at") <= run_time
+        lake.silver.append(snapshot.silver.read(has_arrived & ~had_arrived))
+        sent = chains.propagate(lake, lake.warehouse, as_of)
+        stored = sent.join(_published_averages(lake.warehouse), schemas.PERIOD.names)
+        runs.append(freeze(stored.select(run_time.alias("run_time"), "*")))
+        had_arrived = has_arrived
+    return reduce(DataFrame.unionByName, runs)
+
+
+def _published_averages(warehouse: Warehouse) -> DataFrame:
+    tables = (grain.as_periods(warehouse.read(grain.published)) for grain in GRAINS)
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _with_all_facts(snapshot: Snapshot) -> Sandbox:
+    """A sandbox with a copy of the minute fact, and the averages of all its periods."""
+    facts = snapshot.minute_facts
+    lake = Sandbox(facts.spark)
+    side_by_side(
+        facts.spark,
+        lambda: lake.minute_facts.append(facts.read()),
+        lambda: rollups.backfill_hours(facts, lake.hourly_facts),
+        lambda: rollups.backfill_days(facts, lake.daily_facts),
+    )
+    return lake
 
 
 def _facts_loaded_at(lake: Sandbox, as_of: datetime) -> DataFrame:

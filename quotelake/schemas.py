@@ -95,6 +95,8 @@ SYMBOL_VERSION = columns(
     coin_name=TEXT, version=INT, symbol=TEXT, valid_from=TIME, valid_to=TIME, is_current=FLAG
 )
 KEY_MAPPING = columns(symbol=TEXT, coin_name=TEXT, old_key=LONG, new_key=LONG, rekeyed=FLAG)
+RENAMED_KEY = columns(former_key=LONG, current_key=LONG, key_count=LONG)
+PERIOD = columns(grain=TEXT, symbol_key=LONG, period_start=TIME)
 PRICE_BOARD = columns(
     symbol_key=LONG,
     date_key=LONG,

@@ -1,57 +1,117 @@
-"""Remembering which files a job has read, so that its next run need not open them again."""
+"""Remembering which files a job has read, so that its next run need not look at them again."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+import re
+import time
+import zlib
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.runtime import no_rows
-from quotelake.sources.files import Location, file_modified
-from quotelake.sources.tables import Table, as_they_are
+from quotelake.functions.clock import DAY, EPOCH, HOUR
+from quotelake.runtime import freeze, no_rows
+from quotelake.sources.files import Files, Location
+from quotelake.sources.tables import Table
 
-_FILE = schemas.columns(file=schemas.TEXT, modified=schemas.LONG)
+_FILE = schemas.columns(file=schemas.TEXT, modified=schemas.LONG, day=schemas.DATE)
+# A day folder is named like 2025-01-02 or 2025/01/02, with or without Hive's `name=`.
+_DAY_FOLDER = r"/(?:\w+=)?(\d{4})[-/](?:\w+=)?(\d\d)[-/](?:\w+=)?(\d\d)/"
+# Files outside any day folder are recorded under this day.
+_LOOSE = EPOCH.date()
+# The record of such files gains a part with each run, and is merged when it has this many.
+_PARTS_BETWEEN_MERGES = 288
 
 
 class Bookmark:
     """One job's place in the folder `source`, kept at `path`.
 
-    With it, a run costs as much as its new data and a listing, however long the history is. It
-    only saves work: that nothing is loaded twice is up to the job's ledger.
+    A run lists only the day folders that have changed, and what lies outside day folders, and
+    records only the new files. It thus costs as much as its new data, however many files the
+    history has. That nothing is loaded twice is up to the job's ledger.
     """
 
     def __init__(self, spark: SparkSession, path: str, source: str):
-        self._seen = Table(spark, path, _FILE)
+        self._seen = Table(spark, f"{path}/files", _FILE, "day")
+        self._settled = Location(spark, f"{path}/folders")
         self._source = Location(spark, source)
 
     @contextmanager
-    def new_files(self) -> Iterator[Column]:
-        """A file filter that lets all unread files pass. They count as read if the block succeeds.
+    def new_files(self) -> Iterator[Files]:
+        """The unread files, or on first use None for all. They count as read if the block succeeds.
 
-        The filter starts at the oldest unread file and not at the time of the last run, so a file
-        that turns up late with an old time stamp is not missed.
+        A file that turns up late is found whatever its time stamp and however old its folder is.
         """
-        listed, seen = self._list_source(), self._seen
-        if not seen.exists():
-            yield F.lit(True)
-        else:
-            unread = listed.join(seen.read(), _FILE.names, "left_anti")
-            oldest = unread.agg(F.min("modified")).first()[0]
-            if oldest is None:
-                yield F.lit(False)
-                return
-            yield file_modified() >= F.timestamp_micros(F.lit(oldest))
-        seen.overwrite(listed, as_they_are)
-
-    def _list_source(self) -> DataFrame:
-        """The files that are there now. Later ones never show in this frame; none is opened."""
+        note, (stamps, loose) = self._settled.note(), _survey(self._source, "")
+        settled = json.loads(note or "{}")
+        changed = [folder for folder, stamp in stamps.items() if settled.get(folder, "") != stamp]
+        seen = self._seen.read(days=[_LOOSE, *map(_day_of, changed)])
+        unread = freeze(self._list([*changed, *loose]).join(seen, _FILE.names, "left_anti"))
+        files = unread.select("file").toArrow()["file"].to_pylist() if note else None
+        yield files
+        if files != []:
+            self._record(unread)
+        now_settled = {folder: stamp for folder, stamp in stamps.items() if stamp is not None}
+        if not note or now_settled != settled:
+            self._settled.mark(json.dumps(now_settled))
+
+    def _list(self, paths: Sequence[str]) -> DataFrame:
+        """The files that are below these paths now. Later ones never show, and none is opened."""
         spark = self._source.spark
-        if not self._source.exists():
+        if not paths or not self._source.exists():
             return no_rows(spark, _FILE)
-        files = self._source.load_all(spark.read.format("binaryFile"))
-        listed = files.select("path", F.unix_micros("modificationTime")).toDF(*_FILE.names)
+        chosen = [self._source.path + path for path in paths]
+        files = self._source.load_all(spark.read.format("binaryFile"), chosen)
+        relative = F.substr("path", F.lit(len(self._source.qualified_path()) + 1))
+        parts = [F.regexp_extract(relative, _DAY_FOLDER, group) for group in (1, 2, 3)]
+        day = F.coalesce(F.concat_ws("-", *parts).try_cast("date"), F.lit(_LOOSE))
+        listed = files.select("path", F.unix_micros("modificationTime"), day).toDF(*_FILE.names)
         # Spark sizes a scan's tasks by the bytes of its files, although none are read here.
         return listed.coalesce(spark.sparkContext.defaultParallelism)
+
+    def _record(self, files: DataFrame) -> None:
+        self._seen.append(files)
+        parts = Location(self._seen.spark, f"{self._seen.path}/day={_LOOSE}").names()
+        if len(parts) >= _PARTS_BETWEEN_MERGES:
+            self._seen.rewrite(self._seen.revise(days=[_LOOSE]), [_LOOSE])
+
+
+def _survey(folder: Location, path: str) -> tuple[dict[str, int | None], list[str]]:
+    """The day folders below `path` with their stamps, and the fewest paths that cover all else."""
+    stamps, loose = {}, []
+    for name, modified in folder.children().items():
+        child = f"{path}/{name}"
+        if modified is None:
+            loose.append(child)
+        elif day := _day_of(child):
+            stamps[child] = _stamp(child, day, modified if folder.dates_its_folders else None)
+        else:
+            more_stamps, more_loose = _survey(folder / name, child)
+            stamps |= more_stamps
+            loose += more_loose
+    return stamps, loose if stamps else [path]
+
+
+def _stamp(folder: str, day: date, modified: float | None) -> int | None:
+    """A number that changes when a day folder has to be listed again; None while it is in use.
+
+    Object stores do not tell when a folder changed. There each old folder gets a turn once a day.
+    """
+    now = time.time()
+    if modified is not None:
+        return None if now - modified < HOUR.total_seconds() else round(modified * 1000)
+    if day >= date.fromtimestamp(now) - 2 * DAY:
+        return None
+    return int((now + zlib.crc32(folder.encode())) // DAY.total_seconds())
+
+
+def _day_of(folder: str) -> date | None:
+    with suppress(ValueError):
+        if found := re.search(_DAY_FOLDER, f"{folder}/", re.ASCII):
+            return date(*map(int, found.groups()))
+    return None

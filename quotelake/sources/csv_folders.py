@@ -4,36 +4,46 @@ An object is a plain file, whose key is its path below the folder, or a director
 as Spark writes them. There `year=2025/file=a.csv/part-0.csv` has the key `2025/a.csv`, and lines
 are numbered across the parts in the order of their names. A directory whose name ends in `@n`
 is a verbatim piece of an object that starts after line n.
+
+Numbering takes one stored copy of the rows. A reader can be given a `parse` step that runs before
+that copy is made, so that its caller needs no second one. The step must keep every row and column
+that it does not know.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from quotelake import schemas
 from quotelake.functions.clock import BUSINESS_OFFSET, from_instant
-from quotelake.functions.csv_text import CSV_DIALECT, hide_line_breaks, restore_line_breaks
+from quotelake.functions.csv_text import CSV_DIALECT, escape_line_breaks, unescape_line_breaks
 from quotelake.operators.lookup import Lookup
 from quotelake.runtime import freeze, no_rows, shuffle_partitions
-from quotelake.sources.files import Location, file_modified
+from quotelake.sources.files import Files, Location, file_modified
 
 # The most lines of one object that a single task writes.
 PIECE_LINES = 50_000
 
 _PART_FILE = r"/part-\d+-[^/]*\z"
 _PIECE_SUFFIX = r"@(-?\d+)\z"
-_ORIGIN = ["object_key", "line_no", "modified_at"]
+_IN_FILE = schemas.columns(file=schemas.TEXT, block=schemas.LONG, modified=TimestampType())
+
+Parse = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A landing zone, or a single CSV file. Missing ones read as empty."""
+    """A landing zone, or a single CSV file. Missing ones read as empty.
+
+    Objects with a `header` have one record per line, and line breaks in their text are escaped.
+    Those without one are plain CSV, in which a quoted field may span lines.
+    """
 
     spark: SparkSession
     path: str
@@ -43,38 +53,38 @@ class CsvFolder:
         """Whether the folder is there."""
         return self._location.exists()
 
-    def lines(self, files: Column | None = None) -> DataFrame:
-        """One row per line: object_key, line_no, modified_at, line_text.
-
-        `files`, a filter from a bookmark, skips the files that were read before.
-        """
-        if not self.exists():
-            return no_rows(self.spark, schemas.BRONZE_LINE)
-        return self.number_lines(self._scan(self.spark.read.format("text"), files))
+    def lines(self, files: Files = None) -> DataFrame:
+        """Each line of `files`, by default all: object_key, line_no, modified_at, line_text."""
+        return self.number_lines(self.scan(files))
 
-    def records(self, fields: StructType, files: Column | None = None) -> DataFrame:
+    def records(
+        self, fields: StructType, files: Files = None, parse: Parse | None = None
+    ) -> DataFrame:
         """Like `lines`, but with the text `fields` of each record, which may span lines."""
-        if not self.exists():
-            return no_rows(self.spark, schemas.columns(schemas.BRONZE_LINE[:3], fields))
-        reader = self.spark.read.format("csv").schema(fields)
-        reader = reader.options(**CSV_DIALECT, header=self.header, multiLine=True)
-        restored = [restore_line_breaks(F.col(name)).alias(name) for name in fields.names]
-        # Spark takes a file's first line break for its line ending, even if that one is quoted.
+        # Left to guess, Spark takes a file's first line break for its line ending, even if quoted.
+        options = {**CSV_DIALECT, "header": self.header, "multiLine": True, "lineSep": "\n"}
+        scanned = self._scan(self.spark.read.format("csv").options(**options), fields, files)
         last = fields.names[-1]
         without_return = F.nullif(F.rtrim(last, F.lit("\r")), F.lit(""))
-        numbered = self._number(self._scan(reader, files).withColumn(last, without_return))
-        return numbered.select(*_ORIGIN, *restored)
+        numbered = self._number(scanned.withColumn(last, without_return), parse)
+        return numbered.drop("opens_later_part")
+
+    def scan(self, files: Files = None) -> DataFrame:
+        """The lines of `files`, by default all, to be passed through `number_lines`."""
+        text = schemas.columns(value=schemas.TEXT)
+        return self._scan(self.spark.read.format("text"), text, files)
 
     def stream(self) -> DataFrame:
         """The lines of arriving files. Pass each micro-batch through `number_lines`."""
         return _with_file(self._location.load_all(self.spark.readStream.format("text")))
 
-    def number_lines(self, scanned: DataFrame) -> DataFrame:
+    def number_lines(self, scanned: DataFrame, parse: Parse | None = None) -> DataFrame:
         """Give scanned text its origin. An object keeps one header, however many parts it has."""
-        lines = self._number(scanned)
+        text = scanned.withColumn("line_text", unescape_line_breaks(F.col("value"))).drop("value")
+        lines = self._number(text, parse)
         if self.header:
             lines = lines.where(~F.col("opens_later_part"))
-        return lines.select(*_ORIGIN, F.col("value").alias("line_text"))
+        return lines.drop("opens_later_part")
 
     def write(
         self,
@@ -91,7 +101,7 @@ class CsvFolder:
 
         def as_text(name: str) -> Column:
             is_text = rows.schema[name].dataType == schemas.TEXT
-            text = hide_line_breaks(F.col(name)) if is_text else F.col(name).cast("string")
+            text = self._as_stored(F.col(name)) if is_text else F.col(name).cast("string")
             return text.alias(schemas.EXTERNAL_NAMES.get(name, name))
 
         (
@@ -118,7 +128,7 @@ class CsvFolder:
             .withColumn("follows_on", follows_on)
             .withColumn("file", F.concat_ws("@", "object_key", lines_before))
             .sortWithinPartitions("file", "line_no")
-            .select(hide_line_breaks(F.col("line_text")).alias("value"), "file")
+            .select(self._as_stored(F.col("line_text")).alias("value"), "file")
             .write.mode("append")
             .partitionBy("file")
             .text(self.path)
@@ -128,9 +138,13 @@ class CsvFolder:
     def _location(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _scan(self, reader: DataFrameReader, files: Column | None) -> DataFrame:
-        scanned = self._location.load_all(reader)
-        return _with_file(scanned if files is None else scanned.where(files))
+    def _as_stored(self, text: Column) -> Column:
+        return escape_line_breaks(text) if self.header else text
+
+    def _scan(self, reader: DataFrameReader, schema: StructType, files: Files) -> DataFrame:
+        if files == [] or not self.exists():
+            return no_rows(self.spark, schemas.columns(schema, _IN_FILE))
+        return _with_file(self._location.load_all(reader.schema(schema), files))
 
     def _identify(self, files: DataFrame) -> DataFrame:
         """Add `object_key` and, for a verbatim piece, `lines_before`."""
@@ -148,13 +162,14 @@ class CsvFolder:
             .drop("relative", "folder")
         )
 
-    def _number(self, scanned: DataFrame) -> DataFrame:
+    def _number(self, scanned: DataFrame, parse: Parse | None) -> DataFrame:
         """Number rows without shuffling them.
 
         A task reads each block of a file in order, so a row's line number is its place in the
         block plus the number of rows in the object's earlier blocks.
         """
-        rows = freeze(scanned.withColumn("place", F.monotonically_increasing_id()))
+        parsed = parse(scanned) if parse else scanned
+        rows = freeze(parsed.withColumn("place", F.monotonically_increasing_id()))
         blocks = rows.groupBy("file", "block").agg(
             F.count("*").alias("size"), F.min("place").alias("first_place")
         )
@@ -165,18 +180,19 @@ class CsvFolder:
             "file",
             "block",
             "object_key",
+            "size",
             "first_place",
             (F.coalesce("lines_before", F.lit(0)) + earlier + 1).alias("first_line"),
             later_part.alias("later_part"),
         )
         in_block = F.col("place") - F.col("first_place")
-        placed = Lookup(blocks, ["file", "block"]).attach(rows)
-        return placed.withColumns(
-            {
-                "line_no": F.col("first_line") + in_block,
-                "modified_at": _business_time("modified"),
-                "opens_later_part": F.col("later_part") & (in_block == 0),
-            }
+        placed = Lookup(blocks, ["file", "block"], weight="size").attach(rows)
+        return placed.select(
+            "object_key",
+            (F.col("first_line") + in_block).alias("line_no"),
+            _business_time("modified").alias("modified_at"),
+            *parsed.drop(*_IN_FILE.names).columns,
+            (F.col("later_part") & (in_block == 0)).alias("opens_later_part"),
         )
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quotelake.runtime import session_settings
 
+# The paths of some files of a folder, or None for all of them.
+Files = Sequence[str] | None
+
+# The file systems on which a folder's time stamp changes whenever something is put into it.
+_DATING_SCHEMES = {"file", "hdfs"}
+_DATA_FILE = re.compile(r"\.(csv|parquet)(\.\w+)?\Z")
+
 
 class Location:
     """A path on any file system that the session's Hadoop configuration knows."""
@@ -27,15 +37,56 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names of what lies directly in this folder; none if the folder is missing."""
-        listed = self._system.listStatus(self._path) if self.exists() else []
-        return [status.getPath().getName() for status in listed]
+    @property
+    def name(self) -> str:
+        """The last step of the path."""
+        return self.path.rpartition("/")[2]
+
+    @cached_property
+    def dates_its_folders(self) -> bool:
+        """Whether this file system tells when something was last put into a folder."""
+        return self._system.getUri().getScheme() in _DATING_SCHEMES
+
+    def beside(self, suffix: str) -> Location:
+        """The path that is this one with a further suffix."""
+        return Location(self.spark, f"{self.path}.{suffix}")
+
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
+        return self._system.isDirectory(self._path)
 
-    def load_all(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Every file below this path, at any depth, as `reader` reads it."""
+    def names(self) -> list[str]:
+        """The names in this folder that Spark does not take as hidden; none if it is missing."""
+        return [name for name in self._list()[0] if name[0] not in "._"]
+
+    def children(self) -> dict[str, float | None]:
+        """The same names, each folder's with the time of its last change and the rest with None."""
+        names, statuses = self._list()
+
+        def folder_time(number: int) -> float | None:
+            if _DATA_FILE.search(names[number]) or not (status := statuses[number]).isDirectory():
+                return None
+            return status.getModificationTime() / 1000
+
+        return {name: folder_time(n) for n, name in enumerate(names) if name[0] not in "._"}
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another path, at which there is nothing yet."""
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {target.path}.")
+
+    def load_all(
+        self, reader: DataFrameReader | DataStreamReader, files: Files = None
+    ) -> DataFrame:
+        """Every file below this path, or below the given ones, as `reader` reads it."""
+        paths = self.path if files is None else as_literal_paths(files)
         with session_settings(self.spark, quick_listing(self.spark)):
-            return reader.option("recursiveFileLookup", True).load(self.path)
+            return reader.option("recursiveFileLookup", True).load(paths)
+
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark's listings spell it."""
+        return self._system.makeQualified(self._path).toString()
 
     def uri_path(self) -> str:
         """The absolute path, escaped as it is in Spark's `_metadata.file_path`."""
@@ -59,6 +110,16 @@ class Location:
         finally:
             stream.close()
 
+    def _list(self) -> tuple[list[str], Sequence]:
+        """The names and Hadoop's statuses. The names are fetched from the JVM in a single call."""
+        if not self.exists():
+            return [], []
+        statuses = self._system.listStatus(self._path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        joined = sequences.unsafeWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path], statuses
+
 
 class StagingFolder(Location):
     """A folder under a fresh random name. It is the only kind of path that can be removed."""
@@ -71,6 +132,11 @@ class StagingFolder(Location):
         self._system.delete(self._path, True)
 
 
+def as_literal_paths(paths: Sequence[str]) -> list[str]:
+    """The paths with all that Spark's readers would take for a wildcard escaped."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+
+
 def quick_listing(spark: SparkSession) -> dict[str, str]:
     """The setting that lists files with a task per core, not per folder, which is far slower."""
     tasks = str(spark.sparkContext.defaultParallelism)
@@ -78,5 +144,5 @@ def quick_listing(spark: SparkSession) -> dict[str, str]:
 
 
 def file_modified() -> Column:
-    """When a scanned row's file was written. Files that a filter on it refuses are not opened."""
+    """When a scanned row's file was written."""
     return F.col("_metadata.file_modification_time")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.sources.bookmark import Bookmark
-from quotelake.sources.csv_folders import CsvFolder
+from quotelake.sources.csv_folders import CsvFolder, Parse
+from quotelake.sources.files import Files
 from quotelake.sources.ledger import Ledger
 from quotelake.sources.tables import Table
 
@@ -44,6 +45,8 @@ class Lake:
         self.symbol_history = table("gold/symbol_history", schemas.SYMBOL_VERSION)
         self.unique_symbols = table("gold/dim_symbol_unique", schemas.SYMBOL)
         self.key_mapping = table("gold/symbol_key_mapping", schemas.KEY_MAPPING)
+        self.renamed_keys = table("gold/renamed_keys", schemas.RENAMED_KEY)
+        self.unpublished_periods = table("gold/unpublished_periods", schemas.PERIOD)
         self.price_board = table("gold/daily_price_board", schemas.PRICE_BOARD)
         self.coin_sketches = table("gold/daily_coin_sketches", schemas.COIN_SKETCH)
         self.volume_estimates = table("gold/volume_estimates", schemas.VOLUME_ESTIMATE)
@@ -76,10 +79,10 @@ class Lake:
         """The hourly fact with `fact_count`, which only its stream fills."""
         return replace(self.hourly_facts, schema=schemas.COUNTED_HOURLY_FACT)
 
-    def raw_lines(self, files: Column | None = None) -> DataFrame:
+    def raw_lines(self, files: Files = None, parse: Parse | None = None) -> DataFrame:
         """The records of the raw files, or of those that a bookmark picks, by file and line."""
-        records = self.raw.records(schemas.RAW_FIELDS, files)
-        return records.withColumnRenamed("object_key", "file_path").select(schemas.RAW_LINE.names)
+        records = self.raw.records(schemas.RAW_FIELDS, files, parse)
+        return records.withColumnRenamed("object_key", "file_path").drop("modified_at")
 
     def path(self, name: str) -> str:
         """A path below the lake's root."""

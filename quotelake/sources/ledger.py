@@ -21,11 +21,15 @@ LOADS_BETWEEN_MERGES = 288
 
 @dataclass(frozen=True)
 class Load:
-    """The units that one run takes on. If it is `resumed`, some of its rows may be stored."""
+    """The units that one run takes on. If it is `resumed`, some of its rows may be stored.
+
+    `known` has the earlier claims of the offered units; it is None on a ledger's first use.
+    """
 
     number: int
     units: Lookup
     resumed: bool
+    known: DataFrame | None
 
     @property
     def is_empty(self) -> bool:
@@ -38,7 +42,8 @@ class Ledger:
 
     A load that was never finished is handed out again as it was claimed, time stamps included,
     so the second attempt produces the same rows and can add just the missing ones. That attempt
-    has to be given the first one's input again, as bookmarks and streams both do.
+    has to be given the first one's input again, as bookmarks and streams both do. If units have
+    a `size`, their number of rows, it tells which of them are large enough to skew a join.
     """
 
     def __init__(self, spark: SparkSession, path: str, unit: StructType, keys: Sequence[str]):
@@ -56,19 +61,25 @@ class Ledger:
             self.claims.append(units.withColumn("load_no", F.lit(0)), layout=as_they_are)
         self._finished.mark("0")
 
+    def finished_units(self) -> DataFrame:
+        """The units of all loads that were finished."""
+        return self.claims.read(F.col("load_no") <= int(self._finished.note() or 0))
+
     def claim(self, offered: DataFrame) -> Load:
         """Take on the offered units that are new, along with those of an unfinished load."""
         begun, finished = (int(marker.note() or 0) for marker in (self._begun, self._finished))
         number, resumed = max(begun, finished + 1), begun > finished
-        units = new = Lookup(self._unclaimed(offered), self.keys)
+        weight = "size" if "size" in offered.columns else None
+        unclaimed, known = self._compare(offered)
+        units = new = Lookup(unclaimed, self.keys, weight)
         if resumed:
             unfinished = self.claims.read(F.col("load_no") == number).drop("load_no")
-            units = Lookup(unfinished.unionByName(new.rows), self.keys)
+            units = Lookup(unfinished.unionByName(new.rows), self.keys, weight)
         elif new.count:
             self._begun.mark(str(number))
         if new.count:
             self.claims.append(new.rows.withColumn("load_no", F.lit(number)), layout=as_they_are)
-        return Load(number, units, resumed)
+        return Load(number, units, resumed, known)
 
     def finish(self, load: Load) -> None:
         """Record that every table of `load` is written."""
@@ -76,15 +87,19 @@ class Ledger:
             return
         self._finished.mark(str(load.number))
         if load.number % LOADS_BETWEEN_MERGES == 0:
-            self.claims.rewrite(self.claims.read(), layout=lambda rows: rows.sort(self.keys))
+            self.claims.rewrite(self.claims.revise(), layout=lambda rows: rows.sort(self.keys))
+
+    def _compare(self, offered: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The offered units that are new, and the claims of the others.
 
-    def _unclaimed(self, offered: DataFrame) -> DataFrame:
-        """Only claims within the offered range of the first key are read, which skips old files."""
+        Only claims within the offered range of the first key are read, which skips old files.
+        """
         if not self.claims.exists():
-            return offered
+            return offered, None
         key, kind = F.col(self.keys[0]), offered.schema[self.keys[0]].dataType
         offered, span = freeze_and_measure(
             offered, low=F.min(key).cast("string"), high=F.max(key).cast("string")
         )
         in_range = key.between(F.lit(span["low"]).cast(kind), F.lit(span["high"]).cast(kind))
-        return offered.join(self.claims.read(in_range), self.keys, "left_anti")
+        claims = self.claims.revise(in_range)
+        return offered.join(claims, self.keys, "left_anti"), claims.join(offered, self.keys, "semi")

@@ -71,12 +71,18 @@ class Sandbox(Lake):
     def __init__(self, spark: SparkSession, **borrowed: Table):
         super().__init__(spark, scratch_path(spark, "sandbox"), **borrowed)
 
+    def extend(self, **bases: Table) -> Sandbox:
+        """Let tables start with a snapshot's rows, which are read where they lie."""
+        for name, base in bases.items():
+            setattr(self, name, replace(getattr(self, name), base=base))
+        return self
+
     @cached_property
     def warehouse(self) -> Warehouse:
         """A warehouse without tables.
 
         In a configured database its tables get a prefix of their own. Otherwise it is an embedded
-        Derby database, which only this process can see and which loads fastest from one task.
+        Derby database, which only this process can see.
         """
         settings = Settings.from_environment()
         if settings.warehouse_url:
@@ -87,7 +93,8 @@ class Sandbox(Lake):
         folder = unquote(Location(self.spark, self.root).uri_path())
         system = self.spark._jvm.java.lang.System
         system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}-derby.log")
-        return Warehouse(self.spark, f"jdbc:derby:{folder}/warehouse;create=true", connections=1)
+        url = f"jdbc:derby:{folder}/warehouse;create=true"
+        return Warehouse(self.spark, url, connections=settings.warehouse_connections)
 
 
 def _open_export(spark: SparkSession, folder: str) -> Snapshot:

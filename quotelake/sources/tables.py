@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.functions.clock import day_of, days_between, moment
 from quotelake.runtime import freeze, freeze_and_measure, no_rows, session_settings
-from quotelake.sources.files import Location, StagingFolder
+from quotelake.sources.files import Files, Location, StagingFolder, as_literal_paths
+from quotelake.sources.swap import Swap
 
 # Some days of a table, or None for all of it.
 Days = Sequence[date] | None
@@ -22,37 +22,14 @@ Days = Sequence[date] | None
 Layout = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class _StagedRewrite:
-    """New rows in `folder` that stand for `days`. Those in `emptied` have no rows any more."""
-
-    folder: Location
-    days: Days
-    emptied: Sequence[date]
-
-    def mark_ready(self) -> None:
-        (self.folder / "_READY").mark(json.dumps([self.days, self.emptied], default=str))
-
-    def mark_applied(self) -> None:
-        (self.folder / "_APPLIED").mark()
-
-    @classmethod
-    def pending_in(cls, area: Location) -> _StagedRewrite | None:
-        for folder in (area / name for name in area.names()):
-            note = (folder / "_READY").note()
-            if note and not (folder / "_APPLIED").exists():
-                lists = [days and list(map(date.fromisoformat, days)) for days in json.loads(note)]
-                return cls(folder, *lists)
-        return None
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files that one job writes at a time.
 
     `dated_by` names the column whose date is a row's `day`. Such a table is stored in one folder
     per day, unless it is a `flat` export. `legacy_layout` writes the older Parquet encoding that
-    Hive and Impala expect. A `read_only` table refuses every write.
+    Hive and Impala expect. A `read_only` table refuses every write, and an `append_only` one
+    every change of stored rows. So does a table that adds to the rows of a `base` kept elsewhere.
     """
 
     spark: SparkSession
@@ -62,23 +39,27 @@ class Table:
     flat: bool = False
     legacy_layout: bool = False
     read_only: bool = False
+    append_only: bool = False
+    base: Table | None = None
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return self._folder.exists() or self._pending_rewrite() is not None
+        return bool(self.base or self._folder.exists() or Swap.pending_for(self._folder))
 
     def read(
-        self, where: Column | None = None, days: Days = None, files: Column | None = None
+        self, where: Column | None = None, days: Days = None, files: Files = None
     ) -> DataFrame:
         """The table's rows. A missing table reads as empty; an unreadable one fails.
 
-        With `days`, the folders of other days are not even listed. `files`, a filter from a
-        bookmark, skips the files that were read before. `where` may mention `day`.
+        With `days`, the folders of other days are not even listed, and with the `files` that a
+        bookmark names, nothing else is. `where` may mention `day`.
         """
-        rows = self.scan(days, files)
-        if pending := self._pending_rewrite():
-            staged = self._with_day(self._staged_rows(pending.folder)).where(on_days(days))
-            rows = rows.where(~on_days(pending.days)).unionByName(staged)
+        swap = Swap.pending_for(self._folder) if files is None else None
+        rows = self.scan(days, files, without=swap.retired if swap else ())
+        if swap:
+            rows = rows.unionByName(self._at(swap.rows).scan(days))
+        if self.base and files is None:
+            rows = rows.unionByName(self._with_day(self._conform(self.base.read(days=days))))
         return (rows if where is None else rows.where(where)).select(self.schema.names)
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
@@ -94,25 +75,49 @@ class Table:
         return self.read()
 
     def stored_days(self) -> Days:
-        """The days that have a folder, in order; None for a table that is not kept by day."""
-        if not self._partitioned:
+        """The days that have a folder, in order; None for a table that is not all kept by day."""
+        if not self._partitioned or self.base:
             return None
-        names = (name for name in self._folder.names() if name.startswith("day="))
-        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in names)
-
-    def scan(self, days: Days = None, files: Column | None = None) -> DataFrame:
-        """The files as they are, with `day` and Spark's `_metadata` column."""
-        by_day = self._partitioned and days is not None
-        wanted = map(self._day_folder, set(days)) if by_day else [self._folder]
-        paths = [folder.path for folder in wanted if folder.exists()]
-        if not paths:
+        names = (name.removeprefix("day=") for name in self._folder.names())
+        return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
+
+    def scan(
+        self, days: Days = None, files: Files = None, without: Sequence[str] = ()
+    ) -> DataFrame:
+        """The files as they are, with `day` and Spark's `_metadata` column.
+
+        `without` names files and day folders to leave out, by their paths below the table.
+        """
+        if files is None:
+            by_day = self._partitioned and days is not None
+            wanted = map(self._day_folder, set(days)) if by_day else [self._folder]
+            files = [folder.path for folder in wanted if folder.exists()]
+        if not files:
             return self._with_day(no_rows(self.spark, self.schema))
         reader = self.spark.read.schema(self._stored_schema)
-        rows = (reader.option("basePath", self.path) if by_day else reader).parquet(*paths)
-        return self._with_day(rows if files is None else rows.where(files)).where(on_days(days))
+        if self._partitioned:
+            reader = reader.option("basePath", self.path)
+        elif not self.flat:
+            reader = reader.option("recursiveFileLookup", True)
+        rows = self._with_day(reader.parquet(*as_literal_paths(files))).where(on_days(days))
+        if without:
+            path = self._relative_path()
+            folder = F.substring_index(path, "/", 1)
+            rows = rows.where(~path.isin(*without) & ~folder.isin(*without))
+        return rows
 
     def stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream."""
+        """Each row once as it is appended, whatever is rewritten later.
+
+        A stream would take rewritten files for new ones. Unless the table is `append_only`, it
+        therefore reads a copy beside the table, which the first call starts with the stored rows
+        and which then gets every append. That first call counts as a write.
+        """
+        if not self.append_only:
+            if not self._feed.exists():
+                self._feed._swap_in(self.read(), retired=[])
+            self._feed.prepare_to_write()
+            return self._feed.stream()
         rows = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
         return rows.select(self.schema.names)
 
@@ -127,26 +132,30 @@ class Table:
         are still missing are then added, so rows that repeat on purpose keep their number.
         """
         self.prepare_to_write()
-        rows = self._conform(rows)
-        if resumed and self.exists():
+        rows, days = self._conform(rows), None
+        is_followed, may_repeat = self._feed.exists(), resumed and self.exists()
+        if is_followed or may_repeat:
             rows, days = self._freeze_with_days(rows)
-            rows = rows.exceptAll(self.read(days=days))
-        self._write(rows, "append", layout)
+        self._write(rows.exceptAll(self.read(days=days)) if may_repeat else rows, "append", layout)
+        if is_followed:
+            self._feed.append(rows, resumed)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of `rows` whose keys the table does not hold yet."""
         self.prepare_to_write()
         if self.exists():
             rows, days = self._freeze_with_days(rows)
+            if days == []:
+                return
             rows = rows.join(self.read(days=days), list(keys), "left_anti")
-        self._write(self._conform(rows), "append")
+        self.append(rows)
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the days that `rows` cover, or all of a table without days.
 
         This is for rows that can be computed again from other tables. Otherwise use `rewrite`.
         """
-        self.prepare_to_write()
+        self._prepare_to_change()
         self._write(self._conform(rows), "overwrite", layout)
 
     def rewrite(
@@ -156,51 +165,65 @@ class Table:
         check: Callable[[DataFrame], None] | None = None,
         layout: Layout | None = None,
     ) -> None:
-        """Make `rows`, which may be read from this table, the content of `days` or of all of it.
+        """Make `rows` the content of `days` or of the whole table.
 
-        The rows are first staged beside the table, where `check` may refuse them by raising.
-        A stop before that leaves the table as it was. After it, readers see the staged rows and
-        the next writer completes the change.
+        The rows are written once, beside the table, where `check` may refuse them by raising.
+        A stop before that leaves the table as it was. After it, readers see the new rows and the
+        next writer completes the change. To rewrite rows of this table, take them from `revise`.
         """
-        self.prepare_to_write()
-        rows = self._conform(rows)
-        if check is None and not self._folder.exists():
-            self._write(rows, "append", layout)
-            return
-        staging = StagingFolder(self._staging_area)
-        try:
-            filled = self._stage(rows, staging)
-            if check:
-                check(self._staged_rows(staging))
-        except Exception:
-            staging.remove()
-            raise
-        staged = _StagedRewrite(staging, days, self._emptied_days(days, filled))
-        staged.mark_ready()
-        self._apply(staged, layout)
-        staging.remove()
+        self._prepare_to_change()
+        whole = days is None or not self._partitioned
+        retired = self._folder.names() if whole else [f"day={day}" for day in days]
+        self._swap_in(rows, retired, check, layout)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store `rows` in place of those with the same keys. Only their days are rewritten."""
+    def revise(self, where: Column | None = None, days: Days = None) -> DataFrame:
+        """Like `read`, for a job that is going to change the table. The files then stay put."""
+        self._prepare_to_change()
+        return self.read(where, days)
+
+    def replace_where(self, condition: Column, rows: DataFrame, days: Days = None) -> None:
+        """Store `rows` in place of those on `days` that meet `condition`.
+
+        As in `upsert`, only the files that hold a replaced row are touched.
+        """
+        self._prepare_to_change()
+        files, stored = self._files_holding(lambda scan: scan.where(condition), days)
+        kept = stored.where(~condition.eqNullSafe(True))
+        self._swap_in(kept.unionByName(self._conform(rows)), files)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], layout: Layout | None = None) -> None:
+        """Store `rows` in place of those with the same keys. Only their files are rewritten."""
+        self._prepare_to_change()
         rows, days = self._freeze_with_days(self._conform(rows))
         if days != []:
-            kept = self.read(days=days).join(rows, list(keys), "left_anti")
-            self.rewrite(kept.unionByName(rows), days)
+            on = list(keys)
+            files, stored = self._files_holding(lambda scan: scan.join(rows, on, "left_semi"), days)
+            kept = stored.join(rows, on, "left_anti")
+            self._swap_in(kept.unionByName(rows), files, layout=layout)
 
     def prepare_to_write(self) -> None:
         """Check that the table may be written, and complete a rewrite that was stopped."""
         if self.read_only:
             raise PermissionError(f"The table at {self.path} is open for reading only.")
-        if pending := self._pending_rewrite():
-            self._apply(pending)
+        if swap := Swap.pending_for(self._folder):
+            swap.complete()
+
+    def _prepare_to_change(self) -> None:
+        if self.append_only or self.base:
+            raise PermissionError(f"The table at {self.path} can only be added to.")
+        self.prepare_to_write()
 
     @property
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
     @property
-    def _staging_area(self) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}.staging")
+    def _feed(self) -> Table:
+        by_load = "loaded_at" if "loaded_at" in self.schema.names else None
+        return replace(self._at(self._folder.beside("feed")), dated_by=by_load, append_only=True)
+
+    def _at(self, folder: Location) -> Table:
+        return replace(self, path=folder.path, base=None)
 
     @property
     def _partitioned(self) -> bool:
@@ -237,37 +260,45 @@ class Table:
         with session_settings(rows.sparkSession, encoding):
             writer.partitionBy(folders).parquet(self.path)
 
-    def _stage(self, rows: DataFrame, staging: Location) -> set[date]:
-        """Write `rows` to `staging`, and return the day folders that they are going to fill."""
-        if not self._partitioned:
-            rows.write.parquet(staging.path)
-            return set()
-        seen, days = Observation(), F.collect_set(day_of(self.dated_by)).alias("days")
-        rows.observe(seen, days).write.parquet(staging.path)
-        return set(seen.get["days"])
-
-    def _staged_rows(self, staging: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(staging.path)
+    def _swap_in(
+        self,
+        rows: DataFrame,
+        retired: Sequence[str],
+        check: Callable[[DataFrame], None] | None = None,
+        layout: Layout | None = None,
+    ) -> None:
+        staging = StagingFolder(self._folder.beside("staging"))
+        swap = Swap(self._folder, staging, retired)
+        staged = self._at(swap.rows)
+        try:
+            staged._write(self._conform(rows), "append", layout)
+            if check:
+                check(staged.scan().select(self.schema.names))
+        except Exception:
+            staging.remove()
+            raise
+        swap.decide()
+        swap.complete()
+        staging.remove()
 
-    def _emptied_days(self, days: Days, filled: set[date]) -> list[date]:
-        """Those of `days` that have a folder but are not among the `filled` ones."""
-        left_empty = set(self.stored_days() or []) - filled
-        return sorted(left_empty if days is None else left_empty & set(days))
+    def _files_holding(
+        self, pick: Callable[[DataFrame], DataFrame], days: Days
+    ) -> tuple[list[str], DataFrame]:
+        """The relative paths of the files in which `pick` finds a row, and all their rows."""
+        scan, paths = self.scan(days), []
+        if scan.inputFiles():
+            found = pick(scan.withColumn("file", self._relative_path())).select("file").distinct()
+            paths = [row.file for row in found.collect()]
+        return paths, self.read(files=[f"{self._folder.path}/{path}" for path in paths])
+
+    def _relative_path(self) -> Column:
+        name = F.col("_metadata.file_name")
+        day = F.coalesce(F.col("day").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return F.concat(F.lit("day="), day, F.lit("/"), name) if self._partitioned else name
 
     def _day_folder(self, day: date) -> Location:
         return self._folder / f"day={day}"
 
-    def _pending_rewrite(self) -> _StagedRewrite | None:
-        return _StagedRewrite.pending_in(self._staging_area)
-
-    def _apply(self, staged: _StagedRewrite, layout: Layout | None = None) -> None:
-        """A dynamic overwrite skips days that get no rows, so those are written empty."""
-        self._write(self._staged_rows(staged.folder), "overwrite", layout)
-        for day in staged.emptied:
-            empty = no_rows(self.spark, self.schema).drop("day")
-            empty.write.mode("overwrite").parquet(self._day_folder(day).path)
-        staged.mark_applied()
-
 
 def on_days(days: Days) -> Column:
     """The condition that `day` is one of `days`; None selects everything."""

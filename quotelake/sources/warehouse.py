@@ -1,19 +1,22 @@
 """The relational warehouse, reached over JDBC.
 
 Spark's JDBC writer commits once per task, so a task that is run again would insert its rows
-twice. Rows therefore go to a staging table first and move to their target in one transaction.
+twice. Rows therefore go to a staging table first and move to their target from there: all in one
+transaction, or if they are many facts, in one for each day.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
+from itertools import pairwise, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
+from quotelake.functions.clock import DAY, day_of, midnight
 from quotelake.functions.keys import SYMBOL_KEY_SPACE
 from quotelake.runtime import freeze_and_measure, no_rows
 
 # How many characters a text column of the warehouse holds.
 TEXT_LIMIT = 50
+# More facts than this, or facts of more days, are committed day by day.
+TRANSACTION_ROWS, TRANSACTION_DAYS = 1_000_000, 64
 
 # Derby has neither infinities nor NaN. There they are stored as the outermost finite doubles.
 _LARGEST = sys.float_info.max
@@ -38,18 +44,22 @@ _DERBY_STAND_INS = [
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A table's name and columns. Reads of a fact table are split along its `day_column`."""
+    """A table's name and columns.
+
+    Reads of a fact table are split along its `day_column`. A fact's day is the date of `dated_by`.
+    """
 
     name: str
     schema: StructType
     day_column: str | None = None
+    dated_by: str | None = None
 
 
 DIM_DATE = WarehouseTable("dim_date", schemas.CALENDAR)
 DIM_SYMBOL = WarehouseTable("dim_symbol", schemas.SYMBOL)
-FACT_MINUTE = WarehouseTable("fact_minute_price", schemas.WAREHOUSE_FACT, "date_key")
-FACT_HOUR = WarehouseTable("fact_hour_price", schemas.HOURLY_FACT, "day")
-FACT_DAY = WarehouseTable("fact_day_price", schemas.DAILY_FACT, "day")
+FACT_MINUTE = WarehouseTable("fact_minute_price", schemas.WAREHOUSE_FACT, "date_key", "tick_time")
+FACT_HOUR = WarehouseTable("fact_hour_price", schemas.HOURLY_FACT, "day", "day")
+FACT_DAY = WarehouseTable("fact_day_price", schemas.DAILY_FACT, "day", "day")
 TABLES = (DIM_DATE, DIM_SYMBOL, FACT_MINUTE, FACT_HOUR, FACT_DAY)
 
 
@@ -58,6 +68,8 @@ class _Upload(NamedTuple):
 
     staging: str
     insert: str
+    count: int
+    days: list[date | None]
 
 
 @dataclass(frozen=True)
@@ -74,6 +86,11 @@ class Warehouse:
     connections: int = 8
     prefix: str = ""
 
+    @property
+    def identity(self) -> str:
+        """A short name that tells this warehouse from others without giving its address away."""
+        return hashlib.sha256(f"{self.url} {self.prefix}".encode()).hexdigest()[:12]
+
     def create_tables(self, tables: Sequence[WarehouseTable] = TABLES) -> None:
         """Create the tables that are missing. Existing ones keep their rows and types."""
         # Derby measures text in UTF-16 units, of which one character can take two.
@@ -96,15 +113,25 @@ class Warehouse:
 
         return reduce(DataFrame.unionByName, map(describe_one, tables))
 
-    def distinct(self, table: WarehouseTable, *names: str) -> DataFrame:
-        """The distinct values of some columns, found by the database."""
+    def distinct(
+        self, table: WarehouseTable, *names: str, days: Sequence | None = None
+    ) -> DataFrame:
+        """The distinct values of some columns, found by the database; `days` is as in `read`."""
         sql = f"SELECT DISTINCT {self._columns(table, names)} FROM {self._name(table)}"
+        if days:
+            sql += f" WHERE {_ranges(self._columns(table, [table.day_column]), days, 1)[0]}"
         return self._query(sql).toDF(*names)
 
-    def read(self, table: WarehouseTable, days: Sequence | None = None) -> DataFrame:
-        """The table's rows, fetched in parallel.
+    def read(
+        self,
+        table: WarehouseTable,
+        days: Sequence | None = None,
+        span: tuple[datetime, datetime] | None = None,
+    ) -> DataFrame:
+        """The table's rows, fetched in parallel: facts by day and key, so one day is shared too.
 
         `days`, values of its `day_column`, limit a fact table to the stretches that cover them.
+        `span` limits the minute fact to the times from its first to its last.
         """
         split = {}
         if table.day_column:
@@ -112,8 +139,7 @@ class Warehouse:
                 days = [day for (day,) in self.distinct(table, table.day_column).collect()]
             if not days:
                 return no_rows(self.spark, table.schema)
-            column = self._columns(table, [table.day_column])
-            split = {"predicates": _ranges(column, days, self.connections)}
+            split = {"predicates": self._shares(table, days, span)}
         elif "symbol_key" in table.schema.names:
             bounds = {"lowerBound": 0, "upperBound": SYMBOL_KEY_SPACE}
             split = {"column": "symbol_key", "numPartitions": self.connections, **bounds}
@@ -124,34 +150,86 @@ class Warehouse:
         return _swap_doubles(rows.select(renamed).to(table.schema), originals)
 
     def append(self, table: WarehouseTable, rows: DataFrame) -> None:
-        """Add all of `rows`, each once, or none of them."""
+        """Add `rows`, each once. After a stop, each day has all of its new rows or none."""
         with self._uploaded(table, rows) as upload:
-            if upload:
-                self._execute(upload.insert)
+            for days in self._portions(table, upload, upload.days) if upload else []:
+                self._execute(self._insert(table, upload, days))
 
-    def replace(self, table: WarehouseTable, rows: DataFrame, days: Sequence | None = None) -> None:
+    def replace(
+        self, table: WarehouseTable, rows: DataFrame, days: Sequence[date] | None = None
+    ) -> None:
         """Swap the table's rows, or those of some `days`, for `rows`. Its declared types stay."""
-        delete = f"DELETE FROM {self._name(table)}"
-        if days is not None:
-            literals = ", ".join(map(_literal, days))
-            chosen = f"{self._columns(table, [table.day_column])} IN ({literals})"
-            delete += f" WHERE {chosen if days else '1 = 0'}"
         with self._uploaded(table, rows) as upload:
-            self._execute(delete, *([upload.insert] if upload else []))
+            for portion in [None] if days is None else self._portions(table, upload, days):
+                inserts = [self._insert(table, upload, portion)] if upload else []
+                self._execute(self._delete(table, portion), *inserts)
 
     def upsert(self, table: WarehouseTable, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store `rows` in place of those with the same keys, in one step."""
+        """Store `rows` in place of those with the same keys. Only their days are searched."""
         target = self._name(table)
         matches = [f"s.{_quoted([key])} = {target}.{self._columns(table, [key])}" for key in keys]
-        same = " AND ".join(matches)
         with self._uploaded(table, rows) as upload:
             if upload:
-                staging = upload.staging
-                self._execute(
-                    f"CREATE INDEX {staging.split('.')[-1]}_ix ON {staging} ({_quoted(keys)})",
-                    f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})",
-                    upload.insert,
-                )
+                self._index(upload, "keys", keys)
+                twin = f"SELECT 1 FROM {upload.staging} s WHERE {' AND '.join(matches)}"
+                for days in self._portions(table, upload, upload.days):
+                    delete = f"{self._delete(table, days)} AND EXISTS ({twin})"
+                    self._execute(delete, self._insert(table, upload, days))
+
+    def _shares(
+        self, table: WarehouseTable, days: Sequence, span: tuple[datetime, datetime] | None
+    ) -> list[str]:
+        """One condition for each connection, which together select the wanted facts once."""
+        by_day = _ranges(self._columns(table, [table.day_column]), days, self.connections // 2 or 1)
+        by_key = _key_ranges(self._columns(table, ["symbol_key"]), self.connections // len(by_day))
+        conditions = [by_day, by_key]
+        if span:
+            first, last = map(self._time_literal, span)
+            conditions.append([f"{self._columns(table, ['tick_time'])} BETWEEN {first} AND {last}"])
+        return [" AND ".join(parts) for parts in product(*conditions)]
+
+    def _portions(self, table: WarehouseTable, upload: _Upload | None, days: Sequence) -> list:
+        """The days of each transaction; None stands for all of a table without days."""
+        if not table.dated_by:
+            return [None]
+        if len(days) <= TRANSACTION_DAYS and not (upload and upload.count > TRANSACTION_ROWS):
+            return [days] if days else []
+        if upload:
+            self._index(upload, "days", [table.dated_by])
+        return [[day] for day in days]
+
+    def _index(self, upload: _Upload, name: str, columns: Sequence[str]) -> None:
+        index = f"{upload.staging.split('.')[-1]}_{name}"
+        self._execute(f"CREATE INDEX {index} ON {upload.staging} ({_quoted(columns)})")
+
+    def _insert(self, table: WarehouseTable, upload: _Upload, days: Sequence | None) -> str:
+        if days is None or set(upload.days) <= set(days):
+            return upload.insert
+        return f"{upload.insert} WHERE {self._on_days(table, _quoted([table.dated_by]), days)}"
+
+    def _delete(self, table: WarehouseTable, days: Sequence | None) -> str:
+        chosen = "1 = 1"
+        if days is not None:
+            chosen = self._on_days(table, self._columns(table, [table.dated_by]), days)
+        return f"DELETE FROM {self._name(table)} WHERE ({chosen})"
+
+    def _on_days(self, table: WarehouseTable, column: str, days: Sequence[date | None]) -> str:
+        def on_day(day: date | None) -> str:
+            if day is None:
+                return f"{column} IS NULL"
+            if table.schema[table.dated_by].dataType == schemas.DATE:
+                return f"{column} = {_literal(day)}"
+            start, end = (self._time_literal(midnight(day) + shift * DAY) for shift in (0, 1))
+            return f"({column} >= {start} AND {column} < {end})"
+
+        return " OR ".join(map(on_day, days))
+
+    def _time_literal(self, time: datetime) -> str:
+        """A zoneless time as Spark stores it, which for some databases is in the JVM's zone."""
+        java = self.spark._jvm
+        dialect = getattr(java, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        zoneless = getattr(java, "java.time.LocalDateTime").parse(time.isoformat())
+        return f"'{dialect.convertTimestampNTZToJavaTimestamp(zoneless).toString()}'"
 
     @contextmanager
     def _uploaded(self, table: WarehouseTable, rows: DataFrame) -> Iterator[_Upload | None]:
@@ -161,8 +239,12 @@ class Warehouse:
         from rows that are equal on purpose.
         """
         rows = _with_external_names(_swap_doubles(rows.to(table.schema), self._stand_ins))
+        day = day_of(_external(table.dated_by) if table.dated_by else F.lit(None))
         rows, measured = freeze_and_measure(
-            rows.withColumn("row_id", F.monotonically_increasing_id()), count=F.count("*")
+            rows.withColumn("row_id", F.monotonically_increasing_id()),
+            count=F.count("*"),
+            dated=F.count(day),
+            days=F.collect_set(day),
         )
         if not measured["count"]:
             yield None
@@ -176,7 +258,9 @@ class Warehouse:
             if self._count(staging).first()[0] != measured["count"]:
                 source = f'(SELECT DISTINCT "row_id", {_values(table)} FROM {staging}) s'
             target = f"{self._name(table)} ({self._columns(table, table.schema.names)})"
-            yield _Upload(staging, f"INSERT INTO {target} SELECT {_values(table)} FROM {source}")
+            insert = f"INSERT INTO {target} SELECT {_values(table)} FROM {source}"
+            undated = [None] if measured["dated"] < measured["count"] else []
+            yield _Upload(staging, insert, measured["count"], sorted(measured["days"]) + undated)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
@@ -269,3 +353,12 @@ def _ranges(column: str, days: Sequence, count: int) -> list[str]:
     size = -(-len(literals) // count)
     shares = (literals[start : start + size] for start in range(0, len(literals), size))
     return [f"{column} BETWEEN {share[0]} AND {share[-1]}" for share in shares]
+
+
+def _key_ranges(column: str, count: int) -> list[str]:
+    """`count` conditions that share out the hashed keys. Each other key, or null, meets one too."""
+    if count < 2:
+        return ["1 = 1"]
+    cuts = [SYMBOL_KEY_SPACE * number // count for number in range(1, count)]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake import schemas
-from quotelake.functions.clock import DAY, HOUR, from_instant
+from quotelake.functions.clock import DAY, HOUR
 from quotelake.functions.numbers import if_positive
 from quotelake.operators.sequences import days_reached
 from quotelake.runtime import freeze_and_measure, side_by_side
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Table
-from quotelake.streaming.runner import MicroBatch, Runner, append_to, interval_text, loaded_within
+from quotelake.streaming.runner import (
+    SLOW_MOTION,
+    MicroBatch,
+    Runner,
+    append_to,
+    in_slow_motion,
+    interval_text,
+)
 
 MAX_DELAY = timedelta(minutes=30)
 
@@ -42,12 +49,12 @@ def silent_coins(
     An alert is the end of a session window. Sessions are merged before the shuffle, so a pinned
     coin sends one row per task and session, not one per fact.
     """
-    alert_time = from_instant("session_window.end")
+    session = F.session_window("event_time", interval_text(silence * SLOW_MOTION))
     alerts = (
-        loaded_within(facts, max_delay)
-        .groupBy("symbol_key", F.session_window("event_time", interval_text(silence)))
+        in_slow_motion(facts, max_delay)
+        .groupBy("symbol_key", session)
         .agg(F.max("tick_time").alias("last_seen"))
-        .withColumn("alert_time", alert_time)
+        .withColumn("alert_time", F.col("last_seen") + F.lit(silence))
     )
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     sink = append_to(lake.silence_alerts, ["symbol_key", "last_seen"])

@@ -26,7 +26,7 @@ def bronze_to_silver(lake: Lake, runner: Runner, clock: Clock = now) -> list[Str
     """Append each object that arrives in bronze to silver, once however often it is delivered."""
 
     def load(batch: MicroBatch) -> None:
-        load_silver(lake, lake.bronze.number_lines(batch.rows), clock())
+        load_silver(lake, batch.rows, clock())
 
     return [runner.start("bronze_to_silver", lake.bronze.stream(), load)]
 
@@ -34,7 +34,7 @@ def bronze_to_silver(lake: Lake, runner: Runner, clock: Clock = now) -> list[Str
 def silver_to_gold(
     ticks: DataFrame, lake: Lake, runner: Runner, clock: Clock = now
 ) -> list[StreamingQuery]:
-    """Extend the symbol dimension and the minute fact with each batch in a stream of ticks."""
+    """Extend the symbol dimension and the minute fact with each batch in silver's stream."""
 
     def load(batch: MicroBatch) -> None:
         load_gold(lake, batch.rows, clock())

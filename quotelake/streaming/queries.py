@@ -7,6 +7,7 @@ loaded. The job is started anew for each, so it has to resume from its checkpoin
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,8 @@ def stream_silver_to_gold(
 ) -> DataFrame:
     """Extend the gold star with each silver batch when it first arrives; returns the facts."""
     snapshot = open_snapshot(spark, folder)
-    lake = Sandbox(spark, dates=snapshot.dates)
-    lake.symbols.append(snapshot.symbols.read())
+    lake = Sandbox(spark, silver=snapshot.silver, dates=snapshot.dates)
+    lake.extend(symbols=snapshot.symbols)
     _replay(snapshot.silver, lake, deliveries, ingest.silver_to_gold)
     return lake.minute_facts.read().select(*schemas.FACT.names, "batch_id")
 
@@ -151,7 +152,8 @@ def _replay(
     job: Callable[..., Sequence[StreamingQuery]],
     **options: timedelta,
 ) -> None:
-    feed, runner = lake.table("feed", history.schema), _runner(lake, history)
+    feed = replace(lake.table("feed", history.schema), append_only=True)
+    runner = _runner(lake, history)
     for delivery in _in_load_order(history.read(), deliveries):
         feed.append(delivery, layout=as_they_are)
         wait_for(job(feed.stream(), lake, runner, **options))

@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.clock import as_instant
+from quotelake.functions.clock import MICROSECOND, as_instant, epoch_micros
+from quotelake.functions.numbers import clamp
 from quotelake.runtime import session_settings, shuffle_partitions
 from quotelake.sources.files import Location
 from quotelake.sources.tables import Table
 
 # Watermarks move in steps of this size.
 WATERMARK_STEP = timedelta(milliseconds=1)
+SLOW_MOTION = WATERMARK_STEP // MICROSECOND
+# In slow motion, times after this one in the year 2223 would overflow, and are taken to be it.
+_LATEST_MICROS = 8 * 10**15
 
 # Unless the session says otherwise, state is kept in RocksDB, where it may outgrow the heap.
 _STATE_DEFAULTS = {
@@ -98,10 +102,13 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
 
 
 def append_to(table: Table, keys: Sequence[str] | None = None) -> Sink:
-    """A sink that appends every micro-batch once. With `keys`, they alone identify a row."""
+    """A sink that appends every micro-batch once.
+
+    With `keys`, they alone identify a row, and it is left out whichever job stored it before.
+    """
 
     def append(batch: MicroBatch) -> None:
-        if batch.repeated and keys:
+        if keys:
             table.append_new(batch.rows, keys)
         else:
             table.append(batch.rows, batch.repeated)
@@ -109,7 +116,12 @@ def append_to(table: Table, keys: Sequence[str] | None = None) -> Sink:
     return append
 
 
-def on_load_clock(stream: DataFrame, delay: timedelta, accept: Column) -> DataFrame:
+def on_load_clock(
+    stream: DataFrame,
+    delay: timedelta,
+    accept: Column,
+    instant: Callable[[str], Column] = as_instant,
+) -> DataFrame:
     """The rows to `accept`, with tick_time as `event_time` under a watermark set by `loaded_at`.
 
     Spark ordinarily moves a watermark with the event time itself. One tick dated far ahead would
@@ -120,10 +132,10 @@ def on_load_clock(stream: DataFrame, delay: timedelta, accept: Column) -> DataFr
     `accept` has to mention the load time as `clock`. That keeps the optimizer from moving it
     before the watermark, so that refused rows still advance the clock.
     """
-    clocked = stream.withColumn("clock", as_instant("loaded_at"))
+    clocked = stream.withColumn("clock", instant("loaded_at"))
     clocked = clocked.withWatermark("clock", interval_text(delay))
     return (
-        clocked.withColumn("event_time", as_instant("tick_time"))
+        clocked.withColumn("event_time", instant("tick_time"))
         .withMetadata("event_time", clocked.schema["clock"].metadata)
         .where(accept)
         .drop("clock")
@@ -133,10 +145,26 @@ def on_load_clock(stream: DataFrame, delay: timedelta, accept: Column) -> DataFr
 def loaded_within(stream: DataFrame, max_delay: timedelta) -> DataFrame:
     """The rows loaded at most `max_delay` after their tick_time, on the load clock."""
     waited = F.unix_micros("clock") - F.unix_micros("event_time")
-    is_timely = waited <= max_delay // timedelta(microseconds=1)
+    is_timely = waited <= max_delay // MICROSECOND
     return on_load_clock(stream, max_delay + WATERMARK_STEP, is_timely)
 
 
+def in_slow_motion(stream: DataFrame, max_delay: timedelta) -> DataFrame:
+    """Like `loaded_within`, on a clock that runs `SLOW_MOTION` steps for each real one.
+
+    A watermark ignores microseconds. On this clock each is a whole step, so a window, which has to
+    be longer by the same factor, closes as soon as `max_delay` is exceeded by a microsecond.
+    """
+
+    def instant(name: str) -> Column:
+        micros = clamp(epoch_micros(name), -_LATEST_MICROS, _LATEST_MICROS)
+        return F.timestamp_micros(micros * SLOW_MOTION)
+
+    longest = max_delay // MICROSECOND * SLOW_MOTION
+    is_timely = F.unix_micros("clock") - longest <= F.unix_micros("event_time")
+    return on_load_clock(stream, max_delay * SLOW_MOTION + WATERMARK_STEP, is_timely, instant)
+
+
 def interval_text(length: timedelta) -> str:
     """A duration as windows, watermarks and triggers take it."""
     return f"{length // WATERMARK_STEP} milliseconds"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.operators.calendar import calendar_rows
+from quotelake.sources.files import Location
 from quotelake.sources.tables import Table
 
 NOON = datetime(2025, 1, 2, 12)
@@ -66,11 +69,11 @@ def data_files(folder: str) -> set[Path]:
 
 @contextmanager
 def stopped_while_writing(table: Table):
-    """Expect the block to be stopped when it has stored only some of its rows in `table`."""
+    """Expect the block to be stopped when it has written only some of its rows for `table`."""
     write = Table._write
 
     def write_some(self, rows, *arguments):
-        if self.path != table.path:
+        if self.path != table.path and not self.path.startswith(f"{table.path}.staging/"):
             return write(self, rows, *arguments)
         write(self, rows.coalesce(1).where(F.monotonically_increasing_id() % 2 == 0), *arguments)
         raise Stop
@@ -79,3 +82,26 @@ def stopped_while_writing(table: Table):
         patch.setattr(Table, "_write", write_some)
         yield
     assert raised.type is Stop or "Stop" in str(raised.value)
+
+
+@contextmanager
+def stopped_while_swapping(table: Table, after: int = 1):
+    """Expect the block to be stopped `after` it has moved that many files or folders of `table`."""
+    move, moves = Location.move_to, count()
+
+    def move_some(self, target):
+        if self.path.startswith(table.path) and next(moves) >= after:
+            raise Stop
+        move(self, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "move_to", move_some)
+        yield
+
+
+def spoil(files: set[Path]) -> None:
+    """Make files unreadable without changing their time stamps, so that opening one fails."""
+    for file in files:
+        stamp = file.stat().st_mtime_ns
+        file.write_text("made up: not a Parquet file")
+        os.utime(file, ns=(stamp, stamp))

@@ -39,8 +39,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_from_pages_to_warehouse_and_reports(spark, lake, warehouse, monkeypatch, tmp_path):
     monkeypatch.setenv("QUOTELAKE_LAKE_ROOT", lake.root)
     monkeypatch.setenv("QUOTELAKE_WAREHOUSE_URL", warehouse.url)
+    monkeypatch.setenv("QUOTELAKE_TABLE_CLASS", "prices")
+    html = page(row(), row(price="$2.50")).replace("coin-table", "prices")
     lake.dates.append(january(spark))
-    lake.pages.append(frame(spark, schemas.PAGE, [(1, NOON, "u", page(row(), row(price="$2.50")))]))
+    crawl = frame(spark, schemas.PAGE, [(1, NOON, "u", html)])
+    crawl.write.parquet(f"{lake.pages.path}/2025-01-02")
 
     cli.main(["ingest", "--as-of", "2025-01-02T12:02", "--publish"], spark)
     assert warehouse.read(FACT_MINUTE).count() == 2
@@ -48,7 +51,8 @@ def test_from_pages_to_warehouse_and_reports(spark, lake, warehouse, monkeypatch
     days = str(tmp_path / "days")
     cli.main(["roll-up-day", "--as-of", "2025-01-03", "--locate", "daily_facts", days], spark)
     cli.main(["publish", "--as-of", "2025-01-02T13:00"], spark)
-    cli.main(["stream", "price-ranges"], spark)
+    for command in ("stream price-ranges", "retry-pages", "merge-renames", "republish"):
+        cli.main(command.split(), spark)
     report = str(tmp_path / "report")
     cli.main(["query", "reconcile_gold_with_warehouse", lake.root, "--output", report], spark)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from quotelake import schemas
+from quotelake.operators import bronze, listings
 from quotelake.operators.ticks import newest_append
 from quotelake.plans import chains, dimensions, gold, landing, maintenance, rollups
 from quotelake.plans.queries import assign_unique_symbol_keys
@@ -24,6 +26,7 @@ from tests.support import (
     facts,
     frame,
     january,
+    stopped_while_swapping,
     stopped_while_writing,
 )
 
@@ -70,11 +73,64 @@ def test_the_layout_of_raw_and_bronze_files(lake):
     chains.extract_new_pages(lake)
     chains.land_new_listings(lake)
     raw = '2025:01:02-03:15:27,aaa,"a, ""b""",$1.50,1.5%,1.5%,1.5%,"$2,000",$30,"1,000 AAA"'
-    assert texts(lake.raw.path) == {"load=1/file=20250102-031527.csv": [raw]}
+    assert texts(lake.raw.path) == {"feed=pages/day=2025-01-02/file=20250102-031527.csv": [raw]}
     [(key, lines)] = texts(lake.bronze.path).items()
-    assert key.startswith("year=2025/month=01/day=02/") and key.endswith("-031527.csv")
-    bronze = '2025-01-02 03:15:27,aaa,"a, ""b""",1.5,1.5,1.5,1.5,2000.0,30.0,1000.0'
-    assert lines == [HEADER, bronze]
+    assert key == "feed=pages/year=2025/month=01/day=02/file=031527.csv"
+    cleaned = '2025-01-02 03:15:27,aaa,"a, ""b""",1.5,1.5,1.5,1.5,2000.0,30.0,1000.0'
+    assert lines == [HEADER, cleaned]
+
+
+def test_any_text_survives_the_csv_layers(lake):
+    # Made up for the test: line breaks, and text that looks like the way they are escaped.
+    names = ["a\rb", "a\nb", "a\r\nb\n", "\ufdd0\ufdd1", "\ufdd0percent-encoded:a%0a", '#"é",+%0a']
+    store_pages(lake, (1, NOON, "u", page(*[row(name=name) for name in names])))
+    Path(lake.bronze.path).mkdir(parents=True)
+    Path(lake.bronze.path, "foreign.csv").write_text(f"{HEADER}\n,x,a\ufdd0b\n", encoding="utf-8")
+    chains.ingest(lake, NOON)
+    with data_files(lake.raw.path).pop().open(newline="", encoding="utf-8") as raw:
+        assert [record[2] for record in csv.reader(raw)] == names
+    assert bag(lake.silver.read(), "coin_name") == Counter(zip([*names, "a\ufdd0b"]))
+
+
+def test_each_cleaned_column_can_be_selected_alone(spark, lake):
+    raw, lines = lake.table("raw lines", schemas.RAW_LINE), lake.table("lines", schemas.TEXT_LINE)
+    raw.append(frame(spark, raw.schema, [("f", 1, None, "a", "b", "$2"), ("f", 2, "noon")]))
+    lines.append(frame(spark, lines.schema, [(2, ",a,b,2")]))
+    expected = dict.fromkeys(schemas.TICK.names) | {"symbol": "a", "coin_name": "b", "price": 2.0}
+    rows = [[(value,)] for value in expected.values()]
+    accepted = listings.accepted_ticks(listings.check_lines(raw.read()))
+    for ticks in (accepted, bronze.parse_ticks(lines.read())):
+        assert [ticks.select(name).collect() for name in expected] == rows
+
+
+def test_a_landing_path_leads_to_its_object_in_each_feed(spark, lake):
+    paths = [f"{feed}/20250102-120000.csv" for feed in ("raw/a", "raw/b")]
+    landing.land_listings(lake, frame(spark, schemas.RAW_LINE, zip(paths, [1, 1])), strict=True)
+    assert bag(lake.file_verdicts.read(), "landing_path") == {("2025/01/02/120000.csv",): 2}
+    keys = {key for (key,) in bag(lake.bronze.lines(), "object_key")}
+    assert keys == {"raw/a/2025/01/02/120000.csv", "raw/b/2025/01/02/120000.csv"}
+
+
+def test_a_batch_that_gold_saw_half_appended_ends_up_whole(spark, lake):
+    def append(count):
+        ticks = [*[(1, NOON, NOON, "a", "alpha")] * 2, (1, NOON, NOON, "b", "beta"), (1, NOON)] * 2
+        lake.silver.append(frame(spark, schemas.SILVER_TICK, ticks[:count]), resumed=True)
+
+    lake.dates.append(january(spark))
+    for count in (1, 4):
+        append(count)
+        chains.load_new_batches(lake, NOON)
+    append(8)
+    with stopped_while_writing(lake.minute_facts):
+        chains.load_new_batches(lake, at(5))
+    chains.load_new_batches(lake, at(10))
+    star = lake.minute_facts.read().join(lake.symbols.read(), "symbol_key")
+    assert bag(star, "coin_name") == {("alpha",): 4, ("beta",): 2}
+    assert lake.dropped_ticks.read().count() == 2
+
+    maintenance.deduplicate_facts(lake.minute_facts)
+    gold.load_gold(lake, lake.silver.read(), at(15))
+    assert lake.minute_facts.read().count() == 2
 
 
 @pytest.mark.parametrize("strict", [False, True])
@@ -89,7 +145,7 @@ def test_strict_landing_keeps_whole_files_out(spark, lake, strict):
     landing.land_listings(lake, lines, strict)
     landing.quarantine_listings(lake, lines)
     objects = texts(lake.bronze.path).items()
-    landed = {(key.split("/")[0], text[1].strip(",")) for key, text in objects}
+    landed = {(key.split("/")[1], text[1].strip(",")) for key, text in objects}
     lenient = {("year=2025", "beside a bad line"), ("year=undated", "undated")}
     assert landed == {("year=2025", "clean")} | (set() if strict else lenient)
     assert bag(lake.rejected_fields.read(), "raw_line") == {("noon,bad,,1,,,,,,",): 2}
@@ -161,12 +217,14 @@ def test_a_retried_rollup_replaces_only_its_own_period(spark, lake):
     minutes.append(facts(spark, [fact(1, at(minute), price) for minute, price in prices.items()]))
     past_midnight = datetime(2025, 1, 2, 17, 30)
     rollups.roll_up_hour(minutes, hours, datetime(2025, 1, 2, 16))
+    earlier_hour = data_files(hours.path)
     rollups.roll_up_hour(minutes, hours, past_midnight)
     rollups.backfill_days(minutes, days)
     minutes.append(facts(spark, [fact(1, at(719), 6.0)]))
     rollups.roll_up_hour(minutes, hours, past_midnight)
     rollups.roll_up_day(minutes, days, past_midnight)
     assert bag(hours.read(), "hour", "avg_price_by_hour") == Counter([(22, 1.0), (23, 4.0)])
+    assert earlier_hour < data_files(hours.path)
     assert bag(days.read(), "avg_price_by_day") == Counter([(3.0,), (9.0,)])
 
 
@@ -193,6 +251,8 @@ def test_a_retracted_period_leaves_no_averages_and_is_not_loaded_again(spark, la
     rollups.backfill_days(lake.minute_facts, lake.daily_facts)
     with stopped_while_writing(lake.minute_facts):
         maintenance.retract_period(lake, at(30), at(2880))
+    with stopped_while_swapping(lake.minute_facts):
+        maintenance.retract_period(lake, at(30), at(2880))
     maintenance.retract_period(lake, at(30), at(2880))
     gold.load_gold(lake, lake.silver.read(), NOON)
     remaining = Counter([(0.0,), (3.0,)])
@@ -206,6 +266,8 @@ def test_deduplication_survives_a_stop_and_a_second_run(spark, lake):
     table.append(facts(spark, [fact(1, NOON, 1.0), fact(1, NOON, 2.0), fact(2, NOON, None)]))
     with stopped_while_writing(table):
         maintenance.deduplicate_facts(table)
+    with stopped_while_swapping(table):
+        maintenance.deduplicate_facts(table)
     maintenance.deduplicate_facts(table)
     assert bag(table.read(), "price", "source_rows") == Counter([(2.0, 2), (None, 1)])
 
@@ -222,6 +284,8 @@ def test_compaction_merges_closed_days_only(spark, lake):
     assert len(data_files(closed)) == 2
     with stopped_while_writing(table):
         maintenance.compact(table)
+    with stopped_while_swapping(table):
+        maintenance.compact(table)
     maintenance.compact(table)
     compacted = data_files(closed)
     maintenance.compact(table)

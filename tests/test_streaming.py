@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from quotelake import schemas
+from quotelake.plans import maintenance
+from quotelake.plans.rollups import roll_up_hour
 from quotelake.sources.warehouse import FACT_DAY, Warehouse
 from quotelake.streaming import alerts, ingest, rollups
 from quotelake.streaming.runner import Runner, wait_for
-from tests.support import NOON, Stop, at, bag, fact, frame, january, stopped_while_writing
+from tests.support import (
+    NOON,
+    Stop,
+    at,
+    bag,
+    data_files,
+    fact,
+    facts,
+    frame,
+    january,
+    stopped_while_writing,
+)
 
 
 @pytest.fixture
@@ -24,7 +39,7 @@ def feeding(spark, lake, runner):
     """For a job, a function that delivers rows to it and runs it until it has caught up."""
 
     def for_job(job, schema=schemas.MINUTE_FACT):
-        feed = lake.table("feed", schema)
+        feed = replace(lake.table("feed", schema), append_only=True)
 
         def deliver(*rows):
             if rows:
@@ -72,6 +87,16 @@ def test_a_silence_alert_waits_for_slow_facts_and_stays(lake, feeding):
     assert bag(lake.silence_alerts.read()) == Counter([(1, NOON, at(1440))])
 
 
+def test_a_silence_alert_is_decided_to_the_microsecond(lake, feeding):
+    def after(time, microseconds):
+        return time + timedelta(microseconds=microseconds)
+
+    deliver = feeding(alerts.silent_coins)
+    far_ahead = fact(3, NOON.replace(year=9999), loaded_at=after(at(1470), 500))
+    deliver(fact(1, after(NOON, 499)), fact(2, after(NOON, 500)), far_ahead)
+    assert bag(lake.silence_alerts.read()) == {(1, after(NOON, 499), after(at(1440), 499)): 1}
+
+
 def test_a_jump_is_judged_against_the_preceding_quote_by_time(lake, runner, feeding):
     jumps = alerts.PriceJumps(lake, runner)
     deliver = feeding(lambda facts, *_: jumps.start(facts))
@@ -99,6 +124,46 @@ def test_price_ranges_are_current_after_each_delivery(lake, feeding):
     assert bag(lake.price_ranges.read(), "avg_price") == {(1.0,): 1, (2.0,): 3, (3.0,): 1}
 
 
+def test_compaction_changes_nothing_that_a_stream_counts(spark, lake, runner):
+    def catch_up():
+        wait_for(rollups.sliding_price_ranges(lake.minute_facts.stream(), lake, runner))
+        return bag(lake.price_ranges.read(), "avg_price", "fact_count")
+
+    lake.minute_facts.append(facts(spark, [fact(1, NOON, 1.0)]))
+    catch_up()
+    lake.minute_facts.append(facts(spark, [fact(1, at(5), 3.0), fact(1, at(1440), 9.0)]))
+    maintenance.compact(lake.minute_facts)
+    assert catch_up() == {(2.0, 2): 4, (9.0, 1): 4}
+
+
+def test_a_micro_batch_leaves_the_files_of_closed_spans_alone(lake, feeding):
+    deliver = feeding(rollups.sliding_price_ranges)
+    deliver(*[fact(1, at(minute)) for minute in range(0, 301, 30)])
+    before = data_files(lake.price_ranges.path)
+    deliver(fact(1, at(305), 3.0))
+    kept = lake.price_ranges.read(files=list(map(str, before & data_files(lake.price_ranges.path))))
+    assert sorted(bag(kept, "span_start")) == [(at(minute),) for minute in range(-45, 211, 15)]
+
+
+def test_the_hourly_job_and_its_stream_leave_one_row_per_key_and_hour(spark, lake, runner):
+    lake.minute_facts.append(facts(spark, [fact(1, NOON), fact(1, at(60)), fact(1, at(200))]))
+    roll_up_hour(lake.minute_facts, lake.hourly_facts, at(60 - 420))
+    wait_for(rollups.closed_hours(lake.minute_facts.stream(), lake, runner))
+    roll_up_hour(lake.minute_facts, lake.hourly_facts, at(120 - 420))
+    assert bag(lake.hourly_facts.read(), "hour") == {(12,): 1, (13,): 1}
+
+
+def test_a_batch_that_arrives_in_two_micro_batches_reaches_gold_whole(spark, lake, runner):
+    lake.dates.append(january(spark))
+    ticks = frame(spark, schemas.SILVER_TICK, [(1, NOON, NOON, "a", "alpha")] * 4)
+    with stopped_while_writing(lake.silver):
+        lake.silver.append(ticks)
+    wait_for(ingest.silver_to_gold(lake.silver.stream(), lake, runner))
+    lake.silver.append(ticks, resumed=True)
+    wait_for(ingest.silver_to_gold(lake.silver.stream(), lake, runner))
+    assert lake.minute_facts.read().count() == 4
+
+
 def test_a_failure_after_the_warehouse_commit_counts_nothing_twice(warehouse, feeding):
     upsert = Warehouse.upsert
 

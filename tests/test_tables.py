@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,8 +18,21 @@ from pyspark.sql.types import StructType
 from quotelake import schemas
 from quotelake.runtime import session_settings
 from quotelake.sources.csv_folders import CsvFolder
+from quotelake.sources.files import Location
 from quotelake.sources.snapshot import Sandbox, open_snapshot
-from tests.support import NOON, Stop, at, bag, data_files, fact, facts, frame, stopped_while_writing
+from quotelake.sources.tables import Table
+from tests.support import (
+    NOON,
+    Stop,
+    at,
+    bag,
+    data_files,
+    fact,
+    facts,
+    frame,
+    stopped_while_swapping,
+    stopped_while_writing,
+)
 
 TWO_DAYS = [fact(1, NOON), fact(1, NOON), fact(2, NOON), fact(3, at(1440))]
 
@@ -52,6 +67,21 @@ def test_a_rewrite_empties_its_day_and_leaves_other_files_alone(spark, lake):
     assert not data_files(f"{table.path}.staging")
 
 
+def test_a_rewrite_writes_its_rows_once_and_keeps_the_old_files_aside(spark, lake, monkeypatch):
+    def counted_write(*arguments, write=Table._write):
+        writes.append(write(*arguments))
+
+    table, writes = lake.minute_facts, []
+    table.append(facts(spark, TWO_DAYS))
+    monkeypatch.setattr(Table, "_write", counted_write)
+    with stopped_while_swapping(table, after=3):
+        table.rewrite(table.revise().distinct())
+    assert keys(table) == [1, 2, 3]
+    table.prepare_to_write()
+    assert (len(writes), spark.read.parquet(table.path).count()) == (1, 3)
+    assert spark.read.parquet(*map(str, data_files(f"{table.path}.replaced"))).count() == 4
+
+
 def test_the_latest_folder_is_the_last_with_rows(spark, lake):
     table = lake.minute_facts
     assert table.latest_folder().isEmpty()
@@ -74,12 +104,16 @@ def test_a_rewrite_that_fails_or_is_refused_changes_nothing(spark, lake):
     assert keys(lake.symbols) == [1, 2]
 
 
+@pytest.mark.parametrize("moves", [0, 1])
 @pytest.mark.parametrize("name", ["minute_facts", "symbols"])
-def test_a_stopped_rewrite_is_readable_and_is_finished_by_the_next_writer(spark, lake, name):
+def test_a_stopped_rewrite_is_readable_and_is_finished_by_the_next_writer(spark, lake, name, moves):
     table = getattr(lake, name)
     table.append(facts(spark, TWO_DAYS))
     with stopped_while_writing(table):
         table.upsert(facts(spark, [fact(1, NOON), fact(4, NOON)]), ["symbol_key"])
+    assert keys(table) == [1, 1, 2, 3]
+    with stopped_while_swapping(table, moves):
+        table.upsert(facts(spark, [fact(1, NOON), fact(4, NOON)]), ["symbol_key"])
     assert keys(table) == [1, 2, 3, 4]
     table.append(facts(spark, [fact(5, NOON)]))
     assert keys(table) == [1, 2, 3, 4, 5]
@@ -155,10 +189,50 @@ def test_a_bookmark_skips_read_files_but_no_file_that_comes_late(lake):
     upload("b", age=1)
     with pytest.raises(Stop), lake.bookmark("job", lake.raw).new_files():
         raise Stop
-    assert read() == "bc"
+    assert read() == "b"
     assert read() == ""
 
 
+@pytest.mark.parametrize("dated_folders", [True, False])
+def test_a_run_after_a_long_history_lists_and_records_only_what_is_new(
+    lake, monkeypatch, dated_folders
+):
+    def upload(name):
+        Path(lake.bronze.path, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(lake.bronze.path, name).write_text("header")
+
+    def read():
+        listed.clear()
+        with lake.bookmark("job", lake.bronze).new_files() as files:
+            return files and sorted(line.object_key for line in lake.bronze.lines(files).collect())
+
+    def load_all(location, reader, files=None, load=Location.load_all):
+        listed.extend(load(location, reader, files).inputFiles())
+        return load(location, reader, files)
+
+    listed, today, late = [], f"feed/{date.today():%Y/%m/%d}/a[1].csv", "feed/2024/01/07/late.csv"
+    monkeypatch.setattr(Location, "dates_its_folders", dated_folders)
+    for day in range(1, 26):
+        for number in range(400):
+            upload(f"feed/2024/01/{day:02}/{number}.csv")
+        os.utime(Path(lake.bronze.path, f"feed/2024/01/{day:02}"), (0, 1_700_000_000))
+    assert read() is None
+    record = data_files(lake.path("bookmarks"))
+    monkeypatch.setattr(Location, "load_all", load_all)
+
+    upload(today)
+    upload("feed/loose.csv")
+    assert read() == [today, "feed/loose.csv"]
+    assert len(set(listed)) == 2 and record < data_files(lake.path("bookmarks"))
+
+    upload(late)
+    os.utime(Path(lake.bronze.path, late), (0, 1_600_000_000))
+    if not dated_folders:
+        monkeypatch.setattr(time, "time", lambda now=time.time: now() + 86_400)
+    assert read() == [late]
+    assert read() == []
+
+
 def test_a_bookmarked_file_is_not_even_opened(spark, lake):
     table = lake.minute_facts
     table.append(facts(spark, [fact(1, NOON)]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from quotelake import schemas
 from quotelake.functions.clock import BUSINESS_ZONE
-from quotelake.plans import publish
+from quotelake.plans import chains, corrections, publish, rollups
 from quotelake.sources.warehouse import (
     DIM_DATE,
     DIM_SYMBOL,
@@ -18,8 +19,21 @@ from quotelake.sources.warehouse import (
     FACT_HOUR,
     FACT_MINUTE,
     TABLES,
+    Warehouse,
+)
+from tests.support import (
+    NOON,
+    Stop,
+    at,
+    bag,
+    data_files,
+    fact,
+    facts,
+    frame,
+    january,
+    spoil,
+    stopped_while_writing,
 )
-from tests.support import NOON, Stop, at, bag, fact, facts, frame, january
 
 
 def test_a_task_that_commits_twice_adds_its_rows_once(spark, warehouse, monkeypatch):
@@ -56,7 +70,7 @@ def test_a_table_made_by_someone_else_is_matched_by_name_in_any_case(spark, ware
 
 
 def test_publishing_resumes_after_a_stop_and_then_changes_nothing(spark, lake, warehouse):
-    def stop(*_):
+    def stop(*_, **__):
         raise Stop
 
     lake.dates.append(january(spark))
@@ -80,7 +94,7 @@ def test_publishing_resumes_after_a_stop_and_then_changes_nothing(spark, lake, w
 
 def test_periods_are_published_when_they_fall_due(spark, lake, warehouse):
     def published_at(*time):
-        publish.publish_rollups(lake.minute_facts, warehouse, datetime(*time, tzinfo=BUSINESS_ZONE))
+        publish.publish_rollups(lake, warehouse, datetime(*time, tzinfo=BUSINESS_ZONE))
         hours = sorted(hour for (hour,) in warehouse.read(FACT_HOUR).select("hour").collect())
         return hours, warehouse.read(FACT_DAY).count()
 
@@ -101,8 +115,80 @@ def test_republishing_mends_its_days_and_leaves_the_others(spark, lake, warehous
     lake.minute_facts.append(facts(spark, [fact(1, at(5), 3.0)]))
     lake.minute_facts.rewrite(facts(spark, []), [date(2025, 1, 4)])
 
-    publish.republish_days(lake, warehouse, [date(2025, 1, 2), date(2025, 1, 4)])
+    days = [date(2025, 1, 2), date(2025, 1, 4)]
+    rollups.recompute_days(lake, days)
+    assert corrections.faulty_days(lake, warehouse) == [date(2025, 1, day) for day in (2, 3, 4)]
+    corrections.republish_days(lake, warehouse, days)
+    assert corrections.faulty_days(lake, warehouse) == [date(2025, 1, 3)]
     kept = {(NOON,): 1, (at(5),): 1, (at(1440),): 2}
     assert bag(warehouse.read(FACT_MINUTE), "tick_time") == kept
     assert bag(warehouse.read(FACT_HOUR), "avg_price_by_hour") == Counter([(2.0,), (1.0,)])
     assert bag(warehouse.read(FACT_DAY), "avg_price_by_day") == Counter([(2.0,), (1.0,)])
+
+
+def test_one_day_is_read_by_several_tasks_and_only_for_the_wanted_times(spark, warehouse):
+    keys = [None, -5, 0, 30_000_000, 50_000_000, 99_999_999, 2**40]
+    rows = [fact(key, at(minute)) for key in keys for minute in (0, 5, 9)]
+    warehouse.append(FACT_MINUTE, facts(spark, rows))
+    read = replace(warehouse, connections=4).read(FACT_MINUTE, [20250102], (at(1e-6), at(5)))
+    assert read.rdd.getNumPartitions() == 4
+    assert bag(read, "symbol_key", "tick_time") == Counter((key, at(5)) for key in keys)
+
+
+def test_a_large_load_is_committed_day_by_day(spark, warehouse, monkeypatch):
+    def fail_on_the_second_day(self, *statements, execute=Warehouse._execute):
+        if "= '2025-01-03" in statements[-1]:
+            raise Stop
+        execute(self, *statements)
+
+    def daily(price):
+        return frame(spark, schemas.DAILY_FACT, [(1, day, price) for day in days])
+
+    days = [date(2025, 1, 2), date(2025, 1, 3)]
+    rows = facts(spark, [fact(1, NOON), fact(1, at(720))])
+    monkeypatch.setattr("quotelake.sources.warehouse.TRANSACTION_ROWS", 1)
+    warehouse.replace(FACT_DAY, daily(1.0), days)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "_execute", fail_on_the_second_day)
+        with pytest.raises(Stop):
+            publish.publish_minute_facts(rows, warehouse)
+        with pytest.raises(Stop):
+            warehouse.upsert(FACT_DAY, daily(2.0), ["symbol_key", "day"])
+    assert bag(warehouse.read(FACT_MINUTE), "tick_time") == {(NOON,): 1}
+    prices = bag(warehouse.read(FACT_DAY), "day", "avg_price_by_day")
+    assert prices == Counter(zip(days, [2.0, 1.0]))
+    publish.publish_minute_facts(rows, warehouse)
+    assert bag(warehouse.read(FACT_MINUTE), "tick_time") == {(NOON,): 1, (at(720),): 1}
+
+
+def test_a_run_with_nothing_new_opens_no_fact_file(spark, lake, warehouse):
+    lake.minute_facts.append(facts(spark, [fact(1, NOON), fact(1, at(1440))]))
+    chains.publish_new_facts(lake, warehouse, at(4000))
+    spoil(data_files(lake.minute_facts.path))
+    chains.publish_new_facts(lake, warehouse, at(6000))
+    lake.minute_facts.append(facts(spark, [fact(1, at(-1440))]))
+    chains.publish_new_facts(lake, warehouse, at(6005))
+    assert [warehouse.read(table).count() for table in TABLES[2:]] == [3, 3, 3]
+
+
+def test_late_batches_correct_the_published_averages_of_their_coins(spark, lake, warehouse):
+    def run(minute, *ticks):
+        rows = [(minute, at(minute), time, name, name, price) for time, name, price in ticks]
+        lake.silver.append(frame(spark, schemas.SILVER_TICK, rows))
+        sent = chains.propagate(lake, warehouse, at(minute).replace(tzinfo=BUSINESS_ZONE))
+        return bag(sent, "grain", "period_start", "action")
+
+    lake.dates.append(january(spark))
+    first = run(61, (NOON, "a", 1.0), (NOON, "b", 5.0), (at(60), "a", 8.0))
+    assert first == {("hour", NOON, "insert"): 2}
+    assert run(62) == {}
+    with stopped_while_writing(lake.hourly_facts):
+        run(120, (at(5), "a", 3.0))
+    assert run(121) == {("hour", NOON, "update"): 1, ("hour", at(60), "insert"): 1}
+    with stopped_while_writing(lake.unpublished_periods):
+        run(1380)
+    run(1381)
+    assert run(1382) == {}
+    assert bag(warehouse.read(FACT_HOUR)) == bag(lake.hourly_facts.read())
+    assert bag(warehouse.read(FACT_HOUR), "avg_price_by_hour") == Counter(zip([2.0, 5.0, 8.0]))
+    assert bag(warehouse.read(FACT_DAY), "avg_price_by_day") == Counter(zip([4.0, 5.0]))
