@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import copy
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from quotelake.runtime import freeze_and_measure, shuffle_partitions
+from quotelake.runtime import freeze_and_measure, shuffle_partitions, size_setting
 
 # A key with at least this share of the rows is spread over all partitions of a shuffled join.
 HOT_SHARE = 0.002
@@ -18,13 +17,6 @@ HOT_SHARE = 0.002
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
-
-
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 1)).cast("long")
     for field in schema:
@@ -58,7 +50,8 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the lookup is broadcast, so that what it is attached to stays where it is."""
-        return self.size <= broadcast_limit(self.rows.sparkSession)
+        limit = size_setting(self.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        return self.size <= limit
 
     def on(self, *keys: str) -> Lookup:
         """The same rows, to be joined on other columns."""

@@ -22,9 +22,14 @@ from pyspark.sql.types import StructType, TimestampType
 
 from quotelake import schemas
 from quotelake.functions.clock import BUSINESS_OFFSET, from_instant
-from quotelake.functions.csv_text import CSV_DIALECT, escape_line_breaks, unescape_line_breaks
+from quotelake.functions.csv_text import (
+    CSV_DIALECT,
+    escape_line_breaks,
+    text_fields,
+    unescape_line_breaks,
+)
 from quotelake.operators.lookup import Lookup
-from quotelake.runtime import freeze, no_rows, shuffle_partitions
+from quotelake.runtime import freeze, no_rows, shuffle_partitions, size_setting, with_columns_once
 from quotelake.sources.files import Files, Location, file_modified
 
 # The most lines of one object that a single task writes.
@@ -32,7 +37,13 @@ PIECE_LINES = 50_000
 
 _PART_FILE = r"/part-\d+-[^/]*\z"
 _PIECE_SUFFIX = r"@(-?\d+)\z"
-_IN_FILE = schemas.columns(file=schemas.TEXT, block=schemas.LONG, modified=TimestampType())
+# A line in which every quoted field is closed.
+_FIELD = r'(?:(?:"[^"]*+")++\r?|[^",][^,]*+)?'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_LINE = schemas.columns(value=schemas.TEXT)
+_IN_FILE = schemas.columns(
+    file=schemas.TEXT, bytes=schemas.LONG, block=schemas.LONG, modified=TimestampType()
+)
 
 Parse = Callable[[DataFrame], DataFrame]
 
@@ -60,19 +71,25 @@ class CsvFolder:
     def records(
         self, fields: StructType, files: Files = None, parse: Parse | None = None
     ) -> DataFrame:
-        """Like `lines`, but with the text `fields` of each record, which may span lines."""
+        """Like `lines`, but with the text `fields` of each headerless record, which may span lines.
+
+        A large file is shared among tasks, unless one of its records does span lines.
+        """
         # Left to guess, Spark takes a file's first line break for its line ending, even if quoted.
-        options = {**CSV_DIALECT, "header": self.header, "multiLine": True, "lineSep": "\n"}
+        options = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n"}
         scanned = self._scan(self.spark.read.format("csv").options(**options), fields, files)
-        last = fields.names[-1]
+        is_large = F.col("bytes") > size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        if not scanned.where(is_large).isEmpty():
+            scanned = _split_where_possible(scanned, self._scan_lf(files), is_large, fields)
+        first, *others, last = fields.names
+        is_blank = F.col(first).eqNullSafe("\r") & F.coalesce(*others, last).isNull()
         without_return = F.nullif(F.rtrim(last, F.lit("\r")), F.lit(""))
-        numbered = self._number(scanned.withColumn(last, without_return), parse)
-        return numbered.drop("opens_later_part")
+        records = scanned.where(~is_blank).withColumn(last, without_return)
+        return self._number(records, parse).drop("opens_later_part")
 
     def scan(self, files: Files = None) -> DataFrame:
         """The lines of `files`, by default all, to be passed through `number_lines`."""
-        text = schemas.columns(value=schemas.TEXT)
-        return self._scan(self.spark.read.format("text"), text, files)
+        return self._scan(self.spark.read.format("text"), _LINE, files)
 
     def stream(self) -> DataFrame:
         """The lines of arriving files. Pass each micro-batch through `number_lines`."""
@@ -146,6 +163,9 @@ class CsvFolder:
             return no_rows(self.spark, schemas.columns(schema, _IN_FILE))
         return _with_file(self._location.load_all(reader.schema(schema), files))
 
+    def _scan_lf(self, files: Files) -> DataFrame:
+        return self._scan(self.spark.read.format("text").option("lineSep", "\n"), _LINE, files)
+
     def _identify(self, files: DataFrame) -> DataFrame:
         """Add `object_key` and, for a verbatim piece, `lines_before`."""
         root = rf"\A[^:]+:(?://[^/]*)?{re.escape(self._location.uri_path())}/"
@@ -196,10 +216,25 @@ class CsvFolder:
         )
 
 
+def _split_where_possible(
+    records: DataFrame, lines: DataFrame, is_large: Column, fields: StructType
+) -> DataFrame:
+    """The same records, with those of large files taken from their lines if each is a record."""
+    line = F.col("value")
+    # Spark's parser for single lines takes U+FFFF for their end.
+    is_whole = line.rlike(_WHOLE_RECORD) & ~line.contains("\uffff")
+    spanning = lines.where(is_large & ~is_whole).select("file").distinct().collect()
+    is_split = is_large & ~F.col("file").isin([row.file for row in spanning])
+    filled = lines.where(is_split & (line != ""))
+    split = with_columns_once(filled, {"fields": text_fields(line, fields)})
+    return records.where(~is_split).unionByName(split.select("fields.*", *_IN_FILE.names))
+
+
 def _with_file(scan: DataFrame) -> DataFrame:
     return scan.select(
         "*",
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         file_modified().alias("modified"),
     )

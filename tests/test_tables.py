@@ -160,6 +160,26 @@ def test_a_record_of_a_foreign_file_may_span_lines(spark, tmp_path):
     assert bag(read) == Counter(records)
 
 
+def test_a_large_foreign_file_is_split_unless_a_record_spans_lines(spark, tmp_path):
+    def read():
+        def note_task(rows):
+            return rows.withColumn("task", F.spark_partition_id())
+
+        folder = CsvFolder(spark, str(tmp_path), header=False)
+        return folder.records(StructType.fromDDL("x string, y string"), parse=note_task)
+
+    kinds = ['{},"a, ""b"""\r\n', '{},5" disk\n', "{}\n\n", '"{}\r",b,c\n', ' {} ,""\r\n\r\n']
+    plain = "".join(kinds[number % 5].format(number) for number in range(500))
+    (tmp_path / "plain é.csv").write_bytes(plain.encode())
+    (tmp_path / "spanning é.csv").write_bytes(f'{plain}"a\nb",c\n{plain}'.encode())
+    whole = bag(read().drop("task"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        split = read()
+    assert bag(split.drop("task")) == whole and whole.total() == 1501
+    tasks = Counter(key for key, _ in bag(split, "object_key", "task"))
+    assert tasks["plain é.csv"] > 3 and tasks["spanning é.csv"] == 1
+
+
 def test_an_object_written_in_parts_reads_as_one_with_one_header(spark, lake):
     rows = spark.range(40).withColumn("coin_name", F.concat(F.lit("n"), "id"))
     lake.bronze.write(rows, ["coin_name"], {"file": F.lit("a:b.csv")}, F.col("id") % 8, ["id"])
