@@ -59,6 +59,8 @@ def supply_changes(facts: DataFrame, min_change: float = 0.01) -> DataFrame:
     """The days whose closing supply is more than the share `min_change` off the coin's last one.
 
     Facts need a `series_no` that tells apart the coins under one key, as `with_series_no` gives.
+    A key that comes back after an absence with over twice or under half its supply is taken to be
+    another coin, which the dimension does not know.
     """
     in_order = Window.partitionBy("symbol_key", "series_no").orderBy("day")
     return (
@@ -68,6 +70,7 @@ def supply_changes(facts: DataFrame, min_change: float = 0.01) -> DataFrame:
         .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in ("day", "supply")})
         .withColumn("supply_ratio", F.col("supply") / F.col("previous_supply"))
         .where(F.abs(F.col("supply_ratio") - 1) > min_change)
+        .where((F.date_diff("day", "previous_day") == 1) | F.col("supply_ratio").between(0.5, 2))
     )
 
 

@@ -40,6 +40,7 @@ def test_two_coins_under_one_key_do_not_look_like_mints_and_burns(spark):
         rows.append(fact(1, at(day * DAY + day % 2), 46.0, circulating_supply=3e6))
         rows.append(fact(1, at(day * DAY + 1 - day % 2), 0.5, circulating_supply=minted))
         rows.append(fact(2, at(day * DAY), circulating_supply=100.0 if day < 3 else 25.0))
+    rows += [fact(3, NOON, circulating_supply=9.0), fact(3, at(3 * DAY), circulating_supply=1.0)]
     symbols = frame(spark, schemas.SYMBOL, [(1, "a", "x"), (1, "b", "x"), (2, "c", "y")])
     changes = listing.supply_changes(with_series_no(facts(spark, rows), symbols))
     found = bag(changes, "symbol_key", "day", "supply_ratio")
