@@ -92,7 +92,7 @@ class PriceJumps:
         if number is not None:
             recent = self._recent_quotes(number)
             self.lake.jump_alerts.append_new(self._jumps(recent.read()), _JUMP_KEY)
-            recent.rewrite(recent.read().withColumn("judged", F.lit(True)))
+            recent.rewrite(recent.revise().withColumn("judged", F.lit(True)))
 
     def _advance(self, batch: MicroBatch) -> None:
         known = batch.rows.unionByName(self._recent_quotes(batch.number - 1).read())
