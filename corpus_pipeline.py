@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return rows of documents. Each result is written as Parquet and read back, so a
 lost executor never costs more than part of one stage.
+
+Every stage reads texts of any length whole, takes null ids, and gives no rows for an empty table.
+Further columns pass through the first four stages, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,27 +23,42 @@ from quotelake.runtime import scratch_path
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier learned from the folder's labels rejects."""
+    """Drop the documents that the classifier learned from the folder's labels rejects.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sites share, and the documents that had nothing else."""
+    """Remove the lines that many sites share, and the documents that had nothing else.
+
+    Texts that were null or empty before stay. Neither a null source nor a repeated row adds a site.
+    """
     return remove_boilerplate(docs, drop_emptied=True)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Repeated rows are copies, all texts without words form one group, and a null id comes first.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which one word in twenty or more belongs to a benchmark phrase."""
+    """Drop the documents in which one word in twenty or more belongs to a benchmark phrase.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into the pieces of 1024-token sequences."""
+    """Cut the documents' tokens into the pieces of 1024-token sequences.
+
+    Every row is packed, and a null or empty text is just the end token.
+    """
     return pack_documents(docs)
 
 
