@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import sys
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -33,6 +34,9 @@ TEXT_LIMIT = 50
 # More facts than this, or facts of more days, are committed day by day.
 TRANSACTION_ROWS, TRANSACTION_DAYS = 1_000_000, 64
 
+# Tables are loaded side by side, but concurrent changes of a database's catalog can deadlock.
+_CATALOG_LOCK = threading.Lock()
+
 # Derby has neither infinities nor NaN. There they are stored as the outermost finite doubles.
 _LARGEST = sys.float_info.max
 _DERBY_STAND_INS = [
@@ -99,7 +103,8 @@ class Warehouse:
             empty = _with_external_names(no_rows(self.spark, table.schema))
             texts = [f"{name} VARCHAR({width})" for name, kind in empty.dtypes if kind == "string"]
             types = {"createTableColumnTypes": ", ".join(texts)} if texts else {}
-            empty.write.jdbc(self.url, self._name(table), "ignore", self._options(**types))
+            with _CATALOG_LOCK:
+                empty.write.jdbc(self.url, self._name(table), "ignore", self._options(**types))
 
     def describe(self, tables: Sequence[WarehouseTable] = TABLES) -> DataFrame:
         """Each table's name, column names and row count, as the database reports them."""
@@ -200,7 +205,8 @@ class Warehouse:
 
     def _index(self, upload: _Upload, name: str, columns: Sequence[str]) -> None:
         index = f"{upload.staging.split('.')[-1]}_{name}"
-        self._execute(f"CREATE INDEX {index} ON {upload.staging} ({_quoted(columns)})")
+        with _CATALOG_LOCK:
+            self._execute(f"CREATE INDEX {index} ON {upload.staging} ({_quoted(columns)})")
 
     def _insert(self, table: WarehouseTable, upload: _Upload, days: Sequence | None) -> str:
         if days is None or set(upload.days) <= set(days):
@@ -251,7 +257,8 @@ class Warehouse:
             return
         staging = f"{self.prefix}stage_{uuid.uuid4().hex[:16]}"
         options = self._options(numPartitions=str(self.connections))
-        rows.limit(0).write.jdbc(self.url, staging, "error", options)
+        with _CATALOG_LOCK:
+            rows.limit(0).write.jdbc(self.url, staging, "error", options)
         try:
             rows.write.jdbc(self.url, staging, "append", options)
             source = staging
@@ -262,7 +269,8 @@ class Warehouse:
             undated = [None] if measured["dated"] < measured["count"] else []
             yield _Upload(staging, insert, measured["count"], sorted(measured["days"]) + undated)
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            with _CATALOG_LOCK:
+                self._execute(f"DROP TABLE {staging}")
 
     @property
     def _is_derby(self) -> bool:
