@@ -70,6 +70,9 @@ STREAMS = (
     "silent-coins",
 )
 
+# A stream without a watermark works off a backlog in micro-batches of about this size.
+BACKLOG_BYTES = 256 * 1024**3
+
 _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "run time, UTC unless it has a zone"},
     "--batches": {"type": int, "nargs": "+", "help": "compare only these batches"},
@@ -317,7 +320,7 @@ def stream(call: Call) -> None:
         "silver-to-gold": lambda: silver_to_gold(ticks(), lake, runner),
         "distinct-ticks": lambda: distinct_ticks(ticks(), lake, runner),
         "closed-hours": lambda: closed_hours(facts(), lake, runner),
-        "daily-averages": lambda: current_days(facts(), call.warehouse, runner),
+        "daily-averages": lambda: current_days(facts(BACKLOG_BYTES), call.warehouse, runner),
         "price-ranges": lambda: sliding_price_ranges(facts(), lake, runner),
         "price-jumps": lambda: alerts.PriceJumps(lake, runner).start(facts()),
         "silent-coins": lambda: alerts.silent_coins(facts(), lake, runner),

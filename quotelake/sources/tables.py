@@ -106,20 +106,24 @@ class Table:
             rows = rows.where(~path.isin(*without) & ~folder.isin(*without))
         return rows
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
         """Each row once as it is appended, whatever is rewritten later.
 
         A stream would take rewritten files for new ones. Unless the table is `append_only`, it
         therefore reads a copy beside the table, which the first call starts with the stored rows
         and which then gets every append. That first call counts as a write.
+
+        `max_bytes` bounds a micro-batch. It may cut anywhere in a backlog, so it only suits jobs
+        for which the order of the rows does not matter.
         """
         if not self.append_only:
             self._feed.prepare_to_write()
             if not self._feed.exists():
                 self._feed._swap_in(self.read(), retired=[])
-            return self._feed.stream()
-        rows = self.spark.readStream.schema(self._stored_schema).parquet(self.path)
-        return rows.select(self.schema.names)
+            return self._feed.stream(max_bytes)
+        limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        reader = self.spark.readStream.schema(self._stored_schema).options(**limit)
+        return reader.parquet(self.path).select(self.schema.names)
 
     def days_in(self, rows: DataFrame) -> list[date]:
         """The days on which `rows` would be stored."""

@@ -180,6 +180,15 @@ def test_a_failure_after_the_warehouse_commit_counts_nothing_twice(warehouse, fe
     assert bag(warehouse.read(FACT_DAY), "avg_price_by_day") == Counter([(2.0,), (7.0,)])
 
 
+def test_a_backlog_can_be_averaged_in_several_micro_batches(spark, lake, warehouse, runner):
+    lake.minute_facts.stream()
+    for price in (1.0, 3.0):
+        lake.minute_facts.append(facts(spark, [fact(1, NOON, price)]))
+    wait_for(rollups.current_days(lake.minute_facts.stream(max_bytes=1), warehouse, runner))
+    assert runner.last_batch(spark, "daily_averages") == 1
+    assert bag(warehouse.read(FACT_DAY), "avg_price_by_day") == {(2.0,): 1}
+
+
 def test_a_retry_is_ignored_even_if_the_first_delivery_gave_no_fact(spark, lake, feeding):
     lake.dates.append(january(spark))
     deliver = feeding(ingest.silver_to_gold, schemas.SILVER_TICK)
