@@ -105,3 +105,11 @@ def spoil(files: set[Path]) -> None:
         stamp = file.stat().st_mtime_ns
         file.write_text("made up: not a Parquet file")
         os.utime(file, ns=(stamp, stamp))
+
+
+def lose_the_executor(spark) -> None:
+    """Forget all shuffle output and cached blocks, as if the only executor had been replaced."""
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached)

@@ -20,7 +20,7 @@ from quotelake.runtime import session_settings
 from quotelake.sources.snapshot import minute_facts, open_snapshot
 from quotelake.sources.tables import Table
 from tests.listing_html import page, row
-from tests.support import NOON, at, bag, data_files, fact, facts, frame, january
+from tests.support import NOON, at, bag, data_files, fact, facts, frame, january, lose_the_executor
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -103,20 +103,14 @@ def test_a_large_day_is_written_by_several_tasks(spark, lake):
 
 
 def test_a_load_needs_nothing_that_an_executor_holds_from_an_earlier_step(spark, lake, monkeypatch):
-    def lose_the_executor():
-        executor = spark.sparkContext._jsc.sc().env()
-        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-        for cached in spark.sparkContext._jsc.getPersistentRDDs():
-            executor.blockManager().removeRdd(cached)
-
     def write_after_a_loss(*arguments, write=Table._write):
-        lose_the_executor()
+        lose_the_executor(spark)
         write(*arguments)
 
     ticks = frame(spark, schemas.SILVER_TICK, [(n % 2, NOON, NOON, "a", "alpha") for n in range(6)])
     lake.dates.append(january(spark))
     monkeypatch.setattr(Table, "_write", write_after_a_loss)
     loaded = gold.load_gold(lake, ticks, NOON)
-    lose_the_executor()
+    lose_the_executor(spark)
     assert bag(lake.minute_facts.read(), "batch_id") == {(0,): 3, (1,): 3}
     assert bag(loaded.facts, "coin_name") == {("alpha",): 6}
