@@ -42,7 +42,8 @@ class JaccardJoin:
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words
     than a shingle is one shingle, so null, empty and blank texts are all linked with each other.
     Texts of any length are read whole. Repeated rows are copies like any others, a null id comes
-    before all others, and other columns are ignored. An empty table gives empty results.
+    before all others, and other columns are ignored. If linked texts tie for the smallest id, just
+    one of them counts as the first. An empty table gives empty results.
     """
 
     def __init__(
@@ -56,21 +57,22 @@ class JaccardJoin:
             self._links = materialize(self._verify(materialize(self._prune(self._tiles()))))
 
     def classes(self) -> DataFrame:
-        """One row per input row: `doc_id`, `class_id` and `n_links`.
+        """One row per input row: `doc_id`, `class_id`, `n_links` and `text_id`.
 
         A class is all that links connect, and its id is its smallest `doc_id`. `n_links` counts the
-        other rows that are similar enough to this one, its copies included.
+        other rows that are similar enough to this one, its copies included. `text_id` is the
+        smallest id with exactly the same text, under which `links` knows it.
         """
-        related = self._classified().where("n_links > 0").drop("doc_id", "is_first")
+        related = self._classified().where("n_links > 0").withColumnRenamed("doc_id", "text_id")
         rows = Lookup(related, ["digest"], weight="copies").attach(
             self._signed.select("doc_id", "digest"), "left"
         )
-        is_alone = F.col("n_links").isNull()
-        return rows.select(
-            "doc_id",
-            F.when(is_alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+
+        def or_own_id(name: str) -> Column:
+            return F.when(F.isnull("n_links"), F.col("doc_id")).otherwise(F.col(name)).alias(name)
+
+        n_links = F.coalesce("n_links", F.lit(0)).alias("n_links")
+        return rows.select("doc_id", or_own_id("class_id"), n_links, or_own_id("text_id"))
 
     def links(self) -> DataFrame:
         """Each link between different texts once, as `doc_id`, `partners` and `similarities`.

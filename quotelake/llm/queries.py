@@ -56,7 +56,7 @@ def format_chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and its number of links, at a five-word similarity of 0.8 or more."""
-    return JaccardJoin(read_table(spark, folder, "documents")).classes()
+    return JaccardJoin(read_table(spark, folder, "documents")).classes().drop("text_id")
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,8 +74,9 @@ def test_agrees_with_brute_force(spark, large):
     docs = with_clashing_columns(documents(spark, rows))
     with without_broadcasts(spark) if large else nullcontext():
         join = JaccardJoin(docs, block_members=16 if large else 1024)
-        classes, kept, links = tally(join.classes()), join.deduplicated(), join.links().collect()
+        members, kept, links = join.classes().collect(), join.deduplicated(), join.links().collect()
         kept_ids = tally(kept, "doc_id")
+    classes = Counter(member[:3] for member in members)
     assert classes == Counter(brute_force(rows))
     assert kept.dtypes == docs.dtypes
     assert kept_ids == {(class_id,): 1 for _, class_id, _ in classes} | {(None,): 2}
@@ -83,6 +84,8 @@ def test_agrees_with_brute_force(spark, large):
     ids = {}
     for id_, text in sorted(rows, key=lambda row: -math.inf if row[0] is None else row[0]):
         ids.setdefault(text or "", id_)
+    copies = Counter((member.doc_id, member.text_id) for member in members)
+    assert copies == Counter((id_, ids[text or ""]) for id_, text in rows)
     texts = [(id_, text) for text, id_ in ids.items()]
     expected = [(frozenset({texts[a][0], texts[b][0]}), s) for a, b, s in all_links(texts)]
     found = [
@@ -124,5 +127,5 @@ def test_a_threshold_that_the_bands_cannot_serve_is_refused():
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 9)), (2, prose(2, 9))]])
 def test_a_corpus_without_candidates(spark, rows):
     join = JaccardJoin(documents(spark, rows))
-    assert tally(join.classes()) == Counter(brute_force(rows))
+    assert tally(join.classes().drop("text_id")) == Counter(brute_force(rows))
     assert tally(join.deduplicated(), "doc_id", "text") == Counter(rows)
