@@ -45,10 +45,12 @@ THRESHOLD = 0.3
 
 # A word's features are its first bytes, which its inflected forms share, and the whole word.
 _STEM_BYTES = (4, 5, 6, 7)
-_PASSAGE_WORDS = 1000
+_PASSAGE_WORDS = 500
 _SENTENCE_WORDS = 16
 # A feature is tried if it goes with the label by this many standard deviations.
 _LEAST_SIGNIFICANCE = 3.5
+# A feature of this many toxic texts and no clean one is conclusive: one occurrence counts fully.
+_CONCLUSIVE_TEXTS = 50
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _SWEEPS = 40
 
@@ -58,6 +60,7 @@ class ToxicityModel:
     """The weights of the features that matter, and the log-odds of a text without any."""
 
     features: pa.Array
+    conclusive: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -73,7 +76,7 @@ class ToxicityModel:
         return _sigmoid(self.bias + np.maximum(self._margins(found, words.offsets), worst))
 
     def _margins(self, found: tuple[np.ndarray, np.ndarray], offsets: np.ndarray) -> np.ndarray:
-        rows, columns, values = _feature_values(*found, offsets)
+        rows, columns, values = _feature_values(*found, offsets, self.conclusive)
         return np.bincount(rows, self.weights[columns] * values, len(offsets) - 1)
 
 
@@ -103,14 +106,18 @@ def train_classifier(
         )
         telling = _telling_features(examples, measured["texts"], measured["toxic"], max_features)
         features = telling["feature"].combine_chunks().cast(pa.large_binary())
+        conclusive = telling["conclusive"].to_numpy()
         matrix = examples.mapInArrow(
-            partial(_encode, features=features),
+            partial(_encode, features=features, conclusive=conclusive),
             "toxic boolean, columns array<int>, values array<float>",
         ).toArrow()
         swaps = _counterfactual_changes(examples, features, identity_terms)
     costs = sparsity / telling["significance"].to_numpy() ** 2
-    weights, bias = _fit(matrix, counterfactual_weight * swaps, costs)
-    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], bias)
+    in_sentence = np.where(conclusive, 1.0, _strength(1, _SENTENCE_WORDS))
+    penalty = counterfactual_weight * swaps * np.outer(in_sentence, in_sentence)
+    weights, bias = _fit(_with_lone_features(matrix, conclusive), penalty, costs)
+    used = weights > 0
+    return ToxicityModel(features.filter(used), conclusive[used], weights[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -157,11 +164,13 @@ def _telling_features(examples: DataFrame, texts: int, toxic: int, limit: int) -
     """The features that a score test ties most closely to the label, with their `significance`."""
     share = (toxic + 0.5) / (texts + 1)
     sums = examples.mapInArrow(
-        partial(_score_test_sums, share=share), "feature binary, excess double, squares double"
+        partial(_score_test_sums, share=share),
+        "feature binary, excess double, squares double, texts long, clean long",
     )
     deviation = F.sqrt((F.sum("squares") + 0.25) * share * (1 - share))
     significance = F.round(F.sum("excess") / deviation, 6).alias("significance")
-    tested = sums.groupBy("feature").agg(significance)
+    conclusive = (F.sum("clean") == 0) & (F.sum("texts") >= _CONCLUSIVE_TEXTS)
+    tested = sums.groupBy("feature").agg(significance, conclusive.alias("conclusive"))
     telling = tested.where(F.col("significance") >= _LEAST_SIGNIFICANCE)
     return telling.orderBy(F.desc("significance"), "feature").limit(limit).toArrow()
 
@@ -180,7 +189,14 @@ def _counterfactual_changes(
     penalty = np.zeros((len(features), len(features)))
     for columns, change, pairs in sorted(changes.groupBy("columns", "changes").sum().collect()):
         penalty[np.ix_(columns, columns)] += pairs * np.outer(change, change)
-    return penalty * _strength(1, _SENTENCE_WORDS) ** 2 / max(len(identity_terms) - 1, 1)
+    return penalty / max(len(identity_terms) - 1, 1)
+
+
+def _with_lone_features(matrix: pa.Table, conclusive: np.ndarray) -> pa.Table:
+    """Add a toxic row for each conclusive feature alone, lest its usual company take its weight."""
+    columns = np.flatnonzero(conclusive).tolist()
+    rows = [{"toxic": True, "columns": [column], "values": [1.0]} for column in columns]
+    return pa.concat_tables([matrix, pa.Table.from_pylist(rows, matrix.schema)])
 
 
 def _fit(matrix: pa.Table, penalty: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
@@ -234,19 +250,23 @@ def _occurrences(words: Words, features: pa.Array) -> tuple[np.ndarray, np.ndarr
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _feature_values(places: np.ndarray, columns: np.ndarray, offsets: np.ndarray) -> tuple:
+def _feature_values(
+    places: np.ndarray, columns: np.ndarray, offsets: np.ndarray, conclusive: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The rows, columns and values of a matrix with one row for each stretch between offsets."""
     rows = np.searchsorted(offsets, places, "right") - 1
     cells, counts = np.unique(rows << 32 | columns, return_counts=True)
     rows, columns = np.divmod(cells, 1 << 32)
-    return rows, columns, _strength(counts, np.diff(offsets)[rows])
+    values = np.where(conclusive[columns], 1.0, _strength(counts, np.diff(offsets)[rows]))
+    return rows, columns, values
 
 
 def _score_test_sums(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
     for batch in text_slabs(batches, limit=SLAB_BYTES // 2):
         words = split_words(batch["text"], ALPHANUMERIC)
         features = pc.unique(pa.concat_arrays(_word_features(words.vocabulary))).drop_null()
-        rows, columns, values = _feature_values(*_occurrences(words, features), words.offsets)
+        found, none = _occurrences(words, features), np.zeros(len(features), bool)
+        rows, columns, values = _feature_values(*found, words.offsets, none)
         residuals = batch["toxic"].to_numpy(zero_copy_only=False)[rows] - share
         if len(features):
             yield pa.record_batch(
@@ -254,14 +274,19 @@ def _score_test_sums(batches: Iterable[pa.RecordBatch], share: float) -> Iterato
                     "feature": features.cast(pa.binary()),
                     "excess": np.bincount(columns, values * residuals),
                     "squares": np.bincount(columns, values**2),
+                    "texts": np.bincount(columns),
+                    "clean": np.bincount(columns[residuals < 0], minlength=len(features)),
                 }
             )
 
 
-def _encode(batches: Iterable[pa.RecordBatch], features: pa.Array) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterable[pa.RecordBatch], features: pa.Array, conclusive: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slabs(batches):
         words = split_words(batch["text"], ALPHANUMERIC)
-        rows, columns, values = _feature_values(*_occurrences(words, features), words.offsets)
+        found = _occurrences(words, features)
+        rows, columns, values = _feature_values(*found, words.offsets, conclusive)
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
         yield pa.record_batch(
             {

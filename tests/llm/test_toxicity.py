@@ -49,8 +49,17 @@ def test_swapped_identity_terms_remove_the_false_positives(spark, model):
 
 def test_insults_are_found_at_the_end_of_a_long_text_and_in_a_new_form(model):
     long = prose(1, 200_000)
-    texts = pa.array([f"{long} BLARG, snurk, blarg!", "such grizzitish talk", long])
-    assert (model.scores(texts) >= THRESHOLD).tolist() == [True, True, False]
+    texts = [f"{long} BLARG", f"{long} BLARG, snurk, blarg!", "such grizzitish talk", long]
+    assert (model.scores(pa.array(texts)) >= THRESHOLD).tolist() == [True, True, True, False]
+
+
+def test_a_word_that_clean_texts_use_too_counts_only_where_it_is_dense(spark):
+    def text(seed, uses):
+        return prose(seed, 200, 200) + " blarg" * uses
+
+    examples = [(n, text(n, 4 if n % 5 == 0 else n % 2), int(n % 5 == 0)) for n in range(400)]
+    texts = pa.array([text(500, 1), text(501, 4), f"{prose(1, 50_000)} {text(502, 4)}"])
+    assert (train(spark, examples).scores(texts) >= THRESHOLD).tolist() == [False, True, True]
 
 
 def test_odd_rows_are_scored_and_kept(spark, model):
