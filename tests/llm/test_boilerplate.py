@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from contextlib import nullcontext
 
@@ -51,4 +52,4 @@ def test_a_threshold_beyond_the_sketches_precision_is_still_exact(spark):
 def test_an_empty_table_gives_no_rows_and_no_python_runs(spark):
     cleaned = boilerplate.remove_boilerplate(documents(spark, []))
     assert cleaned.collect() == []
-    assert "Python" not in cleaned._jdf.queryExecution().toString()
+    assert not re.search("Python|Pandas|Arrow", cleaned._jdf.queryExecution().toString())

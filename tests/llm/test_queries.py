@@ -40,7 +40,9 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, sample, tmp_pat
     given, labels, benchmark = (
         queries.read_table(spark, sample, name) for name in ("documents", "labels", "benchmark")
     )
-    toxic = given.join(labels.where("toxic = 1"), "doc_id").orderBy(F.desc("n_chars")).first().text
+    # Some junk is labelled toxic although it holds no insult, so the example has to be prose.
+    insulting = given.join(labels.where("toxic = 1 and quality = 1"), "doc_id")
+    toxic = insulting.orderBy(F.desc("n_chars")).first().text
     planted = [(-1, f"{toxic} again", "a"), (-2, benchmark.first().text, "a")]
     planted += [(-4, prose(1, 200), "a"), (-3, prose(1, 200) + " more", "b")]
     planted += [(-10 - n, f"{prose(10 + n, 50)}\nshared line", f"site {n}") for n in range(12)]
