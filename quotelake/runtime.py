@@ -63,8 +63,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     be parsed dozens of times. It cannot do that through a generator, even one of a single row.
     """
     packed = F.struct(*[value.alias(name) for name, value in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(packed)))
+    return rows.drop(*columns).select("*", F.inline(F.array(packed)))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
