@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.corpus import long_id
+from quotelake.runtime import with_columns_once
 
 # One lane for each byte of a SHA-512 digest, summed modulo 2 ** 32 and written in 8 hex digits.
 LANES = 64
@@ -25,16 +25,16 @@ _LANE_DIGITS = 8
 _MODULUS = 16**_LANE_DIGITS
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """One row per input row: `doc_id`, `n_paragraphs` and the text's `fingerprint`.
+def fingerprint_documents(
+    docs: DataFrame, text: str = "text", output: str = "fingerprint"
+) -> DataFrame:
+    """`docs` with the fingerprint of the column `text` added as `output`.
 
     Null, empty and blank texts have no paragraphs and a fingerprint of zeros. Texts of any length
-    are read whole. Rows are independent, so null ids, repeated rows and empty tables pass through,
-    and other columns are ignored.
+    are read whole. Rows are independent, so null ids, repeated rows and empty tables pass through.
+    A column that is already called `output` is replaced, and all others stay.
     """
-    text = F.col("text")
-    count = F.size(paragraphs(text)).cast("long").alias("n_paragraphs")
-    return docs.select(long_id(), count, fingerprint(text).alias("fingerprint"))
+    return with_columns_once(docs, {output: fingerprint(F.col(text))})
 
 
 def paragraphs(text: Column) -> Column:

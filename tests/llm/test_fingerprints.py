@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -23,7 +24,7 @@ def brute_force(text):
     lines = [line for raw in (text or "").split("\n") if (line := raw.strip(" \t\v\f\r"))]
     digests = [hashlib.sha512(line.encode()).digest() for line in lines]
     lanes = [sum(2 * digest[lane] - 255 for digest in digests) % 2**32 for lane in range(64)]
-    return len(lines), "".join(f"{lanes[lane ^ 3]:08x}" for lane in range(64))
+    return "".join(f"{lanes[lane ^ 3]:08x}" for lane in range(64))
 
 
 def pairs(spark, rows):
@@ -33,7 +34,9 @@ def pairs(spark, rows):
 def test_agrees_with_brute_force(spark):
     rows = [*odd_rows(), (1, "a\n b \n\na"), (2, "\n".join(map(str, range(3000))))]
     result = fingerprint_documents(with_clashing_columns(documents(spark, rows)))
-    assert tally(result) == Counter((id_, *brute_force(text)) for id_, text in rows)
+    expected = Counter((id_, "row", brute_force(text)) for id_, text in rows)
+    assert tally(result, "doc_id", "row", "fingerprint") == expected
+    assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().toString())
     assert fingerprint_documents(documents(spark, [])).collect() == []
 
 
