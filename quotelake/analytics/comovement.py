@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.components import component_roots
 from quotelake.operators.correlation import ReturnTiles
 from quotelake.operators.factor import leading_factor
-from quotelake.operators.lookup import Lookup
+from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.operators.series import RETURN_LIMIT, hourly_returns, packed_returns
 from quotelake.runtime import freeze
 
@@ -59,7 +59,7 @@ def market_betas(facts: DataFrame, min_returns: int = MIN_HOURS) -> DataFrame:
         return F.min(name) < F.max(name)
 
     returns = freeze(hourly_returns(facts, RETURN_LIMIT))
-    market = returns.groupBy("hour_no").agg(F.avg("log_return").alias("market"))
+    market = returns.groupBy("hour_no").agg(F.avg("log_return").alias("market"), row_weight())
     return (
         Lookup(market, ["hour_no"])
         .attach(returns)

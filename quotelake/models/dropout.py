@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import day_of, seconds_between
 from quotelake.models.linear import LinearModel
-from quotelake.operators.lookup import Lookup
+from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.operators.series import by_day
 from quotelake.runtime import freeze_and_measure
 
@@ -32,7 +32,8 @@ def predict_dropouts(facts: DataFrame, train_until: date, model_path: str) -> Da
         ),
         last_day=F.max("day"),
     )
-    crawls = Lookup(listed.groupBy("day").agg(F.max("last_seen").alias("last_crawl")), ["day"])
+    last_crawl = F.max("last_seen").alias("last_crawl")
+    crawls = Lookup(listed.groupBy("day").agg(last_crawl, row_weight()), ["day"])
     features = {
         "missed_last_crawl": (F.col("last_seen") < F.col("last_crawl")).cast("double"),
         "absence": _log_hours("last_seen", "last_crawl"),

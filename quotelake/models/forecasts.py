@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import HOUR, hour_from_number, moment
 from quotelake.functions.numbers import clamp, if_finite
 from quotelake.models.linear import LinearModel
-from quotelake.operators.lookup import Lookup
+from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.operators.series import (
     RETURN_LIMIT,
     an_hour_after,
@@ -95,9 +95,9 @@ def _next_hours(hours: DataFrame, target: str, market: list[str]) -> DataFrame:
     For each column in `market`, its mean over all keys in the hour is added.
     """
     hours = freeze(hours.withColumn("actual", an_hour_after(target)))
-    means = hours.groupBy("hour_no").agg(*[F.avg(name).alias(f"market_{name}") for name in market])
+    means = [F.avg(name).alias(f"market_{name}") for name in market]
     return (
-        Lookup(means, ["hour_no"])
+        Lookup(hours.groupBy("hour_no").agg(*means, row_weight()), ["hour_no"])
         .attach(hours.where(F.isnotnull("actual")))
         .withColumn("hour_start", hour_from_number(F.col("hour_no") + 1))
     )

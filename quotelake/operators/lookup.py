@@ -15,6 +15,12 @@ from quotelake.runtime import freeze_and_measure, shuffle_partitions, size_setti
 HOT_SHARE = 0.002
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_WEIGHT = "_weight"
+
+
+def row_weight() -> Column:
+    """An aggregate that serves a lookup as its `weight`, without showing in any join."""
+    return F.count("*").alias(_WEIGHT)
 
 
 def _row_bytes(schema: StructType) -> Column:
@@ -38,6 +44,7 @@ class Lookup:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], weight: str | None = None, **metrics: Column
     ):
+        weight = _WEIGHT if _WEIGHT in rows.columns else weight
         self.keys, self.weight = list(keys), weight
         if weight:
             metrics["total_weight"] = F.sum(weight)
@@ -62,8 +69,8 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` joined with the lookup; `how` is inner, left, left_semi or left_anti."""
         if self.is_small:
-            return rows.join(F.broadcast(self.rows), self.keys, how)
-        return self._attach_salted(rows, how)
+            return rows.join(F.broadcast(self.rows), self.keys, how).drop(_WEIGHT)
+        return self._attach_salted(rows, how).drop(_WEIGHT)
 
     def _attach_salted(self, rows: DataFrame, how: str) -> DataFrame:
         """Hot rows stay apart by input partition; their lookup rows are copied to every salt."""

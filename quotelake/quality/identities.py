@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import component_roots
-from quotelake.operators.lookup import Lookup
+from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.operators.series import closing, crawl_successors, opening
 from quotelake.operators.symbols import key_owners
 from quotelake.runtime import freeze
@@ -19,7 +19,8 @@ def coin_families(coins: DataFrame) -> DataFrame:
     much-used symbol costs one link per coin instead of one per pair of coins.
     """
     coins = freeze(coins)
-    first_names = Lookup(coins.groupBy("symbol").agg(F.min("coin_name").alias("first")), ["symbol"])
+    first = F.min("coin_name").alias("first")
+    first_names = Lookup(coins.groupBy("symbol").agg(first, row_weight()), ["symbol"])
     roots = component_roots(first_names.attach(coins).select("coin_name", "first"))
     members = roots.attach(coins.withColumn("node", F.col("coin_name")), "left").select(
         "symbol", "coin_name", F.coalesce("root", "coin_name").alias("family_name")

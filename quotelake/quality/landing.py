@@ -29,7 +29,7 @@ def page_health(stored: DataFrame, layout: pages.ListingLayout = pages.DEFAULT_L
     repeated = pages.first_copies(stored).where("copies > 1").withColumnRenamed("page_id", "first")
     loaded = F.when(F.col("rejected_count") > 0, "partial").otherwise("ok")
     return (
-        Lookup(repeated, ["crawled_utc", "url"])
+        Lookup(repeated, ["crawled_utc", "url"], weight="copies")
         .attach(counted, "left")
         .select(
             "page_id",

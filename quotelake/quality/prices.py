@@ -41,8 +41,10 @@ def price_outliers(facts: DataFrame, factor: float = 4.0, min_facts: int = 5) ->
     )
     histogram = counted.groupBy(*group, "price").agg(F.sum("fact_count").alias("weight"))
     band = magnitude_band("price", _PRICE_BAND)
+    size = F.sum("weight").alias("facts")
+    medians = exact_percentiles(histogram, group, "price", band, {"median_price": 50}, size)
     return (
-        Lookup(exact_percentiles(histogram, group, "price", band, {"median_price": 50}), group)
+        Lookup(medians, group, weight="facts")
         .attach(counted)
         .where((price > median * factor) | (price < median / factor))
         .select("symbol_key", "tick_time", "price", "median_price", "fact_count")

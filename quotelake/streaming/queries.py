@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake import schemas
 from quotelake.functions.clock import moment
-from quotelake.operators.lookup import Lookup
+from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.runtime import shuffle_partitions
 from quotelake.sources.snapshot import Sandbox, open_snapshot
 from quotelake.sources.tables import Table, as_they_are
@@ -35,7 +35,7 @@ def stream_bronze_to_silver(
     Returns silver, which ends up as the batch load would leave it.
     """
     lines, lake = open_snapshot(spark, folder).bronze_lines.read(), Sandbox(spark)
-    uploads = lines.groupBy("object_key").agg(F.max("modified_at").alias("loaded_at"))
+    uploads = lines.groupBy("object_key").agg(F.max("modified_at").alias("loaded_at"), row_weight())
     for delivery in _in_load_order(Lookup(uploads, ["object_key"]).attach(lines), deliveries):
         lake.bronze.restore(delivery)
         wait_for(ingest.bronze_to_silver(lake, Runner(lake.path("checkpoints"))))

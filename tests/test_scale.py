@@ -11,7 +11,7 @@ from quotelake import schemas
 from quotelake.analytics import listing, market, trends
 from quotelake.functions.clock import moment
 from quotelake.operators import listings, pages
-from quotelake.operators.lookup import Lookup
+from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.operators.rollups import hourly_averages
 from quotelake.plans import chains, gold, landing
 from quotelake.quality import prices, timeliness
@@ -85,6 +85,15 @@ def test_a_large_load_of_pages_shuffles_no_html(spark, sample):
     assert shuffled and not any(re.search(r"\bhtml#", columns) for columns in shuffled)
 
 
+def test_a_lookup_with_weights_salts_hot_keys_without_reading_the_other_side(spark):
+    rows = spark.range(0, 3000, numPartitions=8).select(F.least("id", F.lit(2000)).alias("key"))
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        lookup = Lookup(rows.groupBy("key").agg(row_weight()), ["key"])
+        assert lookup.attach(rows.where(F.raise_error("read").isNull())).columns == ["key"]
+        tasks = bag(lookup.attach(rows), "key", F.spark_partition_id())
+    assert tasks.total() == 3000 and len([task for key, task in tasks if key == 2000]) > 1
+
+
 def test_the_chain_needs_no_broadcast(spark, lake):
     html = page(row(), row(), row("B", "Beta"), row(price="--"))
     lake.dates.append(january(spark))
