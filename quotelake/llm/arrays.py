@@ -45,12 +45,40 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
 
 
-def find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of each value in the ascending array `known`, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    places = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[places] == values, places, -1)
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different 64-bit hashes in ascending order, and which of them each one is.
+
+    Sorting values is several times faster than sorting indices, so each index rides in its hash's
+    low bits. A second sort, of nearly sorted data, mends the few pairs that this misorders.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (packed & low_bits).view(np.int64)
+    ranked = hashes[order]
+    if (ranked[1:] < ranked[:-1]).any():
+        mended = np.argsort(ranked, kind="stable")
+        order, ranked = order[mended], ranked[mended]
+    starts, which = run_starts(ranked), np.empty(len(hashes), np.int32)
+    is_new = np.zeros(len(hashes), np.int32)
+    is_new[starts[1:]] = 1
+    which[order] = np.cumsum(is_new, dtype=np.int32)
+    return ranked[starts], which
+
+
+def find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The index of each 64-bit hash among the ascending `known` ones, or -1.
+
+    A table by leading bits settles most. Only where known hashes share those is a search needed.
+    """
+    bits = len(known).bit_length() + 4
+    slots = (known >> np.uint64(64 - bits)).view(np.int64)
+    table = np.zeros(1 << bits, np.int32)
+    table[slots] = np.arange(len(known))
+    table[slots[1:][slots[1:] == slots[:-1]]] = -1
+    places = table[(hashes >> np.uint64(64 - bits)).view(np.int64)]
+    crowded = np.flatnonzero(places < 0)
+    places[crowded] = np.minimum(np.searchsorted(known, hashes[crowded]), len(known) - 1)
+    return np.where(known[places] == hashes, places, -1)
 
 
 def chain_hash(state: np.ndarray, item: np.ndarray) -> np.ndarray:

@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import SLAB_BYTES, chain_hash, find, list_array, ranges, text_slabs
+from quotelake.llm.arrays import (
+    SLAB_BYTES,
+    chain_hash,
+    distinct,
+    find,
+    list_array,
+    ranges,
+    text_slabs,
+)
 from quotelake.llm.chunks import Chunks, Offer
 from quotelake.llm.corpus import long_id, materialize, short_lived_shuffles, text_or_empty
 from quotelake.llm.words import LOWER_CASE, split_words
@@ -122,11 +130,11 @@ def _frequent_contexts(
         yield pa.record_batch([[_ROOT], [_ROOT], [len(places)]], names)
         for depth in range(1, max_depth + 1):
             places, parents, contexts = tokens.lengthen(places, contexts, depth)
-            distinct, which, counts = np.unique(contexts, return_inverse=True, return_counts=True)
-            parent_of = np.empty_like(distinct)
+            found, which = distinct(contexts)
+            counts, parent_of = np.bincount(which), np.empty_like(found)
             parent_of[which] = parents
             frequent = counts >= least
-            columns = [column[frequent].view(np.int64) for column in (distinct, parent_of, counts)]
+            columns = [column[frequent].view(np.int64) for column in (found, parent_of, counts)]
             yield pa.record_batch(columns, names)
             places, contexts = places[frequent[which]], contexts[frequent[which]]
 
@@ -194,13 +202,13 @@ class _Chunk:
         for depth in range(1, max_depth + 1):
             places, _, contexts = tokens.lengthen(places, contexts, depth)
             nodes = find(candidates, contexts)
-            places, contexts, nodes = (column[nodes >= 0] for column in (places, contexts, nodes))
+            known = np.flatnonzero(nodes >= 0)
+            places, contexts, nodes = places[known], contexts[known], nodes[known]
             self.paths.append((places, nodes))
         self.visited = np.flatnonzero(sum(self._per_node(nodes) for _, nodes in self.paths))
         # The complement keeps a context with its next token apart from a longer context.
         keys = [chain_hash(~candidates[nodes], tokens.symbols[at]) for at, nodes in self.paths]
-        keys = np.concatenate([*keys, candidates[self.visited]])
-        self.keys, self.key_of = np.unique(keys, return_inverse=True)
+        self.keys, self.key_of = distinct(np.concatenate([*keys, candidates[self.visited]]))
 
     def counts(self) -> Offer:
         """How often each context, and each token after it, occurs in the training texts."""
