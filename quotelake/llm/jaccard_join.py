@@ -7,17 +7,21 @@ is unlikely to reach the threshold. Only the texts that are still in a pair are
 similarity is computed exactly.
 
 A large bucket is cut into blocks, and each pair of blocks is a tile of bounded size. Pairs exist
-only inside a tile: what leaves it is one row per member.
+only inside a tile: what leaves it is one row per member. A passage that very many texts share
+would crowd buckets with texts that have nothing else in common. Such texts are first taken out of
+crowded buckets, by a count of their shingles that loses no link.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm import minhash
+from quotelake.llm.chunks import Chunks
 from quotelake.llm.corpus import long_id, materialize, short_lived_shuffles, text_or_empty
 from quotelake.llm.minhash import BOTH, LEFT, RIGHT, TILE, Matching
 from quotelake.operators.components import component_roots
@@ -27,6 +31,8 @@ from quotelake.runtime import shuffle_partitions, spread
 # A block has about this many members, or fewer if together they have more shingles than this.
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 500_000
+# A bucket of more blocks than this is crowded: thinning it out costs less than its tiles would.
+CROWDED_BLOCKS = 4
 
 _TILE = "band int, bucket long, tile long"
 _MEMBER = "struct<doc_id: long, node: long>"
@@ -111,18 +117,34 @@ class JaccardJoin:
         banded = self._nodes.withColumn("band", band).select(
             "band", bucket.alias("bucket"), "node", "size"
         )
-        load = F.greatest(F.count("*") / self._block_members, F.sum("size") / BLOCK_SHINGLES)
-        buckets = banded.groupBy("band", "bucket").agg(
-            F.count("*").alias("members"), F.least(F.ceil(load), F.count("*")).alias("blocks")
-        )
-        shared = Lookup(buckets.where("members > 1"), ["band", "bucket"], weight="members")
-        members = shared.attach(banded).join(self._nodes.select("node", "signature"), "node")
+        buckets = self._shared_buckets(banded)
+        if (buckets.measured["most_blocks"] or 0) > CROWDED_BLOCKS:
+            banded = materialize(self._thin_out(buckets.attach(banded)).select(banded.columns))
+            buckets = self._shared_buckets(banded)
+        members = buckets.attach(banded).join(self._nodes.select("node", "signature"), "node")
         own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
         members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         tile = (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("tile")
         side = F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH).alias("side")
         return members.select("band", "bucket", tile, side, "node", "signature")
 
+    def _shared_buckets(self, banded: DataFrame) -> Lookup:
+        load = F.greatest(F.count("*") / self._block_members, F.sum("size") / BLOCK_SHINGLES)
+        buckets = banded.groupBy("band", "bucket").agg(
+            F.count("*").alias("members"), F.least(F.ceil(load), F.count("*")).alias("blocks")
+        )
+        shared = buckets.where("members > 1")
+        return Lookup(shared, ["band", "bucket"], weight="members", most_blocks=F.max("blocks"))
+
+    def _thin_out(self, members: DataFrame) -> DataFrame:
+        """Take the texts out of crowded buckets that share too little even with all their texts."""
+        members, is_crowded = materialize(members), F.col("blocks") > CROWDED_BLOCKS
+        crowd, read = members.where(is_crowded), partial(minhash.Overlap, matching=self._matching)
+        chunks = Chunks(materialize(self._texts_of(crowd).select("node", "text")))
+        holders = chunks.pool(lambda rows: read(rows).holders(), np.add.reduceat)
+        hopeful = chunks.apply(lambda rows, total: read(rows).hopeful(total), "node long", holders)
+        return members.where(~is_crowded).unionByName(crowd.join(hopeful, "node", "left_semi"))
+
     def _prune(self, tiles: DataFrame) -> DataFrame:
         return _by_tile(tiles, "side").mapInArrow(
             partial(minhash.prune, matching=self._matching),
@@ -130,17 +152,20 @@ class JaccardJoin:
         )
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        wanted = self._nodes.join(candidates.select("node").distinct(), "node", "left_semi")
-        texts = (
+        return _by_tile(candidates.join(self._texts_of(candidates), "node"), "node").mapInArrow(
+            partial(minhash.verify, matching=self._matching), _LINKS
+        )
+
+    def _texts_of(self, rows: DataFrame) -> DataFrame:
+        """Each `node` that the rows mention, once, with its `text`, `doc_id` and `copies`."""
+        wanted = self._nodes.join(rows.select("node").distinct(), "node", "left_semi")
+        return (
             self._texts.select(_identity(), "text")
             .join(wanted.select(_identity(), "node", "doc_id", "copies"), "identity")
             .drop("identity")
             .repartition("node")
             .distinct()
         )
-        return _by_tile(candidates.join(texts, "node"), "node").mapInArrow(
-            partial(minhash.verify, matching=self._matching), _LINKS
-        )
 
     def _classified(self) -> DataFrame:
         """Each distinct text with its class, its links, and whether it is its class's first."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 from quotelake.llm.arrays import (
     binary_array,
     chain_hash,
+    distinct,
     list_array,
     offsets_of,
     owners_of,
@@ -22,6 +23,7 @@ from quotelake.llm.arrays import (
     text_slabs,
     whole_groups,
 )
+from quotelake.llm.chunks import Offer
 from quotelake.llm.words import LOWER_CASE, split_words, window_hashes
 
 # A tile is one pair of blocks of one bucket. A block that is paired with itself is on both sides.
@@ -94,6 +96,26 @@ def sign(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.R
         yield signed.append_column("signature", packed)
 
 
+class Overlap:
+    """How much of each text in one chunk any other text has, which bounds its similarities."""
+
+    def __init__(self, rows: pa.Table, matching: Matching):
+        hashes, offsets = shingles(rows["text"], matching.shingle_words)
+        self._nodes, self._threshold = rows.select(["node"]), matching.threshold
+        self._shingles, which = distinct(hashes)
+        cells = np.sort(owners_of(np.diff(offsets)) * len(self._shingles) + which)
+        self._texts, self._held = np.divmod(cells[run_starts(cells)], len(self._shingles))
+
+    def holders(self) -> Offer:
+        """How many texts have each shingle. Short keys may collide, which only keeps more texts."""
+        return Offer(self._shingles, self._shingles.astype(np.uint32), np.bincount(self._held))
+
+    def hopeful(self, all_holders: np.ndarray) -> pa.Table:
+        """The nodes with enough shared shingles to reach the threshold."""
+        shared = np.bincount(self._texts, all_holders[self._held] > 1)
+        return self._nodes.filter(shared / np.bincount(self._texts) >= self._threshold)
+
+
 def prune(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     """From members sorted by tile and `side`, those still in a pair, with their `partners`."""
     for batch, tiles in whole_groups(batches, TILE):

@@ -97,6 +97,20 @@ def test_agrees_with_brute_force(spark, large):
     assert min(similarity for _, similarity in found) == 0.8
 
 
+def test_texts_that_share_only_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def count_and_prune(join, tiles, prune=JaccardJoin._prune):
+        seats.append(tiles.count())
+        return prune(join, tiles)
+
+    texts, seats = [f"{prose(4, 80)} {prose(seed, 30)}" for seed in range(100, 1100)], []
+    texts += [edited(texts[0], 0, 1), prose(4, 80), f"{prose(4, 80)} {prose(5, 19)}"]
+    monkeypatch.setattr(JaccardJoin, "_prune", count_and_prune)
+    linked = JaccardJoin(documents(spark, enumerate(texts)), block_members=4).classes()
+    found = tally(linked.where("n_links > 0"), "doc_id", "class_id", "n_links")
+    assert found == Counter([(0, 0, 1), (1000, 0, 1), (1001, 1001, 1), (1002, 1001, 1)])
+    assert seats[0] < Matching().bands * len(texts)
+
+
 def test_the_pruning_bound_is_where_the_posterior_reaches_the_tolerance():
     def posterior(matches, compared):
         grid = np.linspace(0, 1, 200_001)
