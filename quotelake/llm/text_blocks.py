@@ -131,7 +131,9 @@ class _Reader:
     def __init__(self):
         self.elements, self.blocks = [_Element("")], []
         self._current, self._open = self.elements[0], Counter()
-        self._pieces, self._linked, self._in_link = [], 0, False
+        self._pieces, self._linked = [], 0
+        # The element in which the open link began. A link that is never closed ends with it.
+        self._link_holder = None
 
     def read(self, page: str) -> None:
         at = 0
@@ -142,7 +144,7 @@ class _Reader:
             if name in _RAW_END and not closes:
                 at = _RAW_END[name].search(page, at).end()
             elif name == "a":
-                self._in_link = not closes
+                self._link_holder = self._current if "href" in attributes.lower() else None
             elif name and name not in _INLINE:
                 if name not in _UNSEEN and not self._current.is_unseen:
                     self._end_block()
@@ -156,7 +158,7 @@ class _Reader:
     def _add_text(self, text: str) -> None:
         if text and not self._current.is_unseen:
             self._pieces.append(text := html.unescape(text))
-            if self._in_link:
+            if self._link_holder:
                 self._linked += len("".join(text.split()))
 
     def _end_block(self) -> None:
@@ -185,6 +187,8 @@ class _Reader:
     def _close(self, name: str) -> None:
         closed = None
         while closed != name and self._open[name]:
+            if self._current is self._link_holder:
+                self._link_holder = None
             closed, self._current = self._current.name, self._current.parent
             self._open[closed] -= 1
 
@@ -218,16 +222,18 @@ def _inherit_roles(elements: list[_Element]) -> None:
 def _mark_densest_part(elements: list[_Element], blocks: list[_Block]) -> _Element:
     """Mark the box whose own paragraphs have the most words outside links and furniture.
 
-    Words count more near the main heading and in a named article, so that a long comment cannot
-    outdo a short article. If the box is one section of such an article, all of it is marked.
-    Its siblings of the same name are marked as similar, since an article may go on in them.
+    An `article` element with the main heading goes first. Otherwise words count more near that
+    heading and in a named article, so that a long comment cannot outdo a short article. If the box
+    is one section of an article, all of that is marked. Its siblings of the same name are marked as
+    similar, since an article may go on in them.
     """
     words, sizes = Counter(), Counter(block.element for block in blocks)
     for block in blocks:
         if not (holder := block.element).is_furniture:
             holder.holds_title = holder.heading_level == 1
-            for box in filter(None, (holder, holder.parent)):
-                words[box] += block.words * (1 - block.link_density)
+            prose = 0 if holder.heading_level else block.words * (1 - block.link_density)
+            for box in filter(None, (holder.parent, holder)):
+                words[box] += prose
     for element in reversed(elements[1:]):
         element.parent.holds_title |= element.holds_title
         sizes[element.parent] += sizes[element]
@@ -235,11 +241,13 @@ def _mark_densest_part(elements: list[_Element], blocks: list[_Block]) -> _Eleme
     def is_titled(box: _Element | None) -> bool:
         return box is not None and box.holds_title and sizes[box] < len(blocks)
 
-    def density(box: _Element) -> float:
+    def rank(box: _Element) -> tuple[bool, float]:
         nearness = 8 if is_titled(box) else 3 if is_titled(box.parent) else 1
-        return words[box] * nearness * (20 if box.is_article else 4 if box.in_article else 1)
+        naming = 20 if box.is_article else 4 if box.in_article else 1
+        is_declared = any(is_titled(near) and near.name == "article" for near in (box, box.parent))
+        return is_declared and words[box] > 0, words[box] * nearness * naming
 
-    around = [max(words, key=density, default=elements[0])]
+    around = [max(words, key=rank, default=elements[0])]
     while around[-1].parent:
         around.append(around[-1].parent)
     named = [box for box in around if box.is_article]

@@ -32,6 +32,7 @@ LAYOUTS = {
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Last changed in May</table>""",
     "in a form": f"""<form><nav><ul>{LINKS}</ul></nav><article>{STORY}</article></form>
         <form><p>{CHATTER}</p><button>Join</button></form>""",
+    "open link": f"<nav><a href=/>Home</nav><article><a name=top>{STORY}</article>",
     "titled header": f"""<header><h1>The Daily</h1></header><article>
         {STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header><div>")}</div>""",
 }
@@ -52,6 +53,19 @@ def test_the_article_is_found_in_each_layout(tree, layout):
     assert extracted(tree, LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div><h1 class='post-title'>A rather long title</h1><p>Short.</p></div>",
+        "<div class=post><div class=post-top><h1>A rather long title</h1></div><div><p>Short.",
+        f"<main><div>{CHATTER}</div><article><h1>A rather long title</h1><p>Short.</article>",
+    ],
+    ids=["named title", "title in a box", "long notice"],
+)
+def test_a_very_short_article_is_not_outdone(tree, html):
+    assert extracted(tree, f"<ul>{LINKS}</ul>{html}") == "A rather long title\nShort."
+
+
 def test_blocks_hold_only_visible_text():
     html = """<!DOCTYPE html><title>a</title><style>p{}</style><SCRIPT>x="</p>"</SCRIPT>
         <p title="a > b"> un<b>bro</b>ken &lt;i&gt; &#233;&eacute;\n 1 < 2 <!-- <p>no -->end<br>two
