@@ -21,7 +21,7 @@ from quotelake.sources.tables import Table
 
 _FILE = schemas.columns(file=schemas.TEXT, modified=schemas.LONG, day=schemas.DATE)
 # A day folder is named like 2025-01-02 or 2025/01/02, with or without Hive's `name=`.
-_DAY_FOLDER = r"/(?:\w+=)?(\d{4})[-/](?:\w+=)?(\d\d)[-/](?:\w+=)?(\d\d)/"
+_DAY_FOLDER = r"/(?!feed=)(?:\w+=)?(\d{4})[-/](?:\w+=)?(\d\d)[-/](?:\w+=)?(\d\d)/"
 # Files outside any day folder are recorded under this day.
 _LOOSE = EPOCH.date()
 # The record of such files gains a part with each run, and is merged when it has this many.
@@ -81,7 +81,7 @@ class Bookmark:
             self._seen.rewrite(self._seen.revise(days=[_LOOSE]), [_LOOSE])
 
 
-def _survey(folder: Location, path: str) -> tuple[dict[str, int | None], list[str]]:
+def _survey(folder: Location, path: str) -> tuple[dict[str, str | None], list[str]]:
     """The day folders below `path` with their stamps, and the fewest paths that cover all else."""
     stamps, loose = {}, []
     for name, modified in folder.children().items():
@@ -97,17 +97,17 @@ def _survey(folder: Location, path: str) -> tuple[dict[str, int | None], list[st
     return stamps, loose if stamps else [path]
 
 
-def _stamp(folder: str, day: date, modified: float | None) -> int | None:
-    """A number that changes when a day folder has to be listed again; None while it is in use.
+def _stamp(folder: str, day: date, modified: float | None) -> str | None:
+    """A text that changes when a day folder has to be listed again; None while it is in use.
 
-    Object stores do not tell when a folder changed. There each old folder gets a turn once a day.
+    A folder's time stamp does not tell of changes in its subfolders, and object stores have none.
+    So each old folder also gets a turn of its own: once a week, or without a stamp once a day.
     """
     now = time.time()
-    if modified is not None:
-        return None if now - modified < HOUR.total_seconds() else round(modified * 1000)
-    if day >= date.fromtimestamp(now) - 2 * DAY:
+    if day >= date.fromtimestamp(now) - 2 * DAY or now - (modified or 0) < HOUR.total_seconds():
         return None
-    return int((now + zlib.crc32(folder.encode())) // DAY.total_seconds())
+    wait = DAY if modified is None else 7 * DAY
+    return f"{modified} {(now + zlib.crc32(folder.encode())) // wait.total_seconds()}"
 
 
 def _day_of(folder: str) -> date | None:

@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -231,10 +232,12 @@ def test_a_run_after_a_long_history_lists_and_records_only_what_is_new(
         return load(location, reader, files)
 
     listed, today, late = [], f"feed/{date.today():%Y/%m/%d}/a[1].csv", "feed/2024/01/07/late.csv"
+    clock = SimpleNamespace(time=lambda now=time.time(): now)
+    monkeypatch.setattr("quotelake.sources.bookmark.time", clock)
     monkeypatch.setattr(Location, "dates_its_folders", dated_folders)
     for day in range(1, 26):
         for number in range(400):
-            upload(f"feed/2024/01/{day:02}/{number}.csv")
+            upload(f"feed/2024/01/{day:02}/{number % 2}/{number}.csv")
         os.utime(Path(lake.bronze.path, f"feed/2024/01/{day:02}"), (0, 1_700_000_000))
     assert read() is None
     record = data_files(lake.path("bookmarks"))
@@ -248,10 +251,14 @@ def test_a_run_after_a_long_history_lists_and_records_only_what_is_new(
     upload(late)
     os.utime(Path(lake.bronze.path, late), (0, 1_600_000_000))
     if not dated_folders:
-        monkeypatch.setattr(time, "time", lambda now=time.time: now() + 86_400)
+        clock.time = lambda now=clock.time(): now + 86_400
     assert read() == [late]
     assert read() == []
 
+    upload("feed/2024/01/09/1/deep.csv")
+    clock.time = lambda now=clock.time(): now + 7 * 86_400
+    assert read() == ["feed/2024/01/09/1/deep.csv"]
+
 
 def test_a_bookmarked_file_is_not_even_opened(spark, lake):
     table = lake.minute_facts
