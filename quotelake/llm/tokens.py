@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, repeat
+import string
+from itertools import chain, pairwise, repeat
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quotelake.llm.arrays import binary_array, offsets_of, ranges, raw_bytes, slabs
 
@@ -21,6 +25,12 @@ _CACHED_PIECES = 600_000
 _BYTES_PER_CALL = 4096
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
+_IS_ALPHANUMERIC, _IS_PUNCTUATION = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.ascii_letters + string.digits, string.punctuation)
+)
+# Latin letters, perhaps after a space: a piece that the tokenizer would not split any further.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -32,8 +42,9 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
 class Encoder:
     """A tokenizer that gives the same ids as `Tokenizer.encode` without special tokens, faster.
 
-    No token of a plain byte-level tokenizer reaches across the space before a word. Its texts are
-    cut there, and the ids of recent pieces are remembered. Other tokenizers get whole texts.
+    No token of a plain byte-level tokenizer reaches across the space before a word, or from a word
+    into punctuation. Its texts are cut there, and the ids of recent pieces are remembered. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -44,7 +55,8 @@ class Encoder:
         self.tokenizer.no_padding()
         parts = json.loads(definition)
         added = {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
-        self._by_piece = _splits_before_words(parts)
+        self._by_piece, self._added = _splits_before_words(parts), list(added.values())
+        self._symbols = _byte_symbols()
         self._starts_word = np.arange(256) > 0x20
         self._starts_word[[*_WIDE_SPACE_STARTS, *(token[0] for token in added.values())]] = False
         vocabulary = self.tokenizer.get_vocab()
@@ -59,11 +71,7 @@ class Encoder:
         if not self._by_piece:
             return self._tokenize(texts.to_pylist())
         data, text_offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
         entries = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
         starts = self._offsets[entries]
@@ -71,6 +79,17 @@ class Encoder:
         offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
         return self._ids[ranges(starts, lengths)], offsets
 
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+        # A special token is spelled with letters and punctuation, and has to stay whole.
+        if not any(map(data.tobytes().__contains__, self._added)):
+            marks = np.flatnonzero(_IS_PUNCTUATION.take(data))
+            is_cut[marks[_IS_ALPHANUMERIC[data[marks - 1]]]] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
         """The cache entries of distinct pieces, after the missing ones were added."""
         if len(self._entries) > _CACHED_PIECES:
@@ -78,23 +97,34 @@ class Encoder:
         spellings = pieces.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._entries.get, spellings, repeat(-1)), np.int64)
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._entries) + np.arange(len(missing))
-        self._entries.update(zip(spellings[missing], entries[missing].tolist()))
-        ids, offsets = self._tokenize_pieces(pieces.take(missing))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        unknown = pieces.take(missing).view(pa.large_string())
+        is_plain = pc.match_substring_regex(unknown, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for new, tokenize in ((missing[is_plain], self._merge), (missing[~is_plain], self._split)):
+            entries[new] = len(self._entries) + np.arange(len(new))
+            self._entries.update(zip(spellings[new], entries[new].tolist()))
+            data, offsets = raw_bytes(pieces.take(new))
+            ids = tokenize(data, offsets)
+            # Tokens keep every byte, so counting bytes tells which piece each belongs to.
+            ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
+            self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+            self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _tokenize_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Many pieces go into one call, and their tokens are told apart by counting bytes."""
-        data, offsets = raw_bytes(pieces)
+    def _merge(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ids of plain words, which can go straight to the tokenizer's model."""
+        text, bounds = self._symbols[data].tobytes().decode("utf-32-le"), offsets.tolist()
+        words = (text[start:end] for start, end in pairwise(bounds))
+        tokens = chain.from_iterable(map(self.tokenizer.model.tokenize, words))
+        return np.fromiter(map(attrgetter("id"), tokens), "<u4")
+
+    def _split(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ids of any pieces. Those that start with the space before a word share a call."""
         starts, lengths = offsets[:-1], np.diff(offsets)
         second = data.take(starts + 1, mode="clip")
         new_call = (data[starts] != 0x20) | (lengths < 2) | ~self._starts_word[second]
         new_call[[part.start for part in slabs(lengths, _BYTES_PER_CALL)]] = True
         calls = binary_array(data, np.append(starts[new_call], len(data)))
-        ids, _ = self._tokenize(calls.view(pa.large_string()).to_pylist())
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return self._tokenize(calls.view(pa.large_string()).to_pylist())[0]
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [
@@ -108,6 +138,12 @@ class Encoder:
         self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
 
+def _byte_symbols() -> np.ndarray:
+    """The code point that stands for each byte: its own if printable, else the next from 256 on."""
+    is_printable = np.isin(np.arange(256), list(map(ord, ByteLevel.alphabet())))
+    return np.where(is_printable, np.arange(256), 255 + np.cumsum(~is_printable)).astype("<u4")
+
+
 def _splits_before_words(parts: dict) -> bool:
     """Whether a definition is that of a byte-level tokenizer that keeps every byte as it is."""
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]

@@ -17,7 +17,7 @@ from quotelake.llm import tokens
 from quotelake.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\x00\x1c\x85\xa0 　aé1'.<😀", "  ", "the", "'s", "<|endoftext|>", "—"]
+FRAGMENTS = [*" \n\t\x00\x1c\x85\xa0 　aé1'.<😀", "  ", "the", "'s", "<|endoftext|>", *"—×ɏЖ"]
 
 
 def definition(name=tokens.DEFAULT_TOKENIZER):
