@@ -156,8 +156,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     # `chosen` has at most `max_rows` rows.
     labelled = docs.select(long_id(), text_or_empty()).join(F.broadcast(chosen), "doc_id")
     by_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return by_id.repartition(cores, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    by_text = by_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return by_text.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
 
 
 def _telling_features(examples: DataFrame, texts: int, toxic: int, limit: int) -> pa.Table:
