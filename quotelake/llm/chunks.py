@@ -35,11 +35,14 @@ _PARCELS = f"{_REPLIES}, keys binary, hashes binary"
 
 # Merges the values between the given starts, as `reduceat` does. It must be associative.
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Turns the fully merged values of some keys into the integers that are sent back.
+Finish = Callable[[np.ndarray], np.ndarray]
 
 
 class Offer(NamedTuple):
-    """What one chunk contributes: an integer value for each of its distinct keys.
+    """What one chunk contributes: a value for each of its distinct keys.
 
+    A value is an integer, or a row of three or more floats, which travel in single precision.
     `hashes` are 64 bits wide, ascend, and choose the range. Within it, `keys` are compared.
     """
 
@@ -79,21 +82,29 @@ class Chunks:
         mail = self._grouped(reduce(DataFrame.unionByName, numbered), "sender")
         return self._chunks.cogroup(mail).applyInArrow(with_replies, schema)
 
-    def pool(self, offer: Callable[..., Offer], merge: Merge, *replies: DataFrame) -> DataFrame:
+    def pool(
+        self,
+        offer: Callable[..., Offer],
+        merge: Merge,
+        *replies: DataFrame,
+        finish: Finish = np.asarray,
+    ) -> DataFrame:
         """Merge the values that all chunks offer for a key, and reply to each with the result."""
         ranges = self._ranges
 
         def send(chunk, *earlier):
             return _parcels(chunk["chunk"][0].as_py(), offer(chunk, *earlier), ranges)
 
-        return self._reply_to(self.apply(send, _PARCELS, *replies), merge, ranges[1:])
+        return self._reply_to(self.apply(send, _PARCELS, *replies), merge, finish, ranges[1:])
 
-    def _reply_to(self, parcels: DataFrame, merge: Merge, ranges: Sequence[int]) -> DataFrame:
+    def _reply_to(
+        self, parcels: DataFrame, merge: Merge, finish: Finish, ranges: Sequence[int]
+    ) -> DataFrame:
         """Answer parcels, if need be after passing them on through narrower `ranges`."""
 
         def settle(rows):
             inbox = _Inbox(rows)
-            return inbox.replies(inbox.merged(merge).values)
+            return inbox.replies(finish(inbox.merged(merge).values))
 
         def pass_on(rows):
             return _parcels(rows["receiver"][0].as_py(), _Inbox(rows).merged(merge), ranges)
@@ -104,7 +115,8 @@ class Chunks:
         received = self._grouped(parcels, "receiver")
         if not ranges:
             return received.applyInArrow(settle, _REPLIES)
-        answered = self._reply_to(received.applyInArrow(pass_on, _PARCELS), merge, ranges[1:])
+        passed_on = received.applyInArrow(pass_on, _PARCELS)
+        answered = self._reply_to(passed_on, merge, finish, ranges[1:])
         return received.cogroup(self._grouped(answered, "sender")).applyInArrow(pass_back, _REPLIES)
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
@@ -170,16 +182,22 @@ def _answers(replies: pa.Table) -> np.ndarray:
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
-    """The values in the smallest signed integer type that holds them all."""
+    """Integers in the smallest signed type that holds them all, and rows in single precision."""
+    if values.ndim > 1:
+        return values.astype(np.float32, copy=False)
     extreme = min(int(values.min(initial=0)), -1 - int(values.max(initial=0)))
     return values.astype(np.min_scalar_type(extreme))
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return binary_array(np.ascontiguousarray(values), offsets * values.itemsize).cast(pa.binary())
+    width = values.itemsize * math.prod(values.shape[1:])
+    return binary_array(values.ravel(), offsets * width).cast(pa.binary())
 
 
 def _unpack(parcels: pa.Table, column: str) -> np.ndarray:
-    packed = zip(parcels[column].to_pylist(), parcels["size"].to_pylist())
+    """A column's values, end to end. What is wider than any integer is a row of floats."""
+    packed = list(zip(parcels[column].to_pylist(), parcels["size"].to_pylist()))
+    if any(len(data) > 8 * size for data, size in packed):
+        return np.vstack([np.frombuffer(data, "f4").reshape(size, -1) for data, size in packed])
     parts = [np.frombuffer(data, f"i{len(data) // size}") for data, size in packed]
     return np.concatenate([np.zeros(0, np.int64), *parts])

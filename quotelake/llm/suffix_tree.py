@@ -2,19 +2,20 @@
 
 See Ron, Singer and Tishby, "The Power of Amnesia" (1996). The tree is learned in three steps:
 
-1. Candidates are the contexts of any length that precede a given share of the training tokens.
-2. Every token after every candidate is counted. These counts grow with the corpus and stay on the
-   cluster; only the candidates, whose number their share bounds, are broadcast.
-3. Each candidate's distribution is smoothed towards the root's. The candidate is retained if it
-   diverges from its parent, the context without its oldest token.
-
-A token is then predicted by the longest retained context that ends just before it.
+1. All tokens and all pairs of tokens are counted.
+2. Longer phrases are counted. One with a pair that occurs nowhere else in the training texts
+   cannot occur elsewhere either, so its count is known without sending it anywhere.
+3. Length by length, each context's distribution is smoothed towards the root's. The context is
+   retained if it diverges from its parent, the context without its oldest token.
+
+A token is then predicted by the longest retained context that ends just before it. The tree grows
+with the corpus: counts, evidence and weights are pooled by hash, and a chunk of documents only
+ever sees those of its own contexts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -23,19 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import (
-    SLAB_BYTES,
-    chain_hash,
-    distinct,
-    find,
-    list_array,
-    ranges,
-    text_slabs,
-)
+from quotelake.llm.arrays import SLAB_BYTES, chain_hash, distinct, ranges, text_slabs
 from quotelake.llm.chunks import Chunks, Offer
 from quotelake.llm.corpus import long_id, materialize, short_lived_shuffles, text_or_empty
 from quotelake.llm.words import LOWER_CASE, split_words
-from quotelake.runtime import freeze_and_measure, spread
+from quotelake.runtime import spread
 
 # The weights that a context's own counts may get against the root's distribution.
 _WEIGHTS = np.array([0.1, 0.3, 0.5, 0.7, 0.85, 0.95, 0.99])
@@ -43,18 +36,15 @@ _PSEUDO_COUNT = 0.5
 # Stand-ins for hashes: of the empty context, and of the token that ends a text.
 _ROOT, _END = 0, 2**61 - 1
 
-_EVIDENCE = "node long, tokens long, kinds double, own array<double>, parent array<double>"
 _SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, mean_depth double"
 )
 
 
-@dataclass(frozen=True)
-class _Tree:
-    """For each candidate, the weight of its own counts: 0 unless it was retained."""
+class _Root(NamedTuple):
+    """How many tokens the training texts have, and how many different ones."""
 
-    weights: np.ndarray
     train_tokens: int
     vocabulary_size: int
 
@@ -63,16 +53,16 @@ def score_documents(
     docs: DataFrame,
     training: Column | None = None,
     max_depth: int = 4,
-    min_share: float = 5e-5,
+    min_count: int = 2,
     min_divergence: float = 4.0,
     chunk_bytes: int = SLAB_BYTES,
 ) -> DataFrame:
     """Learn a suffix tree from the rows where `training` holds, by default all, and score all rows.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token.
-    A context has up to `max_depth` tokens and precedes at least `min_share` of the training
-    tokens. It is retained if it makes them, each left out in turn, 10 ** `min_divergence` times
-    as likely as its parent does; the default allows for some ten thousand contexts being tested.
+    A context has up to `max_depth` tokens and precedes at least `min_count` training tokens. It is
+    retained if it makes them, each left out in turn, 10 ** `min_divergence` times as likely as its
+    parent does. A context seen once cannot do that, so by default this test alone decides.
 
     Returns one row per input row: `doc_id`, `is_training`, `n_tokens`, `n_known` (those seen in
     training), `train_tokens`, the text's log10 probability under the root alone (`base_score`,
@@ -85,76 +75,53 @@ def score_documents(
     """
     flag = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     rows = docs.select(long_id(), text_or_empty(), flag.alias("is_training"))
-    hashes, parents = _candidates(rows.where("is_training").select("text"), max_depth, min_share)
-    candidates = docs.sparkSession.sparkContext.broadcast(hashes)
+    root = _measure_root(rows.where("is_training").select("text"))
+    read = partial(_Chunk, root, max_depth, min_count)
+    chunks, counts, verdicts = Chunks(rows, chunk_bytes), [], []
+
+    def count() -> DataFrame:
+        return chunks.pool(lambda *known: read(*known).next_counts(), np.add.reduceat, *counts)
+
+    def judge(depth: int) -> DataFrame:
+        steps = min(depth, 2)
+        return chunks.pool(
+            lambda chunk, *known: read(chunk, *known[:steps]).evidence(depth, *known[steps:]),
+            partial(np.add.reduceat, dtype=np.float64),
+            *counts[:steps],
+            *verdicts[-1:],
+            finish=partial(_verdicts, min_divergence=min_divergence),
+        )
 
-    def read(chunk: pa.Table) -> _Chunk:
-        return _Chunk(chunk, candidates.value, max_depth)
+    def score(chunk: pa.Table, short: np.ndarray, long: np.ndarray, *tree: np.ndarray) -> pa.Table:
+        return read(chunk, short, long).scores(tree)
 
-    chunks = Chunks(rows, chunk_bytes)
-    counts = materialize(chunks.pool(lambda chunk: read(chunk).counts(), np.add.reduceat))
-    evidence = chunks.apply(lambda chunk, totals: read(chunk).evidence(totals), _EVIDENCE, counts)
-    tree = _prune(evidence, parents, min_share, min_divergence)
-    return chunks.apply(lambda chunk, totals: read(chunk).scores(totals, tree), _SCORES, counts)
+    for _ in range(2):
+        counts.append(materialize(count()))
+    for depth in range(1, max_depth + 1):
+        verdicts.append(materialize(judge(depth)))
+    return chunks.apply(score, _SCORES, *counts, *verdicts)
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[np.ndarray, ...]:
-    """The ascending hashes of the contexts that may reach `min_share`, and each one's parent.
+def _measure_root(texts: DataFrame) -> _Root:
+    with short_lived_shuffles(texts.sparkSession):
+        counts = spread(texts).mapInArrow(_token_counts, "symbol long, tokens long")
+        tokens, kinds = counts.agg(F.sum("tokens"), F.count_distinct("symbol")).first()
+    return _Root(tokens or 0, kinds)
 
-    A batch reports what has half that share in it, so a total is short by less than the other
-    half. No frequent context is missed, and at most 2 / `min_share` of each length are collected.
-    """
-    half = min_share / 2
-    reported = spread(texts).mapInArrow(
-        partial(_frequent_contexts, max_depth=max_depth, share=half),
-        "context long, parent long, tokens long",
-    )
-    totals = reported.groupBy("context", "parent").agg(F.sum("tokens").alias("tokens"))
-    totals, measured = freeze_and_measure(totals, root=F.max("tokens"))
-    found = totals.where(F.col("tokens") >= half * (measured["root"] or 0)).toArrow()
-    contexts, parents = (
-        np.append(found[name].to_numpy(), _ROOT).view(np.uint64) for name in ("context", "parent")
-    )
-    contexts, first = np.unique(contexts, return_index=True)
-    return contexts, find(contexts, parents[first])
-
-
-def _frequent_contexts(
-    batches: Iterable[pa.RecordBatch], max_depth: int, share: float
-) -> Iterator[pa.RecordBatch]:
-    names = ["context", "parent", "tokens"]
+
+def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slabs(batches):
-        tokens = _Tokens(batch["text"])
-        places, contexts = tokens.at_root()
-        least = share * len(places)
-        yield pa.record_batch([[_ROOT], [_ROOT], [len(places)]], names)
-        for depth in range(1, max_depth + 1):
-            places, parents, contexts = tokens.lengthen(places, contexts, depth)
-            found, which = distinct(contexts)
-            counts, parent_of = np.bincount(which), np.empty_like(found)
-            parent_of[which] = parents
-            frequent = counts >= least
-            columns = [column[frequent].view(np.int64) for column in (found, parent_of, counts)]
-            yield pa.record_batch(columns, names)
-            places, contexts = places[frequent[which]], contexts[frequent[which]]
-
-
-def _prune(
-    evidence: DataFrame, parents: np.ndarray, min_share: float, min_divergence: float
-) -> _Tree:
-    """Give each candidate its best weight, and retain those that pass the divergence test."""
-    gains = [F.col(side)[n] for side in ("own", "parent") for n in range(len(_WEIGHTS))]
-    with short_lived_shuffles(evidence.sparkSession):
-        summed = evidence.groupBy("node").agg(*map(F.sum, ["tokens", "kinds", *gains]))
-        nodes, *columns = (column.to_numpy() for column in summed.toArrow().columns)
-    sums = np.zeros((len(columns), len(parents)))
-    sums[:, nodes] = columns
-    (tokens, kinds), own, by_parent = np.split(sums, [2, 2 + len(_WEIGHTS)])
-    best = own.argmax(axis=0)
+        symbols, counts = np.unique(_Tokens(batch["text"]).symbols, return_counts=True)
+        yield pa.record_batch([symbols.view(np.int64), counts], ["symbol", "tokens"])
+
+
+def _verdicts(evidence: np.ndarray, min_divergence: float) -> np.ndarray:
+    """For each context, twice the number of its best weight, plus one if it is retained."""
+    own, by_parent = evidence[:, :-1], evidence[:, -1]
+    best = own.argmax(axis=1)
     # Gains are measured from the root, which stands in for a parent that is worse than it.
-    rival = np.maximum(by_parent[best[parents], np.arange(len(parents))], 0)
-    retained = (own.max(axis=0) - rival >= min_divergence) & (tokens >= min_share * tokens[_ROOT])
-    return _Tree(_WEIGHTS[best] * retained, int(tokens[_ROOT]), round(kinds[_ROOT]))
+    divergence = own[np.arange(len(own)), best] - np.maximum(by_parent, 0)
+    return 2 * best + (divergence >= min_divergence)
 
 
 class _Tokens:
@@ -165,16 +132,18 @@ class _Tokens:
         self.symbols = np.insert(words.hashes(), words.offsets[1:], _END)
         self.offsets = words.offsets + np.arange(len(words.offsets))
         self.history = ranges(np.ones(len(texts), np.int64), words.counts + 1)
+        self._contexts = [np.full(len(self.symbols), _ROOT, np.uint64)]
 
-    def at_root(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every place, with the empty context."""
-        return np.arange(len(self.symbols)), np.full(len(self.symbols), _ROOT, np.uint64)
+    def contexts(self, depth: int) -> np.ndarray:
+        """The hash of the `depth` tokens before each place; void where its history is shorter."""
+        for length in range(len(self._contexts), depth + 1):
+            self._contexts.append(chain_hash(self._contexts[-1], np.roll(self.symbols, length)))
+        return self._contexts[depth]
 
-    def lengthen(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> tuple:
-        """The places with `depth` tokens of history, their contexts, and those one token longer."""
-        deep = self.history[places] >= depth
-        places, contexts = places[deep], contexts[deep]
-        return places, contexts, chain_hash(contexts, self.symbols[places - depth])
+    def phrases(self, depth: int, places: np.ndarray | slice) -> np.ndarray:
+        """The hashes of the tokens at these places, each with its context."""
+        # The complement keeps a context with its next token apart from a longer context.
+        return chain_hash(~self.contexts(depth)[places], self.symbols[places])
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum of each text's values."""
@@ -182,83 +151,70 @@ class _Tokens:
 
 
 class _Level(NamedTuple):
-    """The tokens that follow a candidate of one length, and their counts in all training texts."""
+    """The places whose context of one length is frequent enough, and which context each has."""
 
     places: np.ndarray
+    contexts: np.ndarray
     nodes: np.ndarray
-    after_context: np.ndarray
-    of_context: np.ndarray
 
 
 class _Chunk:
-    """The three passes over one chunk of documents."""
-
-    def __init__(self, rows: pa.Table, candidates: np.ndarray, max_depth: int):
-        self.rows, self.node_count = rows, len(candidates)
-        self.tokens = tokens = _Tokens(rows["text"])
-        self.is_training = np.repeat(rows["is_training"].to_numpy(), np.diff(tokens.offsets))
-        places, contexts = tokens.at_root()
-        self.paths = [(places, np.zeros(len(places), np.int32))]
-        for depth in range(1, max_depth + 1):
-            places, _, contexts = tokens.lengthen(places, contexts, depth)
-            nodes = find(candidates, contexts)
-            known = np.flatnonzero(nodes >= 0)
-            places, contexts, nodes = places[known], contexts[known], nodes[known]
-            self.paths.append((places, nodes))
-        self.visited = np.flatnonzero(sum(self._per_node(nodes) for _, nodes in self.paths))
-        # The complement keeps a context with its next token apart from a longer context.
-        keys = [chain_hash(~candidates[nodes], tokens.symbols[at]) for at, nodes in self.paths]
-        self.keys, self.key_of = distinct(np.concatenate([*keys, candidates[self.visited]]))
+    """One chunk of documents, with the pooled answers to its `next_counts` so far.
 
-    def counts(self) -> Offer:
-        """How often each context, and each token after it, occurs in the training texts."""
-        seen = [self.is_training[places] for places, _ in self.paths]
-        visits = sum(self._per_node(nodes[used]) for (_, nodes), used in zip(self.paths, seen))
-        counts = np.bincount(self.key_of, np.concatenate([*seen, visits[self.visited]]))
-        return Offer(self.keys, self.keys, counts.astype(np.int64))
-
-    def evidence(self, totals: np.ndarray) -> pa.Table:
-        """By context and weight, how much better than the root it and its parent predict.
-
-        Each training token is predicted from the counts of all the others. Without that, a rare
-        context would seem to diverge merely because it has seen few tokens.
-        """
-        own, by_parent = np.zeros((2, self.node_count, len(_WEIGHTS)))
-        root, *levels = self._levels(totals, self.is_training)
-        base, ratio = np.ones((2, len(self.is_training)))
-        base[root.places] = (root.after_context - 1 + _PSEUDO_COUNT) / root.of_context
-        for places, nodes, after_context, of_context in levels:
-            parents_ratio = ratio[places]
-            own_ratio = (after_context - 1) / np.maximum(of_context - 1, 1) / base[places]
-            ratio[places] = own_ratio
-            for number, weight in enumerate(_WEIGHTS):
-                for gains, odds in ((own, own_ratio), (by_parent, parents_ratio)):
-                    gains[:, number] += self._per_node(nodes, np.log10(1 + weight * (odds - 1)))
-        # Each occurrence adds its part of a kind of token, so the root's total is the vocabulary.
-        kinds = self._per_node(root.nodes, 1 / root.after_context).astype(np.float64)
-        tokens = sum(self._per_node(level.nodes) for level in (root, *levels))
-        offsets = np.arange(len(self.visited) + 1) * len(_WEIGHTS)
-        return pa.table(
-            {
-                "node": self.visited,
-                "tokens": tokens[self.visited],
-                "kinds": kinds[self.visited],
-                "own": list_array(own[self.visited].ravel(), offsets),
-                "parent": list_array(by_parent[self.visited].ravel(), offsets),
-            }
-        )
+    `counts[depth][place]` is how often the training texts have that token after that context. It
+    is also how often they have the next place's context of one token more.
+    """
 
-    def scores(self, totals: np.ndarray, tree: _Tree) -> pa.Table:
+    def __init__(
+        self, root: _Root, max_depth: int, min_count: int, rows: pa.Table, *answers: np.ndarray
+    ):
+        self.root, self.max_depth, self.min_count, self.rows = root, max_depth, min_count, rows
+        self.tokens = _Tokens(rows["text"])
+        self.is_training = np.repeat(rows["is_training"].to_numpy(), np.diff(self.tokens.offsets))
+        self.counts = []
+        for totals in answers:
+            asked, _, key_of = self._next_phrases()
+            found = totals[key_of]
+            for places in asked:
+                counts = self.is_training.astype(np.int64)
+                counts[places], found = np.split(found, [len(self.is_training[places])])
+                self.counts.append(counts)
+
+    def next_counts(self) -> Offer:
+        """How often this chunk's training texts have each of the phrases to be counted next."""
+        asked, keys, key_of = self._next_phrases()
+        seen = np.concatenate([np.zeros(0, bool), *(self.is_training[at] for at in asked)])
+        return Offer(keys, keys, np.bincount(key_of[seen], minlength=len(keys)))
+
+    def evidence(self, depth: int, parents_verdicts: np.ndarray | None = None) -> Offer:
+        """By context, how much better than the root it predicts at each weight, and its parent."""
+        places, contexts, nodes = self._level(depth)
+        trained = self.is_training[places]
+        places, nodes = places[trained], nodes[trained].astype(np.intp)
+        base = (self.counts[0][places] - 1 + _PSEUDO_COUNT) / self.root.train_tokens
+        gains = np.zeros((len(_WEIGHTS) + 1, len(contexts)), np.float32)
+        excess = self._left_out(depth, places) / base - 1
+        for number, weight in enumerate(_WEIGHTS):
+            gains[number] = np.bincount(nodes, np.log10(1 + weight * excess), len(contexts))
+        if parents_verdicts is not None:
+            parents, weights = self._level(depth - 1), np.zeros(len(self.is_training))
+            weights[parents.places] = _WEIGHTS[parents_verdicts >> 1][parents.nodes]
+            excess = self._left_out(depth - 1, places) / base - 1
+            gains[-1] = np.bincount(nodes, np.log10(1 + weights[places] * excess), len(contexts))
+        return Offer(contexts, contexts, gains.T)
+
+    def scores(self, tree: Iterable[np.ndarray]) -> pa.Table:
         """Each text's probability, with every token predicted by its longest retained context."""
-        root, *levels = self._levels(totals, np.ones_like(self.is_training))
-        mass = tree.train_tokens + _PSEUDO_COUNT * (tree.vocabulary_size + 1)
-        base = (root.after_context + _PSEUDO_COUNT) / mass
+        mass = self.root.train_tokens + _PSEUDO_COUNT * (self.root.vocabulary_size + 1)
+        base = (self.counts[0] + _PSEUDO_COUNT) / mass
         chance, used_depth = base.copy(), np.zeros(len(base))
-        for depth, level in enumerate(levels, 1):
-            retained = tree.weights[level.nodes] > 0
-            places, nodes, after_context, of_context = (column[retained] for column in level)
-            weight = tree.weights[nodes]
-            chance[places] = weight * after_context / of_context + (1 - weight) * base[places]
+        for depth, verdicts in enumerate(tree, 1):
+            places, _, nodes = self._level(depth)
+            verdicts = verdicts[nodes]
+            retained = np.flatnonzero(verdicts & 1)
+            places, weight = places[retained], _WEIGHTS[verdicts[retained] >> 1]
+            own = self.counts[depth][places] / self.counts[depth - 1][places - 1]
+            chance[places] = weight * own + (1 - weight) * base[places]
             used_depth[places] = depth
         lengths = np.diff(self.tokens.offsets)
         return pa.table(
@@ -266,22 +222,35 @@ class _Chunk:
                 "doc_id": self.rows["doc_id"],
                 "is_training": self.rows["is_training"],
                 "n_tokens": lengths,
-                "n_known": self.tokens.per_text(np.minimum(root.after_context, 1)),
-                "train_tokens": np.full(len(lengths), tree.train_tokens),
+                "n_known": self.tokens.per_text(np.minimum(self.counts[0], 1)),
+                "train_tokens": np.full(len(lengths), self.root.train_tokens),
                 "base_score": self.tokens.per_text(np.log10(base)),
                 "score": self.tokens.per_text(np.log10(chance)),
                 "mean_depth": self.tokens.per_text(used_depth) / lengths,
             }
         )
 
-    def _levels(self, totals: np.ndarray, wanted: np.ndarray) -> Iterator[_Level]:
-        ends = np.cumsum([len(places) for places, _ in self.paths])
-        *after_contexts, of_visited = np.split(totals[self.key_of], ends)
-        of_node = np.zeros(self.node_count, np.int64)
-        of_node[self.visited] = of_visited
-        for (places, nodes), counts in zip(self.paths, after_contexts):
-            keep = wanted[places]
-            yield _Level(places[keep], nodes[keep], counts[keep], of_node[nodes[keep]])
-
-    def _per_node(self, nodes: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(nodes, values, self.node_count)
+    def _next_phrases(self) -> tuple[list, np.ndarray, np.ndarray]:
+        """The places to count next at each depth, their different phrases, and which each has."""
+        if not self.counts:
+            asked = {0: slice(None), 1: slice(None)}
+        else:
+            asked, may_recur = {}, self.counts[1] > self.is_training
+            for depth in range(2, self.max_depth + 1):
+                may_recur = may_recur & np.roll(may_recur, 1) & (self.tokens.history >= depth)
+                asked[depth] = np.flatnonzero(may_recur)
+        phrases = (self.tokens.phrases(depth, places) for depth, places in asked.items())
+        return list(asked.values()), *distinct(np.concatenate([np.zeros(0, np.uint64), *phrases]))
+
+    def _level(self, depth: int) -> _Level:
+        is_frequent = np.roll(self.counts[depth - 1] >= self.min_count, 1)
+        places = np.flatnonzero(is_frequent & (self.tokens.history >= depth))
+        return _Level(places, *distinct(self.tokens.contexts(depth)[places]))
+
+    def _left_out(self, depth: int, places: np.ndarray) -> np.ndarray:
+        """The chances of training tokens after their contexts, from the counts of all the others.
+
+        With its own count, a rare context would seem to diverge merely because it has seen few.
+        """
+        others = self.counts[depth - 1][places - 1] - 1
+        return (self.counts[depth][places] - 1) / np.maximum(others, 1)

@@ -23,7 +23,7 @@ def events(text, depth):
         yield tokens[at], [tuple(tokens[at - n : at]) for n in range(min(depth, at) + 1)]
 
 
-def brute_force(training, texts, depth, min_share, min_divergence):
+def brute_force(training, texts, depth, min_count, min_divergence):
     after = defaultdict(Counter)
     for text in training:
         for token, contexts in events(text, depth):
@@ -39,7 +39,7 @@ def brute_force(training, texts, depth, min_share, min_divergence):
 
         return sum(n * math.log10(1 + weight * (odds(t) - 1)) for t, n in after[context].items())
 
-    frequent = [context for context in totals if context and totals[context] >= min_share * size]
+    frequent = [context for context in totals if context and totals[context] >= min_count]
     best = {c: max(WEIGHTS, key=lambda weight: gain(c, c, weight)) for c in frequent}
     rival = {c: max(gain(c, c[1:], best[c[1:]]), 0) if c[1:] else 0 for c in frequent}
     kept = {c: w for c, w in best.items() if gain(c, c, w) - rival[c] >= min_divergence} | {(): 0}
@@ -62,12 +62,15 @@ def grammar(seed):
     return " ".join(f"{prose(draw.random(), 1, 30)} A{kind} of b{kind}" for kind in kinds)
 
 
-def test_agrees_with_brute_force(spark):
+@pytest.mark.parametrize(("share", "fan_out"), [(0.001, 4096), (0, 4096), (0, 3)])
+def test_agrees_with_brute_force(spark, monkeypatch, share, fan_out):
+    monkeypatch.setattr("quotelake.llm.chunks.FAN_OUT", fan_out)
     rows = [*((n, grammar(n)) for n in range(120)), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
-    scored = score_documents(docs, F.col("doc_id") % 4 != 1, 3, 0.001, 2.0, chunk_bytes=30_000)
     training = [text for id_, text in rows if id_ is not None and id_ % 4 != 1]
-    expected = sorted(brute_force(training, [text for _, text in rows], 3, 0.001, 2.0))
+    least = math.ceil(share * sum(len(words_of(text)) + 1 for text in training))
+    scored = score_documents(docs, F.col("doc_id") % 4 != 1, 3, least or 2, 2.0, chunk_bytes=30_000)
+    expected = sorted(brute_force(training, [text for _, text in rows], 3, least, 2.0))
     found = scored.select("n_tokens", "n_known", "train_tokens", "base_score", "score").collect()
 
     def rounded(row):
@@ -77,6 +80,15 @@ def test_agrees_with_brute_force(spark):
         assert tuple(got) == pytest.approx(wanted, rel=1e-9)
 
 
+def test_a_rare_context_that_diverges_is_kept_in_a_large_corpus(spark):
+    training = ["rare pair"] * 2 + ["filler " * 20_000] * 10
+    docs = documents(spark, enumerate(["rare pair", *training]))
+    found = score_documents(docs, F.col("doc_id") > 0).where("not is_training").first()
+    [(*_, expected)] = brute_force(training, ["rare pair"], 4, 0, 4.0)
+    assert found.mean_depth == 1
+    assert found.score == pytest.approx(expected, rel=1e-9)
+
+
 def test_long_contexts_are_kept_only_where_they_tell_something(spark):
     def held_out(make):
         docs = documents(spark, [(n, make(n)) for n in range(300)])
