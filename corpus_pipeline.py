@@ -33,7 +33,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sites share, and the documents that had nothing else.
 
-    Texts that were null or empty before stay. Neither a null source nor a repeated row adds a site.
+    Texts that were null or empty before stay. A null source adds no site, and the exact copies of
+    a text add one in all, so they reach the next stage, which keeps the first.
     """
     return remove_boilerplate(docs, drop_emptied=True)
 

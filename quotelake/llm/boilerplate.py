@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.corpus import materialize, row_key, short_lived_shuffles
-from quotelake.operators.lookup import Lookup
+from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.runtime import with_columns_once
 
 # Sketches have up to 2 ** SKETCH_BITS registers, which gives this relative standard error.
@@ -32,6 +32,9 @@ def remove_boilerplate(
 ) -> DataFrame:
     """`docs` without the lines that at least `min_sites` different sites have.
 
+    Exact copies of a text add only one site to its lines, that of the copy with the smallest id,
+    so an article does not become boilerplate by being republished.
+
     Lines end at a line feed and are compared without the white space around them. Blank lines
     always stay. Rows keep all their columns, whatever their names; only `text` changes, and
     `n_chars` with it if there is one. A text that is all boilerplate is left blank, or with
@@ -43,7 +46,8 @@ def remove_boilerplate(
     """
     lines = materialize(hashed_lines(docs, site))
     with short_lived_shuffles(docs.sparkSession):
-        shared = Lookup(widespread_lines(lines, min_sites), ["line_hash"], weight="occurrences")
+        widespread = widespread_lines(with_one_site_per_text(lines), min_sites)
+        shared = Lookup(widespread, ["line_hash"], weight="occurrences")
     dropped = shared.attach(lines).groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
     rows = docs.select(F.struct("*").alias("row"), row_key()).join(dropped, "key", "left")
     rows = with_columns_once(rows, {"text": _without_lines(F.col("row.text"), F.col("dropped"))})
@@ -69,6 +73,20 @@ def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
     return lines.where(content != "").select("key", "site", "line_no", line_hash)
 
 
+def with_one_site_per_text(lines: DataFrame) -> DataFrame:
+    """Each `line_hash` of `hashed_lines`, with the `site` of its text's first copy that has one."""
+    lines = lines.select("key.*", "site", "line_hash")
+    first = F.min(F.when(F.col("site").isNotNull(), F.struct("doc_id", "site")))
+    is_republished = F.min("site") != F.max("site")
+    republished = (
+        lines.groupBy("text_hash")
+        .agg(F.when(is_republished, first["site"]).alias("first_site"), row_weight())
+        .where(F.col("first_site").isNotNull())
+    )
+    lines = Lookup(republished, ["text_hash"]).attach(lines, "left")
+    return lines.select("line_hash", F.coalesce("first_site", "site").alias("site"))
+
+
 def site_sketches(lines: DataFrame) -> DataFrame:
     """For each `line_hash`, its `occurrences` and a `sketch` of its sites."""
     # A sketch ignores the empty string, which may well name a site.

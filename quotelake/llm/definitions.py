@@ -1,13 +1,18 @@
 """What some queries return, stated in plain DuckDB SQL. The tests compare the two."""
 
 CROSS_SITE_LINES_REMOVED = r"""
-WITH lines AS (
-    SELECT doc_id, source, line, line_no,
+WITH texts AS (
+    SELECT doc_id, text, first_value(source) OVER (
+        PARTITION BY text ORDER BY source IS NULL, doc_id NULLS FIRST, source) AS site
+    FROM documents
+),
+lines AS (
+    SELECT doc_id, site, line, line_no,
            trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
-    FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, line_no)
+    FROM texts, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, line_no)
 ),
 boilerplate AS (
-    SELECT content FROM lines WHERE content <> '' GROUP BY 1 HAVING count(DISTINCT source) >= 10
+    SELECT content FROM lines WHERE content <> '' GROUP BY 1 HAVING count(DISTINCT site) >= 10
 ),
 cleaned AS (
     SELECT doc_id, count(boilerplate.content) > 0 AS changed,

@@ -31,6 +31,15 @@ def test_only_lines_of_enough_sites_go(spark, large):
     assert found == Counter((id_, expected(text), site, "row", "key") for id_, text, site in rows)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_copies_of_a_text_add_one_site_to_its_lines(spark, large):
+    rows = [(0, "story\nnotice", None), *((n, "story\nnotice", f"site {n}") for n in range(1, 13))]
+    rows += [(20 + n, f"own {n}\nnotice", f"site {n}") for n in range(2, 11)]
+    with without_broadcasts(spark) if large else nullcontext():
+        found = tally(boilerplate.remove_boilerplate(documents(spark, rows), drop_emptied=True))
+    assert found == Counter((id_, text.removesuffix("\nnotice"), site) for id_, text, site in rows)
+
+
 def test_lengths_follow_and_emptied_documents_can_be_dropped(spark):
     rows = [(1, "é\nshared", "a"), (2, "shared\n \n", "b"), (3, "", "c"), (4, None, "d")]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1))

@@ -62,6 +62,14 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, sample, tmp_pat
     assert tally(pieces.where("start = 0"), "doc_id") == tally(kept, "doc_id")
 
 
+def test_the_first_copy_of_a_widely_republished_article_stays_whole(spark, sample):
+    article = f"{prose(1, 60)}\n{prose(2, 60)}"
+    docs = documents(spark, [(n, article, f"site {n}") for n in range(12)])
+    cleaned = corpus_pipeline.deduplicate_lines(spark, docs, sample).checkpoint()
+    kept = corpus_pipeline.deduplicate_documents(spark, cleaned, sample)
+    assert kept.collect() == [(0, article, "site 0")]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_the_stages_take_odd_tables(spark, sample, rows):
     docs, sizes = with_clashing_columns(documents(spark, rows)), []
