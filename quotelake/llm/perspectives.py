@@ -23,34 +23,42 @@ from quotelake.operators.lookup import Lookup
 START, END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
-_EXCERPT = ["conv_id", "block", "part"]
+_EXCERPT = ["dialogue", "part"]
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", system: str = "system", max_turns: int = 512
+    turns: DataFrame,
+    speaker: str = "role",
+    system: str = "system",
+    max_turns: int = 512,
+    context_turns: int = 4,
 ) -> DataFrame:
     """Render each dialogue once for each participant, who is its assistant.
 
     `turns` has `conv_id`, an integer `turn`, `text` and the column `speaker`. The speaker `system`
     is no participant and keeps that role. Returns `conv_id`, `block`, `part`, the `assistant`,
-    the `messages` (`role`, `name`, `content`), the ChatML `text`, and as `loss_spans` the code
-    points of the assistant's contents with their end markers.
-
-    A dialogue is cut into blocks of `max_turns` turn numbers, and if ties crowd a block, into parts
-    of about that many turns. No turn is lost, and each excerpt is rendered for those who speak in
-    it. Ties are ordered by speaker and text, and repeated rows count once. Null turn numbers form
-    a block of their own, and null ids a dialogue. A null or blank speaker is `unknown`, a null
-    text is empty, and texts of any length stay whole. Markers inside a text are broken up by a
-    space. Other columns are ignored. An empty table, or only system messages, give no rows.
+    the `messages` (`role`, `name`, `content`), of which the first `n_context` are only context, the
+    ChatML `text`, and as `loss_spans` the code points of the assistant's other contents with their
+    end markers.
+
+    Only a dialogue of more than `max_turns` turns is cut, into parts of that many, or about that
+    many where numbers tie. No turn is lost, and each part is rendered for those who speak in it.
+    A later part starts with context: the system messages of the first and the latest earlier part
+    that have any, and the last `context_turns` turns of the part before.
+
+    Ties are ordered by speaker and text, and repeated rows count once. Numbered turns are in block
+    0; the others have no place among them and form a dialogue of their own, with a null block. Null
+    ids form a dialogue too. A null or blank speaker is `unknown`, a null text is empty, and texts
+    of any length stay whole. Markers inside a text are broken up by a space. Other columns are
+    ignored. An empty table, or only system messages, give no rows.
     """
     name = F.coalesce(F.nullif(F.trim(text_or_empty(speaker)), F.lit("")), F.lit(UNKNOWN_SPEAKER))
     rows = turns.select("conv_id", long_id("turn"), name.alias("speaker"), text_or_empty())
     said = F.struct("turn", "speaker", _defused(F.col("text")).alias("content"))
-    excerpts = (
-        _in_excerpts(rows, max_turns)
-        .groupBy(_EXCERPT)
-        .agg(F.sort_array(F.collect_set(said)).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_set(said)).alias("turns")
+    rows = _in_excerpts(rows, max_turns)
+    excerpts, cut = (some.groupBy(_EXCERPT).agg(in_order) for some in (rows, rows.where("is_cut")))
+    excerpts = excerpts.join(_contexts(cut, system, context_turns), _EXCERPT, "left")
     participants = F.array_remove(F.array_distinct("turns.speaker"), system)
     views = excerpts.withColumn("assistant", F.explode(participants))
 
@@ -64,10 +72,16 @@ def rotate_perspectives(
             turn.content.alias("content"),
         )
 
-    views = views.select(*_EXCERPT, "assistant", F.transform("turns", message).alias("messages"))
+    context = _or_empty(F.col("context"))
+    views = views.select(
+        *["dialogue.conv_id", "dialogue.block", "part", "assistant"],
+        F.transform(F.concat(context, "turns"), message).alias("messages"),
+        F.size(context).alias("n_context"),
+    )
     messages = F.col("messages")
     text = F.array_join(F.transform(messages, _rendered), "")
-    return views.withColumns({"text": text, "loss_spans": _loss_spans(messages)})
+    spans = _loss_spans(messages, F.col("n_context"))
+    return views.withColumns({"text": text, "loss_spans": spans})
 
 
 def with_token_masks(examples: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -84,19 +98,53 @@ def with_token_masks(examples: DataFrame, tokenizer_path: str | None = None) ->
 
 
 def _in_excerpts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """The turns with their `block` and `part`. Only crowded blocks need a lookup for the part."""
-    block = F.call_function("div", F.col("turn"), F.lit(max_turns))
-    rows = rows.withColumns({"block": block, "slot": F.struct("conv_id", "turn")})
+    """The turns with their `dialogue`, whether it `is_cut`, and their `part` of it.
+
+    Turns are counted within stretches of numbers first, so no task sorts all of a long dialogue.
+    """
+    block = F.when(F.col("turn").isNotNull(), F.lit(0).cast("long")).alias("block")
+    rows = rows.withColumn("dialogue", F.struct("conv_id", block))
+    rows = rows.withColumn("slot", F.struct("dialogue", "turn"))
+    number = F.call_function("div", F.col("slot.turn"), F.lit(max_turns)).alias("number")
     variant = F.xxhash64("speaker", "text")
-    variants = rows.groupBy("slot", "block", variant).count()
-    slots = variants.groupBy("slot", "block").agg(
-        F.count("*").alias("ties"), F.sum("count").alias("rows")
+    variants = rows.groupBy("slot", variant).count()
+    slots = variants.groupBy("slot").agg(F.count("*").alias("ties"), F.sum("count").alias("rows"))
+    slots = slots.withColumn("stretch", F.struct("slot.dialogue", number))
+    whole = Window.partitionBy("stretch.dialogue")
+    before = F.sum("size").over(whole.orderBy("stretch.number")) - F.col("size")
+    stretches = (
+        slots.groupBy("stretch")
+        .agg(F.sum("ties").alias("size"))
+        .withColumns({"before": before, "total": F.sum("size").over(whole)})
+        .where(F.col("total") > max_turns)
     )
-    so_far = F.sum("ties").over(Window.partitionBy("slot.conv_id", "block").orderBy("slot.turn"))
-    crowded = slots.withColumn("so_far", so_far).where(F.col("so_far") > max_turns).drop("block")
+    within = F.sum("ties").over(Window.partitionBy("stretch").orderBy("slot.turn"))
+    so_far = (F.col("before") + within).alias("so_far")
+    cut = slots.join(stretches, "stretch").select("slot", "ties", "rows", so_far)
     place = F.col("so_far") - 1 - F.pmod(variant, F.col("ties"))
     part = F.coalesce(F.floor(place / max_turns), F.lit(0))
-    return Lookup(crowded, ["slot"], weight="rows").attach(rows, "left").withColumn("part", part)
+    rows = Lookup(cut, ["slot"], weight="rows").attach(rows, "left")
+    return rows.withColumns({"part": part, "is_cut": F.col("so_far").isNotNull()})
+
+
+def _contexts(excerpts: DataFrame, system: str, context_turns: int) -> DataFrame:
+    """For each excerpt, the earlier turns that it repeats as its `context`."""
+    count = F.least(F.size("turns"), F.lit(context_turns))
+    instructions = F.filter("turns", lambda turn: turn.speaker == system)
+    handed_on = excerpts.select(
+        *_EXCERPT,
+        F.when(F.size(instructions) > 0, instructions).alias("instructions"),
+        F.slice("turns", F.size("turns") - count + 1, count).alias("ending"),
+    )
+    in_order = Window.partitionBy("dialogue").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    picks = [F.first("instructions", True), F.last("instructions", True), F.last("ending")]
+    repeated = F.concat(*(_or_empty(pick.over(earlier)) for pick in picks))
+    return handed_on.select(*_EXCERPT, F.sort_array(F.array_distinct(repeated)).alias("context"))
+
+
+def _or_empty(turns: Column) -> Column:
+    return F.coalesce(turns, F.array())
 
 
 def _defused(text: Column) -> Column:
@@ -112,16 +160,17 @@ def _rendered(message: Column) -> Column:
     return F.concat(F.lit(START), _header(message), message.content, F.lit(END + "\n"))
 
 
-def _loss_spans(messages: Column) -> Column:
+def _loss_spans(messages: Column, n_context: Column) -> Column:
     def add(so_far: Column, message: Column) -> Column:
         start = so_far.at + len(START) + F.length(_header(message))
         end = start + F.length(message.content) + len(END)
         longer = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message.role == "assistant", longer).otherwise(so_far.spans)
-        return F.struct((end + 1).alias("at"), spans.alias("spans"))
+        is_learned = (message.role == "assistant") & (so_far.n >= n_context)
+        spans = F.when(is_learned, longer).otherwise(so_far.spans)
+        return F.struct((so_far.n + 1).alias("n"), (end + 1).alias("at"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: long, end: long>>")
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+    nothing = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("at"), none.alias("spans"))
     return F.aggregate(messages, nothing, add).spans
 
 
@@ -144,8 +193,9 @@ def _tokenize(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[pa
         for column, (values, _) in enumerate(parts):
             ids[ranges(starts[:, column], lengths[:, column])] = values
         learned = messages.field("role").to_numpy(zero_copy_only=False) == "assistant"
-        _, _, contents, _, line_breaks = starts[learned].T
         first_messages = offsets_of(batch["messages"].value_lengths().to_numpy())
+        learned[ranges(first_messages[:-1], batch["n_context"].to_numpy())] = False
+        _, _, contents, _, line_breaks = starts[learned].T
         offsets = places[first_messages * len(parts)]
         batch = batch.drop_columns("_headers").append_column("input_ids", list_array(ids, offsets))
         mask = covered(contents, line_breaks, len(ids))

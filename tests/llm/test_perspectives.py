@@ -81,6 +81,27 @@ def test_long_and_crowded_dialogues_are_cut_without_losing_a_turn(spark, large):
     assert said == Counter(text + END for *_, text in rows)
 
 
+def test_a_short_dialogue_stays_whole_however_it_is_numbered(spark):
+    rows = [(1, 510 + n, "a", "word") for n in range(6)]
+    rows += [(2, 1000 * n, "a", "word") for n in range(-3, 3)]
+    examples = rotate_perspectives(turns(spark, rows)).collect()
+    assert sorted((row.conv_id, len(row.messages)) for row in examples) == [(1, 6), (2, 6)]
+
+
+def test_later_parts_repeat_the_system_message_and_last_turns_outside_the_loss(spark):
+    rows = [(None, 0, "system", "S"), *((None, 3 * n, "ab"[n % 2], str(n)) for n in range(1, 10))]
+    examples = rotate_perspectives(turns(spark, rows), max_turns=4, context_turns=2)
+    examples = with_token_masks(examples).where("assistant = 'a'").collect()
+    shown = {row.part: "".join(message.content for message in row.messages) for row in examples}
+    assert shown == {0: "S123", 1: "S234567", 2: "S6789"}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    tokenizer.add_tokens([START, END])
+    for row in examples:
+        assert learned(row) == [text + END for text in ["2", "46", "8"][row.part]]
+        masked = list(compress(row.input_ids, row.loss_mask))
+        assert tokenizer.decode(masked) == "".join(learned(row))
+
+
 def test_token_masks_cover_what_the_spans_cover(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     tokenizer.add_tokens([START, END])
