@@ -71,7 +71,8 @@ def score_facts(facts: DataFrame, model_path: str, threshold: float = 10.0) -> D
 def with_deviations(facts: DataFrame) -> DataFrame:
     """Add a `z_<signal>` per signal; null where this fact lacks a value that its day has."""
     levels = {f"level_{name}": level for name, level in _levels().items()}
-    levelled = facts.withColumns({"day": day_of("tick_time"), **levels})
+    dated = facts.withColumn("day", day_of("tick_time"))
+    levelled = dated.withColumns(levels)
 
     def quartiles(*group: str) -> DataFrame:
         found = [F.percentile_approx(_if_sound(n), _QUARTILES, 100).alias(n) for n in SIGNALS]
@@ -112,7 +113,8 @@ def with_deviations(facts: DataFrame) -> DataFrame:
         )
 
     scores = [deviation(name).alias(f"z_{name}") for name in SIGNALS]
-    return normal.attach(levelled).select(*facts.columns, *scores)
+    # The levels would double the size of a shuffled fact, so they are computed again afterwards.
+    return normal.attach_partitioned(dated).withColumns(levels).select(*facts.columns, *scores)
 
 
 def learn_normality(deviations: DataFrame) -> DataFrame:

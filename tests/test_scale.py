@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.analytics import listing, market, trends
 from quotelake.functions.clock import moment
+from quotelake.models import anomalies
 from quotelake.operators import listings, pages
 from quotelake.operators.lookup import Lookup, row_weight
 from quotelake.operators.rollups import hourly_averages
@@ -94,6 +95,17 @@ def test_a_lookup_with_weights_salts_hot_keys_without_reading_the_other_side(spa
     assert tasks.total() == 3000 and len([task for key, task in tasks if key == 2000]) > 1
 
 
+def test_scoring_shuffles_facts_without_their_levels_and_never_sorts_them(spark, lake):
+    rows = facts(spark, [fact(key, at(n), 1.0 + n) for key in range(3) for n in range(6)])
+    with session_settings(spark, NO_BROADCASTS):
+        scored = anomalies.score_facts(rows, lake.path("model"))
+        plan = plan_of(scored, "formatted")
+        assert bag(scored, *rows.columns) == bag(rows)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("level_" in columns for columns in shuffled)
+    assert "Sort" not in plan
+
+
 def test_the_chain_needs_no_broadcast(spark, lake):
     html = page(row(), row(), row("B", "Beta"), row(price="--"))
     lake.dates.append(january(spark))
