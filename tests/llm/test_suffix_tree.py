@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.llm.chunks import Chunks
 from quotelake.llm.suffix_tree import score_documents
 from tests.llm.support import documents, lower, odd_rows, prose, with_clashing_columns, words_of
 
@@ -89,6 +90,19 @@ def test_a_rare_context_that_diverges_is_kept_in_a_large_corpus(spark):
     assert found.score == pytest.approx(expected, rel=1e-9)
 
 
+def test_no_pooled_shuffle_is_much_larger_than_the_text(spark, monkeypatch):
+    def measure_and_reply(chunks, parcels, *arguments, reply_to=Chunks._reply_to):
+        sizes.append(parcels.agg(F.sum(F.length("keys") + F.length("values"))).first()[0])
+        return reply_to(chunks, parcels, *arguments)
+
+    monkeypatch.setattr(Chunks, "_reply_to", measure_and_reply)
+    texts, sizes = [f"{prose(n, 300, vocabulary=150)} {grammar(n)}" for n in range(150)], []
+    scored = score_documents(documents(spark, enumerate(texts)), max_depth=2, chunk_bytes=30_000)
+    assert max(sizes) < 2 * sum(map(len, texts))
+    expected = [score for *_, score in brute_force(texts, texts, 2, 2, 4.0)]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-9)
+
+
 def test_long_contexts_are_kept_only_where_they_tell_something(spark):
     def held_out(make):
         docs = documents(spark, [(n, make(n)) for n in range(300)])
