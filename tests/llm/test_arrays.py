@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quotelake.llm.arrays import distinct, find, whole_groups
-from quotelake.llm.words import LOWER_CASE, split_words
+from quotelake.llm.words import LOWER_CASE, hash_words, split_words
 from tests.llm.support import lower, words_of
 
 REPEATABLE = settings(deadline=None, database=None, derandomize=True)
@@ -40,6 +40,16 @@ def test_splitting_words(texts):
     assert found == [words_of(lower(text)) for text in texts]
 
 
+@REPEATABLE
+@given(st.lists(st.text("aAÉ \t\x00\x01\xa0😀")))
+@example(["a a\x00 \x00a abcdefg abcdefgh", "ABCDEFGH", "abcdefgi abcdefg"])
+def test_words_have_equal_hashes_only_if_they_are_equal(texts):
+    hashes, offsets = hash_words(pa.array(["before", *texts])[1:], LOWER_CASE)
+    words = [word for text in texts for word in words_of(lower(text))]
+    assert np.diff(offsets).tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_groups_are_joined_across_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1], [1, 2, 3], [3, 4])]
     groups = [

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm.chunks import Chunks, Offer
+from quotelake.llm.chunks import Chunks, Offer, Topic
+from quotelake.llm.corpus import materialize
 from quotelake.llm.words import VERBATIM, split_words
 from tests.llm.support import documents, prose, tally
 
@@ -33,3 +34,32 @@ def test_each_chunk_gets_the_totals_of_its_words(spark, monkeypatch, fan_out):
     assert set(tally(found)) == set(Counter(" ".join(texts).split()).items())
     assert totals.groupBy("sender").count().agg(F.max("count")).first()[0] <= fan_out
     assert "ENSURE_REQUIREMENTS" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def count_words(chunk):
+    hashes, counts = np.unique(split_words(chunk["text"], VERBATIM).hashes(), return_counts=True)
+    return Offer(hashes, hashes, counts)
+
+
+def test_a_pass_over_stored_chunks_shuffles_only_the_replies(spark):
+    docs = documents(spark, [(n, "same") for n in range(50)])
+    chunks = Chunks(docs).stored_as(lambda chunk: chunk.select(["text"]), "text string")
+    totals = materialize(chunks.pool(count_words, np.add.reduceat))
+    found = chunks.apply(lambda _, totals: pa.table({"total": totals}), "total long", totals)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert set(tally(found)) == {(50,)}
+
+
+@pytest.mark.parametrize(("chunk_bytes", "fan_out"), [(10**6, 4096), (10**6, 2), (500, 4096)])
+def test_topics_with_the_same_keys_stay_apart(spark, monkeypatch, chunk_bytes, fan_out):
+    def report(_, totals, doubled):
+        return pa.table({"total": totals, "doubled": doubled})
+
+    monkeypatch.setattr("quotelake.llm.chunks.FAN_OUT", fan_out)
+    texts = [prose(seed, 20, vocabulary=300) for seed in range(60)]
+    chunks = Chunks(documents(spark, enumerate(texts)), chunk_bytes)
+    plain = Topic(count_words, np.add.reduceat)
+    topics = [plain, plain._replace(finish=lambda totals: 2 * totals)]
+    replies = chunks.pool_in_turns(lambda chunk: chunk, topics)
+    found = chunks.apply(report, "total long, doubled long", *replies)
+    assert set(tally(found)) == {(n, 2 * n) for n in Counter(" ".join(texts).split()).values()}

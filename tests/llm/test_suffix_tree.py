@@ -103,6 +103,28 @@ def test_no_pooled_shuffle_is_much_larger_than_the_text(spark, monkeypatch):
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-9)
 
 
+def test_copied_passages_are_pooled_in_few_passes_and_only_up_to_pairs(spark, monkeypatch):
+    def measure_and_reply(chunks, parcels, *arguments, reply_to=Chunks._reply_to):
+        keys.append(parcels.agg(F.sum("size")).first()[0] or 0)
+        return reply_to(chunks, parcels, *arguments)
+
+    monkeypatch.setattr(Chunks, "_reply_to", measure_and_reply)
+    texts, keys = [" ".join(f"t{n % 10}w{at}" for at in range(200)) for n in range(20)], []
+    scored = score_documents(documents(spark, enumerate(texts)))
+    # Each token is sent alone, in a pair and as a context.
+    assert sum(keys) < 3.1 * 20 * 201 and len(keys) == 6
+    expected = [score for *_, score in brute_force(texts, texts, 4, 2, 4.0)]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_context_can_diverge_from_a_parent_that_tells_nothing_new(spark):
+    texts = [f"a{n % 3} kind of b{n % 3} {prose(n, 2, 30)}" for n in range(90)]
+    scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") >= 9)
+    expected = [score for *_, score in brute_force(texts[9:], texts, 4, 2, 4.0)]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-9)
+    assert sum(expected) > sum(score for *_, score in brute_force(texts[9:], texts, 2, 2, 4.0))
+
+
 def test_long_contexts_are_kept_only_where_they_tell_something(spark):
     def held_out(make):
         docs = documents(spark, [(n, make(n)) for n in range(300)])
