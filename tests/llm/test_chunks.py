@@ -50,6 +50,21 @@ def test_a_pass_over_stored_chunks_shuffles_only_the_replies(spark):
     assert set(tally(found)) == {(50,)}
 
 
+def test_a_pass_over_delivered_replies_shuffles_nothing(spark):
+    def offer_nothing(chunk):
+        return count_words(chunk.slice(0, 0))
+
+    def report(_, unasked, totals):
+        return pa.table({"unasked": [len(unasked)], "total": totals})
+
+    docs = documents(spark, [(n, "same") for n in range(50)])
+    chunks = Chunks(docs, 20).stored_as(lambda chunk: chunk.select(["text"]), "text string")
+    pooled = [chunks.pool(offer, np.add.reduceat) for offer in (offer_nothing, count_words)]
+    found = chunks.apply(report, "unasked long, total long", *map(chunks.deliver, pooled))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert set(tally(found)) == {(0, 50)}
+
+
 @pytest.mark.parametrize(("chunk_bytes", "fan_out"), [(10**6, 4096), (10**6, 2), (500, 4096)])
 def test_topics_with_the_same_keys_stay_apart(spark, monkeypatch, chunk_bytes, fan_out):
     def report(_, totals, doubled):

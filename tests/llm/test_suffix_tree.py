@@ -117,6 +117,16 @@ def test_copied_passages_are_pooled_in_few_passes_and_only_up_to_pairs(spark, mo
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-9)
 
 
+def test_scoring_shuffles_nothing_and_keeps_null_empty_and_repeated_rows(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "a b"), (None, "a b c"), (None, None), (2, "")]
+    scored = score_documents(documents(spark, rows))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    texts, found = [text for _, text in rows], scored.collect()
+    assert Counter(row.doc_id for row in found) == {1: 3, None: 2, 2: 1}
+    expected = sorted(score for *_, score in brute_force(texts, texts, 4, 2, 4.0))
+    assert sorted(row.score for row in found) == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_context_can_diverge_from_a_parent_that_tells_nothing_new(spark):
     texts = [f"a{n % 3} kind of b{n % 3} {prose(n, 2, 30)}" for n in range(90)]
     scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") >= 9)
