recompute_signed_changes: look back within long periods

Symptom: Recomputing the 1-hour, 24-hour and 7-day changes shuffled 348 MB for 53 MB of facts.
Evidence: Each quote was sent once as it is and once per span (8.5 million rows, 197 MB), and joining the bases back to the prices moved 86 MB more.
Fix: One window over each key's eight weeks finds all three bases beside the prices; only quotes that a later period needs are copied, and crowded keys are cut into hours so that they stay spread.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 589 -> 382 s, shuffle 4.53 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.44 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2652 -> 1301 s, shuffle 27.56 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.66 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 506 -> 332 s, shuffle 3.93 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.46 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import (
     CRAWL_INTERVAL,
     DAY,
+    EPOCH,
     HOUR,
     MICROSECOND,
     day_of,
@@ -17,15 +19,22 @@ from quotelake.functions.clock import (
     floor_time,
     hour_from_number,
     hour_number,
+    moment,
     seconds_between,
 )
+from quotelake.operators.lookup import Lookup
 from quotelake.operators.series import by_hour, hourly_closes, priced, quotes, with_returns
+from quotelake.runtime import freeze_and_measure, shuffle_partitions
 
 # The spans that the listing reports changes for, in hours.
 SPANS = {"1h": 1, "24h": 24, "7d": 168}
 # The weights of the newest close in the usual 12- and 26-period exponential averages.
 SMOOTHING = {"ema_fast": 2 / 13, "ema_slow": 2 / 27}
 
+# Changes are worked out in periods this long, so that an eighth of the quotes is needed twice.
+_PERIOD = 8 * max(SPANS.values()) * HOUR
+# A key with more facts than this in a period, four per crawl, gets periods of an hour instead.
+_PERIOD_FACTS = 4 * (_PERIOD // CRAWL_INTERVAL)
 # Closes per block of the exponential average; few enough that the weights cannot overflow.
 _SMOOTHING_BLOCK = 256
 _MEAN_PARTS = ("total", "count")
@@ -34,34 +43,26 @@ _MEAN_PARTS = ("total", "count")
 def signed_changes(facts: DataFrame, tolerance: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each price's percent change since the latest quote one span earlier, within `tolerance`.
 
-    All three as-of lookups share one shuffle: every quote is also sent forward by each span, and a
-    pass over each key's day picks up the last one that has arrived.
+    All three as-of lookups share one pass over each key's prices, period by period. Only the
+    quotes that a later period looks back to are copied. Facts without a key or a time are left out.
     """
-    hour, day, valid_for = (length // MICROSECOND for length in (HOUR, DAY, tolerance))
-    at, span = F.col("at"), F.col("span")
-    until = at + F.when(span > 0, valid_for).otherwise(0)
-    days_needed = F.sequence(at - F.pmod(at, F.lit(day)), until, F.lit(day))
-    events = (
-        quotes(facts)
-        .withColumn("at", epoch_micros("tick_time"))
-        .withColumn("span", F.explode(F.lit([0, *SPANS.values()])))
-        .withColumn("at", at + span * hour)
-        .withColumn("day", F.explode(days_needed))
-    )
-    so_far = _running(Window.partitionBy("symbol_key", "day").orderBy(at, span.desc()))
+    prices = priced(facts).select("symbol_key", "tick_time", "price").dropna()
+    in_period = Window.partitionBy("symbol_key", "period").orderBy("at")
 
-    def base(hours: int) -> Column:
-        arrived, price = (
-            F.last(F.when(span == hours, F.col(name)), ignorenulls=True).over(so_far)
-            for name in ("at", "price")
-        )
-        return F.when(arrived >= at - valid_for, price)
+    def change(span: timedelta) -> Column:
+        base = F.max(F.struct("at", "price")).over(_running(in_period, span // MICROSECOND))
+        is_recent = base["at"] >= F.col("at") - (span + tolerance) // MICROSECOND
+        return F.when(is_recent, 100 * (F.col("price") / base["price"] - 1))
 
-    bases = events.withColumns({name: base(hours) for name, hours in SPANS.items()})
-    bases = bases.where(span == 0).select("symbol_key", "tick_time", *SPANS)
-    prices = priced(facts).select("symbol_key", "tick_time", "price").distinct()
-    changes = [(100 * (F.col("price") / F.col(name) - 1)).alias(f"change_{name}") for name in SPANS]
-    return prices.join(bases, ["symbol_key", "tick_time"]).select(*prices.columns, *changes)
+    changes = {f"change_{name}": change(hours * HOUR) for name, hours in SPANS.items()}
+    return (
+        _in_periods(prices, tolerance)
+        .repartition(shuffle_partitions(facts.sparkSession), "symbol_key", "period")
+        .withColumn("at", epoch_micros("tick_time"))
+        .withColumns(changes)
+        .where(~F.col("is_copy"))
+        .select(*prices.columns, *changes)
+    )
 
 
 def on_grid(
@@ -278,5 +279,44 @@ def smoothed_closes(facts: DataFrame) -> DataFrame:
     )
 
 
-def _running(order: WindowSpec) -> WindowSpec:
+def _in_periods(prices: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Each distinct price in its `period`, and each quote again in the later ones that need it."""
+    crowded, spans = _crowded_keys(prices), [hours * HOUR for hours in SPANS.values()]
+    period = partial(_period, F.col("is_crowded"))
+    needed_later = crowded.attach(prices, "left").where(period(max(spans) + tolerance) > period())
+    reached = F.concat(*[F.sequence(period(span), period(span + tolerance)) for span in spans])
+    copies = (
+        crowded.attach(quotes(needed_later), "left")
+        .withColumn("period", F.explode(F.array_distinct(reached)))
+        .where(F.col("period") > period())
+    )
+    own = crowded.attach(prices.distinct(), "left").withColumn("period", period())
+    is_copy = (F.col("period") > period()).alias("is_copy")
+    return own.unionByName(copies).select(*prices.columns, "period", is_copy)
+
+
+def _period(is_crowded: Column, ahead: timedelta = timedelta(0)) -> Column:
+    """The number of the period that holds the time `ahead` of `tick_time`."""
+    seconds = (F.col("tick_time") - moment(EPOCH - ahead)).cast("long")
+    length = F.when(is_crowded, HOUR.total_seconds()).otherwise(_PERIOD.total_seconds())
+    return F.floor(seconds / length)
+
+
+def _crowded_keys(facts: DataFrame) -> Lookup:
+    """The keys with more facts in a long period than `_PERIOD_FACTS`, or than one task's share."""
+    periods = facts.groupBy("symbol_key", _period(F.lit(False)).alias("period")).count()
+    periods, measured = freeze_and_measure(periods, total=F.sum("count"))
+    share = (measured["total"] or 0) / shuffle_partitions(facts.sparkSession)
+    crowded = (
+        periods.where(F.col("count") > min(_PERIOD_FACTS, share))
+        .groupBy("symbol_key")
+        .agg(F.sum("count").alias("size"), F.lit(True).alias("is_crowded"))
+    )
+    return Lookup(crowded, ["symbol_key"], weight="size")
+
+
+def _running(order: WindowSpec, lag: int | None = None) -> WindowSpec:
+    """All rows so far or, with a `lag`, those whose ordered value is at least that much less."""
+    if lag is not None:
+        return order.rangeBetween(Window.unboundedPreceding, -lag)
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from quotelake import schemas
-from quotelake.analytics import listing, market
+from quotelake.analytics import listing, market, trends
 from quotelake.analytics.queries import find_supply_changes
 from quotelake.models.shared_keys import with_series_no
 from quotelake.operators.listings import check_lines, rejected_fields
 from quotelake.plans import landing
 from quotelake.quality import identities, prices, raw, star, timeliness
+from quotelake.runtime import no_rows, session_settings
 from tests.support import NOON, at, bag, fact, facts, frame
 
 DAY, WEEK = 1440, 7 * 1440
@@ -34,6 +37,35 @@ def test_cohorts_hold_only_newcomers_and_have_rows_for_weeks_without_survivors(s
     assert listing.retention(facts(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("tasks", ["1", "2"], ids=["long periods", "one crowded key"])
+def test_changes_start_from_the_highest_price_of_the_latest_crawl_in_reach(spark, tasks):
+    def change(key, time, price, hours):
+        due = time - timedelta(hours=hours)
+        bases = [(t, p) for k, t, p in rows if k == key and due - timedelta(minutes=30) <= t <= due]
+        return 100 * (price / max(bases)[1] - 1) if bases else None
+
+    # Ten weeks of crawls around midnight, some just within half an hour of a span and some not.
+    draw, minutes = random.Random(1), [659, 660, 689, 690, 719, 720, 750, 751, 780]
+    times = [at(day * DAY + minute) for day in range(70) for minute in minutes]
+    rows = [(key, draw.choice(times), draw.randint(1, 4) / 2) for key in [1] * 900 + [2] * 300]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        found = trends.signed_changes(facts(spark, [fact(*row) for row in rows]))
+    expected = [(*row, *(change(*row, hours) for hours in (1, 24, 168))) for row in set(rows)]
+    assert bag(found) == Counter(expected)
+
+
+def test_changes_leave_out_facts_without_a_key_a_time_or_a_usable_price(spark):
+    unusable = [fact(1, at(5), price) for price in (None, 0.0, -1.0, math.inf, math.nan)]
+    nameless = [fact(None, NOON), fact(None, at(60)), fact(1, NOON, tick_time=None)]
+    rows = [fact(1, NOON), fact(1, NOON), fact(1, at(65), 1.5), *unusable, *nameless]
+    assert bag(trends.signed_changes(facts(spark, rows))) == {
+        (1, NOON, 1.0, None, None, None): 1,
+        (1, at(65), 1.5, 50.0, None, None): 1,
+    }
+    assert trends.signed_changes(facts(spark, [])).isEmpty()
+    assert trends.signed_changes(no_rows(spark, schemas.MINUTE_FACT)).isEmpty()
+
+
 def test_two_coins_under_one_key_do_not_look_like_mints_and_burns(spark):
     rows = []
     for day, minted in enumerate([8e8, 8e8, 8.8e8, 8.8e8]):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.analytics import listing, market, trends
-from quotelake.functions.clock import moment
+from quotelake.functions.clock import CRAWL_INTERVAL, moment
 from quotelake.models import anomalies
 from quotelake.operators import listings, pages
 from quotelake.operators.lookup import Lookup, row_weight
@@ -77,6 +77,20 @@ def test_facts_are_reduced_before_they_are_shuffled(spark, sample, report):
     assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"Aggregate"}
 
 
+def test_changes_are_not_shuffled_again_and_a_crowded_key_is_spread(spark):
+    rows = spark.range(100_000).select(
+        F.least("id", F.lit(20_000)).alias("symbol_key"),
+        (moment(NOON) + F.col("id") % 100 * F.lit(CRAWL_INTERVAL)).alias("tick_time"),
+        (F.col("id") + 1.0).alias("price"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        changes = trends.signed_changes(rows)
+        assert re.search("Exchange|Window", plan_of(changes))[0] == "Window"
+        tasks = bag(changes.groupBy(F.spark_partition_id()).agg(F.count("change_1h")))
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 88 * 800 and max(sizes) < sum(sizes) / 2
+
+
 def test_a_large_load_of_pages_shuffles_no_html(spark, sample):
     stored = open_snapshot(spark, sample).pages.read()
     with session_settings(spark, NO_BROADCASTS):
