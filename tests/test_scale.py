@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,24 @@ def test_changes_are_not_shuffled_again_and_a_crowded_key_is_spread(spark):
     assert sum(sizes) == 88 * 800 and max(sizes) < sum(sizes) / 2
 
 
+def test_small_raw_files_share_a_task_and_keep_their_own_line_numbers(spark, lake):
+    # Made-up lines: a repeated one, one with a price that is rejected, and one without values.
+    text = ",a,alpha,$1\n,a,alpha,$1\n,b,beta,1\n,,,\n"
+    names = [f"20250102-12{minute:02}00.csv" for minute in range(20)]
+    Path(lake.raw.path).mkdir(parents=True)
+    Path(lake.raw.path, "empty.csv").touch()
+    for name in names:
+        Path(lake.raw.path, name).write_text(text)
+    split = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, split):
+        ticks = landing.land_raw_files(lake)
+    assert ticks.rdd.getNumPartitions() == 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    landed = [(name, *line) for name in names for line in [(1, 1.0), (2, 1.0), (4, None)]]
+    assert bag(ticks, "file_path", "line_no", "price") == dict.fromkeys(landed, 1)
+    assert bag(lake.rejected_fields.read(), "line_no") == {(3,): len(names)}
+
+
 def test_a_large_load_of_pages_shuffles_no_html(spark, sample):
     stored = open_snapshot(spark, sample).pages.read()
     with session_settings(spark, NO_BROADCASTS):
