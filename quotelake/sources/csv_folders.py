@@ -206,7 +206,9 @@ class CsvFolder:
             later_part.alias("later_part"),
         )
         in_block = F.col("place") - F.col("first_place")
-        placed = Lookup(blocks, ["file", "block"], weight="size").attach(rows)
+        origins = Lookup(blocks, ["file", "block"], weight="size")
+        # Paths are long and begin alike, which makes rows costly to sort for a merge join.
+        placed = origins.attach(rows) if origins.is_small else origins.attach_partitioned(rows)
         return placed.select(
             "object_key",
             (F.col("first_line") + in_block).alias("line_no"),

@@ -110,6 +110,18 @@ def test_small_raw_files_share_a_task_and_keep_their_own_line_numbers(spark, lak
     assert bag(lake.rejected_fields.read(), "line_no") == {(3,): len(names)}
 
 
+def test_lines_of_too_many_files_to_broadcast_are_numbered_without_a_sort(spark, lake):
+    Path(lake.raw.path).mkdir(parents=True)
+    for name in ("a.csv", "b.csv"):
+        Path(lake.raw.path, name).write_text(",x\n,x\n,\n")
+    with session_settings(spark, NO_BROADCASTS):
+        lines = lake.raw_lines().select("file_path", "line_no", "symbol")
+        assert "Sort" not in plan_of(lines)
+        found = bag(lines)
+    in_file = [(1, "x"), (2, "x"), (3, None)]
+    assert found == {(name, *line): 1 for name in ("a.csv", "b.csv") for line in in_file}
+
+
 def test_a_large_load_of_pages_shuffles_no_html(spark, sample):
     stored = open_snapshot(spark, sample).pages.read()
     with session_settings(spark, NO_BROADCASTS):
